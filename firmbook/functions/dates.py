@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmbook.functions.text import if_matching, strip, without_nul
+from firmbook.functions.text import if_matching, strip, tidy
 
 PRINT_FORMAT = "dd/MM/yyyy"
 
@@ -26,7 +26,7 @@ def _read_year_first(text: Column, pattern: str) -> Column:
 
 def parse_date(text: Column | str) -> Column:
     """Read yyyyMMdd or yyyy-MM-dd in the years 1900 to 2100, despite NULs and padding."""
-    return _read_year_first(strip(without_nul(text)), _PLAUSIBLE_YEAR + _MONTH_AND_DAY)
+    return _read_year_first(tidy(text), _PLAUSIBLE_YEAR + _MONTH_AND_DAY)
 
 
 def parse_compact_date(text: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmbook.functions.text import if_matching, strip, without_nul
+from firmbook.functions.text import if_matching, tidy
 from firmbook.tables import MONEY_TYPE
 
 # The exponent is limited so that junk like 1e-999999999 can't stall a task while it is rounded.
@@ -12,7 +12,7 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})
 
 def parse_money(text: Column | str) -> Column:
     """Read an amount with a decimal comma or point; negative or unreadable is null."""
-    number = F.replace(strip(without_nul(text)), F.lit(","), F.lit("."))
+    number = F.replace(tidy(text), F.lit(","), F.lit("."))
     amount = if_matching(number, NUMBER_PATTERN).try_cast(MONEY_TYPE)
     return F.when(amount >= 0, amount)
 

@@ -1,16 +1,21 @@
 """Building nested documents."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def record(*columns: str, **named: Column | str) -> Column:
-    """A struct of columns under their own names, followed by values under new names."""
-    renamed = (
+def aliased(named: Mapping[str, Column | str]) -> list[Column]:
+    return [
         (F.col(value) if isinstance(value, str) else value).alias(name)
         for name, value in named.items()
-    )
-    return F.struct(*columns, *renamed)
+    ]
+
+
+def record(*columns: str, **named: Column | str) -> Column:
+    """A struct of columns under their own names, followed by values under new names."""
+    return F.struct(*columns, *aliased(named))
 
 
 def described(code: str, description: Column | str) -> Column:

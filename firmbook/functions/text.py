@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 NUL = "\x00"
 
 # The characters with the Unicode White_Space property. Spark's trim() knows only the space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+_ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = _ASCII_WHITE_SPACE + "".join(
+    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
 
@@ -22,6 +21,13 @@ def without_nul(text: Column | str) -> Column:
     return F.replace(text, F.lit(NUL))
 
 
+def tidy(text: Column | str) -> Column:
+    """Remove NULs and then trim Unicode white space."""
+    # Trimming is the main cost of a load, and it grows with the characters that are looked for.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(without_nul(text), F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+
+
 def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
@@ -32,7 +38,7 @@ def is_blank(text: Column | str) -> Column:
 
 def clean_text(text: Column | str, max_length: int | None = None) -> Column:
     """Remove NULs, trim white space and optionally cut; null if nothing remains."""
-    cleaned = empty_to_null(strip(without_nul(text)))
+    cleaned = empty_to_null(tidy(text))
     return cleaned if max_length is None else F.substring(cleaned, 1, max_length)
 
 
@@ -49,14 +55,3 @@ def if_matching(text: Column | str, pattern: str) -> Column:
 def search_terms(query: Column | str) -> Column:
     """The upper-cased pieces of a query between white space and commas."""
     return F.regexp_extract_all(F.upper(query), F.lit(r"[^\p{IsWhite_Space},]+"), 0)
-
-
-def longest(texts: Column) -> Column:
-    """The longest element of an array of texts."""
-    sized = F.transform(texts, lambda text: F.struct(F.length(text), text.alias("text")))
-    return F.array_max(sized)["text"]
-
-
-def wildcard_pattern(query: Column) -> Column:
-    """A LIKE pattern that finds ``query`` anywhere, with only '%' and '_' being special."""
-    return F.concat(F.lit("%"), F.replace(query, F.lit("\\"), F.lit("\\\\")), F.lit("%"))

@@ -1,20 +1,8 @@
-"""Three-character pieces of text, for substring and similarity searches."""
+"""Three-character pieces of text, for finding similar names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE_LENGTH = 3
-
-
-def substring_pieces(text: Column | str) -> Column:
-    """Every run of three characters in the text, as written."""
-    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
-
-
-def leading_piece(text: Column) -> Column:
-    """A piece that every text containing this one has too; null if it is too short for one."""
-    return F.when(F.length(text) >= PIECE_LENGTH, F.substring(text, 1, PIECE_LENGTH))
-
 
 def word_trigrams(text: Column | str) -> Column:
     """The distinct pieces of the lower-cased words, each with two spaces before and one after."""

@@ -11,7 +11,7 @@ from firmbook.functions.dates import parse_date
 from firmbook.functions.labels import mapped
 from firmbook.functions.money import parse_money
 from firmbook.functions.text import clean_text
-from firmbook.tables import CODE_LISTS, Field, Kind, Table
+from firmbook.tables import CODE_LISTS, ROOT, Field, Kind, Table
 
 
 @functools.cache
@@ -29,9 +29,26 @@ def cleaned(field: Field) -> Column:
     return value.alias(field.name)
 
 
-def clean_rows(raw: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
-    """Type every raw row, keyless and repeated ones too, passing the ``keep`` columns through."""
-    typed = raw.select(*keep, *map(cleaned, table.fields))
+def cleaned_column(table: Table, name: str) -> Column:
+    """One column of the typed table as an expression over raw rows."""
+    if name == table.key and table.key_parts:
+        return F.concat(*(cleaned(table.field(part)) for part in table.key_parts))
+    return cleaned(table.field(name))
+
+
+def clean_rows(
+    raw: DataFrame, table: Table, keep: Sequence[str] = (), by_root: bool = False
+) -> DataFrame:
+    """Type every raw row, keyless and repeated ones too, passing the ``keep`` columns through.
+
+    With ``by_root``, which suits tables without hot roots, rows are shuffled by root before the
+    other columns are cleaned. That one shuffle then serves removing repeats and joining by root.
+    """
+    if by_root:
+        partitioned = raw.withColumn(ROOT, cleaned_column(table, ROOT)).repartition(ROOT)
+        typed = partitioned.select(*keep, ROOT, *map(cleaned, table.fields[1:]))
+    else:
+        typed = raw.select(*keep, *map(cleaned, table.fields))
     if not table.key_parts:
         return typed
     joined_key = f"concat({', '.join(table.key_parts)}) AS {table.key}"
@@ -44,19 +61,22 @@ def greatest_per_key(rows: DataFrame, table: Table, columns: Sequence[str]) -> D
     Rows compare column by column, so columns after the last wanted one can't change the answer
     and are neither read nor shuffled.
     """
+    grouping = [*table.key_parts[:1], table.key]
     last_wanted = max(table.columns.index(name) for name in columns)
-    compared = table.columns[1 : last_wanted + 1]
+    compared = [name for name in table.columns[: last_wanted + 1] if name not in grouping]
     aggregates = [F.count("*").alias("copies")]
     if compared:
         aggregates.append(F.expr(f"max(struct({', '.join(compared)})) AS winner"))
-    wanted = [name if name == table.key else f"winner.{name}" for name in columns]
-    return rows.groupBy(table.key).agg(*aggregates).selectExpr(*wanted, "copies")
+    wanted = [name if name in grouping else f"winner.{name}" for name in columns]
+    return rows.groupBy(*grouping).agg(*aggregates).selectExpr(*wanted, "copies")
 
 
-def load_rows(raw: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataFrame:
+def load_rows(
+    raw: DataFrame, table: Table, columns: Sequence[str] = (), by_root: bool = False
+) -> DataFrame:
     """The typed table, or some of its columns: cleaned, without keyless and repeated-key rows."""
     columns = columns or table.columns
-    rows = clean_rows(raw, table).where(F.col(table.key).isNotNull())
+    rows = clean_rows(raw, table, by_root=by_root).where(F.col(table.key).isNotNull())
     if table.unique:
         return greatest_per_key(rows, table, columns).drop("copies")
     return rows.selectExpr(*columns)

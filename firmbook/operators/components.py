@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import run_concurrently, union_all
+from firmbook.operators.iteration import for_iteration
 from firmbook.operators.joins import find_hot_keys, salted_join
 from firmbook.operators.paths import nearest_source
-from firmbook.sources.scratch import materialize, materialize_observing
+from firmbook.sources.scratch import materialize, materialize_observing, reopen
 
 # Before each search for rings, nodes go that lack a walk of this many edges in either direction.
 TRIM_DEPTH = 8
@@ -18,15 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges nodes into their first neighbour in hash order and shrinks the graph by a
     constant factor, so the number of passes is logarithmic however long the paths are.
     """
+    spark = edges.sparkSession
     both_ways = edges.selectExpr("stack(2, node, target, target, node) AS (node, target)")
     edges, remaining = _stored_without_loops(both_ways)
+    edges = for_iteration(edges)
     merges = []
     while remaining:
         merges.append(_merge_into_neighbours(edges))
-        relabelled = with_both_ends(edges, merges[-1]).selectExpr(
-            "component AS node", "target_component AS target"
-        )
-        edges, remaining = _stored_without_loops(relabelled)
+        relabelled = with_both_ends(edges, merges[-1]).select("component", "target_component")
+        edges, remaining = _stored_without_loops(relabelled.toDF("node", "target"))
 
     components = edges.toDF("node", "component").limit(0)
     for merge in reversed(merges):
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = salted_join(merge, later, on=["component"], how="left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
-    return materialize(components)
+    return reopen(materialize(components), spark)
 
 
 def with_both_ends(edges: DataFrame, per_node: DataFrame) -> DataFrame:
@@ -59,8 +60,9 @@ def _merge_into_neighbours(edges: DataFrame) -> DataFrame:
     first = F.expr(
         "least(min((xxhash64(target) AS rank, target AS id)), (xxhash64(node) AS rank, node AS id))"
     )
-    chosen = materialize(edges.groupBy("node").agg(first["id"].alias("via")))
-    twice = salted_join(chosen, chosen.toDF("via", "component"), on=["via"])
+    chosen = edges.groupBy("node").agg(first["id"].alias("via"))
+    hubs = find_hot_keys(edges, ["target"])
+    twice = salted_join(chosen, chosen.toDF("via", "component"), on=["via"], hot_keys=hubs)
     return materialize(twice.select("node", "component"))
 
 
@@ -73,21 +75,27 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     edges, remaining = _stored_without_loops(edges)
     on_cycles = [edges.withColumn("component", F.col("node")).limit(0)]
+    edges = for_iteration(edges)
+    is_settled = F.col("behind") == F.col("ahead")
     while remaining:
-        edges = materialize(_trimmed(edges))
-        directions = [edges, edges.toDF("target", "node")]
-        behind, ahead = run_concurrently(edges.sparkSession, _first_to_reach, directions)
-        labels = behind.toDF("node", "behind").join(ahead.toDF("node", "ahead"), "node")
-        is_settled = F.col("behind") == F.col("ahead")
-        alike, remaining = materialize_observing(
-            with_both_ends(edges, labels).where("behind = target_behind AND ahead = target_ahead"),
-            F.count_if(~is_settled),
-        )
-        on_cycles.append(alike.where(is_settled).selectExpr("node", "target", "ahead.id AS component"))
+        edges, remaining = materialize_observing(_trimmed(edges), F.count("*"))
+        if not remaining:
+            break
+        alike, remaining = materialize_observing(_alike_ends(edges), F.count_if(~is_settled))
+        settled = alike.where(is_settled)
+        on_cycles.append(settled.selectExpr("node", "target", "ahead.id AS component"))
         edges = alike.where(~is_settled).select("node", "target")
     return union_all(on_cycles)
 
 
+def _alike_ends(edges: DataFrame) -> DataFrame:
+    """The edges whose ends have the same first node ``behind`` and the same one ``ahead``."""
+    directions = [edges, edges.toDF("target", "node")]
+    behind, ahead = run_concurrently(edges.sparkSession, _first_to_reach, directions)
+    labels = behind.toDF("node", "behind").join(ahead.toDF("node", "ahead"), "node")
+    return with_both_ends(edges, labels).where("behind = target_behind AND ahead = target_ahead")
+
+
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop edges that lead to a dead end, or come from one, within ``TRIM_DEPTH`` steps."""
     trimmed = edges

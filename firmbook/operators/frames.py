@@ -10,18 +10,20 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A frame of a few Python rows, sent as Arrow so that the optimizer knows its size."""
-    struct = StructType.fromDDL(schema)
-    rows = list(rows)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,11 +32,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.and_, conditions, F.lit(True))
+    return functools.reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions, F.lit(False))
+    return functools.reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def count_filled(values: Iterable[Column]) -> Column:

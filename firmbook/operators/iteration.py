@@ -1,0 +1,30 @@
+"""Support for jobs that pass over the same data many times."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from firmbook.session import sibling_session
+from firmbook.sources.files import input_bytes
+from firmbook.sources.scratch import reopen
+
+SMALL_INPUT_BYTES = 4 * 1024 * 1024
+
+_BYTES_PER_PARTITION = 256 * 1024
+
+
+def for_iteration(stored: DataFrame) -> DataFrame:
+    """The same stored frame, set up so that a pass over it isn't planned for longer than it runs.
+
+    A small frame moves to a session of its own, which neither re-plans nor compiles the many short
+    stages and sizes shuffles by the frame. Results should be reopened in the caller's session.
+    """
+    size = input_bytes(stored)
+    if size > SMALL_INPUT_BYTES:
+        return stored
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.shuffle.partitions": str(1 + math.ceil(size / _BYTES_PER_PARTITION)),
+    }
+    return reopen(stored, sibling_session(stored.sparkSession, settings))

@@ -3,21 +3,23 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.labels import mapped
-from firmbook.sources.files import reads_at_most
+from firmbook.sources.files import input_bytes
 
 MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 
-# A key with more rows than this is split into slices of about this size.
+# A key with more rows than this, judged by a sample, is split into slices of about this size.
 ROWS_PER_SLICE = 50_000
+SAMPLE_FRACTION = 0.01
+
+# Input of this size is little for one task, so it is not searched for hot keys.
+SINGLE_TASK_FILE_BYTES = 8 * 1024 * 1024
 
 _MAX_SLICES = 4096
 _MAX_HOT_KEYS = 200
-_SAMPLE_FRACTION = 0.01
-_SINGLE_TASK_FILE_BYTES = 8 * 1024 * 1024
 
 # The number of slices for each hot key, by the key's hash.
 HotKeys = Mapping[int, int]
@@ -28,21 +30,19 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
     The frame must not be larger than its files: a projection, filter or aggregate of them.
     """
-    return F.broadcast(frame) if reads_at_most(frame, MAX_BROADCAST_FILE_BYTES) else frame
+    return F.broadcast(frame) if input_bytes(frame) <= MAX_BROADCAST_FILE_BYTES else frame
 
 
-def find_hot_keys(
-    frame: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
-) -> HotKeys:
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys have too many rows for one task. This only steers where rows go.
 
     It runs a job over ``frame``, which should be stored or cheap to compute.
     """
-    if reads_at_most(frame, _SINGLE_TASK_FILE_BYTES):
+    if input_bytes(frame) <= SINGLE_TASK_FILE_BYTES:
         return {}
-    sampled_per_slice = rows_per_slice * _SAMPLE_FRACTION
+    sampled_per_slice = ROWS_PER_SLICE * SAMPLE_FRACTION
     hottest = (
-        frame.sample(_SAMPLE_FRACTION, seed=0)
+        frame.sample(SAMPLE_FRACTION, seed=0)
         .groupBy(F.xxhash64(*keys))
         .count()
         .where(F.col("count") > sampled_per_slice)
@@ -81,11 +81,14 @@ def salted_join(
     return many.drop("_slice")
 
 
-def restrict_to(frame: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows whose values occur in the stored frame ``keys``; all rows if there is none."""
-    if keys is None:
-        return frame
-    return frame.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+def restrict_to(frame: DataFrame, keys: DataFrame, value: Column | None = None) -> DataFrame:
+    """The rows whose ``value`` occurs in the stored, one-column frame ``keys``.
+
+    By default the value is the column of the same name.
+    """
+    (name,) = keys.columns
+    wanted = broadcast_if_small(keys.toDF("_wanted").distinct())
+    return frame.join(wanted, (F.col(name) if value is None else value) == F.col("_wanted"), "semi")
 
 
 def replace_rows(stored: DataFrame, replacements: DataFrame, key: str) -> DataFrame:

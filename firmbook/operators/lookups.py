@@ -17,14 +17,14 @@ _INLINE_BUCKETS = 256
 class CodeLists:
     """The loaded code lists, as (tabela, codigo, descricao) rows with one row per code.
 
-    Up to ``max_broadcast_entries`` they are fetched once and sent to every task. Longer lists
+    Up to ``MAX_BROADCAST_ENTRIES`` they are fetched once and sent to every task. Longer lists
     are joined like any other table.
     """
 
-    def __init__(self, entries: DataFrame, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES):
+    def __init__(self, entries: DataFrame):
         self._entries = entries.select("tabela", "codigo", "descricao")
-        fetched = self._entries.take(max_broadcast_entries + 1)
-        self._fetched = fetched if len(fetched) <= max_broadcast_entries else None
+        fetched = self._entries.take(MAX_BROADCAST_ENTRIES + 1)
+        self._fetched = fetched if len(fetched) <= MAX_BROADCAST_ENTRIES else None
         if self._fetched is not None:
             schema = "tabela string, codigo string, descricao string"
             self._entries = small_frame(entries.sparkSession, fetched, schema)

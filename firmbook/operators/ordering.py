@@ -11,8 +11,6 @@ from firmbook.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_INDEX_MASK = (1 << 33) - 1
-_FIRST_BLOCK_ROWS = 1024
-_BLOCKS_PER_RANGE = 64
 
 
 class Numbered(NamedTuple):
@@ -20,39 +18,20 @@ class Numbered(NamedTuple):
     total: int
 
 
-def _sorted_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into ``_range`` partitions with a ``_row`` index in each.
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
+    """Number the rows from 1 in column ``name``. ``order`` must leave no ties.
 
-    Range bounds are sampled anew for every action, so the result must be stored before use.
+    Rows are sorted into ranges and counted within each. Range bounds are sampled anew for every
+    action, so the sorted rows are stored before the sizes of the ranges are taken.
     """
-    return (
+    index_in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
+    ranges = materialize(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(
-            "*",
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK).alias("_row"),
-        )
+        .select("*", F.spark_partition_id().alias("_range"), index_in_range.alias("_index"))
     )
-
-
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
-    """Number the rows from 1 in column ``name``. ``order`` must leave no ties."""
-    ranges = materialize(_sorted_into_ranges(frame, order))
     sizes = dict(ranges.groupBy("_range").count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     first_numbers = F.lit(list(itertools.accumulate(in_order, initial=1)))
-    numbered = ranges.withColumn(name, F.get(first_numbers, "_range") + F.col("_row"))
-    return Numbered(numbered.drop("_range", "_row"), sum(sizes.values()))
-
-
-def sort_into_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Store the rows in order with a ``block`` number that never decreases along it.
-
-    Blocks double in size within each partition. So there are few of them, none is larger than a
-    task, and the first rows, which are asked for most, lie in small ones.
-    """
-    doublings = F.log2(F.col("_row") + _FIRST_BLOCK_ROWS).cast("int")
-    block = F.col("_range") * _BLOCKS_PER_RANGE + doublings
-    blocks = _sorted_into_ranges(frame, order).withColumn("block", block)
-    return materialize(blocks.drop("_range", "_row"))
+    numbered = ranges.withColumn(name, F.get(first_numbers, "_range") + F.col("_index"))
+    return Numbered(numbered.drop("_range", "_index"), sum(sizes.values()))

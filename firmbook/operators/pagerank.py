@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import union_all
+from firmbook.operators.iteration import for_iteration
 from firmbook.operators.joins import find_hot_keys, salted_join
 from firmbook.sources.scratch import materialize
 
@@ -18,15 +19,25 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     times what a unit at every node delivers along walks of that length. Those walks need no
     global sum between steps, and most of them die out early.
     """
+    walks = _walk_weights(edges, iterations, damping)
+    totals = dict(walks.groupBy("step").agg(F.sum("weight")).collect())
+    amounts = F.lit(_uniform_amounts(totals, iterations)[::-1])
+    score = F.sum(F.col("weight") * F.get(amounts, "step"))
+    return walks.groupBy("node").agg(score.alias("score"))
+
+
+def _walk_weights(edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """(node, weight, step): what a unit at every node delivers by walks of 0 to ``steps`` edges."""
     degrees = edges.groupBy("node").agg((damping / F.count("*")).alias("share"))
-    shares = materialize(salted_join(edges, degrees, on=["node"]))
+    shares = for_iteration(materialize(salted_join(edges, degrees, on=["node"])))
     hot_nodes = find_hot_keys(shares, ["node"])
     nodes = edges.selectExpr("explode(array(node, target)) AS node").distinct()
 
     passes = [materialize(nodes.selectExpr("node", "1D AS weight", "0 AS step"))]
-    for done in range(0, iterations, STEPS_PER_PASS):
+    for done in range(0, steps, STEPS_PER_PASS):
         walks = [passes[-1].where(F.col("step") == done)]
-        for step in range(done + 1, min(done + STEPS_PER_PASS, iterations) + 1):
+        for step in range(done + 1, min(done + STEPS_PER_PASS, steps) + 1):
+            # With the filter that the next join implies, both uses of a step share one shuffle.
             walks.append(
                 salted_join(shares, walks[-1], on=["node"], hot_keys=hot_nodes)
                 .groupBy(F.col("target").alias("node"))
@@ -34,12 +45,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 .where("node IS NOT NULL")
             )
         passes.append(materialize(union_all(walks[1:])))
-
-    all_walks = union_all(passes)
-    totals = dict(all_walks.groupBy("step").agg(F.sum("weight")).collect())
-    amounts = F.lit(_uniform_amounts(totals, iterations)[::-1])
-    score = F.sum(F.col("weight") * F.get(amounts, "step"))
-    return all_walks.groupBy("node").agg(score.alias("score"))
+    return union_all(passes)
 
 
 def _uniform_amounts(walk_totals: dict[int, float], iterations: int) -> list[float]:

@@ -8,9 +8,10 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.operators.frames import union_all
+from firmbook.operators.frames import run_concurrently, union_all
+from firmbook.operators.iteration import for_iteration
 from firmbook.operators.joins import find_hot_keys, salted_join
-from firmbook.sources.scratch import materialize, materialize_observing
+from firmbook.sources.scratch import materialize, materialize_observing, reopen
 
 HOPS_PER_PASS = 4
 
@@ -32,16 +33,21 @@ def distances_from_each(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _search(seeds: DataFrame, edges: DataFrame, keys: list[str], rank: list[str]) -> DataFrame:
-    """Relax edges from the frontier, the entries that the last hop improved, until it is empty."""
+    start = seeds.selectExpr("node", "source", "0 AS distance", "true AS on_frontier")
+    known, moves = run_concurrently(seeds.sparkSession, materialize, [start, _with_waiting(edges)])
+    moves = for_iteration(moves)
+    return reopen(_relax(reopen(known, moves.sparkSession), moves, keys, rank), seeds.sparkSession)
+
+
+def _relax(known: DataFrame, moves: DataFrame, keys: list[str], rank: list[str]) -> DataFrame:
+    """Move on from the frontier, the entries that the last hop improved, until it is empty."""
 
     def best(entries: DataFrame) -> DataFrame:
         least = F.min(F.struct(*rank, "on_frontier")).alias("least")
         return entries.groupBy(*keys).agg(least).select(*keys, "least.*")
 
-    moves = materialize(_with_waiting(edges))
     hot_nodes = find_hot_keys(moves, ["node"])
     coarse_edges = moves.where("advances").drop("advances")
-    known = materialize(seeds.selectExpr("node", "source", "0 AS distance", "true AS on_frontier"))
     for passes in itertools.count(1):
         reached = known.where("on_frontier")
         for _ in range(HOPS_PER_PASS):
@@ -66,7 +72,7 @@ def _search(seeds: DataFrame, edges: DataFrame, keys: list[str], rank: list[str]
 
 
 def _with_waiting(edges: DataFrame) -> DataFrame:
-    """The edges, and a move that stays put at each target and carries early hops to a pass's end."""
+    """The edges, and at each target a move that stays put to carry early hops to a pass's end."""
     return edges.selectExpr(
         "stack(2, node, target, length, true, target, target, 0, false)"
         " AS (node, target, length, advances)"

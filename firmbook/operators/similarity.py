@@ -23,7 +23,9 @@ MISS_RATE = 0.02
 # About how similar two unrelated names are.
 _BACKGROUND_SIMILARITY = 0.06
 _MIN_HASHES_PER_BAND = 3
-_MIN_BANDS = 24
+_MIN_BANDS = 16
+
+_MAX_BROADCAST_BUCKET_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -67,35 +69,42 @@ class Banding:
 
 
 def similar_within(sets: DataFrame, banding: Banding, same: Sequence[str] = ()) -> DataFrame:
-    """(id_a, id_b, similarity), the lesser id first, among sets that agree in the ``same`` columns."""
-    buckets = _buckets(sets, banding, same)
-    candidates = buckets.toDF("id_a", "bucket").join(buckets.toDF("id_b", "bucket"), "bucket")
+    """(id_a, id_b, similarity), the lesser id first, for sets equal in the ``same`` columns."""
+    # The optimizer doesn't see that exploding multiplies the rows and might broadcast them.
+    buckets = _buckets(sets, banding, same).hint("merge")
+    candidates = _as_side(buckets, "a").join(_as_side(buckets, "b"), "bucket")
     return _verified(candidates.where("id_a < id_b"), sets, sets, banding.threshold)
 
 
 def similar_between(left: DataFrame, right: DataFrame, banding: Banding) -> DataFrame:
-    """(id_a, id_b, similarity) for sets from the left and from the right."""
-    candidates = (
-        _buckets(left, banding)
-        .toDF("id_a", "bucket")
-        .join(_buckets(right, banding).toDF("id_b", "bucket"), "bucket")
-    )
+    """(id_a, id_b, similarity) for sets from the left, which should be fewer, and the right."""
+    is_small = left.count() * banding.bands <= _MAX_BROADCAST_BUCKET_ROWS
+    left_buckets = _as_side(_buckets(left, banding), "a").hint("broadcast" if is_small else "merge")
+    candidates = left_buckets.join(_as_side(_buckets(right, banding), "b"), "bucket")
     return _verified(candidates, left, right, banding.threshold)
 
 
 def _buckets(sets: DataFrame, banding: Banding, same: Sequence[str] = ()) -> DataFrame:
-    # The optimizer doesn't see that exploding multiplies the rows and might broadcast them.
+    """A row per set and band, with the set's size and 64 bits of which each token flips one."""
+    bits = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ (1L << int(token >>> 58)))")
     return (
-        sets.select("id", *same, F.explode_outer(banding.keys("tokens")).alias("key"))
-        .select("id", F.xxhash64("key", *same).alias("bucket"))
-        .hint("merge")
+        sets.select("*", F.size("tokens").alias("size"), bits.alias("bits"))
+        .withColumn("key", F.explode_outer(banding.keys("tokens")))
+        .select(F.xxhash64("key", *same).alias("bucket"), "id", "size", "bits")
     )
 
 
+def _as_side(buckets: DataFrame, side: str) -> DataFrame:
+    return buckets.toDF("bucket", f"id_{side}", f"size_{side}", f"bits_{side}")
+
+
 def _verified(
     candidates: DataFrame, left: DataFrame, right: DataFrame, threshold: float
 ) -> DataFrame:
-    pairs = materialize(candidates.select("id_a", "id_b").distinct())
+    # Sets differ in at least as many tokens as bits, which rules out most chance meetings at once.
+    allowed_difference = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b"))
+    plausible = candidates.where(F.expr("bit_count(bits_a ^ bits_b)") <= F.ceil(allowed_difference))
+    pairs = materialize(plausible.select("id_a", "id_b").distinct())
     with_left = salted_join(pairs, left.selectExpr("id AS id_a", "tokens AS a"), on=["id_a"])
     with_both = salted_join(
         with_left,

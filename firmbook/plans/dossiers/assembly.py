@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from firmbook.functions.codes import root_of
 from firmbook.functions.dates import print_date
 from firmbook.functions.labels import size_band_label
-from firmbook.functions.structs import described, record
-from firmbook.operators.joins import restrict_to
+from firmbook.functions.structs import aliased, described, record
 from firmbook.plans.dossiers import parts
 from firmbook.plans.dossiers.partners import dossier_partner_parts, list_per_part, nest_partners
 from firmbook.registry import Registry
 from firmbook.tables import ROOT
 
 
+def dossier_columns() -> list[str]:
+    """The names of the dossier's columns. A name's prefix is its place in the JSON document."""
+    return [*_establishment_side(), *_company_side()]
+
+
 @functools.cache
-def dossier_columns() -> dict[str, Column]:
-    """The dossier's columns. The prefix of a name is its place in the JSON document."""
+def _establishment_side() -> dict[str, Column]:
     return {
         "estabelecimento_identificacao": record("cnpj", "matriz_filial", "nome_fantasia"),
         "estabelecimento_situacao": record(
@@ -35,6 +38,12 @@ def dossier_columns() -> dict[str, Column]:
         "endereco_rua": record(*parts.STREET_FIELDS),
         "endereco_local": record(*parts.PLACE_FIELDS),
         "estabelecimento_contato": record(*parts.CONTACT_FIELDS),
+    }
+
+
+@functools.cache
+def _company_side() -> dict[str, Column]:
+    return {
         "empresa_identificacao": record("razao_social"),
         "empresa_natureza_juridica": described("natureza_juridica", "natureza_desc"),
         "empresa_qualificacao": described("qualificacao_do_responsavel", "qualificacao_desc"),
@@ -58,15 +67,15 @@ def build_dossiers(
     rows are cleaned, nested and shuffled.
     """
     code_lists = registry.code_lists
-    joined = registry.join_by_root(
-        establishments,
-        restrict_to(registry.companies(), roots),
-        restrict_to(registry.tax_options(), roots),
-        nest_partners(restrict_to(registry.partners(), roots), code_lists, dossier_partner_parts()),
+    with_activities = parts.with_secondary_activities(
+        parts.describe_establishments(establishments, code_lists), code_lists
     )
-    with_activities = parts.with_secondary_activities(joined, code_lists)
-    columns = (column.alias(name) for name, column in dossier_columns().items())
-    return parts.with_descriptions(with_activities, code_lists).select("cnpj", *keep, *columns)
+    return registry.join_by_root(
+        with_activities.select(ROOT, "cnpj", *keep, *aliased(_establishment_side())),
+        parts.describe_companies(registry.companies(among=roots), code_lists),
+        registry.tax_options(among=roots),
+        nest_partners(registry.partners(among=roots), code_lists, dossier_partner_parts()),
+    ).select("cnpj", *keep, *_establishment_side(), *aliased(_company_side()))
 
 
 def all_dossiers(registry: Registry) -> DataFrame:
@@ -75,6 +84,6 @@ def all_dossiers(registry: Registry) -> DataFrame:
 
 def dossiers_of(registry: Registry, wanted: DataFrame) -> DataFrame:
     """The dossiers of the known establishments among the ``cnpj`` values of a stored frame."""
-    establishments = restrict_to(registry.establishments(), wanted.select("cnpj"))
+    establishments = registry.establishments(among=wanted.select("cnpj"))
     roots = wanted.select(root_of("cnpj").alias(ROOT))
     return build_dossiers(registry, establishments, roots=roots)

@@ -16,14 +16,19 @@ PLACE_FIELDS = ("uf", "municipio", "municipio_desc", "cidade_exterior", "pais",
 CONTACT_FIELDS = ("ddd_1", "telefone_1", "ddd_2", "telefone_2", "ddd_fax", "fax", "email")
 
 
-def with_descriptions(joined: DataFrame, code_lists: CodeLists) -> DataFrame:
-    """Describe the codes of establishments that have been joined with their companies."""
+def describe_establishments(establishments: DataFrame, code_lists: CodeLists) -> DataFrame:
     return code_lists.describe(
-        joined,
+        establishments,
         cnae_desc="cnae_fiscal",
         municipio_desc="municipio",
         motivo_desc="motivo_situacao",
         pais_desc="pais",
+    )
+
+
+def describe_companies(companies: DataFrame, code_lists: CodeLists) -> DataFrame:
+    return code_lists.describe(
+        companies,
         natureza_desc="natureza_juridica",
         qualificacao_desc="qualificacao_do_responsavel",
     )

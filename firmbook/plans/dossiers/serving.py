@@ -24,7 +24,8 @@ def answer_lookups(registry: Registry, requests: DataFrame) -> DataFrame:
 
 def listing_pages(registry: Registry, page_size: int = 1000) -> DataFrame:
     """Every dossier with its page and place in id order, and the totals of the listing."""
-    establishments, total = number_rows(registry.establishments(), ["cnpj"], "number")
+    # Range partitioning reads its input twice, so the cleaned rows are stored first.
+    establishments, total = number_rows(materialize(registry.establishments()), ["cnpj"], "number")
     paging = {
         "page": F.expr(f"(number - 1) DIV {page_size} + 1"),
         "place": ((F.col("number") - 1) % page_size + 1).cast("int"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.labels import size_band_label
-from firmbook.functions.structs import described, record
+from firmbook.functions.structs import aliased, described, record
 from firmbook.plans.dossiers import parts
 from firmbook.plans.dossiers.partners import IDENTITY_FIELDS, list_per_part, nest_partners
 from firmbook.registry import Registry
@@ -20,35 +20,33 @@ ENRICHED_COLUMNS = """
 
 def enriched_establishments(registry: Registry) -> DataFrame:
     """One flat row per establishment with its company, tax options, partner count and labels."""
+    own_columns = [name for name in ENRICHED_COLUMNS if name in ESTABLISHMENTS.columns]
     joined = registry.join_by_root(
-        registry.establishments(*(c for c in ENRICHED_COLUMNS if c in ESTABLISHMENTS.columns)),
-        registry.companies(),
+        parts.describe_establishments(registry.establishments(*own_columns), registry.code_lists),
+        parts.describe_companies(registry.companies(), registry.code_lists),
         registry.tax_options(ROOT, "opcao_simples", "opcao_mei"),
         registry.partner_counts(),
     )
-    return (
-        parts.with_descriptions(joined, registry.code_lists)
-        .withColumn("porte_desc", size_band_label("porte"))
-        .fillna({"qtd_socios": 0})
-        .selectExpr(*ENRICHED_COLUMNS)
-    )
+    labelled = {"porte_desc": size_band_label("porte"), "qtd_socios": F.zeroifnull("qtd_socios")}
+    return joined.withColumns(labelled).selectExpr(*ENRICHED_COLUMNS)
 
 
 def detail_view(registry: Registry) -> DataFrame:
     """One nested row per establishment. Without a company row, its whole company side is null."""
-    partner_parts = _partner_parts()
-    joined = registry.join_by_root(
-        registry.establishments(),
-        registry.companies().withColumn("has_company", F.lit(True)),
+    code_lists = registry.code_lists
+    own_side, partner_parts = _establishment_columns(), _partner_parts()
+    company_side = {
+        name: F.when(F.col("has_company"), column)
+        for name, column in (_company_columns() | list_per_part(partner_parts)).items()
+    }
+    establishments = parts.describe_establishments(registry.establishments(), code_lists)
+    companies = parts.describe_companies(registry.companies(), code_lists)
+    return registry.join_by_root(
+        establishments.select(ROOT, "cnpj", *aliased(own_side)),
+        companies.withColumn("has_company", F.lit(True)),
         registry.tax_options().withColumn("has_tax_row", F.lit(True)),
-        nest_partners(registry.partners(), registry.code_lists, partner_parts),
-    )
-    company_side = _company_columns() | list_per_part(partner_parts)
-    return parts.with_descriptions(joined, registry.code_lists).select(
-        "cnpj",
-        *(F.when(F.col("has_company"), column).alias(name) for name, column in company_side.items()),
-        *(column.alias(name) for name, column in _establishment_columns().items()),
-    )
+        nest_partners(registry.partners(), code_lists, partner_parts),
+    ).select("cnpj", *aliased(company_side), *own_side)
 
 
 def _partner_parts() -> dict[str, Column]:

@@ -98,7 +98,8 @@ class Dump:
         found, expected = F.col("found"), F.col("expected")
         tolerated = F.floor(expected * (100 + EXTRA_FIELDS_PERCENT) / 100)
         counts = (
-            self.records.withColumns({"found": F.size("fields"), "expected": expected_field_count()})
+            self.records.withColumn("found", F.size("fields"))
+            .withColumn("expected", expected_field_count())
             .groupBy("caminho")
             .agg(
                 F.count("*").alias("records"),

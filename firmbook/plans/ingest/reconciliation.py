@@ -58,7 +58,7 @@ def reconcile(table_counts: DataFrame, store: TableStore, prefix: str = "") -> D
 
 
 def verify(report: DataFrame, condition: str) -> DataFrame:
-    """Return a load report if all its rows meet the SQL condition, else fail with some that don't."""
+    """Return a load report if all its rows meet the SQL condition, else fail with examples."""
     violations = report.where(f"NOT ({condition})").take(len(TABLES))
     if violations:
         raise LoadVerificationError(f"Expected {condition}, but found {violations}")

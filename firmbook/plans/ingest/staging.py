@@ -72,10 +72,8 @@ def heal_staging(
     for name, last in after.items():
         if last.status != OK:
             logger.error("%s still has %d rows for %d records", name, last.stored, last.records)
-        first = before[name]
-        report.append(
-            (name, last.records, first.stored, first.status, reloads[name], last.stored, last.status)
-        )
+        found = (before[name].stored, before[name].status)
+        report.append((name, last.records, *found, reloads[name], last.stored, last.status))
     return small_frame(
         spark,
         report,

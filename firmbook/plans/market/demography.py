@@ -86,14 +86,15 @@ def cohort_survival(registry: Registry, last_year: int, horizon: int = 10) -> Da
 def tax_regime_by_year(
     registry: Registry, last_year: int, first_year: int = SIMPLIFIED_REGIME_START_YEAR
 ) -> DataFrame:
-    """Companies that join, leave and end the year in each tax regime, by their head office's state."""
+    """Companies that join, leave and end the year in each tax regime, by head office state."""
     spans = ", ".join(f"'{name}', data_opcao_{name}, data_exclusao_{name}" for name in TAX_REGIMES)
     memberships = (
         registry.tax_options()
         .join(registry.head_offices("uf"), ROOT, "left")
         .selectExpr("uf", f"stack({len(TAX_REGIMES)}, {spans}) AS (regime, joined, departed)")
         .where("joined <= coalesce(departed, joined)")
-        .groupBy("regime", "uf", F.year("joined").alias("joined"), F.year("departed").alias("departed"))
+        .withColumns({"joined": F.year("joined"), "departed": F.year("departed")})
+        .groupBy("regime", "uf", "joined", "departed")
         .count()
     )
     counted_if = {

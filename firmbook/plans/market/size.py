@@ -62,7 +62,8 @@ def approx_company_counts(registry: Registry) -> DataFrame:
         .groupBy("uf", division_of("activity").alias("division"))
         .agg(F.hll_sketch_agg(ROOT, _SKETCH_PRECISION).alias("sketch"))
     )
-    scope = F.get(F.lit(["state_division", "state", "division", "all"]), F.grouping_id().cast("int"))
+    scopes = F.lit(["state_division", "state", "division", "all"])
+    scope = F.get(scopes, F.grouping_id().cast("int"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.cube("uf", "division")
@@ -81,11 +82,9 @@ def approx_capital_quantiles(
         .select(F.struct("natureza_juridica", "porte").alias("peers"), "capital_social")
     )
     as_double = F.col("capital_social").cast("double")
+    estimates = F.percentile_approx(as_double, list(quantiles.values()), _QUANTILE_ACCURACY)
     summary, greatest = materialize_observing(
-        capitals.groupBy("peers").agg(
-            F.count("*").alias("companies"),
-            F.percentile_approx(as_double, list(quantiles.values()), _QUANTILE_ACCURACY).alias("at"),
-        ),
+        capitals.groupBy("peers").agg(F.count("*").alias("companies"), estimates.alias("at")),
         F.zeroifnull(F.max(F.array_max("at"))),
     )
     picked = {name: F.col("at")[index] for index, name in enumerate(quantiles)}

@@ -13,7 +13,7 @@ from firmbook.tables import ROOT
 
 
 def _tokens(name: str) -> Column:
-    """A name's trigrams as sorted hashes, equal for names that differ only in case or word order."""
+    """A name's trigrams as sorted hashes, which neither case nor word order changes."""
     hashes = F.transform(word_trigrams(name), lambda trigram: F.xxhash64(trigram))
     return F.sort_array(hashes).alias("tokens")
 
@@ -41,7 +41,8 @@ def near_duplicate_company_names(registry: Registry, threshold: float = 0.7) ->
     similar = similar_within(spellings, Banding.for_population(threshold, count), ["municipio"])
     equal = spellings.where("companies > 1").select("id", "id", F.lit(1.0))
 
-    bearers = materialize(salted_join(names, spellings, on=spelling).select("id", ROOT, "municipio"))
+    spelt = salted_join(names, spellings, on=spelling)
+    bearers = materialize(spelt.select("id", ROOT, "municipio"))
     popular = find_hot_keys(bearers, ["id"])
     first = bearers.toDF("id_a", "root_a", "municipio")
     second = bearers.drop("municipio").toDF("id_b", "root_b")

@@ -78,16 +78,15 @@ def _measures(registry: Registry) -> DataFrame:
     lived = F.date_diff(F.max("data_situacao"), F.min("data_inicio"))
     has_ended = F.bool_and(F.col("situacao_cadastral").eqNullSafe(CLOSED)) & (lived >= 0)
     regime = F.when(F.col("opcao_mei") == "S", "mei").when(F.col("opcao_simples") == "S", "simples")
+    tenancies = establishments.select("address", ROOT).dropna().distinct()
     per_root = [
         registry.tax_options().select(ROOT, regime.alias("tax_regime")),
         registry.partner_counts(),
         _most_shared(partnerships(registry), "person", "partner_companies"),
-        _most_shared(
-            establishments.select("address", ROOT).dropna().distinct(), "address", "address_companies"
-        ),
+        _most_shared(tenancies, "address", "address_companies"),
         establishments.groupBy(ROOT).agg(F.when(has_ended, lived).alias("lifespan_days")),
     ]
-    companies = registry.companies(ROOT, "razao_social", "natureza_juridica", "porte", "capital_social")
+    companies = registry.companies().drop("qualificacao_do_responsavel", "ente_federativo")
     for measure in per_root:
         companies = companies.join(measure, ROOT, "left")
     return companies.fillna({"qtd_socios": 0})

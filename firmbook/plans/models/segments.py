@@ -29,7 +29,7 @@ def city_segments(registry: Registry, segments: int = 5, min_establishments: int
     )
     profile = F.transform(
         F.lit(divisions).cast("array<string>"),
-        lambda division: F.zeroifnull(F.try_element_at("counts", division)) / F.col("establishments"),
+        lambda each: F.zeroifnull(F.try_element_at("counts", each)) / F.col("establishments"),
     )
     profiles, cities = materialize_observing(
         counts.groupBy("municipio")
@@ -41,7 +41,10 @@ def city_segments(registry: Registry, segments: int = 5, min_establishments: int
         .select("municipio", "establishments", profile.alias("profile")),
         F.count("*"),
     )
-    assigned = _clustered(profiles, segments) if cities else profiles.withColumn("segment", F.lit(0))
+    if cities:
+        assigned = _clustered(profiles, segments)
+    else:
+        assigned = profiles.withColumn("segment", F.lit(0))
 
     city = ["municipio", "establishments", "segment"]
     mean_share = F.avg("share").over(Window.partitionBy("segment", "division"))

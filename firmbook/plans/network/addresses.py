@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmbook.functions.codes import root_of
 from firmbook.functions.text import if_matching
 from firmbook.operators.frames import top_per_group, union_all
-from firmbook.operators.joins import restrict_to, salted_join
+from firmbook.operators.joins import salted_join
 from firmbook.operators.overlap import count_shared_members
 from firmbook.plans.network.links import PERSON, person_id
 from firmbook.registry import Registry
@@ -55,7 +55,7 @@ def shared_addresses_and_contacts(registry: Registry, min_companies: int = 3) ->
 
 
 def successor_establishments(registry: Registry, max_gap_days: int = 180) -> DataFrame:
-    """Establishments that opened where another company's had just closed, with the latest such one."""
+    """Establishments that opened where another company's had just closed, with the latest such."""
     columns = ("cnpj", "situacao_cadastral", "data_situacao", "data_inicio", "cnae_fiscal")
     located = materialize(
         registry.establishments(*columns, "numero", "cep")
@@ -80,7 +80,7 @@ def successor_establishments(registry: Registry, max_gap_days: int = 180) -> Dat
 
     roots = ["node", "target"]
     involved = successions.select(F.explode(F.array(*roots)).alias(ROOT))
-    partners = restrict_to(registry.partners(), involved).dropna(subset=PERSON)
+    partners = registry.partners(among=involved).dropna(subset=PERSON)
     memberships = materialize(partners.select(ROOT, person_id()).toDF("node", "member").distinct())
     sharing = count_shared_members(successions.select(*roots).distinct(), memberships)
     flags = sharing.select(*roots, F.lit(True).alias("shared_partner"))

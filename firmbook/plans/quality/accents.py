@@ -68,7 +68,7 @@ def _line_findings(text: Column) -> Column:
 
 
 def table_accent_audit(registry: Registry) -> DataFrame:
-    """For every name and description column, how many values have accents and how many are broken."""
+    """For every name and description column, how many values have accents or are broken."""
     names = [
         registry.table(table, *columns)
         .unpivot(F.lit(table.name).alias("tabela"), list(columns), "column_name", "text")

@@ -46,7 +46,8 @@ def orphan_root_report(registry: Registry) -> DataFrame:
 
 def code_usage_report(registry: Registry) -> DataFrame:
     """How many rows use each code in each coded column, and whether its code list knows it."""
-    used = union_all(_codes_used(registry, table) for table in (ESTABLISHMENTS, COMPANIES, PARTNERS))
+    coded_tables = (ESTABLISHMENTS, COMPANIES, PARTNERS)
+    used = union_all(_codes_used(registry, table) for table in coded_tables)
     entries = registry.code_list_rows().toDF("code_list", "codigo", "descricao")
     return (
         used.groupBy("tabela", "column_name", "code_list", "codigo")

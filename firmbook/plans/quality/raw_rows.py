@@ -39,7 +39,8 @@ def cleansing_loss_report(registry: RawRegistry) -> DataFrame:
     columns, fates = [], []
     for table in MAIN_TABLES:
         fields = [field for field in table.fields if field.kind is not Kind.TEXT]
-        columns += [(table.name, at, field.name, field.kind.value) for at, field in enumerate(fields)]
+        for position, field in enumerate(fields):
+            columns.append((table.name, position, field.name, field.kind.value))
         fates.append(_fates_by_position(registry.raw(table), table, fields))
     counts = (
         union_all(fates)

@@ -1,26 +1,31 @@
 """Matching and paging many searches in the same passes over a table."""
 
 import functools
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmbook.operators.frames import all_of, any_of, small_frame
+from firmbook.operators.frames import all_of, any_of, small_frame, union_all
 from firmbook.operators.joins import broadcast_if_small, restrict_to
-from firmbook.operators.ordering import sort_into_blocks
 from firmbook.plans.search.filters import Filter
 from firmbook.sources.extracts import SAVED_SEARCHES, SCHEMAS, SEARCH_PARAMETERS
-from firmbook.sources.scratch import materialize
+from firmbook.sources.scratch import materialize, materialize_observing
 
 DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
 
-# The anchor of a search whose filters give none. Every row offers it.
-_ANY_ROW = ""
+MAX_SEARCHES_PER_BATCH = 10_000
+SEARCHES_PER_SCAN = 200
 
-# So few searches are also turned into constant predicates, which Spark pushes into the scans.
+# A page is looked for in ever finer blocks until none has more matches than one task should sort.
+MAX_BLOCK_MATCHES = 100_000
+_FIRST_PREFIX_WIDTH, _PREFIX_STEP = 2, 3
+_SEARCH_BLOCK = ["busca_id", "block"]
+
+# The predicates of so few searches are also pushed down into the scans and joins.
 _MAX_PUSHED_DOWN_SEARCHES = 4
 
 
@@ -56,113 +61,108 @@ def is_on_page(place: Column) -> Column:
 
 
 class Pages(NamedTuple):
-    """``totals`` has a row for each search. ``hits`` has one for each match on a search's page:
-    ``busca_id``, ``place``, ``total_count`` and the candidate's columns."""
+    """``totals`` has a row for each search. The stored frame ``hits`` has one for each match on a
+    search's page: ``busca_id``, ``place``, ``total_count`` and the candidate's columns."""
 
     totals: DataFrame
     hits: DataFrame
 
 
 class SearchBatch:
-    """Searches of one kind, with their parameters read by ``filters`` into the struct ``wanted``.
+    """Searches of one kind, each turned into a constant predicate by the given filters.
 
-    Each search is joined to the rows that offer its anchor, taken from the first of its filters
-    that gives one, and the remaining filters are tested there. So list selective filters first.
+    ``searches`` has their ``busca_id``, ``page``, ``page_size`` and each filter's wanted value.
     """
 
     def __init__(self, searches: DataFrame, filters: Sequence[Filter]):
-        self.filters = filters
-        anchored = [each for each in filters if each.anchor]
-        wanted = F.struct(*(each.value.alias(each.name) for each in filters))
-        anchors = (each.anchor(F.col(f"wanted.{each.name}")) for each in anchored)
-        self.searches = searches.select(
-            "busca_id", "page", "page_size", wanted.alias("wanted")
-        ).withColumn("anchor", F.coalesce(*anchors, F.lit(_ANY_ROW)))
-        self._offers = F.array_distinct(
-            F.concat(F.array(F.lit(_ANY_ROW)), *(each.offers for each in anchored))
-        )
-
-    @functools.cached_property
-    def _constants(self) -> list[dict[str, object]] | None:
-        """Each search's wanted values by filter name; None if there are too many searches."""
-        searches = self.searches.select("wanted.*").take(_MAX_PUSHED_DOWN_SEARCHES + 1)
-        if len(searches) > _MAX_PUSHED_DOWN_SEARCHES:
-            return None
-        return [
-            {name: value for name, value in search.asDict().items() if value not in (None, [])}
-            for search in searches
-        ]
-
-    def filters_in_use(self) -> set[str]:
-        """The names of the filters that some search may apply."""
-        if self._constants is None:
-            return {each.name for each in self.filters}
-        return {name for wanted in self._constants for name in wanted}
-
-    def prefiltered(self, candidates: DataFrame) -> DataFrame:
-        """For very few searches, exactly the rows that match one of them; otherwise all rows."""
-        if self._constants is None:
-            return candidates
-        tests = {each.name: each.holds for each in self.filters}
-        conditions = (
-            all_of(tests[name](F.lit(value)) for name, value in wanted.items())
-            for wanted in self._constants
-        )
-        return candidates.where(any_of(conditions))
+        values = (each.value.alias(each.name) for each in filters)
+        parsed = searches.select("busca_id", "page", "page_size", *values)
+        fetched = parsed.take(MAX_SEARCHES_PER_BATCH + 1)
+        if len(fetched) > MAX_SEARCHES_PER_BATCH:
+            raise ValueError(f"Split the searches into batches of {MAX_SEARCHES_PER_BATCH} at most")
+        self.searches = small_frame(searches.sparkSession, fetched, parsed.schema)
+        self.filtered_columns: set[str] = set()
+        self._predicates: dict[int, Column] = {}
+        for search in fetched:
+            applied = [each for each in filters if search[each.name] is not None]
+            self.filtered_columns.update(*(each.columns for each in applied))
+            conditions = (each.holds(search[each.name]) for each in applied)
+            self._predicates[search.busca_id] = all_of(conditions)
+
+    def any_match(self) -> Column:
+        return any_of(self._predicates.values())
 
     def matches(self, candidates: DataFrame) -> DataFrame:
-        """One row per search and matching candidate, with the columns of both."""
-        return self._join(candidates, self.searches, ["anchor"])
+        """Each candidate once for every search that it matches, with that ``busca_id``."""
+        tested = union_all(candidates.withColumn("busca_id", ids) for ids in self._matching_ids)
+        return tested.withColumn("busca_id", F.explode_outer("busca_id")).dropna(subset="busca_id")
+
+    @functools.cached_property
+    def _matching_ids(self) -> list[Column]:
+        ids = [F.when(holds, busca_id) for busca_id, holds in self._predicates.items()]
+        starts = range(0, max(len(ids), 1), SEARCHES_PER_SCAN)
+        return [F.array(ids[at : at + SEARCHES_PER_SCAN]).cast("array<bigint>") for at in starts]
 
     def totals(self, candidates: DataFrame) -> DataFrame:
         """Each search with its ``total_count`` and ``total_pages``. Only counts are shuffled."""
-        matches = self.matches(self.prefiltered(candidates))
-        return self._with_totals(matches.groupBy("busca_id").agg(F.count("*").alias("total_count")))
+        counts = self.matches(self._prefiltered(candidates)).groupBy("busca_id").count()
+        return self._with_totals(counts.toDF("busca_id", "total_count"))
 
     def pages(self, candidates: DataFrame, key: str) -> Pages:
-        """Each search's totals and page of matches in ascending order of a unique key.
+        """Each search's totals and page of matches, in ascending order of a unique text key.
+
+        Matches are first only counted per block of keys with a common prefix. That shows which
+        blocks a page lies in, and just those are sorted. A deep page costs no more than the first,
+        and the matches of a broad search are never shuffled.
+        """
+        rows = materialize(self._prefiltered(candidates))
+        matches = self.matches(rows).withColumn("earlier", F.lit(0))
+        totals = None
+        for width in itertools.count(_FIRST_PREFIX_WIDTH, _PREFIX_STEP):
+            block = F.substring(key, 1, width)
+            blocks, largest = self._count_blocks(matches.withColumn("block", block))
+            if totals is None:
+                first_blocks = blocks.where("earlier = 0")
+                totals = self._with_totals(first_blocks.select("busca_id", "total_count"))
+            on_page = blocks.where("touches_page").select(*_SEARCH_BLOCK, "earlier")
+            nearby = restrict_to(rows.withColumn("block", block), on_page.select("block"))
+            matches = self.matches(nearby).join(broadcast_if_small(on_page), _SEARCH_BLOCK)
+            if largest <= MAX_BLOCK_MATCHES:
+                break
+
+        in_block = F.row_number().over(Window.partitionBy(_SEARCH_BLOCK).orderBy(key))
+        paging = totals.select("busca_id", "page", "page_size", "total_count")
+        hits = materialize(
+            matches.withColumn("place", F.col("earlier") + in_block)
+            .join(F.broadcast(paging), "busca_id")
+            .where(is_on_page(F.col("place")))
+            .select("busca_id", "place", "total_count", *candidates.columns)
+        )
+        return Pages(totals, hits)
+
+    def _count_blocks(self, matches: DataFrame) -> tuple[DataFrame, int]:
+        """Store each search's first block and those on its page, with the matches ``earlier``.
 
-        Matches are first only counted per block of consecutive keys. That shows which blocks a
-        page lies in, and just those are numbered. A deep page costs no more than the first, and
-        the matches of a broad search never meet in one task.
+        Also returns the greatest number of matches in a block on a page.
         """
-        blocks = sort_into_blocks(self.prefiltered(candidates), [key])
         search = Window.partitionBy("busca_id")
-        up_to_block = F.sum("count").over(search.orderBy("block"))
-        counts = (
-            self.matches(blocks)
-            .groupBy("busca_id", "block")
+        through_block = F.min("earlier").over(search) + F.sum("count").over(search.orderBy("block"))
+        into_page = F.col("earlier") - places_before_page()
+        touches_page = (into_page < F.col("page_size")) & (into_page + F.col("count") > 0)
+        return materialize_observing(
+            matches.groupBy(*_SEARCH_BLOCK, "earlier")
             .count()
-            .withColumn("earlier", up_to_block - F.col("count"))
+            .withColumn("earlier", through_block - F.col("count"))
             .withColumn("total_count", F.sum("count").over(search))
-            .join(broadcast_if_small(self.searches), "busca_id")
+            .join(F.broadcast(self.searches.select("busca_id", "page", "page_size")), "busca_id")
+            .withColumn("touches_page", touches_page)
+            .where("touches_page OR earlier = 0"),
+            F.zeroifnull(F.max(F.when(F.col("touches_page"), F.col("count")))),
         )
-        into_page = F.col("earlier") - places_before_page()
-        touches_page = (into_page < F.col("page_size")) & (into_page + F.col("count") > 0)
-        is_first_block = F.col("earlier") == 0
-        counts = materialize(counts.where(touches_page | is_first_block))
 
-        page_blocks = counts.where(touches_page)
-        near_page = self._join(
-            restrict_to(blocks, page_blocks.select("block")), page_blocks, ["block", "anchor"]
-        )
-        in_block = F.row_number().over(Window.partitionBy("busca_id", "block").orderBy(key))
-        hits = (
-            near_page.withColumn("place", F.col("earlier") + in_block)
-            .where(is_on_page(F.col("place")))
-            .select("busca_id", "place", "total_count", *candidates.columns)
-        )
-        totals = counts.where(is_first_block).select("busca_id", "total_count")
-        return Pages(self._with_totals(totals), hits)
-
-    def _join(self, candidates: DataFrame, searches: DataFrame, on: list[str]) -> DataFrame:
-        values = [F.col(f"wanted.{each.name}") for each in self.filters]
-        all_hold = all_of(
-            value.isNull() | each.holds(value)
-            for each, value in zip(self.filters, values, strict=True)
-        )
-        offered = candidates.withColumn("anchor", F.explode(self._offers))
-        return offered.join(broadcast_if_small(searches), on).where(all_hold)
+    def _prefiltered(self, candidates: DataFrame) -> DataFrame:
+        are_few = len(self._predicates) <= _MAX_PUSHED_DOWN_SEARCHES
+        return candidates.where(self.any_match()) if are_few else candidates
 
     def _with_totals(self, counts: DataFrame) -> DataFrame:
         return (

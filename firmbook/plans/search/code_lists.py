@@ -34,22 +34,19 @@ def code_list_search(registry: Registry, searches: DataFrame, wildcards: bool =
         .groupBy(F.lit(CITIES.name).alias("tabela"), F.col("municipio").alias("codigo"))
         .agg(F.collect_list("uf").alias("states"))
     )
-    entries = (
-        registry.code_list_rows()
-        .join(states_of_city, ["tabela", "codigo"], "left")
-        .withColumn("states", F.coalesce("states", F.array()))
-    )
+    entries = registry.code_list_rows().join(states_of_city, ["tabela", "codigo"], "left")
     state = F.when(F.col("rota") == CITIES.name, F.upper(empty_to_null("uf")))
     filters = [
-        contains_text(F.col("q"), "descricao", wildcards=wildcards),
+        contains_text("descricao", wildcards=wildcards),
         among("uf", state, "states"),
         equals("tabela", F.col("rota")),
     ]
     # The width of its codes bounds a list, so one task can number a search's matches.
     place = F.row_number().over(Window.partitionBy("busca_id").orderBy("codigo"))
+    batch = SearchBatch(valid_searches(searches, *ROUTES), filters)
     return (
-        SearchBatch(valid_searches(searches, *ROUTES), filters)
-        .matches(entries)
+        batch.matches(entries)
+        .join(batch.searches.select("busca_id", "page", "page_size"), "busca_id")
         .withColumn("place", place.cast("bigint"))
         .where(is_on_page(F.col("place")))
         .select("busca_id", "place", "codigo", "descricao")
@@ -57,9 +54,9 @@ def code_list_search(registry: Registry, searches: DataFrame, wildcards: bool =
 
 
 def code_list_term_search(registry: Registry, searches: DataFrame) -> DataFrame:
-    """For each search, all entries whose code or description holds each of its terms, in any case."""
+    """For each search, all entries whose code or description holds all its terms, in any case."""
     entries = registry.code_list_rows().withColumn("text", searchable_text("codigo", "descricao"))
-    filters = [contains_terms("q", "text"), equals("tabela", F.col("rota"))]
+    filters = [contains_terms("text"), equals("tabela", F.col("rota"))]
     batch = SearchBatch(searches.where(F.col("rota").isin(*ROUTES)), filters)
     return batch.matches(entries).select("busca_id", "codigo", "descricao")
 

@@ -38,15 +38,15 @@ def establishment_search(
         equals("cnpj", typed_cnpj("cnpj")),
         _equals_padded(ROOT),
         _equals_cut("cnae_fiscal"),
-        contains_text(F.col("q"), "nome_fantasia", "cnpj", wildcards=wildcards),
+        contains_text("nome_fantasia", "cnpj", wildcards=wildcards),
         _equals_cut("municipio"),
         _equals_cut("uf", F.upper("uf")),
         _equals_padded("situacao_cadastral"),
         _equals_cut("matriz_filial"),
     ]
-    compared = [each.name for each in filters if each.name in ESTABLISHMENTS.columns]
     batch = SearchBatch(valid_searches(searches, ESTABLISHMENT_ROUTE), filters)
-    totals, hits = batch.pages(registry.establishments(*compared, "nome_fantasia"), "cnpj")
+    candidates = registry.establishments(*sorted(batch.filtered_columns | {"cnpj"}))
+    totals, hits = batch.pages(candidates, "cnpj")
     return with_summary(flat_rows(registry, hits), totals.select("busca_id", *_TOTALS))
 
 
@@ -71,8 +71,8 @@ def activity_search_dossiers(registry: Registry, searches: DataFrame) -> DataFra
     totals, hits = _activity_pages(registry, searches, strip("cnae_fiscal"))
     summary = totals.select(
         "busca_id",
-        F.coalesce("wanted.cnae_fiscal", "wanted.any_activity").alias("cnae"),
-        F.isnotnull("wanted.any_activity").alias("cnae_sec"),
+        F.coalesce("cnae_fiscal", "any_activity").alias("cnae"),
+        F.isnotnull("any_activity").alias("cnae_sec"),
         *_TOTALS,
     )
     return with_summary(dossier_rows(registry, hits), summary)

@@ -2,73 +2,60 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmbook.functions.text import longest, search_terms, wildcard_pattern
-from firmbook.functions.trigrams import leading_piece, substring_pieces
-from firmbook.operators.frames import any_of
+from firmbook.functions.text import empty_to_null, search_terms
+from firmbook.operators.frames import all_of, any_of
 
 
 @dataclass(frozen=True)
 class Filter:
-    """An optional condition of a search.
+    """An optional condition on some ``columns`` of the rows that are searched.
 
     ``value`` reads the wanted value from a search's parameters and is null if the filter is to be
-    ignored. ``holds`` tests a row against that value. Where possible, ``anchor`` derives a text
-    from the value that every matching row has among its ``offers``; searches meet rows by joining
-    on it.
+    ignored. ``holds`` turns a wanted value into the predicate for it.
     """
 
     name: str
+    columns: tuple[str, ...]
     value: Column
-    holds: Callable[[Column], Column]
-    anchor: Callable[[Column], Column] | None = None
-    offers: Column | None = None
+    holds: Callable[[Any], Column]
 
 
 def equals(column: str, value: Column) -> Filter:
-    return Filter(
-        column, value, lambda wanted: F.col(column) == wanted, lambda v: v, F.array(column)
-    )
+    return Filter(column, (column,), value, lambda wanted: F.col(column) == wanted)
 
 
 def among(name: str, value: Column, array_column: str) -> Filter:
-    codes = F.col(array_column)
-    return Filter(name, value, lambda wanted: F.array_contains(codes, wanted), lambda v: v, codes)
+    return Filter(name, (array_column,), value, lambda code: F.array_contains(array_column, code))
 
 
 def between(column: str, read_bound: Callable[[str], Column]) -> tuple[Filter, Filter]:
     """Inclusive bounds from the parameters ``<column>_min`` and ``<column>_max``."""
     lower, upper = f"{column}_min", f"{column}_max"
     return (
-        Filter(lower, read_bound(lower), lambda bound: F.col(column) >= bound),
-        Filter(upper, read_bound(upper), lambda bound: F.col(column) <= bound),
+        Filter(lower, (column,), read_bound(lower), lambda bound: F.col(column) >= bound),
+        Filter(upper, (column,), read_bound(upper), lambda bound: F.col(column) <= bound),
     )
 
 
-def contains_text(query: Column, *columns: str, wildcards: bool = True) -> Filter:
-    """The query occurs in one of the columns, case and accents counting.
+def contains_text(*columns: str, wildcards: bool = True) -> Filter:
+    """The parameter ``q`` occurs in one of the columns, case and accents counting.
 
-    With ``wildcards``, '%' stands for any characters and '_' for one.
+    With ``wildcards``, '%' stands for any characters and '_' for one; nothing else is special.
     """
-    plain_part = longest(F.split(query, "[%_]")) if wildcards else query
 
-    def holds(wanted: Column) -> Column:
-        whole, plain = wanted[0], wanted[1]
+    def holds(text: str) -> Column:
+        pattern = "%" + text.replace("\\", "\\\\") + "%"
         return any_of(
-            text.contains(plain) & ((whole == plain) | F.like(text, wildcard_pattern(whole)))
-            for text in map(F.col, columns)
+            column.like(pattern) if wildcards else column.contains(text)
+            for column in map(F.col, columns)
         )
 
-    return Filter(
-        "q",
-        F.when(query != "", F.array(query, plain_part)),
-        holds,
-        anchor=lambda wanted: leading_piece(wanted[1]),
-        offers=substring_pieces(F.concat_ws(" ", *columns)),
-    )
+    return Filter("q", columns, empty_to_null("q"), holds)
 
 
 def searchable_text(*columns: str) -> Column:
@@ -76,13 +63,7 @@ def searchable_text(*columns: str) -> Column:
     return F.upper(F.concat_ws(" ", *columns))
 
 
-def contains_terms(query: Column | str, text_column: str) -> Filter:
-    """Every term of the query occurs in a column made by ``searchable_text``."""
-    text = F.col(text_column)
-    return Filter(
-        "q",
-        search_terms(query),
-        holds=lambda terms: F.forall(terms, lambda term: text.contains(term)),
-        anchor=lambda terms: leading_piece(longest(terms)),
-        offers=substring_pieces(text),
-    )
+def contains_terms(column: str) -> Filter:
+    """Every term of the parameter ``q`` occurs in a column made by ``searchable_text``."""
+    contains = F.col(column).contains
+    return Filter("q", (column,), search_terms("q"), lambda terms: all_of(map(contains, terms)))

@@ -21,7 +21,7 @@ from firmbook.plans.search.results import dossier_rows
 from firmbook.registry import Registry
 from firmbook.sources.scratch import materialize
 from firmbook.sources.store import TableStore
-from firmbook.tables import BRANCH, HEAD_OFFICE, ROOT
+from firmbook.tables import BRANCH, COMPANIES, ESTABLISHMENTS, HEAD_OFFICE, ROOT, TAX_OPTIONS
 
 ROUTE = "geral"
 SEARCH_EXPORT = "busca_json"
@@ -32,12 +32,12 @@ _BEYOND_ANY_CAPITAL = 1e19
 
 
 def general_filters() -> list[Filter]:
-    """The filters, most selective first. A parameter that is blank or malformed is ignored."""
+    """A parameter that is blank or malformed is ignored."""
     state = F.upper(strip("uf"))
     status = _given("situacao_cadastral")
     return [
         equals("cnae_fiscal", _activity("cnae_fiscal")),
-        among("cnae_secundario", _activity("cnae_secundario"), "secondary_codes"),
+        among("cnae_secundario", _activity("cnae_secundario"), "cnae_fiscal_secundaria"),
         equals("municipio", _given("municipio")),
         equals("uf", F.when(F.length(state) == 2, state)),
         equals("natureza_juridica", _given("natureza_juridica")),
@@ -74,30 +74,22 @@ def _amount(parameter: str) -> Column:
 
 
 def _candidates(registry: Registry, batch: SearchBatch) -> DataFrame:
-    """Establishments with the filtered columns. Tables that no search asks about aren't joined."""
-    establishments = registry.establishments(
-        "cnpj",
-        ROOT,
-        "matriz_filial",
-        "situacao_cadastral",
-        "cnae_fiscal",
-        "cnae_fiscal_secundaria",
-        "uf",
-        "municipio",
-    )
-    sides = [
-        registry.companies(ROOT, "natureza_juridica", "capital_social", "porte"),
-        registry.tax_options(ROOT, "opcao_simples", "opcao_mei"),
-        registry.partner_counts(),
+    """Establishments with the columns that the searches filter. Other tables aren't joined."""
+    asked = batch.filtered_columns
+    derived = {}
+    if "cnae_fiscal_secundaria" in asked:
+        derived["cnae_fiscal_secundaria"] = secondary_codes()
+    per_root = [
+        registry.table(table, ROOT, *columns)
+        for table in (COMPANIES, TAX_OPTIONS)
+        if (columns := sorted(asked.intersection(table.columns)))
     ]
-    asked = {name.removesuffix("_min").removesuffix("_max") for name in batch.filters_in_use()}
-    needed = [side if asked & set(side.columns) else side.limit(0) for side in sides]
-    return (
-        registry.join_by_root(establishments, *needed)
-        .fillna({"qtd_socios": 0})
-        .withColumn("secondary_codes", secondary_codes())
-        .drop(ROOT, "cnae_fiscal_secundaria")
-    )
+    if "qtd_socios" in asked:
+        per_root.append(registry.partner_counts())
+        derived["qtd_socios"] = F.zeroifnull("qtd_socios")
+    own_columns = sorted(asked.intersection(ESTABLISHMENTS.columns))
+    establishments = registry.establishments("cnpj", ROOT, *own_columns)
+    return registry.join_by_root(establishments, *per_root).withColumns(derived).drop(ROOT)
 
 
 def general_search(registry: Registry, searches: DataFrame) -> DataFrame:
@@ -108,10 +100,11 @@ def general_search(registry: Registry, searches: DataFrame) -> DataFrame:
 
 def general_search_totals(registry: Registry, searches: DataFrame) -> DataFrame:
     """Each general search's exact match count, page summary and the filters that were applied."""
-    batch = SearchBatch(valid_searches(searches, ROUTE), general_filters())
+    filters = general_filters()
+    batch = SearchBatch(valid_searches(searches, ROUTE), filters)
     from_page_start = F.greatest(F.col("total_count") - places_before_page(), F.lit(0))
-    names = sorted(each.name for each in batch.filters)
-    applied = F.array(*(F.when(F.isnotnull(f"wanted.{name}"), name) for name in names))
+    names = sorted(each.name for each in filters)
+    applied = F.array(*(F.when(F.isnotnull(name), name) for name in names))
     return batch.totals(_candidates(registry, batch)).select(
         "busca_id",
         "total_count",
@@ -132,7 +125,7 @@ def export_search(
     Returns the dossiers with their ``place`` in id order.
     """
     batch = SearchBatch(single_search(registry.spark, ROUTE, **filters), general_filters())
-    matches = batch.prefiltered(_candidates(registry, batch)).select("cnpj")
+    matches = materialize(_candidates(registry, batch).where(batch.any_match()).select("cnpj"))
     placed = number_rows(matches, ["cnpj"], "place").rows
     dossiers = materialize(placed.join(dossiers_of(registry, placed), "cnpj"))
     export_documents(dossiers, store, name)

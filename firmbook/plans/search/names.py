@@ -24,7 +24,7 @@ def _named_establishments(registry: Registry) -> DataFrame:
 
 def name_term_search(registry: Registry, searches: DataFrame) -> DataFrame:
     """Each name search's page of establishments whose two names hold all its terms, in any case."""
-    batch = SearchBatch(valid_searches(searches, ROUTE), [contains_terms("q", "names")])
+    batch = SearchBatch(valid_searches(searches, ROUTE), [contains_terms("names")])
     candidates = _named_establishments(registry).withColumn("names", searchable_text(*NAMES))
     return batch.pages(candidates, "cnpj").hits.drop("names")
 

@@ -3,30 +3,25 @@
 from pyspark.sql import DataFrame
 
 from firmbook.functions.dates import print_date
-from firmbook.operators.joins import restrict_to
 from firmbook.plans.dossiers.assembly import dossiers_of
 from firmbook.registry import Registry
-from firmbook.sources.scratch import materialize
 from firmbook.tables import ESTABLISHMENTS, Kind
 
-_HIT_COLUMNS = ("busca_id", "place", "cnpj")
-
 
 def flat_rows(registry: Registry, hits: DataFrame) -> DataFrame:
     """Each hit with all columns of its establishment, dates as printed."""
-    ids = materialize(hits.select(*_HIT_COLUMNS))
     dates = (field.name for field in ESTABLISHMENTS.fields if field.kind is Kind.DATE)
-    rows = restrict_to(registry.establishments(), ids.select("cnpj"))
-    return _filled(ids, rows.withColumns({name: print_date(name) for name in dates}))
+    rows = registry.establishments(among=hits.select("cnpj"))
+    return _filled(hits, rows.withColumns({name: print_date(name) for name in dates}))
 
 
 def dossier_rows(registry: Registry, hits: DataFrame) -> DataFrame:
     """Each hit with its dossier."""
-    ids = materialize(hits.select(*_HIT_COLUMNS))
-    return _filled(ids, dossiers_of(registry, ids))
+    return _filled(hits, dossiers_of(registry, hits))
 
 
-def _filled(ids: DataFrame, contents: DataFrame) -> DataFrame:
+def _filled(hits: DataFrame, contents: DataFrame) -> DataFrame:
+    ids = hits.select("busca_id", "place", "cnpj")
     return ids.join(contents, "cnpj").selectExpr("busca_id", "place", *contents.columns)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmbook.functions.dates import parse_date_or_sentinel
 from firmbook.functions.money import from_cents, parse_money, to_cents
-from firmbook.functions.text import strip, without_nul
+from firmbook.functions.text import tidy
 from firmbook.operators.cleansing import cleaned
 from firmbook.sources.store import TableStore
 from firmbook.tables import COMPANIES, ROOT, Field, Kind, Table
@@ -28,9 +28,9 @@ def _filled(field: Field) -> Column:
         case Kind.MONEY:
             return F.zeroifnull(to_cents(parse_money(field.name)))
         case Kind.CODE:
-            return F.lpad(strip(without_nul(field.name)), field.width, "0")
+            return F.lpad(tidy(field.name), field.width, "0")
         case Kind.TEXT:
-            return strip(without_nul(field.name))
+            return tidy(field.name)
 
 
 def capital_in_cents(raw_companies: DataFrame) -> DataFrame:

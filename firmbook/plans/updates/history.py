@@ -30,7 +30,7 @@ def change_feed(registry: Registry, deliveries: DataFrame) -> DataFrame:
     A new establishment shows as a single change of the column ``cnpj``.
     """
     delivered = materialize(newest_deliveries(deliveries, _ONE_PER_DUMP, ATTRIBUTES))
-    loaded = restrict_to(registry.establishments("cnpj", *ATTRIBUTES), delivered.select("cnpj"))
+    loaded = registry.establishments("cnpj", *ATTRIBUTES, among=delivered.select("cnpj"))
     as_texts = ", ".join(f"string({name})" for name in ATTRIBUTES)
     previous = F.lag("state").over(Window.partitionBy("cnpj").orderBy("referencia"))
     pairs = F.when(
@@ -86,11 +86,11 @@ def lookups_as_of(registry: Registry, deliveries: DataFrame, requests: DataFrame
     arrivals = deliveries.selectExpr(
         "cnpj", "recebido_em AS momento", *VERSION, "situacao_cadastral"
     )
-    loaded = registry.establishments("cnpj", "situacao_cadastral")
+    loaded = registry.establishments("cnpj", "situacao_cadastral", among=asked)
     is_lookup = F.isnotnull("requisicao_id")
     state = F.when(~is_lookup, F.struct(*VERSION, "situacao_cadastral"))
     timeline = with_running(
-        union_all([lookups, restrict_to(arrivals, asked), restrict_to(loaded, asked)]),
+        union_all([lookups, restrict_to(arrivals, asked), loaded]),
         keys=["cnpj"],
         bucket=F.coalesce(F.unix_date(F.to_date("momento")), F.lit(_BEFORE_ANY_DAY)),
         order=["momento", is_lookup],

@@ -39,7 +39,7 @@ def merge_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
 
 
 def merge_outcomes(loaded: DataFrame, merged: DataFrame) -> DataFrame:
-    """Each merged row with its ``outcome`` against the loaded table. Only delivered rows are compared."""
+    """Each merged row with its ``outcome`` against the loaded table, comparing delivered rows."""
     earlier = loaded.select("cnpj", F.struct(*ATTRIBUTES).alias("earlier"))
     outcome = (
         F.when(F.isnull("earlier"), "inserted")

@@ -11,7 +11,7 @@ from firmbook.tables import ESTABLISHMENTS
 
 
 def establishment_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the deliveries into a stored establishment table; returns it with each row's outcome."""
+    """Merge the deliveries into a stored establishment table; returns it with the outcomes."""
     store = TableStore.temporary(spark)
     loaded = store.replace(ESTABLISHMENTS.name, open_registry(spark, folder).establishments())
     return merge.merge_outcomes(loaded, merge.merge_deliveries(store, _deliveries(spark, folder)))

@@ -6,10 +6,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbook.operators.cleansing import cleaned, load_code_list_rows, load_rows
+from firmbook.operators.cleansing import cleaned_column, load_code_list_rows, load_rows
 from firmbook.operators.frames import union_all
-from firmbook.operators.joins import HotKeys, find_hot_keys, salted_join
+from firmbook.operators.joins import HotKeys, find_hot_keys, restrict_to, salted_join
 from firmbook.operators.lookups import CodeLists
+from firmbook.session import with_defaults
 from firmbook.sources import files
 from firmbook.sources.extracts import RAW_CODE_LISTS, read_extract, spread_over_cores
 from firmbook.sources.store import TableStore
@@ -26,14 +27,18 @@ from firmbook.tables import (
 
 
 class Registry(ABC):
-    """Access to the ten typed tables. Methods return the named columns, or all without any."""
+    """Access to the ten typed tables.
+
+    Methods return the named columns, or all without any. With ``among``, a stored frame with the
+    single column ``cnpj_basico`` or ``cnpj``, they return only the rows with those values.
+    """
 
     def __init__(self, spark: SparkSession):
-        self.spark = spark
+        self.spark = with_defaults(spark)
         self._hot_roots: dict[Table, HotKeys] = {}
 
     @abstractmethod
-    def table(self, table: Table, *columns: str) -> DataFrame:
+    def table(self, table: Table, *columns: str, among: DataFrame | None = None) -> DataFrame:
         """One of the typed tables."""
 
     @abstractmethod
@@ -44,17 +49,17 @@ class Registry(ABC):
     def _roots(self, table: Table) -> DataFrame:
         """A cheap scan of a table's roots, good enough to estimate which are hot."""
 
-    def companies(self, *columns: str) -> DataFrame:
-        return self.table(COMPANIES, *columns)
+    def companies(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
+        return self.table(COMPANIES, *columns, among=among)
 
-    def establishments(self, *columns: str) -> DataFrame:
-        return self.table(ESTABLISHMENTS, *columns)
+    def establishments(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
+        return self.table(ESTABLISHMENTS, *columns, among=among)
 
-    def partners(self, *columns: str) -> DataFrame:
-        return self.table(PARTNERS, *columns)
+    def partners(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
+        return self.table(PARTNERS, *columns, among=among)
 
-    def tax_options(self, *columns: str) -> DataFrame:
-        return self.table(TAX_OPTIONS, *columns)
+    def tax_options(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
+        return self.table(TAX_OPTIONS, *columns, among=among)
 
     @functools.cached_property
     def code_lists(self) -> CodeLists:
@@ -74,6 +79,12 @@ class Registry(ABC):
             .select(ROOT, "head.*")
         )
 
+    def hot_roots(self, table: Table) -> HotKeys:
+        """The roots with too many rows in a table for one task."""
+        if table not in self._hot_roots:
+            self._hot_roots[table] = find_hot_keys(self._roots(table), [ROOT])
+        return self._hot_roots[table]
+
     def join_by_root(
         self, rows: DataFrame, *per_root: DataFrame, of: Table = ESTABLISHMENTS, how: str = "left"
     ) -> DataFrame:
@@ -81,9 +92,7 @@ class Registry(ABC):
 
         The rows of a company with very many establishments or partners are split among tasks.
         """
-        if of not in self._hot_roots:
-            self._hot_roots[of] = find_hot_keys(self._roots(of), [ROOT])
-        return salted_join(rows, *per_root, on=[ROOT], how=how, hot_keys=self._hot_roots[of])
+        return salted_join(rows, *per_root, on=[ROOT], how=how, hot_keys=self.hot_roots(of))
 
 
 class RawRegistry(Registry):
@@ -95,19 +104,27 @@ class RawRegistry(Registry):
 
     def raw(self, table: Table) -> DataFrame:
         """A table's rows as they were delivered."""
+        return spread_over_cores(self._extract(table))
+
+    def _extract(self, table: Table) -> DataFrame:
         if table in CODE_LISTS:
             lists = read_extract(self.spark, self.folder, RAW_CODE_LISTS)
             return lists.where(F.col("tabela") == table.name).drop("tabela")
-        return spread_over_cores(read_extract(self.spark, self.folder, table.name))
+        return read_extract(self.spark, self.folder, table.name)
 
-    def table(self, table: Table, *columns: str) -> DataFrame:
-        return load_rows(self.raw(table), table, columns)
+    def table(self, table: Table, *columns: str, among: DataFrame | None = None) -> DataFrame:
+        raw = self._extract(table)
+        if among is not None:
+            raw = restrict_to(raw, among, cleaned_column(table, among.columns[0]))
+        if table.unique and ROOT in table.columns and not self.hot_roots(table):
+            return load_rows(raw, table, columns, by_root=True)
+        return load_rows(spread_over_cores(raw), table, columns)
 
     def code_list_rows(self) -> DataFrame:
         return load_code_list_rows(read_extract(self.spark, self.folder, RAW_CODE_LISTS))
 
     def _roots(self, table: Table) -> DataFrame:
-        return read_extract(self.spark, self.folder, table.name).select(cleaned(table.field(ROOT)))
+        return self._extract(table).select(cleaned_column(table, ROOT))
 
 
 class StoredRegistry(Registry):
@@ -117,8 +134,10 @@ class StoredRegistry(Registry):
         super().__init__(store.spark)
         self.store = store
 
-    def table(self, table: Table, *columns: str) -> DataFrame:
-        return self.store.read(table.name, table.schema).selectExpr(*(columns or table.columns))
+    def table(self, table: Table, *columns: str, among: DataFrame | None = None) -> DataFrame:
+        rows = self.store.read(table.name, table.schema)
+        wanted = rows if among is None else restrict_to(rows, among)
+        return wanted.selectExpr(*(columns or table.columns))
 
     def code_list_rows(self) -> DataFrame:
         return union_all(

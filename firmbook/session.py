@@ -4,17 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# These keep large jobs fast and never change a result. They can be set on a running session.
+RUNTIME_DEFAULTS = {
+    # Fusing operators over wide rows can give a method too long for the JVM to ever compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split an oversized join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ten tables and iterative jobs outgrow the default cache of 100 generated classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise a task is started for every single month folder of a partitioned table.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The lookup streams remember every request id, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+}
+
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Ten tables and iterative jobs outgrow the default cache of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,8 +30,24 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Results don't depend on its settings; any session will do."""
-    builder = SparkSession.builder.appName("firmbook").config(map={**SETTINGS, **(settings or {})})
+    """Get or create a session for the jobs. Any other session will do too."""
+    builder = SparkSession.builder.appName("firmbook")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return with_defaults(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in those runtime defaults that the session's owner has left unset."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session in the same application that differs from the given one only in ``settings``."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling

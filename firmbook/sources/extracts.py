@@ -56,7 +56,7 @@ SCHEMAS = {
 }
 
 # Below this size one task cleans an extract faster than a shuffle can hand it out.
-_MIN_BYTES_TO_SPREAD = 2 * 1024 * 1024
+_MIN_BYTES_TO_SPREAD = 8 * 1024 * 1024
 
 
 def extract_path(folder: str, name: str) -> str:

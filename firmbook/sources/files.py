@@ -1,5 +1,6 @@
 """File metadata through Hadoop's file systems, so any location that Spark reads will work."""
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -68,10 +69,10 @@ def input_files(frame: DataFrame) -> list[FileInfo] | None:
     return measured
 
 
-def reads_at_most(frame: DataFrame, size_bytes: int) -> bool:
-    """Whether a frame is known to come from files of no more than this size together."""
+def input_bytes(frame: DataFrame) -> float:
+    """The size of the files that a frame is read from; infinite unless it is known."""
     files = input_files(frame)
-    return files is not None and sum(file.size_bytes for file in files) <= size_bytes
+    return math.inf if files is None else sum(file.size_bytes for file in files)
 
 
 def count_row_groups(spark: SparkSession, parquet_file: str) -> int:

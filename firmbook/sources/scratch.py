@@ -4,18 +4,19 @@ They are Parquet tables rather than cached blocks, so they outlive executors, cu
 column pruning and give the optimizer true sizes.
 """
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from firmbook.sources.files import escape_glob, locate
 
+_run_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,19 +31,22 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _run_folder(spark: SparkSession, shared_folder: str) -> str:
-    """Make a new folder for this run's intermediates, to be removed when the application ends."""
-    folder = f"{shared_folder.rstrip('/')}/firmbook-{uuid.uuid4().hex}"
-    file_system, hadoop_path = locate(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+def _run_folder(spark: SparkSession) -> str:
+    """This application's own new folder for intermediates, which is removed when it ends."""
+    shared_folder = _shared_folder(spark).rstrip("/")
+    run = (spark.sparkContext.applicationId, shared_folder)
+    if run not in _run_folders:
+        folder = f"{shared_folder}/firmbook-{uuid.uuid4().hex}"
+        file_system, hadoop_path = locate(spark, folder)
+        file_system.mkdirs(hadoop_path)
+        file_system.deleteOnExit(hadoop_path)
+        _run_folders[run] = folder
+    return _run_folders[run]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage that lasts as long as the current scope or application."""
-    parent = _scope_folder.get() or _run_folder(spark, _shared_folder(spark))
+    parent = _scope_folder.get() or _run_folder(spark)
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
@@ -59,16 +63,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(hadoop_path, True)
 
 
-def materialize(
-    frame: DataFrame, *partition_by: str, session: SparkSession | None = None
-) -> DataFrame:
-    """Compute a frame once and return it as read back, in its own or the given session."""
-    spark = session or frame.sparkSession
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute a frame once and return it as read back from shared storage."""
+    spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 
+def reopen(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """An unpartitioned frame, just as ``materialize`` returned it, in another session."""
+    paths = (escape_glob(unquote(uri)) for uri in stored.inputFiles())
+    return spark.read.schema(stored.schema).parquet(*{path.rpartition("/")[0] for path in paths})
+
+
 def materialize_observing(frame: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
     """Materialize a frame and compute one aggregate over its rows during the same write."""
     observation = Observation()

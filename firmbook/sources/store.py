@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firmbook.session import with_defaults
 from firmbook.sources import files
 from firmbook.sources.scratch import scratch_path
 
@@ -26,7 +27,7 @@ class TableStore:
     """A folder of tables on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = with_defaults(spark)
         self.folder = files.qualified(spark, str(folder))
         self._own_versions: dict[str, list[str]] = {}
 

@@ -80,8 +80,8 @@ def _match_events(events: DataFrame, watch_days: int) -> DataFrame:
     is_lookup = F.isnotnull("requisicao_id")
     lookups = events.where(is_lookup)
     period = F.floor(_day_number() / watch_days)
-    watchers = lookups.select("cnpj", "cliente_id", period.alias("period"))
-    watchers = watchers.withColumn("period", F.expr("explode(array(period, period + 1))")).distinct()
+    watched_periods = F.explode(F.array(period, period + 1)).alias("period")
+    watchers = lookups.select("cnpj", "cliente_id", watched_periods).distinct()
     warnings = events.where(~is_lookup).drop("cliente_id").withColumn("period", period)
     busy = find_hot_keys(events.withColumn("period", period), ["cnpj", "period"])
     marks = salted_join(warnings, watchers, on=["cnpj", "period"], hot_keys=busy).selectExpr(

@@ -1,7 +1,7 @@
 """Answering and counting a stream of client lookups.
 
 A request may be repeated any time later, so the ids seen are kept as stream state without a
-watermark. Run these streams with the RocksDB state store, as ``build_session`` does.
+watermark, by default in RocksDB.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmbook.functions.codes import root_of
-from firmbook.operators.joins import restrict_to, salted_join
+from firmbook.operators.joins import salted_join
 from firmbook.plans.requests import ID_ROUTE, id_lookup_status, id_lookups
 from firmbook.registry import Registry
 from firmbook.sources.store import TableStore
@@ -42,13 +42,10 @@ def start_lookup_answers(
 
 
 def _answers(registry: Registry, lookups: DataFrame) -> DataFrame:
-    establishments = restrict_to(
-        registry.establishments("cnpj", ROOT, "situacao_cadastral", "cnae_fiscal", "municipio"),
-        lookups.select("cnpj"),
-    )
-    companies = restrict_to(
-        registry.companies(ROOT, "razao_social"), lookups.select(root_of("cnpj").alias(ROOT))
-    )
+    columns = ("cnpj", ROOT, "situacao_cadastral", "cnae_fiscal", "municipio")
+    establishments = registry.establishments(*columns, among=lookups.select("cnpj"))
+    roots = lookups.select(root_of("cnpj").alias(ROOT))
+    companies = registry.companies(ROOT, "razao_social", among=roots)
     facts = registry.code_lists.describe(
         registry.join_by_root(establishments, companies),
         municipio_desc="municipio",
@@ -71,9 +68,8 @@ def start_daily_usage(
     """Keep each client's daily request counts current. A batch writes only the days it changes."""
     per_hour = ", ".join(f"count_if(hour = {hour})" for hour in range(24))
     usage = (
-        requests.selectExpr(
-            "requisicao_id", "cliente_id", "rota", "date(momento) AS request_day", "hour(momento) AS hour"
-        )
+        requests.drop("chave")
+        .withColumns({"request_day": F.to_date("momento"), "hour": F.hour("momento")})
         .dropDuplicates(["requisicao_id"])
         .groupBy("request_day", "cliente_id")
         .agg(
@@ -95,7 +91,7 @@ def start_daily_usage(
 
 
 def daily_usage(store: TableStore) -> DataFrame:
-    """The current counts per day and client. Counts only grow, so the greatest row is the latest."""
+    """The current counts per day and client. They only grow, so the greatest row is the latest."""
     latest = F.max(F.struct("requests", "id_lookups", "peak_hour", "peak_requests"))
     return (
         store.read_batches(USAGE, _USAGE_SCHEMA)

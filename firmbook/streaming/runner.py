@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmbook.sources.scratch import materialize, scratch_scope
+from firmbook.sources.scratch import materialize, reopen, scratch_scope
 from firmbook.sources.store import TableStore
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -28,7 +28,7 @@ def start_stream(
     def handle_stored(batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful operators exactly once, however often it is read.
         with scratch_scope(store.spark):
-            handle(materialize(batch, session=store.spark), batch_id)
+            handle(reopen(materialize(batch), store.spark), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -63,3 +63,25 @@ def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
             if isinstance(value, float):
                 assert math.isclose(value, wanted[name], rel_tol=1e-9), (found, wanted)
     assert len(actual) == len(expected)
+
+
+def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
+    """A folder tree with the given contents by relative path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def tuples_of(frame: DataFrame) -> list[tuple]:
+    """A frame's rows in a fixed order."""
+    return sorted(map(tuple, frame.collect()), key=repr)
+
+
+def by_key(frame: DataFrame) -> dict:
+    """A frame's rows by their first column, which must be unique."""
+    rows = frame.collect()
+    keyed = {row[0]: row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
