@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmbook.sources.files import escape_glob
+from firmbook.sources.files import escape_glob, exists
 from firmbook.sources.scratch import materialize
 
 # Spark's line reader drops a UTF-8 byte order mark at the start of a file.
@@ -25,7 +25,7 @@ def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DumpLines:
 
     A file that is missing or can't be read to its end doesn't fail the job; it is left out whole.
     """
-    scanned = materialize(_scan(spark, paths))
+    scanned = materialize(_scan(spark, [path for path in paths if exists(spark, path)]))
     splits = materialize(_splits_of_complete_files(scanned))
     line_number = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
     lines = scanned.join(splits, ["path", "split"]).select(
