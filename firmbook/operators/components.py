@@ -7,7 +7,7 @@ from firmbook.operators.frames import run_concurrently, union_all
 from firmbook.operators.iteration import for_iteration
 from firmbook.operators.joins import find_hot_keys, salted_join
 from firmbook.operators.paths import nearest_source
-from firmbook.sources.scratch import materialize, materialize_observing, reopen
+from firmbook.sources.scratch import discard, materialize, materialize_observing, reopen
 
 # Before each search for rings, nodes go that lack a walk of this many edges in either direction.
 TRIM_DEPTH = 8
@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         merges.append(_merge_into_neighbours(edges))
         relabelled = with_both_ends(edges, merges[-1]).select("component", "target_component")
-        edges, remaining = _stored_without_loops(relabelled.toDF("node", "target"))
+        contracted, remaining = _stored_without_loops(relabelled.toDF("node", "target"))
+        discard(edges)
+        edges = contracted
 
     components = edges.toDF("node", "component").limit(0)
     for merge in reversed(merges):

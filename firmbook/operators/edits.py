@@ -2,11 +2,12 @@
 
 import itertools
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.operators.joins import salted_join
+from firmbook.operators.joins import find_crowded_buckets, salted_join
 from firmbook.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -34,10 +35,13 @@ def close_pairs(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFra
     texts = materialize(
         salted_join(texts, blocks.select("block", segments.alias("segments")), on=["block"])
     )
-    originals = _remainders(texts, [(0, 0)])
+    signature = ["block", "remainder"]
+    crowded = find_crowded_buckets(texts, _remainders, signature)
+    # The optimizer doesn't see that exploding multiplies the rows and might broadcast them.
+    originals = _remainders(texts).hint("merge")
     variants = _remainders(texts, _GROWTHS).withColumnRenamed("text", "other")
     return (
-        originals.join(variants, ["block", "remainder"])
+        salted_join(variants, originals, on=signature, hot_keys=crowded)
         .where("length(text) < length(other) OR text < other")
         .where(F.levenshtein("text", "other", MAX_EDITS) >= 0)
         .select("block", "text", "other")
@@ -45,7 +49,7 @@ def close_pairs(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFra
     )
 
 
-def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+def _remainders(texts: DataFrame, growths: Sequence[tuple[int, int]] = ((0, 0),)) -> DataFrame:
     """A hash of what is left of each text without any two segments that have grown as given."""
     cuts = F.when(F.col("segments") == MANY_SEGMENTS, _cuts(MANY_SEGMENTS, growths)).otherwise(
         _cuts(FEW_SEGMENTS, growths)
@@ -70,7 +74,7 @@ def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     )
 
 
-def _cuts(segments: int, growths: list[tuple[int, int]]) -> Column:
+def _cuts(segments: int, growths: Sequence[tuple[int, int]]) -> Column:
     """Every choice of two segments and their growths. Neighbouring segments grow as one."""
     choices = {
         (i, j, first + second, 0) if j == i + 1 else (i, j, first, second)

@@ -1,7 +1,7 @@
 """Joins that check sizes before broadcasting and split hot keys among tasks."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 
 # A key with more rows than this, judged by a sample, is split into slices of about this size.
 ROWS_PER_SLICE = 50_000
+ROWS_PER_BUCKET_SLICE = 2_000
 SAMPLE_FRACTION = 0.01
 
 # Input of this size is little for one task, so it is not searched for hot keys.
@@ -38,18 +39,34 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     It runs a job over ``frame``, which should be stored or cheap to compute.
     """
-    if input_bytes(frame) <= SINGLE_TASK_FILE_BYTES:
+    return _oversized_keys(frame, lambda rows: rows, keys, ROWS_PER_SLICE)
+
+
+def find_crowded_buckets(
+    stored: DataFrame, to_buckets: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> HotKeys:
+    """Hot keys among the rows that ``to_buckets`` derives, for a join that pairs such rows.
+
+    The work in a bucket grows with the square of its rows, so slices are much smaller.
+    """
+    return _oversized_keys(stored, to_buckets, keys, ROWS_PER_BUCKET_SLICE)
+
+
+def _oversized_keys(
+    source: DataFrame, derive: Callable[[DataFrame], DataFrame], keys: Sequence[str], limit: int
+) -> HotKeys:
+    if input_bytes(source) <= SINGLE_TASK_FILE_BYTES:
         return {}
-    sampled_per_slice = ROWS_PER_SLICE * SAMPLE_FRACTION
+    sampled_limit = limit * SAMPLE_FRACTION
     hottest = (
-        frame.sample(SAMPLE_FRACTION, seed=0)
+        derive(source.sample(SAMPLE_FRACTION, seed=0))
         .groupBy(F.xxhash64(*keys))
         .count()
-        .where(F.col("count") > sampled_per_slice)
+        .where(F.col("count") > sampled_limit)
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    return {key: min(math.ceil(rows / sampled_per_slice), _MAX_SLICES) for key, rows in hottest}
+    return {key: min(math.ceil(rows / sampled_limit), _MAX_SLICES) for key, rows in hottest}
 
 
 def salted_join(
@@ -87,8 +104,13 @@ def restrict_to(frame: DataFrame, keys: DataFrame, value: Column | None = None)
     By default the value is the column of the same name.
     """
     (name,) = keys.columns
-    wanted = broadcast_if_small(keys.toDF("_wanted").distinct())
-    return frame.join(wanted, (F.col(name) if value is None else value) == F.col("_wanted"), "semi")
+    value = F.col(name) if value is None else value
+    wanted = keys.toDF("_wanted").distinct()
+    if input_bytes(keys) <= MAX_BROADCAST_FILE_BYTES:
+        return frame.join(F.broadcast(wanted), value == F.col("_wanted"), "left_semi")
+    # The partition that a row comes from tells exact copies apart when a hot key is split.
+    marked = frame.withColumns({"_wanted": value, "_origin": F.spark_partition_id()})
+    return salted_join(marked, wanted, on=["_wanted"], how="left_semi").drop("_wanted", "_origin")
 
 
 def replace_rows(stored: DataFrame, replacements: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firmbook.operators.frames import run_concurrently, union_all
 from firmbook.operators.iteration import for_iteration
 from firmbook.operators.joins import find_hot_keys, salted_join
-from firmbook.sources.scratch import materialize, materialize_observing, reopen
+from firmbook.sources.scratch import discard, materialize, materialize_observing, reopen
 
 HOPS_PER_PASS = 4
 
@@ -36,7 +36,8 @@ def _search(seeds: DataFrame, edges: DataFrame, keys: list[str], rank: list[str]
     start = seeds.selectExpr("node", "source", "0 AS distance", "true AS on_frontier")
     known, moves = run_concurrently(seeds.sparkSession, materialize, [start, _with_waiting(edges)])
     moves = for_iteration(moves)
-    return reopen(_relax(reopen(known, moves.sparkSession), moves, keys, rank), seeds.sparkSession)
+    found = _relax(reopen(known, moves.sparkSession), moves, keys, rank)
+    return reopen(found, seeds.sparkSession).drop("on_frontier")
 
 
 def _relax(known: DataFrame, moves: DataFrame, keys: list[str], rank: list[str]) -> DataFrame:
@@ -59,12 +60,14 @@ def _relax(known: DataFrame, moves: DataFrame, keys: list[str], rank: list[str])
                     "advances AS on_frontier",
                 )
             )
-        settled = known.withColumn("on_frontier", F.lit(False))
+        earlier = known
         known, frontier_size = materialize_observing(
-            best(settled.unionByName(reached)), F.count_if("on_frontier")
+            best(earlier.withColumn("on_frontier", F.lit(False)).unionByName(reached)),
+            F.count_if("on_frontier"),
         )
+        discard(earlier)
         if not frontier_size:
-            return known.drop("on_frontier")
+            return known
         if passes >= PASSES_BEFORE_SHORTCUTS:
             coarse_edges = _bypass_thin_nodes(coarse_edges, seed=passes)
             shortcuts = coarse_edges.withColumn("advances", F.lit(True))

@@ -7,6 +7,7 @@ Equal sets should be merged beforehand, or they would all meet in every band.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.trigrams import set_similarity
-from firmbook.operators.joins import find_hot_keys, salted_join
+from firmbook.operators.joins import find_crowded_buckets, find_hot_keys, salted_join
 from firmbook.sources.scratch import materialize
 
 # The chance of missing a pair that is exactly at the threshold. It falls steeply above it.
@@ -25,7 +26,7 @@ _BACKGROUND_SIMILARITY = 0.06
 _MIN_HASHES_PER_BAND = 3
 _MIN_BANDS = 16
 
-_MAX_BROADCAST_BUCKET_ROWS = 2_000_000
+MAX_BROADCAST_BUCKET_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -70,17 +71,27 @@ class Banding:
 
 def similar_within(sets: DataFrame, banding: Banding, same: Sequence[str] = ()) -> DataFrame:
     """(id_a, id_b, similarity), the lesser id first, for sets equal in the ``same`` columns."""
+    to_buckets = partial(_buckets, banding=banding, same=same)
     # The optimizer doesn't see that exploding multiplies the rows and might broadcast them.
-    buckets = _buckets(sets, banding, same).hint("merge")
-    candidates = _as_side(buckets, "a").join(_as_side(buckets, "b"), "bucket")
+    buckets = to_buckets(sets).hint("merge")
+    candidates = salted_join(
+        _as_side(buckets, "a"),
+        _as_side(buckets, "b"),
+        on=["bucket"],
+        hot_keys=find_crowded_buckets(sets, to_buckets, ["bucket"]),
+    )
     return _verified(candidates.where("id_a < id_b"), sets, sets, banding.threshold)
 
 
 def similar_between(left: DataFrame, right: DataFrame, banding: Banding) -> DataFrame:
     """(id_a, id_b, similarity) for sets from the left, which should be fewer, and the right."""
-    is_small = left.count() * banding.bands <= _MAX_BROADCAST_BUCKET_ROWS
-    left_buckets = _as_side(_buckets(left, banding), "a").hint("broadcast" if is_small else "merge")
-    candidates = left_buckets.join(_as_side(_buckets(right, banding), "b"), "bucket")
+    to_buckets = partial(_buckets, banding=banding)
+    few, many = _as_side(to_buckets(left), "a"), _as_side(to_buckets(right), "b")
+    if left.count() * banding.bands <= MAX_BROADCAST_BUCKET_ROWS:
+        candidates = many.join(F.broadcast(few), "bucket")
+    else:
+        crowded = find_crowded_buckets(right, to_buckets, ["bucket"])
+        candidates = salted_join(many, few.hint("merge"), on=["bucket"], hot_keys=crowded)
     return _verified(candidates, left, right, banding.threshold)
 
 

@@ -2,16 +2,15 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import small_frame
 from firmbook.plans.ingest.records import expected_field_count, scan_records
-from firmbook.plans.ingest.routing import FAILED, LOAD, route_files, table_of_file
+from firmbook.plans.ingest.routing import FAILED, LOAD, route_files
 from firmbook.sources.dumps import read_dump_lines
-from firmbook.sources.extracts import DUMP_LINES, read_extract
+from firmbook.sources.extracts import DUMP_LINES, read_extract, spread_over_cores
 from firmbook.sources.files import FileInfo, qualified, walk
 from firmbook.sources.scratch import materialize
 from firmbook.tables import TABLES, Table
@@ -23,15 +22,17 @@ EXTRA_FIELDS_PERCENT = 10
 
 RECORD_COUNTS = ("records", "valid_records", "ok", "too_few", "too_many")
 
+_FILES_SCHEMA = "caminho string, tabela string, size_bytes long, line_count long, decision string"
+
 
-@dataclass(frozen=True)
 class Dump:
-    """``files`` (caminho, tabela, size_bytes, line_count, decision) lists every file.
-    ``lines`` and ``records`` are those of the files whose decision is to load them."""
+    """``files`` (caminho, tabela, size_bytes, line_count, decision) lists every file, and ``lines``
+    (caminho, linha, conteudo) holds at least those of the files to load."""
 
-    files: DataFrame
-    lines: DataFrame
-    records: DataFrame
+    def __init__(self, files: DataFrame, lines: DataFrame, records: DataFrame | None = None):
+        self.files = files
+        self.lines = lines
+        self._records = records
 
     @classmethod
     def from_folder(
@@ -52,21 +53,20 @@ class Dump:
         prefix = qualified(spark, str(folder)) + "/"
         relative = ((path.removeprefix(prefix), size) for path, size in listing)
         routed = route_files(small_frame(spark, relative, "caminho string, size_bytes bigint"))
-        chosen = routed.where(
-            F.col("tabela").isNull() | F.col("tabela").isin([table.name for table in tables])
-        )
-        to_load = F.col("decision") == LOAD
-        paths = [prefix + file.caminho for file in chosen.where(to_load).collect()]
-        caminho = F.substr("path", F.lit(len(prefix) + 1))
-        lines, complete = (
-            frame.withColumn("caminho", caminho).drop("path")
-            for frame in read_dump_lines(spark, paths)
-        )
-        decision = F.when(to_load & F.isnull("line_count"), FAILED).otherwise(F.col("decision"))
-        files = chosen.join(complete, "caminho", "left").withColumn("decision", decision)
-        for file in files.where(F.col("decision") == FAILED).collect():
-            logger.error("%s could not be read completely and is left out", file.caminho)
-        return cls(files, lines, scan_records(lines))
+        listed_tables = {None, *(table.name for table in tables)}
+        chosen = [file for file in routed.collect() if file.tabela in listed_tables]
+        to_load = [prefix + file.caminho for file in chosen if file.decision == LOAD]
+        lines, line_counts = read_dump_lines(spark, to_load)
+
+        files = []
+        for path, size_bytes, table_name, decision in chosen:
+            if decision == LOAD and prefix + path not in line_counts:
+                logger.error("%s could not be read completely and is left out", path)
+                decision = FAILED
+            files.append((path, table_name, size_bytes, line_counts.get(prefix + path), decision))
+        relative_path = F.substr("path", F.lit(len(prefix) + 1)).alias("caminho")
+        lines = lines.select(relative_path, "linha", "conteudo")
+        return cls(small_frame(spark, files, _FILES_SCHEMA), lines)
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Dump":
@@ -75,17 +75,23 @@ class Dump:
         sized = lines.groupBy("caminho").agg(
             size_bytes.alias("size_bytes"), F.count("*").alias("line_count")
         )
-        routed_lines = lines.where(table_of_file("caminho").isNotNull())
-        return cls(route_files(sized), routed_lines, scan_records(routed_lines))
+        return cls(route_files(sized), lines)
 
     @classmethod
     def from_extract(cls, spark: SparkSession, folder: str) -> "Dump":
         """The dump that a data folder holds line by line."""
-        return cls.from_lines(read_extract(spark, folder, DUMP_LINES))
+        return cls.from_lines(spread_over_cores(read_extract(spark, folder, DUMP_LINES)))
+
+    @property
+    def records(self) -> DataFrame:
+        """The (caminho, linha, tabela, fields) records of the files to load."""
+        if self._records is None:
+            self._records = scan_records(self.lines)
+        return self._records
 
     def parsed(self) -> "Dump":
         """The same dump with its records parsed once and stored by table, for repeated use."""
-        return replace(self, records=materialize(self.records, "tabela"))
+        return Dump(self.files, self.lines, materialize(self.records, "tabela"))
 
     def loaded_files(self) -> DataFrame:
         return self.files.where(F.col("decision") == LOAD)

@@ -7,8 +7,10 @@ from firmbook.functions.delimited import count_quotes, split_fields
 from firmbook.functions.encodings import decode_latin1, is_utf8
 from firmbook.functions.labels import mapped
 from firmbook.functions.text import without_nul
+from firmbook.operators.joins import broadcast_if_small
 from firmbook.operators.running import max_before, max_overall, sum_before, with_running
 from firmbook.plans.ingest.routing import table_of_file
+from firmbook.sources.scratch import materialize
 from firmbook.tables import TABLES, Table
 
 LINES_PER_BLOCK = 16_384
@@ -21,61 +23,69 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     """Turn (caminho, linha, conteudo) lines into (caminho, linha, tabela, fields) records.
 
     A file is decoded as UTF-8 if all of it is valid, else as Latin-1. NULs are dropped, quoted
-    line breaks stay within their record, and blank records are skipped. ``linha`` is the line on
-    which a record starts, and ``fields`` are neither trimmed, padded nor cut.
+    line breaks stay within their record, and blank records and unrelated files are skipped.
+    ``linha`` is a record's first line, and ``fields`` are neither trimmed, padded nor cut.
+
+    Only a line with an odd number of quotes can start or end a record of several lines. A first
+    pass notes those few lines, so all others are parsed where they lie, without a shuffle.
     """
-    pieces = _decoded_pieces(lines, lines_per_block)
-    single_line = pieces.where("is_whole_record").select("caminho", "first_line", "text")
-    in_line_order = F.sort_array(F.collect_list(F.struct("linha", "text")))
-    multi_line = (
-        pieces.where("NOT is_whole_record")
-        .groupBy("caminho", "first_line")
-        .agg(F.array_join(in_line_order["text"], "\n").alias("text"))
+    content = F.coalesce("conteudo", F.lit(b""))
+    odd_line = F.when(count_quotes(content.cast("string")) % 2 == 1, F.col("linha"))
+    of_file = [F.max("is_latin1").alias("is_latin1"), F.max("file_end").alias("file_end")]
+    outline = materialize(
+        lines.withColumns({"is_latin1": ~is_utf8(content), "file_end": F.col("linha")})
+        .groupBy("caminho", odd_line.alias("odd_line"))
+        .agg(*of_file)
+        .withColumn("tabela", table_of_file("caminho"))
+    ).dropna(subset="tabela")
+    files = outline.groupBy("caminho", "tabela").agg(*of_file)
+    continued = broadcast_if_small(materialize(_lines_of_long_records(outline, lines_per_block)))
+
+    decoded = F.when(F.col("is_latin1"), decode_latin1(content)).otherwise(content.cast("string"))
+    texts = lines.join(broadcast_if_small(files), "caminho").select(
+        "caminho", "linha", "tabela", "file_end", without_nul(decoded).alias("text")
     )
-    return (
-        single_line.unionByName(multi_line)
-        .where(~F.col("text").rlike(_BLANK_RECORD))
-        .select(
-            "caminho",
-            F.col("first_line").alias("linha"),
-            table_of_file("caminho").alias("tabela"),
-            split_fields(F.col("text")).alias("fields"),
-        )
+    in_line_order = F.sort_array(F.collect_list(F.struct("linha", "text")))["text"]
+    long_records = (
+        texts.join(continued, ["caminho", "linha"])
+        .groupBy("caminho", "first_line", "tabela", "file_end")
+        .agg(F.array_join(in_line_order, "\n").alias("text"), F.max("linha").alias("last_line"))
+        .withColumnRenamed("first_line", "linha")
     )
+    short_records = texts.join(continued, ["caminho", "linha"], "left_anti")
+    return _split(short_records.withColumn("last_line", F.col("linha")).unionByName(long_records))
 
 
-def _decoded_pieces(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """Each line's text with the first line of its record.
-
-    A line starts within quotes exactly if an odd number of quotes precede it in the file. That is
-    a running sum, so one file's lines can be shared among many tasks.
-    """
-    content, line, toggles = F.col("conteudo"), F.col("linha"), F.col("toggles")
-    counted = lines.select(
-        "caminho", "linha", F.coalesce(content, F.lit(b"")).alias("conteudo")
-    ).withColumn("toggles", count_quotes(content.cast("string")) % 2)
-    in_context = with_running(
-        counted,
+def _lines_of_long_records(outline: DataFrame, lines_per_block: int) -> DataFrame:
+    """Each line from one odd line to the next, or to the file's end, with the ``first_line``."""
+    odd_line = F.col("odd_line")
+    counted = with_running(
+        outline,
         keys=["caminho"],
-        bucket=F.floor(line / lines_per_block),
-        order=[line],
-        toggles_before=sum_before(toggles),
-        last_toggling_line=max_before(F.when(toggles == 1, line)),
-        is_latin1=max_overall(~is_utf8(content)),
-        last_line=max_overall(line),
+        bucket=F.floor(F.zeroifnull(odd_line) / lines_per_block),
+        order=[odd_line],
+        odd_lines_before=sum_before(odd_line.isNotNull().cast("int")),
+        previous_odd_line=max_before(odd_line),
+        last_odd_line=max_overall(odd_line),
+        last_line=max_overall(F.col("file_end")),
+    )
+    closes_quote = F.col("odd_lines_before") % 2 == 1
+    is_never_closed = ~closes_quote & (odd_line == F.col("last_odd_line"))
+    first = F.when(closes_quote, F.col("previous_odd_line")).otherwise(odd_line)
+    last = F.when(closes_quote, odd_line).otherwise(F.col("last_line"))
+    return counted.where(closes_quote | is_never_closed).select(
+        "caminho", first.alias("first_line"), F.explode(F.sequence(first, last)).alias("linha")
     )
 
-    starts_quoted = F.col("toggles_before") % 2 == 1
-    ends_quoted = (F.col("toggles_before") + toggles) % 2 == 1
-    decoded = F.when(F.col("is_latin1"), decode_latin1(content)).otherwise(content.cast("string"))
+
+def _split(records: DataFrame) -> DataFrame:
     text = F.col("text")
-    ends_with_crlf = text.endswith("\r") & ~ends_quoted & (line < F.col("last_line"))
-    return in_context.withColumn("text", without_nul(decoded)).select(
-        "caminho",
-        "linha",
-        F.when(starts_quoted, F.col("last_toggling_line")).otherwise(line).alias("first_line"),
-        (~starts_quoted & ~ends_quoted).alias("is_whole_record"),
-        F.when(ends_with_crlf, F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
+    ends_with_crlf = text.endswith("\r") & (F.col("last_line") < F.col("file_end"))
+    without_line_end = F.when(ends_with_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
+    return (
+        records.where(~text.rlike(_BLANK_RECORD))
+        .withColumn("text", without_line_end)
+        .select("caminho", "linha", "tabela", split_fields(text).alias("fields"))
     )
 
 

@@ -49,8 +49,8 @@ def closure_risk(registry: Registry, as_of: datetime.date) -> DataFrame:
         "porte",
         division_of("cnae_fiscal").alias("division"),
         magnitude("capital_social", 1).alias("capital"),
-        F.log1p(age_in_years).alias("age"),
-        F.log1p("qtd_socios").alias("partners"),
+        F.round(F.log1p(age_in_years), 1).alias("age"),
+        F.round(F.log1p("qtd_socios")).alias("partners"),
     )
     scored = with_class_probabilities(
         examples,

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.sources.scratch import materialize_observing, scratch_path
+from firmbook.sources.scratch import materialize, materialize_observing, scratch_path
 from firmbook.tables import ROOT
 
 _HASHED_FEATURES = 4096
@@ -50,12 +50,18 @@ def with_class_probabilities(
         numFeatures=_HASHED_FEATURES,
     )
     regression = LogisticRegression(
-        family="multinomial", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, regParam=_REGULARISATION
+        family="multinomial",
+        weightCol="count",
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+        regParam=_REGULARISATION,
     )
-    hashed = hasher.transform(examples)
+    # Equal examples are merged, so an iteration's cost stops growing with the registry.
+    training = examples.where(training_label().isNotNull())
+    weighted = materialize(training.groupBy("label", *categorical, *numeric).count())
     # A model that has been saved is rid of its training summary, which tasks can't be sent.
     path = scratch_path(examples.sparkSession, "model")
-    regression.fit(hashed.where(training_label().isNotNull())).save(path)
+    regression.fit(hasher.transform(weighted)).save(path)
     model = LogisticRegressionModel.load(path)
     probabilities = vector_to_array(F.col("probability")).alias("probabilities")
-    return model.transform(hashed).select(*examples.columns, probabilities)
+    return model.transform(hasher.transform(examples)).select(*examples.columns, probabilities)

@@ -16,7 +16,7 @@ from firmbook.tables import ROOT
 def ultimate_owners(registry: Registry) -> DataFrame:
     """Each owned company with every unowned holding above it and the fewest links up to there."""
     links = materialize(ownership_links(registry).distinct())
-    unowned = links.select("target").subtract(links.select("node").distinct())
+    unowned = links.select("target").distinct().subtract(links.select("node").distinct())
     seeds = unowned.selectExpr("target AS node", "target AS source")
     downward = links.selectExpr("target AS node", "node AS target", "1 AS length")
     return (

@@ -95,7 +95,7 @@ class SearchBatch:
     def matches(self, candidates: DataFrame) -> DataFrame:
         """Each candidate once for every search that it matches, with that ``busca_id``."""
         tested = union_all(candidates.withColumn("busca_id", ids) for ids in self._matching_ids)
-        return tested.withColumn("busca_id", F.explode_outer("busca_id")).dropna(subset="busca_id")
+        return tested.withColumn("busca_id", F.explode(F.array_compact("busca_id")))
 
     @functools.cached_property
     def _matching_ids(self) -> list[Column]:

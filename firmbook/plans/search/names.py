@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.functions.trigrams import jaccard, word_trigrams
+from firmbook.functions.trigrams import jaccard, set_similarity, word_trigrams
 from firmbook.operators.frames import top_per_group
 from firmbook.operators.joins import broadcast_if_small
 from firmbook.plans.search.batch import SearchBatch, valid_searches
 from firmbook.plans.search.filters import contains_terms, searchable_text
 from firmbook.registry import Registry
+from firmbook.sources.scratch import materialize
 from firmbook.tables import ROOT
 
 ROUTE = "nomes"
@@ -34,36 +35,27 @@ def fuzzy_name_search(
 ) -> DataFrame:
     """For each name search, the establishments with a name most like its text, by trigrams.
 
-    Names meet searches only through a trigram they share, and counting these gives the exact
-    similarity.
+    A similar name lacks only so many of a search's trigrams, and so has one of the first few. Names
+    meet searches through those alone, with the common trigrams at the ends of words placed last.
     """
-    wanted = (
-        searches.where(F.col("rota") == ROUTE)
-        .select("busca_id", word_trigrams("q").alias("trigrams"))
-        .select(
-            "busca_id",
-            F.size("trigrams").alias("wanted_size"),
-            F.explode_outer("trigrams").alias("trigram"),
+    searches = searches.where(F.col("rota") == ROUTE)
+    inner_first = F.array_union(F.filter("wanted", lambda piece: ~piece.contains(" ")), "wanted")
+    wanted = materialize(
+        searches.select("busca_id", word_trigrams("q").alias("wanted")).select(
+            "*", F.posexplode(inner_first).alias("position", "trigram")
         )
     )
     offered = (
         _named_establishments(registry)
-        .select("cnpj", F.posexplode(F.array(*NAMES)).alias("which", "name"))
-        .select("cnpj", "which", word_trigrams("name").alias("trigrams"))
-        .select(
-            "cnpj",
-            "which",
-            F.size("trigrams").alias("name_size"),
-            F.explode_outer("trigrams").alias("trigram"),
-        )
+        .select("cnpj", F.explode(F.array(*NAMES)).alias("name"))
+        .select("cnpj", word_trigrams("name").alias("offered"))
+        .withColumn("trigram", F.explode_outer("offered"))
     )
-    sizes = F.col("wanted_size"), F.col("name_size")
+    at_best = jaccard(F.size("wanted") - F.col("position"), F.size("wanted"), F.size("offered"))
     similar = (
         offered.join(broadcast_if_small(wanted), "trigram")
-        .where(F.least(*sizes) / F.greatest(*sizes) >= min_similarity)
-        .groupBy("busca_id", "cnpj", "which", *sizes)
-        .agg(jaccard(F.count("*"), *sizes).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .withColumn("similarity", set_similarity("wanted", "offered"))
+        .where((at_best >= min_similarity) & (F.col("similarity") >= min_similarity))
         .groupBy("busca_id", "cnpj")
         .agg(F.max("similarity").alias("similarity"))
     )

@@ -25,6 +25,9 @@ from firmbook.tables import (
     Table,
 )
 
+# So few wanted keys become a filter, with which the scan skips most pages of key-sorted files.
+MAX_PUSHED_DOWN_KEYS = 1000
+
 
 class Registry(ABC):
     """Access to the ten typed tables.
@@ -136,8 +139,13 @@ class StoredRegistry(Registry):
 
     def table(self, table: Table, *columns: str, among: DataFrame | None = None) -> DataFrame:
         rows = self.store.read(table.name, table.schema)
-        wanted = rows if among is None else restrict_to(rows, among)
-        return wanted.selectExpr(*(columns or table.columns))
+        if among is not None:
+            values = [value for (value,) in among.take(MAX_PUSHED_DOWN_KEYS + 1)]
+            if len(values) <= MAX_PUSHED_DOWN_KEYS:
+                rows = rows.where(F.col(among.columns[0]).isin(values))
+            else:
+                rows = restrict_to(rows, among)
+        return rows.selectExpr(*(columns or table.columns))
 
     def code_list_rows(self) -> DataFrame:
         return union_all(

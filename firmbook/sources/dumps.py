@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmbook.operators.joins import broadcast_if_small
 from firmbook.sources.files import escape_glob, exists
 from firmbook.sources.scratch import materialize
 
@@ -14,10 +15,10 @@ _BYTE_ORDER_MARK_SIZE = 3
 
 
 class DumpLines(NamedTuple):
-    """``lines`` (path, linha, conteudo) of the files that ``complete`` (path, line_count) lists."""
+    """The (path, linha, conteudo) rows and the line counts of the files that were read whole."""
 
     lines: DataFrame
-    complete: DataFrame
+    line_counts: dict[str, int]
 
 
 def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DumpLines:
@@ -28,14 +29,16 @@ def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DumpLines:
     scanned = materialize(_scan(spark, [path for path in paths if exists(spark, path)]))
     splits = materialize(_splits_of_complete_files(scanned))
     line_number = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
-    lines = scanned.join(splits, ["path", "split"]).select(
-        "path", line_number.alias("linha"), "conteudo"
+    # A final line feed is followed by an empty line, which Spark's reader doesn't report.
+    is_followed = F.col("ends_with_line_feed") & (line_number == F.col("line_count") - 1)
+    contents = F.when(is_followed, F.array("conteudo", F.lit(b""))).otherwise(F.array("conteudo"))
+    lines = (
+        scanned.join(broadcast_if_small(splits), ["path", "split"])
+        .select("path", line_number.alias("linha"), F.posexplode(contents))
+        .selectExpr("path", "linha + pos AS linha", "col AS conteudo")
     )
-    complete = splits.where(F.col("lines_before") == 0)
-    empty_last_lines = complete.where("ends_with_line_feed").select(
-        "path", F.col("line_count").alias("linha"), F.lit(b"").alias("conteudo")
-    )
-    return DumpLines(lines.unionByName(empty_last_lines), complete.select("path", "line_count"))
+    first_splits = splits.where("lines_before = 0")
+    return DumpLines(lines, dict(first_splits.select("path", "line_count").collect()))
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -55,8 +55,11 @@ SCHEMAS = {
     ),
 }
 
-# Below this size one task cleans an extract faster than a shuffle can hand it out.
-_MIN_BYTES_TO_SPREAD = 8 * 1024 * 1024
+# One task cleans fewer rows than this faster than a shuffle can hand them out.
+_MIN_ROWS_TO_SPREAD = 100_000
+
+# Writers start a new row group at about this size at the latest.
+_LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def extract_path(folder: str, name: str) -> str:
@@ -85,9 +88,10 @@ def spread_over_cores(extract: DataFrame) -> DataFrame:
     Large inputs are split well enough by the scan and are returned as they are.
     """
     spark = extract.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     inputs = files.input_files(extract)
-    if inputs is None or sum(file.size_bytes for file in inputs) < _MIN_BYTES_TO_SPREAD:
+    if inputs is None or sum(file.size_bytes for file in inputs) > cores * _LARGEST_ROW_GROUP_BYTES:
         return extract
-    cores = spark.sparkContext.defaultParallelism
-    row_groups = sum(files.count_row_groups(spark, file.path) for file in inputs)
-    return extract.repartition(cores) if 2 * row_groups < cores else extract
+    row_groups = [rows for file in inputs for rows in files.row_group_sizes(spark, file.path)]
+    leaves_cores_idle = 2 * len(row_groups) < cores and sum(row_groups) >= _MIN_ROWS_TO_SPREAD
+    return extract.repartition(cores) if leaves_cores_idle else extract

@@ -75,8 +75,9 @@ def input_bytes(frame: DataFrame) -> float:
     return math.inf if files is None else sum(file.size_bytes for file in files)
 
 
-def count_row_groups(spark: SparkSession, parquet_file: str) -> int:
-    """How many tasks can share the reading of a Parquet file."""
+def row_group_sizes(spark: SparkSession, parquet_file: str) -> list[int]:
+    """The rows in each row group of a Parquet file. A row group is always read by a single task."""
     file_system, hadoop_path = locate(spark, parquet_file)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(file_system.getConf(), hadoop_path).getBlocks().size()
+    footer = reader.readFooter(file_system.getConf(), hadoop_path)
+    return [row_group.getRowCount() for row_group in footer.getBlocks()]

@@ -10,13 +10,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from firmbook.sources.files import escape_glob, locate
 
 _run_folders: dict[tuple[str, str], str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,8 +61,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, hadoop_path = locate(spark, folder)
-        file_system.delete(hadoop_path, True)
+        _remove(spark, folder)
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
@@ -68,13 +69,7 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(escape_glob(path))
-
-
-def reopen(stored: DataFrame, spark: SparkSession) -> DataFrame:
-    """An unpartitioned frame, just as ``materialize`` returned it, in another session."""
-    paths = (escape_glob(unquote(uri)) for uri in stored.inputFiles())
-    return spark.read.schema(stored.schema).parquet(*{path.rpartition("/")[0] for path in paths})
+    return _open(spark, path, frame.schema)
 
 
 def materialize_observing(frame: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
@@ -82,3 +77,24 @@ def materialize_observing(frame: DataFrame, metric: Column) -> tuple[DataFrame,
     observation = Observation()
     written = materialize(frame.observe(observation, metric.alias("metric")))
     return written, observation.get["metric"]
+
+
+def reopen(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """A frame that ``materialize`` returned, in another session."""
+    return _open(spark, _table_paths[stored], stored.schema)
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the space of a frame that ``materialize`` returned and that nothing will read again."""
+    _remove(stored.sparkSession, _table_paths.pop(stored))
+
+
+def _open(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    stored = spark.read.schema(schema).parquet(escape_glob(path))
+    _table_paths[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, hadoop_path = locate(spark, own_folder)
+    file_system.delete(hadoop_path, True)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from firmbook import RawRegistry, TableStore, build_session
-from firmbook.operators import joins, lookups
+from firmbook.operators import joins, lookups, similarity
 from firmbook.plans.ingest.loading import load_tables
 from firmbook.plans.search import batch
 from tests import awkward
@@ -63,5 +63,7 @@ def as_if_large(monkeypatch) -> None:
     monkeypatch.setattr(joins, "SINGLE_TASK_FILE_BYTES", 0)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
+    monkeypatch.setattr(joins, "ROWS_PER_BUCKET_SLICE", 1)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_BUCKET_ROWS", 0)
     monkeypatch.setattr(batch, "MAX_BLOCK_MATCHES", 100)

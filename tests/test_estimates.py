@@ -11,6 +11,8 @@ from tests.support import by_key, sql_rows
 
 @pytest.fixture(params=["sample", "awkward_data"])
 def folder(request) -> str:
+    if request.param == "awkward_data":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 
