@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from firmbook.operators.cleansing import clean_rows, greatest_per_key
+from firmbook.operators.cleansing import clean_rows, greatest_per_key, hot_raw_roots
 from firmbook.operators.frames import run_concurrently, small_frame
 from firmbook.sources.store import TableStore
 from firmbook.tables import TABLES, Table
@@ -26,7 +26,7 @@ class LoadCounts(NamedTuple):
 
 def load_table(raw: DataFrame, table: Table, store: TableStore) -> LoadCounts:
     """Replace a stored table by the cleaned raw rows, counting them during the same pass."""
-    rows = clean_rows(raw, table)
+    rows = clean_rows(raw, table, by_root=table.is_keyed_by_root and not hot_raw_roots(raw, table))
     if table.unique:
         rows = greatest_per_key(rows, table, table.columns)
     else:

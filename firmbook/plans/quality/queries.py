@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.plans.ingest.dump import Dump
-from firmbook.plans.quality import accents, integrity, malformed, raw_rows
+from firmbook.plans.quality import accents, contradictions, integrity, malformed, raw_rows
 from firmbook.registry import RawRegistry, open_registry
 
 
@@ -57,6 +57,11 @@ def orphan_root_report(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.orphan_root_report(open_registry(spark, folder))
 
 
+def contradiction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many loaded rows have dates or flags that can't all be true, rule by rule."""
+    return contradictions.contradiction_report(open_registry(spark, folder))
+
+
 def code_usage_report(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that each column uses, and which of them the code lists lack."""
     return integrity.code_usage_report(open_registry(spark, folder))

@@ -9,6 +9,7 @@ from firmbook.operators.cleansing import clean_rows, cleaned
 from firmbook.operators.frames import count_filled, small_frame, union_all
 from firmbook.operators.joins import restrict_to
 from firmbook.registry import RawRegistry
+from firmbook.sources.extracts import spread_over_cores
 from firmbook.sources.scratch import materialize
 from firmbook.tables import MAIN_TABLES, Field, Kind, Table
 
@@ -18,7 +19,7 @@ FATES = ("blank", "rejected", "padded", "cut", "intact")
 def row_completeness(registry: RawRegistry) -> DataFrame:
     """For each main table, how many raw rows fill how many of their fields."""
     filled = union_all(
-        registry.raw(table).select(
+        spread_over_cores(registry.raw(table)).select(
             F.lit(table.name).alias("tabela"),
             count_filled(map(clean_text, table.field_names)).alias("filled_fields"),
         )
@@ -41,7 +42,7 @@ def cleansing_loss_report(registry: RawRegistry) -> DataFrame:
         fields = [field for field in table.fields if field.kind is not Kind.TEXT]
         for position, field in enumerate(fields):
             columns.append((table.name, position, field.name, field.kind.value))
-        fates.append(_fates_by_position(registry.raw(table), table, fields))
+        fates.append(_fates_by_position(spread_over_cores(registry.raw(table)), table, fields))
     counts = (
         union_all(fates)
         .groupBy("tabela", "position")

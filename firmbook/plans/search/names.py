@@ -1,4 +1,4 @@
-"""Searches over trade names and legal names."""
+"""Searches over trade names, legal names and partner names."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,25 @@ def name_term_search(registry: Registry, searches: DataFrame) -> DataFrame:
     return batch.pages(candidates, "cnpj").hits.drop("names")
 
 
+def partner_name_search(registry: Registry, searches: DataFrame) -> DataFrame:
+    """Each name search's page of partners whose name holds all its terms, with their companies.
+
+    A name counts once per company. Matches are ordered by root and then by name.
+    """
+    batch = SearchBatch(valid_searches(searches, ROUTE), [contains_terms("name")])
+    candidates = (
+        registry.partners(ROOT, "nome_socio")
+        .dropna()
+        .distinct()
+        .withColumns({"key": F.concat(ROOT, "nome_socio"), "name": searchable_text("nome_socio")})
+    )
+    hits = batch.pages(candidates, "key").hits
+    companies = registry.companies(ROOT, "razao_social", among=hits.select(ROOT))
+    return hits.join(companies, ROOT, "left").select(
+        "busca_id", "place", "total_count", ROOT, "razao_social", "nome_socio"
+    )
+
+
 def fuzzy_name_search(
     registry: Registry, searches: DataFrame, best: int = 10, min_similarity: float = 0.3
 ) -> DataFrame:

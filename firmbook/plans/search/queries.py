@@ -46,6 +46,11 @@ def name_term_search(spark: SparkSession, folder: str) -> DataFrame:
     return names.name_term_search(*_registry_and_searches(spark, folder))
 
 
+def partner_name_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The page of partners whose name holds all terms of each saved name search."""
+    return names.partner_name_search(*_registry_and_searches(spark, folder))
+
+
 def fuzzy_name_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten establishments with a name most like the text of each saved name search."""
     return names.fuzzy_name_search(*_registry_and_searches(spark, folder))

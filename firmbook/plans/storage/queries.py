@@ -6,6 +6,7 @@ from firmbook.functions.dates import print_date_unless_sentinel
 from firmbook.plans.ingest.loading import load_tables
 from firmbook.plans.storage import layout, null_free, sizes, statistics
 from firmbook.registry import RawRegistry, open_registry
+from firmbook.sources.extracts import spread_over_cores
 from firmbook.sources.store import TableStore
 from firmbook.tables import COMPANIES, ESTABLISHMENTS
 
@@ -29,7 +30,7 @@ def storage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_free_establishments(spark: SparkSession, folder: str) -> DataFrame:
     """Store all establishment rows without nulls; returns them with the opening day as shown."""
-    raw = RawRegistry(spark, folder).raw(ESTABLISHMENTS)
+    raw = spread_over_cores(RawRegistry(spark, folder).raw(ESTABLISHMENTS))
     stored = null_free.write_null_free(raw, ESTABLISHMENTS, TableStore.temporary(spark))
     return stored.withColumn("data_inicio_text", print_date_unless_sentinel("data_inicio"))
 

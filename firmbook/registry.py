@@ -6,7 +6,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmbook.operators.cleansing import cleaned_column, load_code_list_rows, load_rows
+from firmbook.operators.cleansing import (
+    cleaned_column,
+    hot_raw_roots,
+    load_code_list_rows,
+    load_rows,
+)
 from firmbook.operators.frames import union_all
 from firmbook.operators.joins import HotKeys, find_hot_keys, restrict_to, salted_join
 from firmbook.operators.lookups import CodeLists
@@ -49,8 +54,8 @@ class Registry(ABC):
         """All six code lists as (tabela, codigo, descricao)."""
 
     @abstractmethod
-    def _roots(self, table: Table) -> DataFrame:
-        """A cheap scan of a table's roots, good enough to estimate which are hot."""
+    def _find_hot_roots(self, table: Table) -> HotKeys:
+        """Estimate a table's hot roots from a cheap scan."""
 
     def companies(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
         return self.table(COMPANIES, *columns, among=among)
@@ -85,7 +90,7 @@ class Registry(ABC):
     def hot_roots(self, table: Table) -> HotKeys:
         """The roots with too many rows in a table for one task."""
         if table not in self._hot_roots:
-            self._hot_roots[table] = find_hot_keys(self._roots(table), [ROOT])
+            self._hot_roots[table] = self._find_hot_roots(table)
         return self._hot_roots[table]
 
     def join_by_root(
@@ -107,27 +112,25 @@ class RawRegistry(Registry):
 
     def raw(self, table: Table) -> DataFrame:
         """A table's rows as they were delivered."""
-        return spread_over_cores(self._extract(table))
-
-    def _extract(self, table: Table) -> DataFrame:
         if table in CODE_LISTS:
             lists = read_extract(self.spark, self.folder, RAW_CODE_LISTS)
             return lists.where(F.col("tabela") == table.name).drop("tabela")
         return read_extract(self.spark, self.folder, table.name)
 
     def table(self, table: Table, *columns: str, among: DataFrame | None = None) -> DataFrame:
-        raw = self._extract(table)
+        raw = self.raw(table)
+        by_root = table.is_keyed_by_root and not self.hot_roots(table)
         if among is not None:
             raw = restrict_to(raw, among, cleaned_column(table, among.columns[0]))
-        if table.unique and ROOT in table.columns and not self.hot_roots(table):
-            return load_rows(raw, table, columns, by_root=True)
-        return load_rows(spread_over_cores(raw), table, columns)
+        elif not by_root:
+            raw = spread_over_cores(raw)
+        return load_rows(raw, table, columns, by_root)
 
     def code_list_rows(self) -> DataFrame:
         return load_code_list_rows(read_extract(self.spark, self.folder, RAW_CODE_LISTS))
 
-    def _roots(self, table: Table) -> DataFrame:
-        return self._extract(table).select(cleaned_column(table, ROOT))
+    def _find_hot_roots(self, table: Table) -> HotKeys:
+        return hot_raw_roots(self.raw(table), table)
 
 
 class StoredRegistry(Registry):
@@ -152,8 +155,8 @@ class StoredRegistry(Registry):
             self.table(table).select(F.lit(table.name).alias("tabela"), "*") for table in CODE_LISTS
         )
 
-    def _roots(self, table: Table) -> DataFrame:
-        return self.table(table, ROOT)
+    def _find_hot_roots(self, table: Table) -> HotKeys:
+        return find_hot_keys(self.table(table, ROOT), [ROOT])
 
 
 def open_registry(spark: SparkSession, folder: str) -> Registry:

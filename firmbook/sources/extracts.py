@@ -56,7 +56,7 @@ SCHEMAS = {
 }
 
 # One task cleans fewer rows than this faster than a shuffle can hand them out.
-_MIN_ROWS_TO_SPREAD = 100_000
+_MIN_ROWS_TO_SPREAD = 20_000
 
 # Writers start a new row group at about this size at the latest.
 _LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -94,4 +94,4 @@ def spread_over_cores(extract: DataFrame) -> DataFrame:
         return extract
     row_groups = [rows for file in inputs for rows in files.row_group_sizes(spark, file.path)]
     leaves_cores_idle = 2 * len(row_groups) < cores and sum(row_groups) >= _MIN_ROWS_TO_SPREAD
-    return extract.repartition(cores) if leaves_cores_idle else extract
+    return extract.repartition(cores, *extract.columns[:3]) if leaves_cores_idle else extract

@@ -58,6 +58,11 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.field_names.index(name)]
 
+    @property
+    def is_keyed_by_root(self) -> bool:
+        """Whether the table has one row per key, and the key is or starts with the root."""
+        return self.unique and self.fields[0].name == ROOT
+
     @property
     def field_names(self) -> list[str]:
         return [field.name for field in self.fields]
