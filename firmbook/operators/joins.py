@@ -7,17 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.labels import mapped
-from firmbook.sources.files import input_bytes
+from firmbook.sources.files import input_bytes, row_group_sizes
 
 MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 
-# A key with more rows than this, judged by a sample, is split into slices of about this size.
-ROWS_PER_SLICE = 50_000
+# A key is hot if, judged by a sample, it has more rows than this and than half a shuffle partition.
+ROWS_PER_SLICE = 25_000
 ROWS_PER_BUCKET_SLICE = 2_000
 SAMPLE_FRACTION = 0.01
 
-# Input of this size is little for one task, so it is not searched for hot keys.
-SINGLE_TASK_FILE_BYTES = 8 * 1024 * 1024
+# Input with no more rows than this is little for one task and isn't searched for hot keys.
+SINGLE_TASK_ROWS = 100_000
+_SINGLE_TASK_BYTES = 32 * 1024 * 1024
 
 _MAX_SLICES = 4096
 _MAX_HOT_KEYS = 200
@@ -39,7 +40,12 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     It runs a job over ``frame``, which should be stored or cheap to compute.
     """
-    return _oversized_keys(frame, lambda rows: rows, keys, ROWS_PER_SLICE)
+    if _fits_one_task(frame):
+        return {}
+    total, rows_by_key = _commonest_keys(frame.sample(SAMPLE_FRACTION, seed=0), keys)
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outsized = {key: rows for key, rows in rows_by_key.items() if rows > total / partitions / 2}
+    return _slices(outsized, ROWS_PER_SLICE)
 
 
 def find_crowded_buckets(
@@ -49,24 +55,31 @@ def find_crowded_buckets(
 
     The work in a bucket grows with the square of its rows, so slices are much smaller.
     """
-    return _oversized_keys(stored, to_buckets, keys, ROWS_PER_BUCKET_SLICE)
+    if _fits_one_task(stored):
+        return {}
+    _, rows_by_key = _commonest_keys(to_buckets(stored.sample(SAMPLE_FRACTION, seed=0)), keys)
+    return _slices(rows_by_key, ROWS_PER_BUCKET_SLICE)
 
 
-def _oversized_keys(
-    source: DataFrame, derive: Callable[[DataFrame], DataFrame], keys: Sequence[str], limit: int
-) -> HotKeys:
-    if input_bytes(source) <= SINGLE_TASK_FILE_BYTES:
-        return {}
-    sampled_limit = limit * SAMPLE_FRACTION
-    hottest = (
-        derive(source.sample(SAMPLE_FRACTION, seed=0))
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") > sampled_limit)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return {key: min(math.ceil(rows / sampled_limit), _MAX_SLICES) for key, rows in hottest}
+def _fits_one_task(frame: DataFrame) -> bool:
+    row_groups = row_group_sizes(frame, _SINGLE_TASK_BYTES)
+    return row_groups is not None and sum(row_groups) <= SINGLE_TASK_ROWS
+
+
+def _commonest_keys(sample: DataFrame, keys: Sequence[str]) -> tuple[float, dict[int, float]]:
+    """The estimated rows in all, and for the hashes of the commonest keys."""
+    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    commonest = counts.orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS)
+    rows_by_key = {key: count / SAMPLE_FRACTION for key, count in commonest}
+    return rows_by_key.pop(None, 0), rows_by_key
+
+
+def _slices(rows_by_key: Mapping[int, float], rows_per_slice: int) -> HotKeys:
+    return {
+        key: min(math.ceil(rows / rows_per_slice), _MAX_SLICES)
+        for key, rows in rows_by_key.items()
+        if rows > rows_per_slice
+    }
 
 
 def salted_join(

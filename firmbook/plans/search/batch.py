@@ -1,7 +1,6 @@
 """Matching and paging many searches in the same passes over a table."""
 
 import functools
-import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -115,20 +114,18 @@ class SearchBatch:
         blocks a page lies in, and just those are sorted. A deep page costs no more than the first,
         and the matches of a broad search are never shuffled.
         """
-        rows = materialize(self._prefiltered(candidates))
-        matches = self.matches(rows).withColumn("earlier", F.lit(0))
-        totals = None
-        for width in itertools.count(_FIRST_PREFIX_WIDTH, _PREFIX_STEP):
-            block = F.substring(key, 1, width)
-            blocks, largest = self._count_blocks(matches.withColumn("block", block))
-            if totals is None:
-                first_blocks = blocks.where("earlier = 0")
-                totals = self._with_totals(first_blocks.select("busca_id", "total_count"))
-            on_page = blocks.where("touches_page").select(*_SEARCH_BLOCK, "earlier")
-            nearby = restrict_to(rows.withColumn("block", block), on_page.select("block"))
-            matches = self.matches(nearby).join(broadcast_if_small(on_page), _SEARCH_BLOCK)
-            if largest <= MAX_BLOCK_MATCHES:
-                break
+        rows, longest_key = materialize_observing(
+            self._prefiltered(candidates), F.max(F.length(key))
+        )
+        width = _FIRST_PREFIX_WIDTH
+        everywhere = self.matches(rows).withColumn("earlier", F.lit(0))
+        blocks, largest = self._count_blocks(everywhere, F.substring(key, 1, width))
+        totals = self._with_totals(blocks.where("earlier = 0").select("busca_id", "total_count"))
+        matches = self._matches_near_pages(rows, F.substring(key, 1, width), blocks)
+        while largest > MAX_BLOCK_MATCHES and width < longest_key:
+            width += _PREFIX_STEP
+            blocks, largest = self._count_blocks(matches, F.substring(key, 1, width))
+            matches = self._matches_near_pages(rows, F.substring(key, 1, width), blocks)
 
         in_block = F.row_number().over(Window.partitionBy(_SEARCH_BLOCK).orderBy(key))
         paging = totals.select("busca_id", "page", "page_size", "total_count")
@@ -140,17 +137,18 @@ class SearchBatch:
         )
         return Pages(totals, hits)
 
-    def _count_blocks(self, matches: DataFrame) -> tuple[DataFrame, int]:
+    def _count_blocks(self, matches: DataFrame, block: Column) -> tuple[DataFrame, int]:
         """Store each search's first block and those on its page, with the matches ``earlier``.
 
-        Also returns the greatest number of matches in a block on a page.
+        The given matches carry ``earlier`` from the coarser block that they lie in. Also returns
+        the greatest number of matches in a block on a page.
         """
         search = Window.partitionBy("busca_id")
         through_block = F.min("earlier").over(search) + F.sum("count").over(search.orderBy("block"))
         into_page = F.col("earlier") - places_before_page()
         touches_page = (into_page < F.col("page_size")) & (into_page + F.col("count") > 0)
         return materialize_observing(
-            matches.groupBy(*_SEARCH_BLOCK, "earlier")
+            matches.groupBy("busca_id", block.alias("block"), "earlier")
             .count()
             .withColumn("earlier", through_block - F.col("count"))
             .withColumn("total_count", F.sum("count").over(search))
@@ -160,6 +158,12 @@ class SearchBatch:
             F.zeroifnull(F.max(F.when(F.col("touches_page"), F.col("count")))),
         )
 
+    def _matches_near_pages(self, rows: DataFrame, block: Column, counted: DataFrame) -> DataFrame:
+        """The matches in the blocks that their search's page touches."""
+        on_page = counted.where("touches_page").select(*_SEARCH_BLOCK, "earlier")
+        nearby = restrict_to(rows.withColumn("block", block), on_page.select("block"))
+        return self.matches(nearby).join(broadcast_if_small(on_page), _SEARCH_BLOCK)
+
     def _prefiltered(self, candidates: DataFrame) -> DataFrame:
         are_few = len(self._predicates) <= _MAX_PUSHED_DOWN_SEARCHES
         return candidates.where(self.any_match()) if are_few else candidates

@@ -19,9 +19,11 @@ def write_by_opening_month(establishments: DataFrame, store: TableStore) -> Data
     """
     opened = F.coalesce("data_inicio", F.lit(SENTINEL_DATE))
     order = (PARTITION_COLUMN, *SORT_COLUMNS)
+    # Even few rows make hundreds of files, so small ranges must not be merged into one task.
+    writers = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         establishments.withColumn(PARTITION_COLUMN, F.year(opened) * 100 + F.month(opened))
-        .repartitionByRange(*order)
+        .repartitionByRange(writers, *order)
         .sortWithinPartitions(*order)
     )
     return store.replace(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from firmbook.functions.labels import readable_size
 from firmbook.operators.frames import small_frame
 from firmbook.plans.ingest.reconciliation import count_stored_rows
-from firmbook.sources.files import walk
 from firmbook.sources.store import TableStore
 from firmbook.tables import TABLES
 
@@ -16,7 +15,7 @@ def storage_report(store: TableStore, ranked: int = 5) -> DataFrame:
 
     A table that can't be read has no rows.
     """
-    sizes = [(table.name, _data_file_bytes(store, table.name)) for table in TABLES]
+    sizes = [(table.name, store.size_bytes(table.name)) for table in TABLES]
     with_total = (
         small_frame(store.spark, sizes, "tabela string, size_bytes bigint")
         .join(count_stored_rows(store), "tabela")
@@ -35,10 +34,3 @@ def storage_report(store: TableStore, ranked: int = 5) -> DataFrame:
         readable_size(F.col("size_bytes")).alias("size_text"),
         F.when(is_table & (rank <= ranked), rank).alias("size_rank"),
     )
-
-
-def _data_file_bytes(store: TableStore, name: str) -> int:
-    if not store.holds(name):
-        return 0
-    listing = walk(store.spark, store.location(name))
-    return sum(file.size_bytes for file in listing if file.path.endswith(".parquet"))

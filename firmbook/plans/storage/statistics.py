@@ -60,6 +60,7 @@ def register_in_catalog(store: TableStore, database: str) -> None:
     spark = store.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for table in TABLES:
+        store.compact(table.name)
         arguments = {"name": f"{database}.{table.name}", "path": store.location(table.name)}
         if spark.catalog.tableExists(arguments["name"]):
             spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.text import NUL
-from firmbook.operators.joins import replace_rows
 from firmbook.plans.dossiers.assembly import build_dossiers
 from firmbook.plans.updates.deliveries import ATTRIBUTES
 from firmbook.registry import Registry
@@ -36,8 +35,7 @@ def refresh_dossiers(registry: Registry, store: TableStore, current: DataFrame)
     ``current`` has one row per id: the merged establishment table, or just its delivered rows.
     Returns the rebuilt dossiers with their ``outcome``, so none when the job is repeated.
     """
-    stored = store.read(DOSSIERS)
-    digests = stored.select("cnpj", F.col(BUILT_FROM).alias("stored_digest"))
+    digests = store.read(DOSSIERS).select("cnpj", F.col(BUILT_FROM).alias("stored_digest"))
     stale, count = materialize_observing(
         _with_digest(current)
         .join(digests, "cnpj", "left")
@@ -49,5 +47,5 @@ def refresh_dossiers(registry: Registry, store: TableStore, current: DataFrame)
         build_dossiers(registry, stale, keep=["outcome", BUILT_FROM], roots=stale.select(ROOT))
     )
     if count:
-        store.replace(DOSSIERS, replace_rows(stored, rebuilt, "cnpj"))
+        store.upsert(DOSSIERS, rebuilt.drop("outcome"))
     return rebuilt.drop(BUILT_FROM)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.operators.joins import replace_rows
 from firmbook.plans.updates.deliveries import ATTRIBUTES, VERSION, newest_deliveries
 from firmbook.sources.scratch import materialize_observing
 from firmbook.sources.store import TableStore
@@ -21,8 +20,8 @@ def stored_establishments(store: TableStore) -> DataFrame:
 def merge_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
     """Upsert each id's newest delivery unless the stored row is as new; returns the table.
 
-    The result doesn't depend on how deliveries are batched, ordered or repeated. The table is
-    replaced in one step, and not at all if nothing is newer.
+    The result doesn't depend on how deliveries are batched, ordered or repeated. The table changes
+    in one step, and not at all if nothing is newer.
     """
     stored = stored_establishments(store)
     applied = stored.dropna(subset="entrega_id").select("cnpj", F.struct(*VERSION).alias("applied"))
@@ -30,12 +29,12 @@ def merge_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
         newest_deliveries(deliveries)
         .join(applied, "cnpj", "left")
         .where(F.isnull("applied") | (F.struct(*VERSION) > F.col("applied")))
-        .drop("applied"),
+        .selectExpr(*stored.columns),
         F.count("*"),
     )
-    if not count:
-        return stored
-    return store.replace(ESTABLISHMENTS.name, replace_rows(stored, newer, "cnpj"))
+    if count:
+        store.upsert(ESTABLISHMENTS.name, newer)
+    return stored_establishments(store)
 
 
 def merge_outcomes(loaded: DataFrame, merged: DataFrame) -> DataFrame:

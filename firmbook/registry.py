@@ -94,13 +94,13 @@ class Registry(ABC):
         return self._hot_roots[table]
 
     def join_by_root(
-        self, rows: DataFrame, *per_root: DataFrame, of: Table = ESTABLISHMENTS, how: str = "left"
+        self, rows: DataFrame, *per_root: DataFrame, of: Table = ESTABLISHMENTS
     ) -> DataFrame:
-        """Join rows derived from table ``of`` to frames with one row per root.
+        """Left-join rows derived from table ``of`` to frames with one row per root.
 
         The rows of a company with very many establishments or partners are split among tasks.
         """
-        return salted_join(rows, *per_root, on=[ROOT], how=how, hot_keys=self.hot_roots(of))
+        return salted_join(rows, *per_root, on=[ROOT], how="left", hot_keys=self.hot_roots(of))
 
 
 class RawRegistry(Registry):

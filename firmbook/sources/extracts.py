@@ -87,11 +87,8 @@ def spread_over_cores(extract: DataFrame) -> DataFrame:
 
     Large inputs are split well enough by the scan and are returned as they are.
     """
-    spark = extract.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inputs = files.input_files(extract)
-    if inputs is None or sum(file.size_bytes for file in inputs) > cores * _LARGEST_ROW_GROUP_BYTES:
-        return extract
-    row_groups = [rows for file in inputs for rows in files.row_group_sizes(spark, file.path)]
-    leaves_cores_idle = 2 * len(row_groups) < cores and sum(row_groups) >= _MIN_ROWS_TO_SPREAD
-    return extract.repartition(cores, *extract.columns[:3]) if leaves_cores_idle else extract
+    cores = extract.sparkSession.sparkContext.defaultParallelism
+    row_groups = files.row_group_sizes(extract, max_bytes=cores * _LARGEST_ROW_GROUP_BYTES)
+    if row_groups and 2 * len(row_groups) < cores and sum(row_groups) >= _MIN_ROWS_TO_SPREAD:
+        return extract.repartition(cores, *extract.columns[:3])
+    return extract

@@ -57,7 +57,13 @@ def walk(spark: SparkSession, folder: str) -> Iterator[FileInfo]:
             yield FileInfo(path, status.getLen())
 
 
-def input_files(frame: DataFrame) -> list[FileInfo] | None:
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of the data files that Spark wrote directly into a folder."""
+    file_system, pattern = locate(spark, f"{escape_glob(folder)}/part-*")
+    return sum(status.getLen() for status in file_system.globStatus(pattern))
+
+
+def _input_files(frame: DataFrame) -> list[FileInfo] | None:
     """The files that a frame is read from; None if there are none or too many to measure."""
     uris = frame.inputFiles()
     if not 0 < len(uris) <= _MAX_FILES_MEASURED:
@@ -71,13 +77,24 @@ def input_files(frame: DataFrame) -> list[FileInfo] | None:
 
 def input_bytes(frame: DataFrame) -> float:
     """The size of the files that a frame is read from; infinite unless it is known."""
-    files = input_files(frame)
+    files = _input_files(frame)
     return math.inf if files is None else sum(file.size_bytes for file in files)
 
 
-def row_group_sizes(spark: SparkSession, parquet_file: str) -> list[int]:
-    """The rows in each row group of a Parquet file. A row group is always read by a single task."""
-    file_system, hadoop_path = locate(spark, parquet_file)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(file_system.getConf(), hadoop_path)
-    return [row_group.getRowCount() for row_group in footer.getBlocks()]
+def row_group_sizes(frame: DataFrame, max_bytes: int) -> list[int] | None:
+    """The rows in each Parquet row group that a frame is read from, according to the footers.
+
+    None if the files are larger than ``max_bytes`` together or not known to be Parquet.
+    """
+    files = _input_files(frame)
+    if not files or sum(file.size_bytes for file in files) > max_bytes:
+        return None
+    if not all(file.path.endswith(".parquet") for file in files):
+        return None
+    reader = getattr(frame.sparkSession._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    sizes = []
+    for file in files:
+        file_system, hadoop_path = locate(frame.sparkSession, file.path)
+        row_groups = reader.readFooter(file_system.getConf(), hadoop_path).getBlocks()
+        sizes += [row_groups.get(index).getRowCount() for index in range(row_groups.size())]
+    return sizes

@@ -3,6 +3,9 @@
 Each write goes to a new numbered subfolder, ``<folder>/<table>/<number>-<attempt>``, and counts
 once Spark has left its ``_SUCCESS`` marker there. Readers therefore see the old or the new data
 but never a mix, wherever a job stops. One job at a time may write to a table.
+
+Upserted rows are kept in a small table of their own inside the version that they amend, the patch,
+until they are worth a rewrite.
 """
 
 import uuid
@@ -11,10 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firmbook.operators.joins import replace_rows
 from firmbook.session import with_defaults
 from firmbook.sources import files
 from firmbook.sources.scratch import scratch_path
 
+MAX_PATCH_SHARE = 0.2
+
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -47,7 +53,7 @@ class TableStore:
         return bool(self.versions(name))
 
     def location(self, name: str) -> str:
-        """The folder with a table's current files."""
+        """The folder with a table's current files. Other readers need it compacted first."""
         versions = self.versions(name)
         if not versions:
             raise MissingTableError(f"{self.folder} holds no table {name!r}")
@@ -58,7 +64,10 @@ class TableStore:
     ) -> DataFrame:
         """The table as it is now. The frame keeps showing this state after later replacements."""
         path = files.escape_glob(self.location(name))
-        return self.spark.read.load(path, format=file_format, schema=schema)
+        rows = self.spark.read.load(path, format=file_format, schema=schema)
+        if self.holds(patch := self._patch_name(name)):
+            return replace_rows(rows, self.read(patch, rows.schema), key=rows.columns[0])
+        return rows
 
     def replace(
         self,
@@ -74,6 +83,27 @@ class TableStore:
         self._own_versions.setdefault(name, []).append(path)
         return self.spark.read.load(files.escape_glob(path), file_format, frame.schema)
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Insert or replace stored ``rows`` by their first column, the table's key, in one step."""
+        patch = self._patch_name(name)
+        if self.holds(patch):
+            rows = replace_rows(self.read(patch, rows.schema), rows, key=rows.columns[0])
+        self.replace(patch, rows)
+        if self.size_bytes(patch) > MAX_PATCH_SHARE * self.size_bytes(name):
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Fold a table's patch, if it has one, into a new version."""
+        if self.holds(patch := self._patch_name(name)):
+            self.replace(name, self.read(name, self.read(patch).schema))
+
+    def size_bytes(self, name: str) -> int:
+        """The size of an unpartitioned table's current data files; 0 if it is missing."""
+        if not self.holds(name):
+            return 0
+        in_patch = self.size_bytes(self._patch_name(name))
+        return files.folder_bytes(self.spark, self.location(name)) + in_patch
+
     def append_batch(self, name: str, batch_id: int, frame: DataFrame) -> None:
         """Add a stream's micro-batch to an append-only table, unless it is already there."""
         if batch_id not in self.versions(name):
@@ -88,12 +118,19 @@ class TableStore:
         """Where a stream that writes to this store keeps its progress."""
         return f"{self.folder}/_checkpoints/{stream_name}"
 
-    def discard_own_superseded(self, name: str, keep: int = 2) -> None:
-        """Remove all but the last ``keep`` versions of those that this object wrote itself."""
-        own = self._own_versions.get(name, [])
-        while len(own) > max(keep, 1):
-            file_system, hadoop_path = files.locate(self.spark, own.pop(0))
-            file_system.delete(hadoop_path, True)
+    def discard_own_superseded(self, name: str) -> None:
+        """Remove the versions and patches that this object wrote itself, but for the last two.
+
+        The one before the current stays for readers that are still at work on it.
+        """
+        for written in (name, self._patch_name(name)):
+            own = self._own_versions.get(written, [])
+            while len(own) > 2:
+                file_system, hadoop_path = files.locate(self.spark, own.pop(0))
+                file_system.delete(hadoop_path, True)
+
+    def _patch_name(self, name: str) -> str:
+        return f"{self.location(name).removeprefix(self.folder + '/')}/_patch"
 
     def _new_path(self, name: str, number: int) -> str:
         return f"{self.folder}/{name}/{number:08d}-{uuid.uuid4().hex[:8]}"

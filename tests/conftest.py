@@ -60,7 +60,7 @@ def store(spark, tmp_path) -> TableStore:
 def as_if_large(monkeypatch) -> None:
     """Make small inputs take the paths meant for large ones: salting, and no broadcast hints."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
-    monkeypatch.setattr(joins, "SINGLE_TASK_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "SINGLE_TASK_ROWS", 0)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
     monkeypatch.setattr(joins, "ROWS_PER_BUCKET_SLICE", 1)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmbook import TableStore
-from firmbook.sources.files import exists
+from firmbook.sources.files import escape_glob, exists
 from firmbook.sources.scratch import materialize, scratch_path, scratch_scope
 from firmbook.sources.store import MissingTableError
 from tests.support import tuples_of
@@ -32,6 +32,28 @@ def test_a_table_can_be_replaced_by_a_frame_that_reads_it(spark, store):
     assert tuples_of(store.read("numbers")) == [(10,), (11,)]
 
 
+def test_upserts_rewrite_a_table_only_once_they_are_many(spark, store):
+    def rows(first: int, end: int, value: str):
+        return materialize(spark.range(first, end, 1, 1).selectExpr("id", f"'{value}' AS value"))
+
+    def values() -> dict:
+        return dict(store.read("numbers").groupBy("value").count().collect())
+
+    store.replace("numbers", rows(0, 20_000, "old"))
+    store.upsert("numbers", rows(19_990, 20_010, "new"))
+    store.upsert("numbers", rows(20_005, 20_015, "newer"))
+    assert values() == {"old": 19_990, "new": 15, "newer": 10}
+    assert len(store.versions("numbers")) == 1
+
+    store.upsert("numbers", rows(0, 15_000, "newest"))
+    assert values() == {"old": 4_990, "new": 15, "newer": 10, "newest": 15_000}
+    assert spark.read.parquet(escape_glob(store.location("numbers"))).count() == 20_015
+
+    store.upsert("numbers", rows(0, 1, "patched"))
+    store.replace("numbers", rows(0, 3, "reloaded"))
+    assert values() == {"reloaded": 3}
+
+
 def test_a_missing_table_is_an_error(store):
     with pytest.raises(MissingTableError):
         store.read("numbers")

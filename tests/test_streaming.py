@@ -87,16 +87,5 @@ def test_dump_ingest(awkward_data, store, tmp_path):
         lambda half: write_files(tmp_path / "dump", dict(files[half::2])),
         store,
     )
-    expected = sql_rows(
-        awkward_data,
-        """
-        SELECT
-            caminho, tabela, count(*) AS staged,
-            count(*) FILTER (len(fields) < field_count) AS short_records,
-            count(*) FILTER (len(fields) > field_count) AS long_records,
-            sum(length(array_to_string(fields[:field_count], ''))) AS characters
-        FROM dump_record_scan JOIN registry_tables USING (tabela)
-        GROUP BY ALL
-        """,
-    )
+    expected = sql_rows(awkward_data, "FROM staged_files")
     assert_same_rows(rows_of(dump_ingest.staged_files(store)), expected)

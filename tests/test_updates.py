@@ -6,6 +6,7 @@ from firmbook.plans.updates import dossiers
 from firmbook.plans.updates.deliveries import clean_deliveries, newest_deliveries
 from firmbook.plans.updates.merge import merge_deliveries, stored_establishments
 from firmbook.sources.extracts import DELIVERIES, read_extract
+from firmbook.sources.files import walk
 from firmbook.sources.scratch import materialize
 from firmbook.tables import ESTABLISHMENTS
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -17,7 +18,8 @@ def deliveries(spark, awkward_data):
 
 
 @pytest.fixture
-def registry(awkward_store, store):
+def registry(awkward_store, store, monkeypatch):
+    monkeypatch.setattr("firmbook.sources.store.MAX_PATCH_SHARE", 1.0)
     registry = StoredRegistry(awkward_store)
     store.replace(ESTABLISHMENTS.name, registry.establishments())
     return registry
@@ -26,10 +28,10 @@ def registry(awkward_store, store):
 def test_merging_does_not_depend_on_batches(awkward_data, registry, deliveries, store):
     for remainder in (2, 0, 1):
         merge_deliveries(store, deliveries.where(f"entrega_id % 3 = {remainder}"))
-    location = store.location(ESTABLISHMENTS.name)
+    files = set(walk(store.spark, store.folder))
     merge_deliveries(store, deliveries)
 
-    assert store.location(ESTABLISHMENTS.name) == location
+    assert set(walk(store.spark, store.folder)) == files
     expected = sql_rows(awkward_data, "SELECT * EXCLUDE (outcome) FROM establishment_upsert")
     assert_same_rows(rows_of(stored_establishments(store).drop("entrega_id")), expected)
 
@@ -43,5 +45,6 @@ def test_refreshed_dossiers_equal_a_full_rebuild(awkward_data, registry, deliver
     merged = merge_deliveries(store, deliveries)
     stored = store.read(dossiers.DOSSIERS).drop(dossiers.BUILT_FROM)
     assert_same_rows(rows_of(stored), rows_of(build_dossiers(registry, merged)))
+    files = set(walk(store.spark, store.folder))
     assert dossiers.refresh_dossiers(registry, store, merged).isEmpty()
-    assert len(store.versions(dossiers.DOSSIERS)) == 2
+    assert set(walk(store.spark, store.folder)) == files
