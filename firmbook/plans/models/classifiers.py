@@ -103,16 +103,18 @@ def activity_from_names(registry: Registry) -> DataFrame:
         ),
         F.sort_array(F.collect_set(training_label())),
     )
-    examples = examples.withColumnRenamed("label", "division")
-    if not divisions:
-        return examples.selectExpr("cnpj", "is_test", "division", "string(NULL) AS predicted")
-
-    seen = F.lit(divisions)
-    examples = examples.withColumn("label", F.array_position(seen, F.col("division")) - 1)
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_MAX_VOCABULARY, minDF=_MIN_NAMES_PER_WORD
+    seen = F.lit(divisions).cast("array<string>")
+    examples = examples.withColumns(
+        {"division": F.col("label"), "label": F.array_position(seen, F.col("label")) - 1}
     )
-    learner = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=_WORD_SMOOTHING)])
-    model = learner.fit(examples.where(training_label().isNotNull()))
+    training = examples.where(training_label().isNotNull())
+    words = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=_MAX_VOCABULARY, minDF=_MIN_NAMES_PER_WORD
+    ).fit(training)
+    if words.vocabulary:
+        model = NaiveBayes(smoothing=_WORD_SMOOTHING).fit(words.transform(training))
+        scored = model.transform(words.transform(examples))
+    else:
+        scored = examples.withColumn("prediction", F.lit(0))
     predicted = F.get(seen, F.col("prediction").cast("int")).alias("predicted")
-    return model.transform(examples).select("cnpj", "is_test", "division", predicted)
+    return scored.select("cnpj", "is_test", "division", predicted)

@@ -60,8 +60,9 @@ def _clustered(profiles: DataFrame, segments: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-        return k_means.fit(points)
+        # Only the row solver copes with fewer distinct profiles than segments.
+        k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row")
+        return k_means.setPredictionCol("segment").fit(points)
 
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

@@ -88,6 +88,32 @@ def test_suggestions_find_held_out_activities(spark, request, data, least_gain):
     assert hits >= least_gain * popular_hits > 0
 
 
+@pytest.mark.parametrize("profiles", [1, 3, 5, 6])
+def test_few_distinct_profiles_use_as_many_segments_as_they_can(spark, tmp_path, profiles):
+    rows = [
+        {"cnpj_basico": str(city), "cnpj_ordem": str(unit), "cnpj_dv": "0", "municipio": str(city)}
+        | {"cnae_fiscal": "1100000" if unit < (city % profiles) ** 2 else "2200000"}
+        for city in range(12)
+        for unit in range(30)
+    ]
+    cities = queries.city_segments(spark, write_extracts(tmp_path, estabelecimentos=rows)).collect()
+    assert len(cities) == 12
+    assert len({city.segment for city in cities}) == min(profiles, 5)
+
+
+def test_classifiers_cope_with_a_single_training_row(spark, tmp_path):
+    rows = [
+        {"cnpj_basico": root, "cnpj_ordem": "1", "cnpj_dv": "0", "matriz_filial": "1"}
+        | {"nome_fantasia": "?", "situacao_cadastral": "02", "data_inicio": "20200101"}
+        | {"cnae_fiscal": "6201501", "porte": "03"}
+        for root in ("1", "2")
+    ]
+    folder = write_extracts(tmp_path, empresas=rows, estabelecimentos=rows)
+    assert [row.risk for row in queries.closure_risk_model(spark, folder).collect()] == [0, 0]
+    assert {row[-1] for row in queries.size_band_imputation(spark, folder).collect()} == {"03"}
+    assert {row[-1] for row in queries.activity_from_name_model(spark, folder).collect()} == {"62"}
+
+
 def test_a_planted_shell_company_scores_highest(spark, tmp_path):
     # Two hundred made-up companies that lived ten years, and one that was rich for three days.
     def company(number: int, capital: str, closed: str) -> dict:
