@@ -26,7 +26,8 @@ def strict_import(spark: SparkSession, dump_folder: str, store_folder: str) -> D
     """Replace all ten tables by the files whose every record has the right number of fields.
 
     Records are normalised into text staging and typed from there, but not cleaned: repeated and
-    keyless ones are stored too, each with its file's ``caminho``. Returns one row per file.
+    keyless ones are stored too, each with its file's ``caminho``. Jobs that count on one row per
+    key need the full refresh instead. Returns one row per file.
     """
     store = TableStore(spark, store_folder)
     dump = Dump.from_folder(spark, dump_folder)

@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame

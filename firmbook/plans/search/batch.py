@@ -1,14 +1,13 @@
 """Matching and paging many searches in the same passes over a table."""
 
-import functools
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmbook.operators.frames import all_of, any_of, small_frame, union_all
-from firmbook.operators.joins import broadcast_if_small, restrict_to
+from firmbook.operators.frames import all_of, any_of, small_frame
+from firmbook.operators.joins import broadcast_if_small
 from firmbook.plans.search.filters import Filter
 from firmbook.sources.extracts import SAVED_SEARCHES, SCHEMAS, SEARCH_PARAMETERS
 from firmbook.sources.scratch import materialize, materialize_observing
@@ -17,7 +16,6 @@ DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
 
 MAX_SEARCHES_PER_BATCH = 10_000
-SEARCHES_PER_SCAN = 200
 
 # A page is looked for in ever finer blocks until none has more matches than one task should sort.
 MAX_BLOCK_MATCHES = 100_000
@@ -61,7 +59,7 @@ def is_on_page(place: Column) -> Column:
 
 class Pages(NamedTuple):
     """``totals`` has a row for each search. The stored frame ``hits`` has one for each match on a
-    search's page: ``busca_id``, ``place``, ``total_count`` and the candidate's columns."""
+    search's page: ``busca_id``, ``place``, ``total_count``, the key and the wanted columns."""
 
     totals: DataFrame
     hits: DataFrame
@@ -93,39 +91,38 @@ class SearchBatch:
 
     def matches(self, candidates: DataFrame) -> DataFrame:
         """Each candidate once for every search that it matches, with that ``busca_id``."""
-        tested = union_all(candidates.withColumn("busca_id", ids) for ids in self._matching_ids)
-        return tested.withColumn("busca_id", F.explode(F.array_compact("busca_id")))
+        return candidates.withColumn("busca_id", F.explode(self._matching_ids()))
 
-    @functools.cached_property
-    def _matching_ids(self) -> list[Column]:
+    def _matching_ids(self) -> Column:
         ids = [F.when(holds, busca_id) for busca_id, holds in self._predicates.items()]
-        starts = range(0, max(len(ids), 1), SEARCHES_PER_SCAN)
-        return [F.array(ids[at : at + SEARCHES_PER_SCAN]).cast("array<bigint>") for at in starts]
+        return F.array_compact(F.array(ids)).cast("array<bigint>")
 
     def totals(self, candidates: DataFrame) -> DataFrame:
         """Each search with its ``total_count`` and ``total_pages``. Only counts are shuffled."""
         counts = self.matches(self._prefiltered(candidates)).groupBy("busca_id").count()
         return self._with_totals(counts.toDF("busca_id", "total_count"))
 
-    def pages(self, candidates: DataFrame, key: str) -> Pages:
+    def pages(self, candidates: DataFrame, key: str, *columns: str) -> Pages:
         """Each search's totals and page of matches, in ascending order of a unique text key.
 
-        Matches are first only counted per block of keys with a common prefix. That shows which
-        blocks a page lies in, and just those are sorted. A deep page costs no more than the first,
-        and the matches of a broad search are never shuffled.
+        Every candidate is tested once. Its matches are first only counted per block of keys with a
+        common prefix, which shows the blocks that a page lies in, and just those are sorted. A deep
+        page costs no more than the first, and the matches of a broad search are never shuffled.
         """
-        rows, longest_key = materialize_observing(
-            self._prefiltered(candidates), F.max(F.length(key))
+        tested, longest_key = materialize_observing(
+            self._prefiltered(candidates).select(key, *columns, self._matching_ids().alias("ids")),
+            F.max(F.length(key)),
         )
+        all_matches = tested.withColumn("busca_id", F.explode("ids"))
         width = _FIRST_PREFIX_WIDTH
-        everywhere = self.matches(rows).withColumn("earlier", F.lit(0))
-        blocks, largest = self._count_blocks(everywhere, F.substring(key, 1, width))
+        matches = all_matches.withColumn("earlier", F.lit(0))
+        blocks, largest = self._count_blocks(matches, key, width)
         totals = self._with_totals(blocks.where("earlier = 0").select("busca_id", "total_count"))
-        matches = self._matches_near_pages(rows, F.substring(key, 1, width), blocks)
+        matches = _near_pages(all_matches, key, width, blocks)
         while largest > MAX_BLOCK_MATCHES and width < longest_key:
             width += _PREFIX_STEP
-            blocks, largest = self._count_blocks(matches, F.substring(key, 1, width))
-            matches = self._matches_near_pages(rows, F.substring(key, 1, width), blocks)
+            blocks, largest = self._count_blocks(matches, key, width)
+            matches = _near_pages(all_matches, key, width, blocks)
 
         in_block = F.row_number().over(Window.partitionBy(_SEARCH_BLOCK).orderBy(key))
         paging = totals.select("busca_id", "page", "page_size", "total_count")
@@ -133,11 +130,11 @@ class SearchBatch:
             matches.withColumn("place", F.col("earlier") + in_block)
             .join(F.broadcast(paging), "busca_id")
             .where(is_on_page(F.col("place")))
-            .select("busca_id", "place", "total_count", *candidates.columns)
+            .select("busca_id", "place", "total_count", key, *columns)
         )
         return Pages(totals, hits)
 
-    def _count_blocks(self, matches: DataFrame, block: Column) -> tuple[DataFrame, int]:
+    def _count_blocks(self, matches: DataFrame, key: str, width: int) -> tuple[DataFrame, int]:
         """Store each search's first block and those on its page, with the matches ``earlier``.
 
         The given matches carry ``earlier`` from the coarser block that they lie in. Also returns
@@ -148,7 +145,7 @@ class SearchBatch:
         into_page = F.col("earlier") - places_before_page()
         touches_page = (into_page < F.col("page_size")) & (into_page + F.col("count") > 0)
         return materialize_observing(
-            matches.groupBy("busca_id", block.alias("block"), "earlier")
+            matches.groupBy("busca_id", F.substring(key, 1, width).alias("block"), "earlier")
             .count()
             .withColumn("earlier", through_block - F.col("count"))
             .withColumn("total_count", F.sum("count").over(search))
@@ -158,12 +155,6 @@ class SearchBatch:
             F.zeroifnull(F.max(F.when(F.col("touches_page"), F.col("count")))),
         )
 
-    def _matches_near_pages(self, rows: DataFrame, block: Column, counted: DataFrame) -> DataFrame:
-        """The matches in the blocks that their search's page touches."""
-        on_page = counted.where("touches_page").select(*_SEARCH_BLOCK, "earlier")
-        nearby = restrict_to(rows.withColumn("block", block), on_page.select("block"))
-        return self.matches(nearby).join(broadcast_if_small(on_page), _SEARCH_BLOCK)
-
     def _prefiltered(self, candidates: DataFrame) -> DataFrame:
         are_few = len(self._predicates) <= _MAX_PUSHED_DOWN_SEARCHES
         return candidates.where(self.any_match()) if are_few else candidates
@@ -174,3 +165,10 @@ class SearchBatch:
             .fillna({"total_count": 0})
             .withColumn("total_pages", F.expr("(total_count + page_size - 1) DIV page_size"))
         )
+
+
+def _near_pages(matches: DataFrame, key: str, width: int, blocks: DataFrame) -> DataFrame:
+    """The matches in those counted blocks that their search's page touches."""
+    on_page = blocks.where("touches_page").select(*_SEARCH_BLOCK, "earlier")
+    in_blocks = matches.withColumn("block", F.substring(key, 1, width))
+    return in_blocks.join(broadcast_if_small(on_page), _SEARCH_BLOCK)

@@ -27,7 +27,7 @@ def name_term_search(registry: Registry, searches: DataFrame) -> DataFrame:
     """Each name search's page of establishments whose two names hold all its terms, in any case."""
     batch = SearchBatch(valid_searches(searches, ROUTE), [contains_terms("names")])
     candidates = _named_establishments(registry).withColumn("names", searchable_text(*NAMES))
-    return batch.pages(candidates, "cnpj").hits.drop("names")
+    return batch.pages(candidates, "cnpj", *NAMES).hits
 
 
 def partner_name_search(registry: Registry, searches: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def partner_name_search(registry: Registry, searches: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"key": F.concat(ROOT, "nome_socio"), "name": searchable_text("nome_socio")})
     )
-    hits = batch.pages(candidates, "key").hits
+    hits = batch.pages(candidates, "key", ROOT, "nome_socio").hits
     companies = registry.companies(ROOT, "razao_social", among=hits.select(ROOT))
     return hits.join(companies, ROOT, "left").select(
         "busca_id", "place", "total_count", ROOT, "razao_social", "nome_socio"

@@ -10,7 +10,6 @@ from tests.support import sql_rows, tuples_of
 
 def test_pages_are_found_in_keys_with_a_long_common_prefix(spark, monkeypatch):
     monkeypatch.setattr(batch, "MAX_BLOCK_MATCHES", 10)
-    monkeypatch.setattr(batch, "SEARCHES_PER_SCAN", 4)
     rows = spark.range(3000).selectExpr("lpad(id, 8, '0') AS key", "id % 3 AS kind")
     searches = spark.range(10).selectExpr(
         "id AS busca_id", "int(id * 17 + 1) AS page", "7 AS page_size", "id % 4 AS kind"
