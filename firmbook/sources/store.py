@@ -64,10 +64,11 @@ class TableStore:
     ) -> DataFrame:
         """The table as it is now. The frame keeps showing this state after later replacements."""
         path = files.escape_glob(self.location(name))
-        rows = self.spark.read.load(path, format=file_format, schema=schema)
-        if self.holds(patch := self._patch_name(name)):
-            return replace_rows(rows, self.read(patch, rows.schema), key=rows.columns[0])
-        return rows
+        if not self.holds(self._patch_name(name)):
+            return self.spark.read.load(path, file_format, schema)
+        patch = self.read(self._patch_name(name), schema)
+        rows = self.spark.read.load(path, file_format, patch.schema)
+        return replace_rows(rows, patch, key=patch.columns[0])
 
     def replace(
         self,
@@ -84,7 +85,10 @@ class TableStore:
         return self.spark.read.load(files.escape_glob(path), file_format, frame.schema)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
-        """Insert or replace stored ``rows`` by their first column, the table's key, in one step."""
+        """Insert or replace stored ``rows`` by their first column, the table's key, in one step.
+
+        Columns that only these rows have are null in the others.
+        """
         patch = self._patch_name(name)
         if self.holds(patch):
             rows = replace_rows(self.read(patch, rows.schema), rows, key=rows.columns[0])
@@ -94,8 +98,8 @@ class TableStore:
 
     def compact(self, name: str) -> None:
         """Fold a table's patch, if it has one, into a new version."""
-        if self.holds(patch := self._patch_name(name)):
-            self.replace(name, self.read(name, self.read(patch).schema))
+        if self.holds(self._patch_name(name)):
+            self.replace(name, self.read(name))
 
     def size_bytes(self, name: str) -> int:
         """The size of an unpartitioned table's current data files; 0 if it is missing."""

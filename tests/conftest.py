@@ -5,11 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from firmbook import RawRegistry, TableStore, build_session
-from firmbook.operators import joins, lookups, similarity
 from firmbook.plans.ingest.loading import load_tables
-from firmbook.plans.search import batch
 from tests import awkward
-from tests.support import write_extracts
+from tests.support import treat_as_large, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -58,12 +56,4 @@ def store(spark, tmp_path) -> TableStore:
 
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
-    """Make small inputs take the paths meant for large ones: salting, and no broadcast hints."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
-    monkeypatch.setattr(joins, "SINGLE_TASK_ROWS", 0)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
-    monkeypatch.setattr(joins, "ROWS_PER_BUCKET_SLICE", 1)
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_ENTRIES", 0)
-    monkeypatch.setattr(similarity, "MAX_BROADCAST_BUCKET_ROWS", 0)
-    monkeypatch.setattr(batch, "MAX_BLOCK_MATCHES", 100)
+    treat_as_large(monkeypatch)

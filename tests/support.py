@@ -7,9 +7,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from firmbook.definitions import standalone_sql
+from firmbook.operators import joins, lookups, similarity
+from firmbook.plans.search import batch
 from firmbook.sources.extracts import SCHEMAS
 
 _ARROW_TYPES = {
@@ -85,3 +88,15 @@ def by_key(frame: DataFrame) -> dict:
     keyed = {row[0]: row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
+
+
+def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small inputs take the paths meant for large ones: salting, and no broadcast hints."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
+    monkeypatch.setattr(joins, "ROWS_PER_BUCKET_SLICE", 1)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_BUCKET_ROWS", 0)
+    monkeypatch.setattr(batch, "MAX_BLOCK_MATCHES", 100)

@@ -54,6 +54,12 @@ def test_upserts_rewrite_a_table_only_once_they_are_many(spark, store):
     assert values() == {"reloaded": 3}
 
 
+def test_an_upsert_can_add_a_column(spark, store):
+    store.replace("numbers", spark.range(20_000))
+    store.upsert("numbers", materialize(spark.range(0, 1, 1, 1).withColumn("version", F.lit(7))))
+    assert dict(store.read("numbers").groupBy("version").count().collect()) == {7: 1, None: 19_999}
+
+
 def test_a_missing_table_is_an_error(store):
     with pytest.raises(MissingTableError):
         store.read("numbers")
