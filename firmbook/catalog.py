@@ -3,21 +3,26 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+REGISTRY_PACKAGES = ("firmbook.plans", "firmbook.streaming")
 
-def find_queries(package: str = "firmbook") -> dict[str, Query]:
-    """The public functions of all ``queries`` modules in a package."""
-    found = {}
-    for entry in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}."):
-        if not entry.name.endswith(".queries"):
-            continue
-        for name, value in vars(importlib.import_module(entry.name)).items():
-            is_own_function = inspect.isfunction(value) and value.__module__ == entry.name
-            if is_own_function and not name.startswith("_"):
-                found[name] = value
-    return found
+
+def find_queries(packages: Sequence[str] = REGISTRY_PACKAGES) -> dict[str, Query]:
+    """The public functions of all ``queries`` modules in some packages."""
+    modules = [
+        entry.name
+        for package in packages
+        for entry in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}.")
+        if entry.name.endswith(".queries")
+    ]
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(value) and value.__module__ == module and not name.startswith("_")
+    }

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import run_concurrently, union_all
-from firmbook.operators.iteration import for_iteration
 from firmbook.operators.joins import find_hot_keys, salted_join
 from firmbook.operators.paths import nearest_source
-from firmbook.sources.scratch import discard, materialize, materialize_observing, reopen
+from firmbook.sources.scratch import discard, materialize, materialize_observing
 
 # Before each search for rings, nodes go that lack a walk of this many edges in either direction.
 TRIM_DEPTH = 8
@@ -19,10 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges nodes into their first neighbour in hash order and shrinks the graph by a
     constant factor, so the number of passes is logarithmic however long the paths are.
     """
-    spark = edges.sparkSession
     both_ways = edges.selectExpr("stack(2, node, target, target, node) AS (node, target)")
     edges, remaining = _stored_without_loops(both_ways)
-    edges = for_iteration(edges)
     merges = []
     while remaining:
         merges.append(_merge_into_neighbours(edges))
@@ -37,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = salted_join(merge, later, on=["component"], how="left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
-    return reopen(materialize(components), spark)
+    return materialize(components)
 
 
 def with_both_ends(edges: DataFrame, per_node: DataFrame) -> DataFrame:
@@ -77,7 +74,6 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     edges, remaining = _stored_without_loops(edges)
     on_cycles = [edges.withColumn("component", F.col("node")).limit(0)]
-    edges = for_iteration(edges)
     is_settled = F.col("behind") == F.col("ahead")
     while remaining:
         edges, remaining = materialize_observing(_trimmed(edges), F.count("*"))

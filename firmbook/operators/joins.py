@@ -1,13 +1,13 @@
 """Joins that check sizes before broadcasting and split hot keys among tasks."""
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.functions.labels import mapped
 from firmbook.sources.files import input_bytes, row_group_sizes
+from firmbook.sources.scratch import materialize
 
 MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 
@@ -20,19 +20,31 @@ SAMPLE_FRACTION = 0.01
 SINGLE_TASK_ROWS = 100_000
 _SINGLE_TASK_BYTES = 32 * 1024 * 1024
 
-_MAX_SLICES = 4096
-_MAX_HOT_KEYS = 200
+# So many slices already load all tasks evenly; more would only repeat the other side more often.
+_SLICES_PER_PARTITION = 16
 
-# The number of slices for each hot key, by the key's hash.
-HotKeys = Mapping[int, int]
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored frame with the hash ``_key`` and the number of ``_slices`` of every hot key."""
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if the files it is read from are small; else leave it to shuffle.
+    slices: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return self.slices is not None
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the files that a frame is read from are small enough to send to every task.
 
     The frame must not be larger than its files: a projection, filter or aggregate of them.
     """
-    return F.broadcast(frame) if input_bytes(frame) <= MAX_BROADCAST_FILE_BYTES else frame
+    return input_bytes(frame) <= MAX_BROADCAST_FILE_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a frame for broadcast if it ``is_small``; else leave it to shuffle."""
+    return F.broadcast(frame) if is_small(frame) else frame
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -41,11 +53,9 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     It runs a job over ``frame``, which should be stored or cheap to compute.
     """
     if _fits_one_task(frame):
-        return {}
-    total, rows_by_key = _commonest_keys(frame.sample(SAMPLE_FRACTION, seed=0), keys)
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    outsized = {key: rows for key, rows in rows_by_key.items() if rows > total / partitions / 2}
-    return _slices(outsized, ROWS_PER_SLICE)
+        return HotKeys()
+    sample = frame.sample(SAMPLE_FRACTION, seed=0)
+    return _outsized_keys(sample, keys, ROWS_PER_SLICE, least_share=0.5 / _partitions(frame))
 
 
 def find_crowded_buckets(
@@ -56,9 +66,9 @@ def find_crowded_buckets(
     The work in a bucket grows with the square of its rows, so slices are much smaller.
     """
     if _fits_one_task(stored):
-        return {}
-    _, rows_by_key = _commonest_keys(to_buckets(stored.sample(SAMPLE_FRACTION, seed=0)), keys)
-    return _slices(rows_by_key, ROWS_PER_BUCKET_SLICE)
+        return HotKeys()
+    sample = to_buckets(stored.sample(SAMPLE_FRACTION, seed=0))
+    return _outsized_keys(sample, keys, ROWS_PER_BUCKET_SLICE, least_share=0)
 
 
 def _fits_one_task(frame: DataFrame) -> bool:
@@ -66,20 +76,22 @@ def _fits_one_task(frame: DataFrame) -> bool:
     return row_groups is not None and sum(row_groups) <= SINGLE_TASK_ROWS
 
 
-def _commonest_keys(sample: DataFrame, keys: Sequence[str]) -> tuple[float, dict[int, float]]:
-    """The estimated rows in all, and for the hashes of the commonest keys."""
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    commonest = counts.orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS)
-    rows_by_key = {key: count / SAMPLE_FRACTION for key, count in commonest}
-    return rows_by_key.pop(None, 0), rows_by_key
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slices(rows_by_key: Mapping[int, float], rows_per_slice: int) -> HotKeys:
-    return {
-        key: min(math.ceil(rows / rows_per_slice), _MAX_SLICES)
-        for key, rows in rows_by_key.items()
-        if rows > rows_per_slice
-    }
+def _outsized_keys(
+    sample: DataFrame, keys: Sequence[str], rows_per_slice: int, least_share: float
+) -> HotKeys:
+    estimate = (F.count("*") / SAMPLE_FRACTION).alias("rows")
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_key")).agg(estimate)
+    total, most = counts.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.max("rows"))).first()
+    bar = max(rows_per_slice, total * least_share)
+    if most <= bar:
+        return HotKeys()
+    enough = F.lit(_SLICES_PER_PARTITION * _partitions(sample))
+    slices = F.least(F.ceil(F.col("rows") / rows_per_slice), enough).cast("int").alias("_slices")
+    return HotKeys(materialize(counts.where(F.col("rows") > bar).select("_key", slices)))
 
 
 def salted_join(
@@ -101,16 +113,30 @@ def salted_join(
         hot_keys = find_hot_keys(many, on)
     keys = list(on)
     if hot_keys:
-        slices = F.coalesce(mapped(F.xxhash64(*on), hot_keys), F.lit(1))
-        many = many.withColumn("_slice", F.pmod(F.hash(*many.columns), slices))
-        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        others = [other.withColumn("_slice", every_slice) for other in others]
+        hot = broadcast_if_small(hot_keys.slices)
+
+        def sliced(side: DataFrame, choice: Column) -> DataFrame:
+            counted = side.join(hot, F.xxhash64(*on) == F.col("_key"), "left")
+            return counted.withColumn("_slice", choice).drop("_key", "_slices")
+
+        slices = F.coalesce("_slices", F.lit(1))
+        many = sliced(many, F.pmod(F.hash(*many.columns), slices))
+        others = [sliced(other, F.explode(F.sequence(F.lit(0), slices - 1))) for other in others]
         keys.append("_slice")
     for other in others:
         many = many.join(other, keys, how)
     return many.drop("_slice")
 
 
+def lookup_join(
+    many: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with skewed keys to a stored frame: broadcast if it is small, else salted."""
+    if is_small(stored):
+        return many.join(F.broadcast(stored), list(on), how)
+    return salted_join(many, stored, on=on, how=how)
+
+
 def restrict_to(frame: DataFrame, keys: DataFrame, value: Column | None = None) -> DataFrame:
     """The rows whose ``value`` occurs in the stored, one-column frame ``keys``.
 
@@ -119,7 +145,7 @@ def restrict_to(frame: DataFrame, keys: DataFrame, value: Column | None = None)
     (name,) = keys.columns
     value = F.col(name) if value is None else value
     wanted = keys.toDF("_wanted").distinct()
-    if input_bytes(keys) <= MAX_BROADCAST_FILE_BYTES:
+    if is_small(keys):
         return frame.join(F.broadcast(wanted), value == F.col("_wanted"), "left_semi")
     # The partition that a row comes from tells exact copies apart when a hot key is split.
     marked = frame.withColumns({"_wanted": value, "_origin": F.spark_partition_id()})

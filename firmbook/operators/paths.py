@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import run_concurrently, union_all
-from firmbook.operators.iteration import for_iteration
 from firmbook.operators.joins import find_hot_keys, salted_join
-from firmbook.sources.scratch import discard, materialize, materialize_observing, reopen
+from firmbook.sources.scratch import discard, materialize, materialize_observing
 
 HOPS_PER_PASS = 4
 
@@ -35,9 +34,7 @@ def distances_from_each(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 def _search(seeds: DataFrame, edges: DataFrame, keys: list[str], rank: list[str]) -> DataFrame:
     start = seeds.selectExpr("node", "source", "0 AS distance", "true AS on_frontier")
     known, moves = run_concurrently(seeds.sparkSession, materialize, [start, _with_waiting(edges)])
-    moves = for_iteration(moves)
-    found = _relax(reopen(known, moves.sparkSession), moves, keys, rank)
-    return reopen(found, seeds.sparkSession).drop("on_frontier")
+    return _relax(known, moves, keys, rank).drop("on_frontier")
 
 
 def _relax(known: DataFrame, moves: DataFrame, keys: list[str], rank: list[str]) -> DataFrame:

@@ -9,8 +9,7 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-# Sizes are looked up one file at a time, so inputs with more files count as large unseen.
-_MAX_FILES_MEASURED = 64
+_MAX_FOOTERS_READ = 32
 
 
 class FileInfo(NamedTuple):
@@ -63,38 +62,33 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return sum(status.getLen() for status in file_system.globStatus(pattern))
 
 
-def _input_files(frame: DataFrame) -> list[FileInfo] | None:
-    """The files that a frame is read from; None if there are none or too many to measure."""
-    uris = frame.inputFiles()
-    if not 0 < len(uris) <= _MAX_FILES_MEASURED:
-        return None
-    measured = []
-    for path in map(unquote, uris):
-        file_system, hadoop_path = locate(frame.sparkSession, path)
-        measured.append(FileInfo(path, file_system.getFileStatus(hadoop_path).getLen()))
-    return measured
-
-
 def input_bytes(frame: DataFrame) -> float:
-    """The size of the files that a frame is read from; infinite unless it is known."""
-    files = _input_files(frame)
-    return math.inf if files is None else sum(file.size_bytes for file in files)
+    """The size of the files that a frame is read from; infinite if it has any other source.
+
+    The sizes come from the listing that Spark has already made.
+    """
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(
+        int(source.stats().sizeInBytes()) if source.nodeName() == "LogicalRelation" else math.inf
+        for source in map(sources.apply, range(sources.size()))
+    )
 
 
 def row_group_sizes(frame: DataFrame, max_bytes: int) -> list[int] | None:
     """The rows in each Parquet row group that a frame is read from, according to the footers.
 
-    None if the files are larger than ``max_bytes`` together or not known to be Parquet.
+    None if the files aren't known to be Parquet, are larger than ``max_bytes`` together, or are so
+    many that a job would be quicker than opening them one by one.
     """
-    files = _input_files(frame)
-    if not files or sum(file.size_bytes for file in files) > max_bytes:
+    if input_bytes(frame) > max_bytes:
         return None
-    if not all(file.path.endswith(".parquet") for file in files):
+    paths = [unquote(uri) for uri in frame.inputFiles()]
+    if len(paths) > _MAX_FOOTERS_READ or not all(path.endswith(".parquet") for path in paths):
         return None
     reader = getattr(frame.sparkSession._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     sizes = []
-    for file in files:
-        file_system, hadoop_path = locate(frame.sparkSession, file.path)
+    for path in paths:
+        file_system, hadoop_path = locate(frame.sparkSession, path)
         row_groups = reader.readFooter(file_system.getConf(), hadoop_path).getBlocks()
         sizes += [row_groups.get(index).getRowCount() for index in range(row_groups.size())]
     return sizes

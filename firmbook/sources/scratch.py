@@ -89,6 +89,11 @@ def discard(stored: DataFrame) -> None:
     _remove(stored.sparkSession, _table_paths.pop(stored))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now, not at its next periodic sweep."""
+    spark._jvm.System.gc()
+
+
 def _open(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     stored = spark.read.schema(schema).parquet(escape_glob(path))
     _table_paths[stored] = path

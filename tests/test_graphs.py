@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from firmbook.operators import iteration, paths
+from firmbook.operators import paths
 from firmbook.operators.components import connected_components, strong_components
 from firmbook.operators.edits import close_pairs
 from firmbook.operators.frames import small_frame
@@ -46,8 +46,7 @@ def groups_of(frame) -> set[frozenset]:
     return {frozenset(nodes) for _, nodes in grouped.collect()}
 
 
-def test_components_of_chains_stars_and_tangles(spark, monkeypatch):
-    monkeypatch.setattr(iteration, "SMALL_INPUT_BYTES", 0)
+def test_components_of_chains_stars_and_tangles(spark):
     tangle = random_edges(200, 110)
     edges = tangle + chain(1000, 3000) + [(5000, leaf) for leaf in range(5001, 6000)] + [(-1, -1)]
     both_ways = edges + [edge[::-1] for edge in edges]

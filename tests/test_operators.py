@@ -37,6 +37,12 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(shuffling):
     assert max(per_task.values()) < rows / 4
 
 
+def test_every_crowded_bucket_is_split_however_many_there_are(shuffling, as_if_large):
+    rows = shuffling.range(3000).selectExpr("id % 500 AS key", "id")
+    crowded = joins.find_crowded_buckets(rows, lambda sample: sample, ["key"])
+    assert [row._slices for row in crowded.slices.collect()] == [6] * 500
+
+
 def test_only_a_frame_of_known_small_size_is_broadcast(shuffling, monkeypatch, capsys):
     def is_broadcast(frame) -> bool:
         shuffling.range(9).join(joins.broadcast_if_small(frame), "id").explain()
@@ -44,6 +50,7 @@ def test_only_a_frame_of_known_small_size_is_broadcast(shuffling, monkeypatch, c
 
     stored = materialize(shuffling.range(9))
     assert is_broadcast(stored)
+    assert is_broadcast(materialize(shuffling.range(70, numPartitions=70)))
     assert not is_broadcast(shuffling.range(9))
     monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 10)
     assert not is_broadcast(stored)
