@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from firmbook.functions.text import if_matching, tidy
 from firmbook.tables import MONEY_TYPE
 
-# The exponent is limited so that junk like 1e-999999999 can't stall a task while it is rounded.
-NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
+NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+
+def to_decimal(number: Column, data_type: str) -> Column:
+    """Round a text that matches ``NUMBER_PATTERN``; null if it is too large.
+
+    Its magnitude is looked at first, since rounding junk like 1e-999999999 would stall a task.
+    """
+    magnitude = F.abs(number.cast("double"))
+    return F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, number).try_cast(data_type)
 
 
 def parse_money(text: Column | str) -> Column:
     """Read an amount with a decimal comma or point; negative or unreadable is null."""
     number = F.replace(tidy(text), F.lit(","), F.lit("."))
-    amount = if_matching(number, NUMBER_PATTERN).try_cast(MONEY_TYPE)
+    amount = to_decimal(if_matching(number, NUMBER_PATTERN), MONEY_TYPE)
     return F.when(amount >= 0, amount)
 
 

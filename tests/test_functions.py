@@ -68,7 +68,8 @@ def test_the_sentinel_stands_for_missing_dates_and_prints_as_null(check):
 
 def test_money_is_exact_and_rounds_half_up(check):
     amounts = {"1000,50": "1000.50", "1.235": "1.24", "2,5E+06": "2500000", "0": "0", "+,5": "0.5"}
-    unreadable = ["", "abc", "-1", "1.000,50", "1e18", "NaN", "1e-999999999", None]
+    amounts |= {"0e10000": "0", "1e-999999999": "0", "1" + "0" * 10_000 + "e-10000": "1"}
+    unreadable = ["", "abc", "-1", "1.000,50", "1e18", "NaN", "1e999999999999", None]
     expected = {raw: Decimal(amount) for raw, amount in amounts.items()}
     check(money.parse_money, expected | dict.fromkeys(unreadable))
     check(lambda raw: money.to_cents(money.parse_money(raw)), {"19,99": 1999, "1e17": None})
