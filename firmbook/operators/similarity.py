@@ -21,10 +21,9 @@ from firmbook.sources.scratch import materialize
 # The chance of missing a pair that is exactly at the threshold. It falls steeply above it.
 MISS_RATE = 0.02
 
-# About how similar two unrelated names are.
-_BACKGROUND_SIMILARITY = 0.06
-_MIN_HASHES_PER_BAND = 3
-_MIN_BANDS = 16
+# Each further hash per band makes chance meetings of unrelated names about 17 times rarer and
+# takes more bands. Five suit a few million names, six some tens of millions, eight billions.
+HASHES_PER_BAND = 5
 
 MAX_BROADCAST_BUCKET_ROWS = 2_000_000
 
@@ -34,17 +33,12 @@ class Banding:
     """Two sets become candidates if all minimum hashes of any one band agree."""
 
     threshold: float
-    bands: int
-    hashes_per_band: int
-
-    @classmethod
-    def for_population(cls, threshold: float, sets: int) -> "Banding":
-        """Lengthen the bands with the number of sets, to keep chance meetings per set rare, and
-        add bands to keep the miss rate."""
-        selective = math.log(max(sets, 1)) / -math.log(_BACKGROUND_SIMILARITY)
-        hashes_per_band = max(math.ceil(selective), _MIN_HASHES_PER_BAND)
-        bands = math.ceil(-math.log(MISS_RATE) / threshold**hashes_per_band)
-        return cls(threshold, max(bands, _MIN_BANDS), hashes_per_band)
+    hashes_per_band: int = HASHES_PER_BAND
+
+    @property
+    def bands(self) -> int:
+        """As many as keep the miss rate."""
+        return math.ceil(-math.log(MISS_RATE) / self.threshold**self.hashes_per_band)
 
     def keys(self, tokens: str) -> Column:
         """One key per band."""

@@ -66,13 +66,15 @@ def cohort_survival(registry: Registry, last_year: int, horizon: int = 10) -> Da
             F.when(is_closed, F.year("data_situacao")).alias("closing_year"),
         )
         .where(F.col("cohort_year") < last_year)
+        .groupBy(ROOT, "cohort_year", "closing_year")
+        .count()
     )
     observed_years = F.least(last_year - F.col("cohort_year"), F.lit(horizon))
     survives = F.expr("closing_year IS NULL OR closing_year > cohort_year + years_later")
     return (
         registry.join_by_root(lives, registry.companies(ROOT, "porte"))
         .groupBy("cohort_year", "porte", "closing_year")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("years_later", F.explode(F.sequence(F.lit(1), observed_years)))
         .groupBy("cohort_year", "porte", "years_later")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.codes import declared_activities, division_of
-from firmbook.operators.joins import broadcast_if_small
+from firmbook.operators.joins import lookup_join
 from firmbook.registry import Registry
 from firmbook.sources.scratch import materialize_observing
 from firmbook.tables import ACTIVE, MONEY_TOTAL_TYPE, ROOT
@@ -97,6 +97,6 @@ def approx_capital_quantiles(
             F.max(F.when(as_double == value, F.col("capital_social"))).alias(name)
             for name, value in picked.items()
         )
-        with_picks = capitals.join(broadcast_if_small(summary), "peers")
+        with_picks = lookup_join(capitals.distinct(), summary, on=["peers"])
         exact = with_picks.groupBy("peers", "companies").agg(*originals)
     return exact.select("peers.*", "companies", *quantiles)

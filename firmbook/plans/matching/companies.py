@@ -8,7 +8,7 @@ from firmbook.operators.joins import find_hot_keys, salted_join
 from firmbook.operators.similarity import Banding, similar_between, similar_within
 from firmbook.plans.requests import NAME_ROUTE
 from firmbook.registry import Registry
-from firmbook.sources.scratch import materialize, materialize_observing
+from firmbook.sources.scratch import materialize
 from firmbook.tables import ROOT
 
 
@@ -22,8 +22,8 @@ def _has_words(name: str) -> Column:
     return F.col(name).rlike(r"[\p{L}\p{Nd}]")
 
 
-def near_duplicate_company_names(registry: Registry, threshold: float = 0.7) -> DataFrame:
-    """Pairs of companies with head offices in one city and names at least this similar.
+def near_duplicate_company_names(registry: Registry, banding: Banding = Banding(0.7)) -> DataFrame:
+    """Pairs of companies with head offices in one city and names as similar as the threshold.
 
     Every pair is checked, and all with equal trigrams are found; a few of the others may be missed.
     """
@@ -34,11 +34,10 @@ def near_duplicate_company_names(registry: Registry, threshold: float = 0.7) ->
         .select(ROOT, "municipio", _tokens("razao_social"))
     )
     spelling = ["municipio", "tokens"]
-    spellings, count = materialize_observing(
-        names.groupBy(*spelling).agg(F.min(ROOT).alias("id"), F.count("*").alias("companies")),
-        F.count("*"),
+    spellings = materialize(
+        names.groupBy(*spelling).agg(F.min(ROOT).alias("id"), F.count("*").alias("companies"))
     )
-    similar = similar_within(spellings, Banding.for_population(threshold, count), ["municipio"])
+    similar = similar_within(spellings, banding, ["municipio"])
     equal = spellings.where("companies > 1").select("id", "id", F.lit(1.0))
 
     spelt = salted_join(names, spellings, on=spelling)
@@ -57,18 +56,17 @@ def near_duplicate_company_names(registry: Registry, threshold: float = 0.7) ->
 
 
 def match_names_to_companies(
-    registry: Registry, requests: DataFrame, threshold: float = 0.6
+    registry: Registry, requests: DataFrame, banding: Banding = Banding(0.6)
 ) -> DataFrame:
     """For each name request, the most similar company found at or above the threshold, or nulls.
 
     A company with exactly the request's trigrams is always found.
     """
-    companies, count = materialize_observing(
+    companies = materialize(
         registry.companies(ROOT, "razao_social")
         .where(_has_words("razao_social"))
         .groupBy(_tokens("razao_social"))
-        .agg(F.min(ROOT).alias("id")),
-        F.count("*"),
+        .agg(F.min(ROOT).alias("id"))
     )
     asked = materialize(
         requests.where(F.col("rota") == NAME_ROUTE)
@@ -80,7 +78,7 @@ def match_names_to_companies(
         asked.where("size(tokens) > 0").groupBy("tokens").agg(F.min("requisicao_id").alias("id"))
     )
     best = (
-        similar_between(spellings, companies, Banding.for_population(threshold, count))
+        similar_between(spellings, companies, banding)
         .groupBy(F.col("id_a").alias("id"))
         .agg(
             F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias(ROOT),

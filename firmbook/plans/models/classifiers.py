@@ -2,12 +2,11 @@
 
 import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.codes import division_of
+from firmbook.plans.models.bayes import with_likeliest_label
 from firmbook.plans.models.training import (
     is_test_company,
     magnitude,
@@ -15,15 +14,11 @@ from firmbook.plans.models.training import (
     with_class_probabilities,
 )
 from firmbook.registry import Registry
-from firmbook.sources.scratch import materialize_observing
+from firmbook.sources.scratch import materialize
 from firmbook.tables import ACTIVE, CLOSED, HEAD_OFFICE, ROOT
 
 STATED_SIZE_BANDS = ["01", "03", "05"]
 
-_MAX_VOCABULARY = 50_000
-_MIN_NAMES_PER_WORD = 3
-_WORD_SMOOTHING = 0.05
-
 
 def closure_risk(registry: Registry, as_of: datetime.date) -> DataFrame:
     """Every active or closed establishment with its modelled probability of being closed.
@@ -93,27 +88,13 @@ def activity_from_names(registry: Registry) -> DataFrame:
         "cnpj", ROOT, "matriz_filial", "nome_fantasia", "cnae_fiscal"
     ).where((F.col("matriz_filial") == HEAD_OFFICE) & F.isnotnull("nome_fantasia"))
     names = F.upper(F.concat_ws(" ", "nome_fantasia", "razao_social"))
-    examples, divisions = materialize_observing(
+    examples = materialize(
         registry.join_by_root(head_offices, registry.companies(ROOT, "razao_social")).select(
             "cnpj",
             is_test_company().alias("is_test"),
             division_of("cnae_fiscal").alias("label"),
             F.array_distinct(F.regexp_extract_all(names, F.lit(r"\p{L}+"), 0)).alias("words"),
-        ),
-        F.sort_array(F.collect_set(training_label())),
-    )
-    seen = F.lit(divisions).cast("array<string>")
-    examples = examples.withColumns(
-        {"division": F.col("label"), "label": F.array_position(seen, F.col("label")) - 1}
+        )
     )
-    training = examples.where(training_label().isNotNull())
-    words = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_MAX_VOCABULARY, minDF=_MIN_NAMES_PER_WORD
-    ).fit(training)
-    if words.vocabulary:
-        model = NaiveBayes(smoothing=_WORD_SMOOTHING).fit(words.transform(training))
-        scored = model.transform(words.transform(examples))
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(seen, F.col("prediction").cast("int")).alias("predicted")
-    return scored.select("cnpj", "is_test", "division", predicted)
+    scored = with_likeliest_label(examples, examples.where(training_label().isNotNull()), "cnpj")
+    return scored.selectExpr("cnpj", "is_test", "label AS division", "predicted")

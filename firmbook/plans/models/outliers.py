@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmbook.operators.joins import broadcast_if_small, salted_join
+from firmbook.operators.joins import lookup_join, salted_join
 from firmbook.plans.models.training import magnitude
 from firmbook.plans.network.addresses import door_address
 from firmbook.plans.network.links import partnerships
@@ -38,7 +38,7 @@ def unusual_company_scores(registry: Registry, rare_share: float = 0.05) -> Data
     strengths = F.array(
         *(magnitude(measure, _STEPS_PER_DECADE) * side for measure, side in SIGNS.values())
     )
-    with_tails = companies.join(broadcast_if_small(_tail_shares(companies, strengths)), "peers")
+    with_tails = lookup_join(companies, _tail_shares(companies, strengths), on=["peers"])
     shares = F.zip_with(
         "tails", strengths, lambda tail, at: F.coalesce(F.try_element_at(tail, at), F.lit(1.0))
     )

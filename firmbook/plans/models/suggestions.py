@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmbook.functions.codes import declared_activities, division_of
 from firmbook.operators.frames import top_per_group
-from firmbook.operators.joins import broadcast_if_small
+from firmbook.operators.joins import lookup_join
 from firmbook.plans.models.training import is_test_company
 from firmbook.registry import Registry
 from firmbook.sources.scratch import materialize, materialize_observing
@@ -33,7 +33,7 @@ def secondary_activity_suggestions(registry: Registry, count: int = 5) -> DataFr
     )
     rankings = materialize(_rankings(establishments, length=count + longest))
     unseen = F.array_except(F.slice("ranking", 1, F.size("visible") + count), "visible")
-    return establishments.join(broadcast_if_small(rankings), "cnae_fiscal").select(
+    return lookup_join(establishments, rankings, on=["cnae_fiscal"]).select(
         "cnpj", "held_out", F.slice(unseen, 1, count).alias("suggestions")
     )
 

@@ -12,6 +12,7 @@ from firmbook.operators.components import connected_components, strong_component
 from firmbook.operators.edits import close_pairs
 from firmbook.operators.frames import small_frame
 from firmbook.operators.overlap import pairs_sharing_several
+from firmbook.operators.similarity import Banding, similar_within
 from firmbook.sources.scratch import materialize
 
 
@@ -95,6 +96,16 @@ def test_sets_that_share_only_one_popular_member_are_not_paired(spark):
     assert set(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("hashes_per_band", [5, 6, 8])
+def test_pairs_at_the_threshold_are_found_with_any_banding(spark, hashes_per_band):
+    # Each even set shares 15 of its 20 tokens with the next one, a similarity of 0.6.
+    tokens = "transform(sequence(id % 2 * 5, id % 2 * 5 + 19), at -> xxhash64(id DIV 2, at))"
+    sets = materialize(spark.range(4000).selectExpr("id", f"{tokens} AS tokens"))
+    found = similar_within(sets, Banding(0.6, hashes_per_band)).collect()
+    assert all(row.id_a + 1 == row.id_b and row.similarity == 0.6 for row in found)
+    assert len(found) >= 0.96 * 2000
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for letter in a:

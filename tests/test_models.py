@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from firmbook.plans.models import queries
+from firmbook.plans.models.bayes import with_likeliest_label
+from firmbook.sources.scratch import materialize
 from tests.support import by_key, sql_rows, write_extracts
 
 
@@ -41,6 +43,14 @@ def test_names_tell_the_activity(spark, sample):
     assert gain_over_commonest(predictions, "division") >= 0.25
 
 
+def test_even_the_rarest_of_many_words_decides(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id", "array('common', string(id)) AS words", "if(id % 3 = 0, 'a', 'b') AS label"
+    )
+    scored = with_likeliest_label(materialize(rows), rows, "id")
+    assert scored.where("predicted = label").count() == 60_000
+
+
 def test_size_bands_are_predicted(spark, sample):
     predictions = queries.size_band_imputation(spark, sample).toPandas()
     assert gain_over_commonest(predictions, "stated") >= 0.06
