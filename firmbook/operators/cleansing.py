@@ -1,7 +1,7 @@
 """From raw text rows to typed rows with one row per key."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +42,18 @@ def hot_raw_roots(raw: DataFrame, table: Table) -> HotKeys:
 
 
 def clean_rows(
-    raw: DataFrame, table: Table, keep: Sequence[str] = (), by_root: bool = False
+    raw: DataFrame,
+    table: Table,
+    keep: Sequence[str] = (),
+    by_root: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Type every raw row, keyless and repeated ones too, passing the ``keep`` columns through.
 
-    With ``by_root``, which suits tables without hot roots, rows are shuffled by root before the
-    other columns are cleaned. That one shuffle then serves removing repeats and joining by root.
+    ``by_root``, which suits tables without hot roots, shuffles rows by root before the other
+    columns are cleaned. That one shuffle then serves removing repeats, and joining or storing.
     """
     if by_root:
-        partitioned = raw.withColumn(ROOT, cleaned_column(table, ROOT)).repartition(ROOT)
+        partitioned = by_root(raw.withColumn(ROOT, cleaned_column(table, ROOT)))
         typed = partitioned.select(*keep, ROOT, *map(cleaned, table.fields[1:]))
     else:
         typed = raw.select(*keep, *map(cleaned, table.fields))
@@ -81,7 +84,8 @@ def load_rows(
 ) -> DataFrame:
     """The typed table, or some of its columns: cleaned, without keyless and repeated-key rows."""
     columns = columns or table.columns
-    rows = clean_rows(raw, table, by_root=by_root).where(F.col(table.key).isNotNull())
+    shuffle = (lambda rows: rows.repartition(ROOT)) if by_root else None
+    rows = clean_rows(raw, table, by_root=shuffle).where(F.col(table.key).isNotNull())
     if table.unique:
         return greatest_per_key(rows, table, columns).drop("copies")
     return rows.selectExpr(*columns)

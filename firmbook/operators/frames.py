@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_CONCURRENT_ACTIONS = 16
+
 
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -59,6 +61,6 @@ def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Submit independent Spark actions together, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -1,13 +1,14 @@
 """A month's dump: its files, what to do with each, and the records of those to load."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import small_frame
-from firmbook.plans.ingest.records import expected_field_count, scan_records
+from firmbook.operators.joins import broadcast_if_small
+from firmbook.plans.ingest.records import RecordScan, expected_field_count, scan_records
 from firmbook.plans.ingest.routing import FAILED, LOAD, route_files
 from firmbook.sources.dumps import read_dump_lines
 from firmbook.sources.extracts import DUMP_LINES, read_extract, spread_over_cores
@@ -29,10 +30,10 @@ class Dump:
     """``files`` (caminho, tabela, size_bytes, line_count, decision) lists every file, and ``lines``
     (caminho, linha, conteudo) holds at least those of the files to load."""
 
-    def __init__(self, files: DataFrame, lines: DataFrame, records: DataFrame | None = None):
+    def __init__(self, files: DataFrame, lines: DataFrame, scan: RecordScan | None = None):
         self.files = files
         self.lines = lines
-        self._records = records
+        self._scan = scan
 
     @classmethod
     def from_folder(
@@ -55,7 +56,7 @@ class Dump:
         routed = route_files(small_frame(spark, relative, "caminho string, size_bytes bigint"))
         listed_tables = {None, *(table.name for table in tables)}
         chosen = [file for file in routed.collect() if file.tabela in listed_tables]
-        to_load = [prefix + file.caminho for file in chosen if file.decision == LOAD]
+        to_load = [FileInfo(prefix + path, size) for path, size, _, to in chosen if to == LOAD]
         lines, line_counts = read_dump_lines(spark, to_load)
 
         files = []
@@ -82,20 +83,35 @@ class Dump:
         """The dump that a data folder holds line by line."""
         return cls.from_lines(spread_over_cores(read_extract(spark, folder, DUMP_LINES)))
 
+    @property
+    def scan(self) -> RecordScan:
+        if self._scan is None:
+            self._scan = scan_records(self.lines)
+        return self._scan
+
     @property
     def records(self) -> DataFrame:
         """The (caminho, linha, tabela, fields) records of the files to load."""
-        if self._records is None:
-            self._records = scan_records(self.lines)
-        return self._records
+        return self.scan.records
 
-    def parsed(self) -> "Dump":
+    def parsed(self, prepare: Callable[[DataFrame], DataFrame] = lambda records: records) -> "Dump":
         """The same dump with its records parsed once and stored by table, for repeated use."""
-        return Dump(self.files, self.lines, materialize(self.records, "tabela"))
+        stored = materialize(prepare(self.records), "tabela")
+        return Dump(self.files, self.lines, self.scan._replace(records=stored))
 
     def loaded_files(self) -> DataFrame:
+        """The files whose lines were read."""
         return self.files.where(F.col("decision") == LOAD)
 
+    def outcomes(self) -> DataFrame:
+        """``files`` after parsing, when those with a record too large for a row have failed too."""
+        oversized = broadcast_if_small(self.scan.oversized.withColumn("outcome", F.lit(FAILED)))
+        judged = self.files.join(oversized, "caminho", "left")
+        return judged.withColumn("decision", F.coalesce("outcome", "decision")).drop("outcome")
+
+    def failed_files(self) -> DataFrame:
+        return self.outcomes().where(F.col("decision") == FAILED)
+
     def counts_per_file(self) -> DataFrame:
         """Each loaded file with its ``RECORD_COUNTS`` and the ``first_bad_line``.
 
@@ -116,13 +132,15 @@ class Dump:
                 F.min(F.when(found != expected, F.col("linha"))).alias("first_bad_line"),
             )
         )
-        return self.loaded_files().join(counts, "caminho", "left").fillna(0, RECORD_COUNTS)
+        parsed = self.outcomes().where(F.col("decision") == LOAD)
+        return parsed.join(counts, "caminho", "left").fillna(0, RECORD_COUNTS)
 
 
 def counts_per_table(file_counts: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Sum per-file counts for each of the tables, with zeros for one without files."""
     sums = file_counts.groupBy("tabela").agg(
-        F.count("*").alias("files"),
+        F.count_if(F.col("decision") == LOAD).alias("files"),
+        F.count_if(F.col("decision") == FAILED).alias("failed_files"),
         F.sum("line_count").alias("physical_lines"),
         *(F.sum(name).alias(name) for name in RECORD_COUNTS),
     )

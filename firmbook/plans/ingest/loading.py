@@ -4,13 +4,15 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmbook.operators.cleansing import clean_rows, greatest_per_key, hot_raw_roots
 from firmbook.operators.frames import run_concurrently, small_frame
+from firmbook.plans.storage.layout import key_order, write_by_place, write_key_ranges
+from firmbook.registry import RawRegistry, StoredRegistry, open_registry
 from firmbook.sources.store import TableStore
-from firmbook.tables import TABLES, Table
+from firmbook.tables import CODE_LISTS, ESTABLISHMENTS, MAIN_TABLES, ROOT, TABLES, Table
 
 logger = logging.getLogger(__name__)
 
@@ -24,13 +26,24 @@ class LoadCounts(NamedTuple):
     stored: int
 
 
-def load_table(raw: DataFrame, table: Table, store: TableStore) -> LoadCounts:
-    """Replace a stored table by the cleaned raw rows, counting them during the same pass."""
-    rows = clean_rows(raw, table, by_root=table.is_keyed_by_root and not hot_raw_roots(raw, table))
+def _in_key_ranges(raw: DataFrame, table: Table) -> DataFrame:
+    """The cleaned rows to store, each standing for so many ``copies``, in ranges of their key.
+
+    Without hot roots, one shuffle into ranges of roots also brings repeated keys together.
+    """
+    is_even = table in MAIN_TABLES and not hot_raw_roots(raw, table)
+    by_root = (lambda rows: rows.repartitionByRange(ROOT)) if is_even else None
+    rows = clean_rows(raw, table, by_root=by_root)
     if table.unique:
-        rows = greatest_per_key(rows, table, table.columns)
+        rows, order = greatest_per_key(rows, table, table.columns), key_order(table)
     else:
-        rows = rows.withColumn("copies", F.lit(1))
+        rows, order = rows.withColumn("copies", F.lit(1)), [ROOT, F.xxhash64(*table.columns)]
+    return rows if is_even or table in CODE_LISTS else rows.repartitionByRange(*order)
+
+
+def load_table(raw: DataFrame, table: Table, store: TableStore) -> LoadCounts:
+    """Replace a stored table by the cleaned raw rows in key order, counting them on the way."""
+    rows = _in_key_ranges(raw, table)
 
     # Counting in the writing stage keeps the figures exact when earlier stages are run again.
     has_key = F.col(table.key).isNotNull()
@@ -42,7 +55,7 @@ def load_table(raw: DataFrame, table: Table, store: TableStore) -> LoadCounts:
         F.zeroifnull(F.sum(F.when(has_key, F.col("copies") - 1))).alias("repeated"),
         F.count(table.key).alias("stored"),
     )
-    store.replace(table.name, observed.where(has_key).drop("copies"))
+    write_key_ranges(observed.where(has_key).drop("copies"), table, store)
     counts = LoadCounts(**observation.get)
     logger.info("%s: %d rows read, %d keyless, %d repeated, %d stored", table.name, *counts)
     return counts
@@ -51,13 +64,28 @@ def load_table(raw: DataFrame, table: Table, store: TableStore) -> LoadCounts:
 def load_tables(
     raw_rows: Callable[[Table], DataFrame], store: TableStore, tables: Sequence[Table] = TABLES
 ) -> DataFrame:
-    """Load several tables side by side and return the counts for each ``tabela``."""
+    """Load several tables side by side, ready for searches; returns the counts per ``tabela``."""
 
     def load(table: Table) -> tuple:
-        return table.name, *load_table(raw_rows(table), table, store)
+        counts = load_table(raw_rows(table), table, store)
+        if table is ESTABLISHMENTS:
+            write_by_place(store)
+        return table.name, *counts
 
     return small_frame(
         store.spark,
         run_concurrently(store.spark, load, tables),
         "tabela string, read bigint, keyless bigint, repeated bigint, stored bigint",
     )
+
+
+def stored_registry(
+    spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES
+) -> StoredRegistry:
+    """The store in a folder or, if it has raw extracts, these tables loaded into scratch space."""
+    registry = open_registry(spark, folder)
+    if not isinstance(registry, RawRegistry):
+        return registry
+    store = TableStore.temporary(spark)
+    load_tables(registry.raw, store, tables)
+    return StoredRegistry(store)

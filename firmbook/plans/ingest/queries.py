@@ -54,7 +54,7 @@ def load_code_lists(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Load the dump, then compare its record counts with the stored tables."""
     store = TableStore.temporary(spark)
-    return reconcile(load_dump(Dump.from_extract(spark, folder), store), store)
+    return reconcile(load_dump(Dump.from_extract(spark, folder), store).drop("stored"), store)
 
 
 def normalised_csv_export(spark: SparkSession, folder: str) -> DataFrame:

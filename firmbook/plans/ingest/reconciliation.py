@@ -38,11 +38,14 @@ def count_stored_rows(store: TableStore, prefix: str = "") -> DataFrame:
 
 
 def reconcile(table_counts: DataFrame, store: TableStore, prefix: str = "") -> DataFrame:
-    """Set each table's file counts against its stored rows, with a ``status`` for the outcome."""
+    """Set each table's file counts against its stored rows, with a ``status`` for the outcome.
+
+    A table with a file that couldn't be read is never in order.
+    """
     difference = F.col("records") - F.col("stored")
     status = (
         F.when(F.col("stored") == UNREADABLE_COUNT, UNREADABLE)
-        .when(difference == 0, OK)
+        .when((difference == 0) & (F.col("failed_files") == 0), OK)
         .otherwise(DIVERGENT)
     )
     return table_counts.join(count_stored_rows(store, prefix), "tabela").select(

@@ -1,5 +1,7 @@
 """From the physical lines of dump files to logical records."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from firmbook.functions.delimited import count_quotes, split_fields
 from firmbook.functions.encodings import decode_latin1, is_utf8
 from firmbook.functions.labels import mapped
 from firmbook.functions.text import without_nul
-from firmbook.operators.joins import broadcast_if_small
+from firmbook.operators.frames import run_concurrently
+from firmbook.operators.joins import broadcast_if_small, lookup_join
 from firmbook.operators.running import max_before, max_overall, sum_before, with_running
 from firmbook.plans.ingest.routing import table_of_file
 from firmbook.sources.scratch import materialize
@@ -15,11 +18,21 @@ from firmbook.tables import TABLES, Table
 
 LINES_PER_BLOCK = 16_384
 
+# A record has to fit in one row, where each of its lines takes some room besides its text.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+_BYTES_PER_LINE = 64
+
 # One field of nothing but white space, parts of which may be quoted.
 _BLANK_RECORD = r'\A(?:\p{IsWhite_Space}|"\p{IsWhite_Space}*+(?:"(?!")|\z))*+\z'
 
 
-def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+class RecordScan(NamedTuple):
+    records: DataFrame
+    # The ``caminho`` of each file that was left out because one of its records is too large.
+    oversized: DataFrame
+
+
+def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> RecordScan:
     """Turn (caminho, linha, conteudo) lines into (caminho, linha, tabela, fields) records.
 
     A file is decoded as UTF-8 if all of it is valid, else as Latin-1. NULs are dropped, quoted
@@ -27,22 +40,33 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     ``linha`` is a record's first line, and ``fields`` are neither trimmed, padded nor cut.
 
     Only a line with an odd number of quotes can start or end a record of several lines. A first
-    pass notes those few lines, so all others are parsed where they lie, without a shuffle.
+    pass notes those few lines, so all others are parsed where they lie, without a shuffle. It also
+    shows where a quote stays open for more lines of the file's mean length than a row could hold.
     """
     content = F.coalesce("conteudo", F.lit(b""))
     odd_line = F.when(count_quotes(content.cast("string")) % 2 == 1, F.col("linha"))
-    of_file = [F.max("is_latin1").alias("is_latin1"), F.max("file_end").alias("file_end")]
     outline = materialize(
-        lines.withColumns({"is_latin1": ~is_utf8(content), "file_end": F.col("linha")})
-        .groupBy("caminho", odd_line.alias("odd_line"))
-        .agg(*of_file)
+        lines.groupBy("caminho", odd_line.alias("odd_line"))
+        .agg(
+            F.max(~is_utf8(content)).alias("has_latin1"),
+            F.max("linha").alias("last_line"),
+            F.avg(F.length(content) + _BYTES_PER_LINE).alias("mean_bytes"),
+        )
         .withColumn("tabela", table_of_file("caminho"))
-    ).dropna(subset="tabela")
-    files = outline.groupBy("caminho", "tabela").agg(*of_file)
-    continued = broadcast_if_small(materialize(_lines_of_long_records(outline, lines_per_block)))
+    )
+    spans = _spans_of_long_records(outline.dropna(subset="tabela"), lines_per_block)
+    per_file = spans.groupBy("caminho", "tabela", "is_latin1", "file_end").agg(
+        (F.count_if("is_oversized") > 0).alias("fails")
+    )
+    per_line = spans.where("NOT is_oversized").select(
+        "caminho", "first_line", F.explode(F.sequence("first_line", "end")).alias("linha")
+    )
+    files, continued = run_concurrently(lines.sparkSession, materialize, [per_file, per_line])
+    continued = broadcast_if_small(continued)
 
     decoded = F.when(F.col("is_latin1"), decode_latin1(content)).otherwise(content.cast("string"))
-    texts = lines.join(broadcast_if_small(files), "caminho").select(
+    # With the filter that the inner join implies, both joins share a shuffle if they need one.
+    texts = lookup_join(lines.dropna(subset="linha"), files.where("NOT fails"), ["caminho"]).select(
         "caminho", "linha", "tabela", "file_end", without_nul(decoded).alias("text")
     )
     in_line_order = F.sort_array(F.collect_list(F.struct("linha", "text")))["text"]
@@ -53,11 +77,15 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
         .withColumnRenamed("first_line", "linha")
     )
     short_records = texts.join(continued, ["caminho", "linha"], "left_anti")
-    return _split(short_records.withColumn("last_line", F.col("linha")).unionByName(long_records))
+    records = short_records.withColumn("last_line", F.col("linha")).unionByName(long_records)
+    return RecordScan(_split(records), files.where("fails").select("caminho"))
 
 
-def _lines_of_long_records(outline: DataFrame, lines_per_block: int) -> DataFrame:
-    """Each line from one odd line to the next, or to the file's end, with the ``first_line``."""
+def _spans_of_long_records(outline: DataFrame, lines_per_block: int) -> DataFrame:
+    """The lines from one odd line to the next, or to the file's end: ``first_line`` to ``end``.
+
+    Rows that end no span have no ``first_line``, but also tell their file's encoding and last line.
+    """
     odd_line = F.col("odd_line")
     counted = with_running(
         outline,
@@ -67,14 +95,22 @@ def _lines_of_long_records(outline: DataFrame, lines_per_block: int) -> DataFram
         odd_lines_before=sum_before(odd_line.isNotNull().cast("int")),
         previous_odd_line=max_before(odd_line),
         last_odd_line=max_overall(odd_line),
-        last_line=max_overall(F.col("file_end")),
+        file_end=max_overall(F.col("last_line")),
+        is_latin1=max_overall(F.col("has_latin1")),
+        line_bytes=max_overall(F.when(odd_line.isNull(), F.col("mean_bytes"))),
     )
     closes_quote = F.col("odd_lines_before") % 2 == 1
-    is_never_closed = ~closes_quote & (odd_line == F.col("last_odd_line"))
-    first = F.when(closes_quote, F.col("previous_odd_line")).otherwise(odd_line)
-    last = F.when(closes_quote, odd_line).otherwise(F.col("last_line"))
-    return counted.where(closes_quote | is_never_closed).select(
-        "caminho", first.alias("first_line"), F.explode(F.sequence(first, last)).alias("linha")
+    is_last = odd_line == F.col("last_odd_line")
+    first = F.when(closes_quote, F.col("previous_odd_line")).when(is_last, odd_line)
+    end = F.when(closes_quote, odd_line).otherwise(F.col("file_end"))
+    return counted.select(
+        "caminho",
+        "tabela",
+        "is_latin1",
+        "file_end",
+        first.alias("first_line"),
+        end.alias("end"),
+        ((end - first) * F.zeroifnull("line_bytes") > MAX_RECORD_BYTES).alias("is_oversized"),
     )
 
 

@@ -1,5 +1,6 @@
 """The monthly refresh of the typed tables from a folder of dump files."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +11,57 @@ from firmbook.plans.ingest.dump import Dump, counts_per_table
 from firmbook.plans.ingest.loading import load_tables
 from firmbook.plans.ingest.reconciliation import count_stored_rows, verify
 from firmbook.plans.ingest.records import as_raw_rows
+from firmbook.plans.storage.sizes import table_sizes
+from firmbook.plans.storage.statistics import refresh_statistics
 from firmbook.sources.store import TableStore
-from firmbook.tables import TABLES, TABLES_BY_NAME, Table
+from firmbook.tables import ESTABLISHMENTS, TABLES, TABLES_BY_NAME, Table
+
+logger = logging.getLogger(__name__)
 
 FILE_REPORT = "file_report"
 LOAD_REPORT = "load_report"
 
 
+def report_files(dump: Dump, store: TableStore) -> DataFrame:
+    """Store the file report: the record counts of each file to load, and the files that failed."""
+    return store.replace(FILE_REPORT, union_all([dump.counts_per_file(), dump.failed_files()]))
+
+
 def load_dump(dump: Dump, store: TableStore, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """Replace tables by a dump's cleaned records; returns file and load counts for each table.
+    """Replace tables by a dump's cleaned records, and refresh their statistics.
 
-    The valid and problem records of every file are counted first and kept as the file report.
+    Returns the stored load report. For each table it sets the counts of its files, failed ones too,
+    against the rows, non-null values and bytes that are found in the store afterwards.
     """
     dump = dump.parsed()
-    file_counts = store.replace(FILE_REPORT, dump.counts_per_file())
+    files = report_files(dump, store)
     loads = load_tables(lambda table: as_raw_rows(dump.records, table), store, tables)
-    return counts_per_table(file_counts, tables).join(loads.drop("stored"), "tabela")
+    is_supplied = F.col("column_name") != ESTABLISHMENTS.key
+    found = (
+        refresh_statistics(store, tables)
+        .groupBy("tabela")
+        .agg(
+            F.max("row_count").alias("stored"),
+            F.sum(F.when(is_supplied, F.col("row_count") - F.col("null_count"))).alias("filled"),
+        )
+    )
+    report = counts_per_table(files, tables)
+    for figures in (loads.drop("read", "stored"), found, table_sizes(store, tables)):
+        report = report.join(figures, "tabela")
+    return verify(store.replace(LOAD_REPORT, report), "records = keyless + repeated + stored")
 
 
 def full_refresh(spark: SparkSession, dump_folder: str, store_folder: str) -> DataFrame:
     """Rebuild all ten tables from the dump files in a folder tree and account for every record.
 
-    Hidden, empty and unrelated files are skipped, and unreadable ones logged and left out. Each
-    table is replaced in one step, so the job can simply be run again after a stop.
+    Hidden, empty and unrelated files are skipped. Unreadable ones are left out and named in the
+    store's file report. Each table is replaced in one step, so the job can simply be run again
+    after a stop.
     """
-    store = TableStore(spark, store_folder)
-    loads = load_dump(Dump.from_folder(spark, dump_folder), store)
-    report = loads.join(_stored_contents(store), "tabela", "left").select(
-        "tabela", "files", "records", "keyless", "repeated", "stored", "filled"
-    )
-    stored_report = store.replace(LOAD_REPORT, report.fillna(0))
-    return verify(stored_report, "records = keyless + repeated + stored")
+    report = load_dump(Dump.from_folder(spark, dump_folder), TableStore(spark, store_folder))
+    totals = report.agg(*map(F.sum, ("stored", "size_bytes", "failed_files"))).first()
+    logger.info("The store holds %d rows in %d bytes; %d files failed", *totals)
+    return report.select("tabela", "files", "records", "keyless", "repeated", "stored", "filled")
 
 
 def reload_tables(
@@ -52,8 +73,8 @@ def reload_tables(
     before = count_stored_rows(store).withColumnRenamed("stored", "rows_before")
     loads = load_dump(Dump.from_folder(spark, dump_folder, tables), store, tables)
     return (
-        before.join(loads, "tabela", "left")
-        .join(_stored_contents(store), "tabela", "left")
+        before.join(loads.select("tabela", "files"), "tabela", "left")
+        .join(_stored_keys(store), "tabela", "left")
         .select(
             "tabela",
             F.col("files").isNotNull().alias("reloaded"),
@@ -66,25 +87,17 @@ def reload_tables(
     )
 
 
-def filled_fields_sql(table: Table) -> str:
-    """SQL for the number of a typed row's dump fields that are not null."""
-    return " + ".join(f"int({name} IS NOT NULL)" for name in table.field_names)
-
-
-def _stored_contents(store: TableStore) -> DataFrame:
-    """Rows, non-null values and key range of each stored table that has rows."""
-    rows = union_all(
+def _stored_keys(store: TableStore) -> DataFrame:
+    """Rows and key range of each stored table that has rows."""
+    keys = union_all(
         store.read(table.name, table.schema).selectExpr(
-            f"'{table.name}' AS tabela",
-            f"{table.key} AS row_key",
-            f"{filled_fields_sql(table)} AS filled",
+            f"'{table.name}' AS tabela", f"{table.key} AS row_key"
         )
         for table in TABLES
         if store.holds(table.name)
     )
-    return rows.groupBy("tabela").agg(
+    return keys.groupBy("tabela").agg(
         F.count("*").alias("stored"),
-        F.sum("filled").alias("filled"),
         F.min("row_key").alias("least_key"),
         F.max("row_key").alias("greatest_key"),
     )

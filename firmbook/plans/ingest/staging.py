@@ -11,6 +11,7 @@ from firmbook.operators.frames import run_concurrently, small_frame
 from firmbook.plans.ingest.dump import Dump, counts_per_table
 from firmbook.plans.ingest.reconciliation import OK, reconcile
 from firmbook.plans.ingest.records import as_raw_rows
+from firmbook.plans.ingest.refresh import report_files
 from firmbook.sources.scratch import materialize
 from firmbook.sources.store import TableStore
 from firmbook.tables import TABLES, Table
@@ -49,11 +50,12 @@ def heal_staging(
     """Reload the staging tables that are unreadable or differ in count from the dump files.
 
     All tables are verified again after each attempt. The report has one row per table with its
-    state before and after; what still diverges in the end is also logged.
+    state before and after; what still diverges in the end is also logged. That includes a table
+    with an unreadable file, which the store's file report names.
     """
     store = TableStore(spark, store_folder)
     dump = Dump.from_folder(spark, dump_folder).parsed()
-    expected = materialize(counts_per_table(dump.counts_per_file()))
+    expected = materialize(counts_per_table(report_files(dump, store)))
 
     def check() -> dict[str, Row]:
         return {row.tabela: row for row in reconcile(expected, store, STAGING_PREFIX).collect()}

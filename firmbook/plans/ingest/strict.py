@@ -14,8 +14,10 @@ from firmbook.plans.ingest.dump import Dump
 from firmbook.plans.ingest.normalising import normalise_records
 from firmbook.plans.ingest.reconciliation import verify
 from firmbook.plans.ingest.records import as_raw_rows
-from firmbook.plans.ingest.refresh import FILE_REPORT, LOAD_REPORT, filled_fields_sql
+from firmbook.plans.ingest.refresh import LOAD_REPORT, report_files
+from firmbook.plans.ingest.routing import LOAD
 from firmbook.plans.storage.statistics import refresh_statistics
+from firmbook.registry import UNCLEANED
 from firmbook.sources.store import TableStore
 from firmbook.tables import TABLES, Field, Kind, Table
 
@@ -26,23 +28,22 @@ def strict_import(spark: SparkSession, dump_folder: str, store_folder: str) -> D
     """Replace all ten tables by the files whose every record has the right number of fields.
 
     Records are normalised into text staging and typed from there, but not cleaned: repeated and
-    keyless ones are stored too, each with its file's ``caminho``. Jobs that count on one row per
-    key need the full refresh instead. Returns one row per file.
+    keyless ones are stored too, each with its file's ``caminho``. The tables are marked as such,
+    and jobs that count on one row per key refuse them. Returns one row per file, unreadable or not.
     """
     store = TableStore(spark, store_folder)
-    dump = Dump.from_folder(spark, dump_folder)
-    staged = Dump(dump.files, dump.lines, normalise_records(dump.records)).parsed()
-    files = store.replace(
-        FILE_REPORT, staged.counts_per_file().withColumn("accepted", F.isnull("first_bad_line"))
-    )
+    staged = Dump.from_folder(spark, dump_folder).parsed(normalise_records)
+    is_sound = (F.col("decision") == LOAD) & F.isnull("first_bad_line")
+    files = report_files(staged, store).withColumn("accepted", is_sound)
     rejected = files.where("NOT accepted")
-    for file in rejected.collect():
-        logger.warning("%s is rejected for its line %d", file.caminho, file.first_bad_line)
+    if count := rejected.count():
+        logger.warning("%d files are rejected; %s/%s names them", count, store.folder, LOAD_REPORT)
     accepted_records = staged.records.join(broadcast_if_small(rejected), "caminho", "left_anti")
 
     def insert(table: Table) -> DataFrame:
-        written = store.replace(table.name, _typed_rows(accepted_records, table))
-        return written.selectExpr("caminho", f"{filled_fields_sql(table)} AS filled")
+        written = store.replace(table.name, _typed_rows(accepted_records, table), tag=UNCLEANED)
+        filled = " + ".join(f"int({name} IS NOT NULL)" for name in table.field_names)
+        return written.selectExpr("caminho", f"{filled} AS filled")
 
     stored = (
         union_all(run_concurrently(spark, insert, TABLES))

@@ -1,14 +1,54 @@
-"""An establishment table laid out for searches by month, state, city and activity."""
+"""How tables are laid out, so that lookups and searches skip most of what is stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.dates import SENTINEL_DATE
+from firmbook.registry import BY_PLACE, PLACE_ORDER, SEARCHED_COLUMNS
 from firmbook.sources.store import TableStore
+from firmbook.tables import ESTABLISHMENTS, Table
 
 BY_OPENING_MONTH = "estabelecimentos_por_mes"
 PARTITION_COLUMN = "inicio_mes"
-SORT_COLUMNS = ("uf", "municipio", "cnae_fiscal", "cnpj")
+SORT_COLUMNS = PLACE_ORDER
+
+# A lookup reads at least the footer and the page index of one row group.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+
+
+def key_order(table: Table) -> list[str]:
+    """The order of a table's stored rows, which serves lookups by root and by key alike."""
+    return [*table.key_parts[:1], table.key]
+
+
+def write_key_ranges(ranges: DataFrame, table: Table, store: TableStore) -> DataFrame:
+    """Replace a table by rows that are already partitioned into ranges of its ``key_order``.
+
+    A Bloom filter on the key also lets a scan skip the row group in whose range an absent key lies.
+    """
+    options = {
+        "parquet.block.size": str(ROW_GROUP_BYTES),
+        f"parquet.bloom.filter.enabled#{table.key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+    return store.replace(table.name, ranges.sortWithinPartitions(*key_order(table)), **options)
+
+
+def write_by_place(store: TableStore) -> None:
+    """Give the establishments that were just stored their copy for searches."""
+    rows = store.read(ESTABLISHMENTS.name, ESTABLISHMENTS.schema).select(*SEARCHED_COLUMNS)
+    store.replace(
+        store.companion(ESTABLISHMENTS.name, BY_PLACE),
+        rows.orderBy(*PLACE_ORDER),
+        **{"parquet.block.size": str(ROW_GROUP_BYTES)},
+    )
+
+
+def write_laid_out(rows: DataFrame, table: Table, store: TableStore) -> None:
+    """Replace a table with one row per key by ``rows``, laid out as a load would."""
+    write_key_ranges(rows.repartitionByRange(*key_order(table)), table, store)
+    if table is ESTABLISHMENTS:
+        write_by_place(store)
 
 
 def write_by_opening_month(establishments: DataFrame, store: TableStore) -> DataFrame:

@@ -1,5 +1,7 @@
 """How many rows and bytes the stored tables have."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,13 @@ from firmbook.functions.labels import readable_size
 from firmbook.operators.frames import small_frame
 from firmbook.plans.ingest.reconciliation import count_stored_rows
 from firmbook.sources.store import TableStore
-from firmbook.tables import TABLES
+from firmbook.tables import TABLES, Table
+
+
+def table_sizes(store: TableStore, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """The ``size_bytes`` of each ``tabela``, without its copy for searches."""
+    sizes = [(table.name, store.size_bytes(table.name)) for table in tables]
+    return small_frame(store.spark, sizes, "tabela string, size_bytes bigint")
 
 
 def storage_report(store: TableStore, ranked: int = 5) -> DataFrame:
@@ -15,9 +23,8 @@ def storage_report(store: TableStore, ranked: int = 5) -> DataFrame:
 
     A table that can't be read has no rows.
     """
-    sizes = [(table.name, store.size_bytes(table.name)) for table in TABLES]
     with_total = (
-        small_frame(store.spark, sizes, "tabela string, size_bytes bigint")
+        table_sizes(store)
         .join(count_stored_rows(store), "tabela")
         .rollup("tabela")
         .agg(

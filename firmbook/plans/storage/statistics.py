@@ -1,25 +1,28 @@
 """Column statistics of the stored tables, for people and for Spark's optimizer."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import small_frame, union_all
-from firmbook.registry import Registry, StoredRegistry
+from firmbook.plans.storage.layout import write_laid_out
 from firmbook.sources.store import TableStore
 from firmbook.tables import TABLES, Table
 
 COLUMN_STATISTICS = "column_statistics"
 
 
-def column_statistics(registry: Registry) -> DataFrame:
+def column_statistics(store: TableStore, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Exact rows, nulls and greatest text length of every column, and a sketch of its values."""
     columns = [
         (table.name, position, name, data_type == "string")
-        for table in TABLES
+        for table in tables
         for position, (name, data_type) in enumerate(table.column_types.items())
     ]
     measured = (
-        union_all(_values_by_position(registry.table(table), table) for table in TABLES)
+        union_all(_values_by_position(store, table) for table in tables)
         .groupBy("tabela", "position")
         .agg(
             F.count("*").alias("row_count"),
@@ -30,7 +33,7 @@ def column_statistics(registry: Registry) -> DataFrame:
     )
     schema = "tabela string, position int, column_name string, is_text boolean"
     return (
-        small_frame(registry.spark, columns, schema)
+        small_frame(store.spark, columns, schema)
         .join(measured, ["tabela", "position"], "left")
         .select(
             "tabela",
@@ -43,16 +46,20 @@ def column_statistics(registry: Registry) -> DataFrame:
     )
 
 
-def _values_by_position(rows: DataFrame, table: Table) -> DataFrame:
+def _values_by_position(store: TableStore, table: Table) -> DataFrame:
     values = ", ".join(f"string({name})" for name in table.columns)
-    return rows.selectExpr(
+    return store.read(table.name, table.schema).selectExpr(
         f"'{table.name}' AS tabela", f"posexplode(array({values})) AS (position, value)"
     )
 
 
-def refresh_statistics(store: TableStore) -> DataFrame:
-    """Measure the stored tables and keep the result beside them."""
-    return store.replace(COLUMN_STATISTICS, column_statistics(StoredRegistry(store)))
+def refresh_statistics(store: TableStore, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """Measure some stored tables and keep the result beside them, with that of the others."""
+    measured = column_statistics(store, tables)
+    if store.holds(COLUMN_STATISTICS):
+        is_stale = F.col("tabela").isin([table.name for table in tables])
+        measured = measured.union(store.read(COLUMN_STATISTICS, measured.schema).where(~is_stale))
+    return store.replace(COLUMN_STATISTICS, measured)
 
 
 def register_in_catalog(store: TableStore, database: str) -> None:
@@ -60,7 +67,7 @@ def register_in_catalog(store: TableStore, database: str) -> None:
     spark = store.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for table in TABLES:
-        store.compact(table.name)
+        store.compact(table.name, partial(write_laid_out, table=table, store=store))
         arguments = {"name": f"{database}.{table.name}", "path": store.location(table.name)}
         if spark.catalog.tableExists(arguments["name"]):
             spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", arguments)

@@ -1,8 +1,11 @@
 """Merging deliveries into the stored establishment table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.plans.storage.layout import write_laid_out
 from firmbook.plans.updates.deliveries import ATTRIBUTES, VERSION, newest_deliveries
 from firmbook.sources.scratch import materialize_observing
 from firmbook.sources.store import TableStore
@@ -33,7 +36,8 @@ def merge_deliveries(store: TableStore, deliveries: DataFrame) -> DataFrame:
         F.count("*"),
     )
     if count:
-        store.upsert(ESTABLISHMENTS.name, newer)
+        rewrite = partial(write_laid_out, table=ESTABLISHMENTS, store=store)
+        store.upsert(ESTABLISHMENTS.name, newer, rewrite)
     return stored_establishments(store)
 
 

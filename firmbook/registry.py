@@ -15,7 +15,6 @@ from firmbook.operators.cleansing import (
 from firmbook.operators.frames import union_all
 from firmbook.operators.joins import HotKeys, find_hot_keys, restrict_to, salted_join
 from firmbook.operators.lookups import CodeLists
-from firmbook.session import with_defaults
 from firmbook.sources import files
 from firmbook.sources.extracts import RAW_CODE_LISTS, read_extract, spread_over_cores
 from firmbook.sources.store import TableStore
@@ -33,6 +32,21 @@ from firmbook.tables import (
 # So few wanted keys become a filter, with which the scan skips most pages of key-sorted files.
 MAX_PUSHED_DOWN_KEYS = 1000
 
+# The stored establishments have a companion with what searches filter on, in this order.
+BY_PLACE = "by_place"
+PLACE_ORDER = ("uf", "municipio", "cnae_fiscal", "cnpj")
+SEARCHED_COLUMNS = (
+    *PLACE_ORDER,
+    *(ROOT, "matriz_filial", "nome_fantasia", "situacao_cadastral", "cnae_fiscal_secundaria"),
+)
+
+# The tag of a stored table that may have repeated or missing keys.
+UNCLEANED = "-uncleaned"
+
+
+class UncleanedTableError(ValueError):
+    """A job needs one row per key, but the table was stored as it was delivered."""
+
 
 class Registry(ABC):
     """Access to the ten typed tables.
@@ -42,7 +56,7 @@ class Registry(ABC):
     """
 
     def __init__(self, spark: SparkSession):
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self._hot_roots: dict[Table, HotKeys] = {}
 
     @abstractmethod
@@ -63,6 +77,10 @@ class Registry(ABC):
     def establishments(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
         return self.table(ESTABLISHMENTS, *columns, among=among)
 
+    def establishments_by_place(self, *columns: str) -> DataFrame:
+        """Some ``SEARCHED_COLUMNS``, from where a filter on state, city or activity skips most."""
+        return self.establishments(*columns)
+
     def partners(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
         return self.table(PARTNERS, *columns, among=among)
 
@@ -141,7 +159,7 @@ class StoredRegistry(Registry):
         self.store = store
 
     def table(self, table: Table, *columns: str, among: DataFrame | None = None) -> DataFrame:
-        rows = self.store.read(table.name, table.schema)
+        rows = self._read(table)
         if among is not None:
             values = [value for (value,) in among.take(MAX_PUSHED_DOWN_KEYS + 1)]
             if len(values) <= MAX_PUSHED_DOWN_KEYS:
@@ -150,6 +168,14 @@ class StoredRegistry(Registry):
                 rows = restrict_to(rows, among)
         return rows.selectExpr(*(columns or table.columns))
 
+    def establishments_by_place(self, *columns: str) -> DataFrame:
+        return self._read(ESTABLISHMENTS, prefer=BY_PLACE).select(*columns)
+
+    def _read(self, table: Table, prefer: str | None = None) -> DataFrame:
+        if self.store.location(table.name).endswith(UNCLEANED):
+            raise UncleanedTableError(f"{table.name} is from a strict import; refresh it first")
+        return self.store.read(table.name, table.schema, prefer=prefer)
+
     def code_list_rows(self) -> DataFrame:
         return union_all(
             self.table(table).select(F.lit(table.name).alias("tabela"), "*") for table in CODE_LISTS

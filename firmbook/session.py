@@ -4,10 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These keep large jobs fast and never change a result. They can be set on a running session.
-RUNTIME_DEFAULTS = {
+# These keep large jobs fast and never change a result.
+SETTINGS = {
+    "spark.ui.enabled": "false",
     # Fusing operators over wide rows can give a method too long for the JVM to ever compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Ten tables and iterative jobs outgrow the default cache of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Otherwise a task is started for every single month folder of a partitioned table.
@@ -16,12 +19,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-}
-
-STARTUP_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Ten tables and iterative jobs outgrow the default cache of 100 generated classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,19 +27,11 @@ STARTUP_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session for the jobs. Any other session will do too."""
+    """Get or create a session with ``SETTINGS``. Any other will do too, and is never changed."""
     builder = SparkSession.builder.appName("firmbook")
     if master:
         builder = builder.master(master)
-    return with_defaults(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
-
-
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in those runtime defaults that the session's owner has left unset."""
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

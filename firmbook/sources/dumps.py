@@ -1,17 +1,36 @@
-"""Dump files as a table of numbered lines, read in parallel splits however large a file is."""
+"""Dump files as a table of numbered lines, read in parallel splits however large a file is.
 
-from collections.abc import Sequence
+A first pass counts the lines of each split, which tells the later ones their line numbers. Nothing
+is copied, so the files must not change while a job runs.
+"""
+
+import io
+import re
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmbook.operators.frames import small_frame, union_all
 from firmbook.operators.joins import broadcast_if_small
-from firmbook.sources.files import escape_glob, exists
-from firmbook.sources.scratch import materialize
+from firmbook.session import sibling_session
+from firmbook.sources.files import FileInfo, arrow_uri, escape_glob, exists
+from firmbook.sources.scratch import materialize, reopen
+
+READ_ATTEMPTS = 3
+RANGE_BYTES = 64 * 1024 * 1024
+
+# Spark's line reader drops this at the start of a file.
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+# The names that Spark's line reader would skip or decompress.
+_SPECIAL_NAME = re.compile(r"(/_[^/]*|\.(_copying_|gz|gzip|bz2|deflate|lz4|snappy|zstd?))$", re.I)
 
-# Spark's line reader drops a UTF-8 byte order mark at the start of a file.
-_BYTE_ORDER_MARK_SIZE = 3
+_SCAN_SCHEMA = "path string, size_bytes bigint, split bigint, position bigint, conteudo binary"
 
 
 class DumpLines(NamedTuple):
@@ -21,31 +40,71 @@ class DumpLines(NamedTuple):
     line_counts: dict[str, int]
 
 
-def read_dump_lines(spark: SparkSession, paths: Sequence[str]) -> DumpLines:
-    """Read the undecoded bytes between the line feeds of each file.
+def read_dump_lines(
+    spark: SparkSession, files: Sequence[FileInfo], attempts: int = READ_ATTEMPTS
+) -> DumpLines:
+    """Read the undecoded bytes between the line feeds of each file, whatever its name.
 
-    A file that is missing or can't be read to its end doesn't fail the job; it is left out whole.
+    A file that is missing or can't be read to its end is tried again. After the last attempt it is
+    left out whole, and doesn't fail the job.
     """
-    scanned = materialize(_scan(spark, [path for path in paths if exists(spark, path)]))
-    splits = materialize(_splits_of_complete_files(scanned))
+    # Splits would otherwise follow the number of executors, which may change between passes.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    steady = sibling_session(spark, {"spark.sql.files.minPartitionNum": tasks})
+    counted = materialize(_splits_of_complete_files(_scan(steady, files, tolerant=True)))
+    splits = reopen(counted, spark)
+    line_counts = dict(splits.where("lines_before = 0").select("path", "line_count").collect())
+    if len(line_counts) == len(files):
+        return DumpLines(_numbered(splits, _scan(steady, files, tolerant=False)), line_counts)
+
+    parts = [read_dump_lines(spark, [file for file in files if file.path in line_counts], attempts)]
+    if attempts > 1:
+        failed = [file for file in files if file.path not in line_counts]
+        parts.append(read_dump_lines(spark, failed, attempts - 1))
+    counts = {path: count for part in parts for path, count in part.line_counts.items()}
+    return DumpLines(union_all(part.lines for part in parts), counts)
+
+
+def _numbered(splits: DataFrame, scanned: DataFrame) -> DataFrame:
     line_number = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
-    # A final line feed is followed by an empty line, which Spark's reader doesn't report.
+    mark = F.when(F.col("lost_mark") & (line_number == 1), _BYTE_ORDER_MARK).otherwise(b"")
+    content = F.concat(mark, "conteudo")
+    # A final line feed is followed by an empty line, which the readers don't report.
     is_followed = F.col("ends_with_line_feed") & (line_number == F.col("line_count") - 1)
-    contents = F.when(is_followed, F.array("conteudo", F.lit(b""))).otherwise(F.array("conteudo"))
-    lines = (
-        scanned.join(broadcast_if_small(splits), ["path", "split"])
+    contents = F.when(is_followed, F.array(content, F.lit(b""))).otherwise(F.array(content))
+    return (
+        broadcast_if_small(splits)
+        .join(scanned.hint("merge"), ["path", "split"])
         .select("path", line_number.alias("linha"), F.posexplode(contents))
         .selectExpr("path", "linha + pos AS linha", "col AS conteudo")
     )
-    first_splits = splits.where("lines_before = 0")
-    return DumpLines(lines, dict(first_splits.select("path", "line_count").collect()))
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines with the split they lie in and a position that is consecutive within it."""
-    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+def _scan(spark: SparkSession, files: Sequence[FileInfo], tolerant: bool) -> DataFrame:
+    """Lines with the split they lie in and a position that is consecutive within it.
+
+    Both are the same in every scan of the same files. A ``tolerant`` scan skips what it can't read.
+    """
+    special = {
+        file
+        for file in files
+        if _SPECIAL_NAME.search(file.path) or file.size_bytes == len(_BYTE_ORDER_MARK)
+    }
+    lines = _scan_as_text(spark, [file.path for file in files if file not in special], tolerant)
+    return lines.union(_scan_ranges(spark, sorted(special), tolerant)) if special else lines
+
+
+def _scan_as_text(spark: SparkSession, paths: Sequence[str], tolerant: bool) -> DataFrame:
+    reader = spark.read.options(ignoreCorruptFiles=tolerant, ignoreMissingFiles=tolerant)
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return reader.text([escape_glob(path) for path in paths], lineSep="\n").select(
+    try:
+        lines = reader.text([escape_glob(path) for path in paths], lineSep="\n")
+    except AnalysisException:
+        present = [path for path in paths if exists(spark, path)]
+        if not tolerant or len(present) == len(paths):
+            raise
+        return _scan_as_text(spark, present, tolerant)
+    return lines.select(
         F.url_decode(encoded_path).alias("path"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -54,6 +113,42 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def _scan_ranges(spark: SparkSession, files: Sequence[FileInfo], tolerant: bool) -> DataFrame:
+    """Let tasks open the files themselves. Each reads the lines that start in a range of bytes."""
+
+    def read_range(path: str, uri: str, size: int, start: int) -> Iterator[pa.RecordBatch]:
+        file_system, name = FileSystem.from_uri(uri)
+        with io.BufferedReader(file_system.open_input_file(name), 1 << 20) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline()
+            done = 0
+            while (left := start + RANGE_BYTES - file.tell()) > 0:
+                if not (block := file.read(min(left, 1 << 20) - 1) + file.readline()):
+                    break
+                lines = block.removesuffix(b"\n").split(b"\n")
+                constants = (pa.repeat(value, len(lines)) for value in (path, size, start))
+                columns = [*constants, pa.array(range(done, done + len(lines))), pa.array(lines)]
+                yield pa.record_batch(columns, re.findall(r"(\w+) \w+", _SCAN_SCHEMA))
+                done += len(lines)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for wanted in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                yield from read_range(**wanted)
+            except OSError:
+                if not tolerant:
+                    raise
+
+    ranges = [
+        (path, arrow_uri(path), size, start)
+        for path, size in files
+        for start in range(0, size, RANGE_BYTES)
+    ]
+    listed = small_frame(spark, ranges, "path string, uri string, size bigint, start bigint")
+    return listed.repartition(len(ranges)).mapInArrow(read, _SCAN_SCHEMA)
+
+
 def _splits_of_complete_files(scanned: DataFrame) -> DataFrame:
     """Each split's line offset, for the files whose lines add up to their size."""
     splits = scanned.groupBy("path", "size_bytes", "split").agg(
@@ -63,8 +158,8 @@ def _splits_of_complete_files(scanned: DataFrame) -> DataFrame:
     )
     file = Window.partitionBy("path")
     unread = F.col("size_bytes") - F.sum("bytes_with_line_feeds").over(file)
-    ends_with_line_feed = unread.isin(0, _BYTE_ORDER_MARK_SIZE)
-    ends_within_line = (unread + 1).isin(0, _BYTE_ORDER_MARK_SIZE)
+    ends_with_line_feed = unread.isin(0, len(_BYTE_ORDER_MARK))
+    ends_within_line = (unread + 1).isin(0, len(_BYTE_ORDER_MARK))
     return splits.select(
         "path",
         "split",
@@ -72,5 +167,6 @@ def _splits_of_complete_files(scanned: DataFrame) -> DataFrame:
         (F.sum("lines").over(file.orderBy("split")) - F.col("lines")).alias("lines_before"),
         (F.sum("lines").over(file) + ends_with_line_feed.cast("int")).alias("line_count"),
         ends_with_line_feed.alias("ends_with_line_feed"),
+        (unread > 0).alias("lost_mark"),
         (ends_with_line_feed | ends_within_line).alias("is_complete"),
     ).where("is_complete")

@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """The URI under which pyarrow's file systems find an absolute path."""
+    return quote(qualified_path, safe="/:@").replace("s3a://", "s3://")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)

@@ -4,26 +4,32 @@ Each write goes to a new numbered subfolder, ``<folder>/<table>/<number>-<attemp
 once Spark has left its ``_SUCCESS`` marker there. Readers therefore see the old or the new data
 but never a mix, wherever a job stops. One job at a time may write to a table.
 
-Upserted rows are kept in a small table of their own inside the version that they amend, the patch,
-until they are worth a rewrite.
+A version can have companions, tables inside its folder that are superseded along with it. One is
+the patch, which holds upserted rows until they are worth a rewrite.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmbook.operators.joins import replace_rows
-from firmbook.session import with_defaults
 from firmbook.sources import files
 from firmbook.sources.scratch import scratch_path
 
 MAX_PATCH_SHARE = 0.2
 
+Rewrite = Callable[[DataFrame], object]
+
+_PATCH = "patch"
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The only folders that may be removed.
+_written_in_this_run: set[str] = set()
+
 
 class MissingTableError(LookupError):
     """The store holds no completed write of the table."""
@@ -33,9 +39,8 @@ class TableStore:
     """A folder of tables on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.folder = files.qualified(spark, str(folder))
-        self._own_versions: dict[str, list[str]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
@@ -44,9 +49,7 @@ class TableStore:
 
     def versions(self, name: str) -> dict[int, str]:
         """The folders of a table's completed writes by their number, oldest first."""
-        table_folder = files.escape_glob(f"{self.folder}/{name}")
-        markers = files.glob(self.spark, f"{table_folder}/[0-9]*-*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        folders = self._completed(files.escape_glob(f"{self.folder}/{name}"))
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
     def holds(self, name: str) -> bool:
@@ -59,53 +62,75 @@ class TableStore:
             raise MissingTableError(f"{self.folder} holds no table {name!r}")
         return versions[max(versions)]
 
+    def companion(self, name: str, kind: str) -> str:
+        """The name of a table that belongs to the current version of another."""
+        return f"{self.location(name).removeprefix(self.folder + '/')}/_{kind}"
+
     def read(
-        self, name: str, schema: StructType | str | None = None, file_format: str = "parquet"
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        prefer: str | None = None,
     ) -> DataFrame:
-        """The table as it is now. The frame keeps showing this state after later replacements."""
-        path = files.escape_glob(self.location(name))
-        if not self.holds(self._patch_name(name)):
-            return self.spark.read.load(path, file_format, schema)
-        patch = self.read(self._patch_name(name), schema)
-        rows = self.spark.read.load(path, file_format, patch.schema)
+        """The table as it is now. The frame keeps showing this state after later replacements.
+
+        ``prefer`` is a kind of companion with the same rows, which is read instead if it exists.
+        """
+        copy = prefer and self.companion(name, prefer)
+        version = self.location(copy if copy and self.holds(copy) else name)
+        if not self.holds(patch_name := self.companion(name, _PATCH)):
+            return self.read_version(version, schema, file_format)
+        patch = self.read(patch_name, schema)
+        rows = self.read_version(version, patch.schema, file_format)
         return replace_rows(rows, patch, key=patch.columns[0])
 
+    def read_version(
+        self, version: str, schema: StructType | str | None, file_format: str = "parquet"
+    ) -> DataFrame:
+        """The rows in one of the folders that ``versions`` lists."""
+        return self.spark.read.load(files.escape_glob(version), file_format, schema)
+
     def replace(
         self,
         name: str,
         frame: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        tag: str = "",
         **options: str,
     ) -> DataFrame:
-        """Make ``frame`` the table's contents and return it as read back."""
-        path = self._new_path(name, max(self.versions(name), default=0) + 1)
+        """Make ``frame`` the table's contents and return it as read back.
+
+        The new version's location ends in ``tag``.
+        """
+        path = self._new_path(name, max(self.versions(name), default=0) + 1) + tag
         self._write(frame, path, file_format, partition_by, options)
-        self._own_versions.setdefault(name, []).append(path)
-        return self.spark.read.load(files.escape_glob(path), file_format, frame.schema)
+        _written_in_this_run.add(path)
+        return self.read_version(path, frame.schema, file_format)
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
+    def upsert(self, name: str, rows: DataFrame, rewrite: Rewrite | None = None) -> None:
         """Insert or replace stored ``rows`` by their first column, the table's key, in one step.
 
         Columns that only these rows have are null in the others.
         """
-        patch = self._patch_name(name)
+        patch = self.companion(name, _PATCH)
         if self.holds(patch):
             rows = replace_rows(self.read(patch, rows.schema), rows, key=rows.columns[0])
         self.replace(patch, rows)
         if self.size_bytes(patch) > MAX_PATCH_SHARE * self.size_bytes(name):
-            self.compact(name)
+            self.compact(name, rewrite)
 
-    def compact(self, name: str) -> None:
-        """Fold a table's patch, if it has one, into a new version."""
-        if self.holds(self._patch_name(name)):
-            self.replace(name, self.read(name))
+    def compact(self, name: str, rewrite: Rewrite | None = None) -> None:
+        """Fold a table's patch, if it has one, into a new version, which ``rewrite`` may write."""
+        if self.holds(self.companion(name, _PATCH)):
+            (rewrite or partial(self.replace, name))(self.read(name))
 
     def size_bytes(self, name: str) -> int:
         """The size of an unpartitioned table's current data files; 0 if it is missing."""
         if not self.holds(name):
             return 0
-        in_patch = self.size_bytes(self._patch_name(name))
+        in_patch = self.size_bytes(self.companion(name, _PATCH))
         return files.folder_bytes(self.spark, self.location(name)) + in_patch
 
     def append_batch(self, name: str, batch_id: int, frame: DataFrame) -> None:
@@ -113,28 +138,42 @@ class TableStore:
         if batch_id not in self.versions(name):
             self._write(frame, self._new_path(name, batch_id), "parquet", (), {})
 
-    def read_batches(self, name: str, schema: StructType | str) -> DataFrame:
-        """All rows of an append-only table; none before its first batch."""
-        paths = map(files.escape_glob, self.versions(name).values())
-        return self.spark.read.schema(schema).parquet(*paths)
+    def read_batches(
+        self, name: str, schema: StructType | str, parts: Sequence[object] | None = None
+    ) -> DataFrame:
+        """All rows of an append-only table; none before its first batch.
+
+        With ``parts``, those of the tables ``<name>/<part>`` instead, where "*" stands for all.
+        """
+        table = files.escape_glob(f"{self.folder}/{name}")
+        patterns = [table] if parts is None else [f"{table}/{part}" for part in parts]
+        batches = (batch for pattern in patterns for batch in self._completed(pattern))
+        return self.spark.read.schema(schema).parquet(*map(files.escape_glob, batches))
 
     def checkpoint_location(self, stream_name: str) -> str:
         """Where a stream that writes to this store keeps its progress."""
         return f"{self.folder}/_checkpoints/{stream_name}"
 
-    def discard_own_superseded(self, name: str) -> None:
-        """Remove the versions and patches that this object wrote itself, but for the last two.
+    def prune(self, name: str, spare: int = 0) -> list[str]:
+        """Remove the superseded versions and patches of a table that this run wrote.
 
-        The one before the current stays for readers that are still at work on it.
+        The latest ``spare`` of each stay for readers that are still at work on them. Returns the
+        folders that other runs wrote and that could go as well; those are never touched.
         """
-        for written in (name, self._patch_name(name)):
-            own = self._own_versions.get(written, [])
-            while len(own) > 2:
-                file_system, hadoop_path = files.locate(self.spark, own.pop(0))
-                file_system.delete(hadoop_path, True)
-
-    def _patch_name(self, name: str) -> str:
-        return f"{self.location(name).removeprefix(self.folder + '/')}/_patch"
+        left = []
+        for table in (name, self.companion(name, _PATCH)):
+            for version in list(self.versions(table).values())[: -1 - spare]:
+                if version in _written_in_this_run:
+                    file_system, hadoop_path = files.locate(self.spark, version)
+                    file_system.delete(hadoop_path, True)
+                    _written_in_this_run.remove(version)
+                else:
+                    left.append(version)
+        return left
+
+    def _completed(self, table_pattern: str) -> list[str]:
+        markers = files.glob(self.spark, f"{table_pattern}/[0-9]*-*/{_MARKER}")
+        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
     def _new_path(self, name: str, number: int) -> str:
         return f"{self.folder}/{name}/{number:08d}-{uuid.uuid4().hex[:8]}"

@@ -1,19 +1,30 @@
-"""Staging dump files as they arrive in a folder."""
+"""Staging dump files as they arrive in a folder.
+
+Spark's file source doesn't see names and folders that start with '_' or '.', so the stream lists
+the folder itself on every trigger and keeps track of the files in the store. A lot of files is
+first claimed, then appended to each table under the claim's number, and then recorded as arrived.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmbook.operators.frames import run_concurrently, union_all
+from firmbook.operators.frames import run_concurrently, small_frame, union_all
 from firmbook.plans.ingest.dump import Dump
-from firmbook.plans.ingest.routing import FAILED, LOAD
+from firmbook.plans.ingest.routing import FAILED, LOAD, route_files
 from firmbook.plans.ingest.staging import staging_rows, staging_schema
-from firmbook.sources.files import escape_glob
+from firmbook.sources.files import FileInfo, qualified, walk
 from firmbook.sources.store import TableStore
 from firmbook.streaming.runner import start_stream
 from firmbook.tables import TABLES, Table
 
 ARRIVALS_PREFIX = "arrivals_"
+CLAIMED_FILES = "claimed_files"
+ARRIVED_FILES = "arrived_files"
+
+_FILE_SCHEMA = "caminho string, size_bytes bigint"
 
 
 def start_dump_ingest(
@@ -21,33 +32,60 @@ def start_dump_ingest(
 ) -> StreamingQuery:
     """Append the records of each new file in a folder tree to its table's all-text staging table.
 
-    Files must appear complete, as by a rename from a hidden name. The stream only announces their
-    paths; they are read in splits, so a huge file isn't left to one task. A file that can't be
-    read stops the stream, which would never come back to it otherwise.
+    Files must appear complete, as by a rename from a hidden name. They are read in splits, so a
+    huge one isn't left to one task. A file that can't be read stops the stream once the others are
+    staged, and is tried again at the next start.
     """
     spark = store.spark
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(escape_glob(str(dump_folder)))
-        .select("path", "length")
-    )
+    folder = qualified(spark, str(dump_folder))
+
+    def stage_new_files(*_) -> None:
+        number = max(store.versions(ARRIVED_FILES), default=0) + 1
+        if claim := store.versions(CLAIMED_FILES).get(number):
+            claimed = store.read_version(claim, _FILE_SCHEMA).collect()
+            _stage(folder, store, number, claimed, resumed=True)
+            number += 1
+        new, failed = _new_files(folder, store), []
+        for lot, start in enumerate(range(0, len(new), files_per_batch), number):
+            failed += _stage(folder, store, lot, new[start : start + files_per_batch])
+        _require_readable(failed)
+
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(triggers, store, None, stage_new_files, interval)
+
+
+def _new_files(folder: str, store: TableStore) -> list[tuple[str, int]]:
+    listing = ((path.removeprefix(f"{folder}/"), size) for path, size in walk(store.spark, folder))
+    routed = route_files(small_frame(store.spark, listing, _FILE_SCHEMA))
+    new = routed.join(store.read_batches(ARRIVED_FILES, _FILE_SCHEMA), "caminho", "left_anti")
+    return sorted(new.where(F.col("decision") == LOAD).select("caminho", "size_bytes").collect())
+
+
+def _stage(
+    folder: str, store: TableStore, number: int, files: Sequence[tuple], resumed: bool = False
+) -> list[str]:
+    """Stage one lot and return its unreadable files. A lot that is resumed must be complete."""
+    listing = [FileInfo(f"{folder}/{path}", size) for path, size in files]
+    dump = Dump.from_files(store.spark, folder, listing).parsed()
+    outcomes = dump.outcomes().collect()
+    failed = [file.caminho for file in outcomes if file.decision == FAILED]
+    if resumed:
+        _require_readable(failed)
+    fed = {file.tabela for file in outcomes if file.decision == LOAD}
+    readable = dump.outcomes().where(F.col("decision") == LOAD).select("caminho", "size_bytes")
 
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        dump = Dump.from_files(spark, dump_folder, batch.collect()).parsed()
-        files = dump.files.collect()
-        if failed := [file.caminho for file in files if file.decision == FAILED]:
-            raise OSError(f"Dump files could not be read: {failed}")
-        fed = {file.tabela for file in files if file.decision == LOAD}
+    def append(table: Table) -> None:
+        store.append_batch(ARRIVALS_PREFIX + table.name, number, staging_rows(dump.records, table))
 
-        def append(table: Table) -> None:
-            rows = staging_rows(dump.records, table)
-            store.append_batch(ARRIVALS_PREFIX + table.name, batch_id, rows)
+    store.append_batch(CLAIMED_FILES, number, readable)
+    run_concurrently(store.spark, append, [table for table in TABLES if table.name in fed])
+    store.append_batch(ARRIVED_FILES, number, readable)
+    return failed
 
-        run_concurrently(spark, append, [table for table in TABLES if table.name in fed])
 
-    return start_stream(arrivals, store, "dump_ingest", stage, interval)
+def _require_readable(failed: Sequence[str]) -> None:
+    if failed:
+        raise OSError(f"Dump files could not be read: {failed}")
 
 
 def staged_arrivals(store: TableStore, table: Table) -> DataFrame:

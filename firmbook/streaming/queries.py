@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmbook.plans.ingest.loading import stored_registry
 from firmbook.registry import open_registry
 from firmbook.sources.extracts import DELIVERIES, REQUESTS, stream_extract
 from firmbook.sources.store import TableStore
 from firmbook.streaming import alerts, lookups, upserts
-from firmbook.tables import ESTABLISHMENTS
+from firmbook.tables import CODE_LISTS, COMPANIES, ESTABLISHMENTS
 
 
 def stream_establishment_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +23,8 @@ def stream_lookup_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the stream of id lookups from the registry, each request once."""
     store = TableStore.temporary(spark)
     requests = stream_extract(spark, folder, REQUESTS)
-    lookups.start_lookup_answers(requests, open_registry(spark, folder), store).awaitTermination()
+    registry = stored_registry(spark, folder, [COMPANIES, ESTABLISHMENTS, *CODE_LISTS])
+    lookups.start_lookup_answers(requests, registry, store).awaitTermination()
     return lookups.lookup_answers(store)
 
 

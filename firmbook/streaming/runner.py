@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmbook.sources.scratch import materialize, reopen, scratch_scope
+from firmbook.sources.scratch import materialize, reopen, scratch_path, scratch_scope
 from firmbook.sources.store import TableStore
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -14,7 +14,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 def start_stream(
     stream: DataFrame,
     store: TableStore,
-    name: str,
+    name: str | None,
     handle: BatchHandler,
     interval: str | None = None,
     output_mode: str = "append",
@@ -22,7 +22,7 @@ def start_stream(
     """Pass each micro-batch and its id to ``handle``, which must bear seeing a batch again.
 
     With an ``interval`` such as "1 minute" the stream keeps running; without one it works off the
-    input that is there and stops.
+    input that is there and stops. A stream without a ``name`` keeps no progress across starts.
     """
 
     def handle_stored(batch: DataFrame, batch_id: int) -> None:
@@ -31,10 +31,11 @@ def start_stream(
             handle(reopen(materialize(batch), store.spark), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    progress = store.checkpoint_location(name) if name else scratch_path(store.spark, "progress")
     return (
         stream.writeStream.foreachBatch(handle_stored)
         .outputMode(output_mode)
-        .option("checkpointLocation", store.checkpoint_location(name))
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

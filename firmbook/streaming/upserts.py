@@ -34,7 +34,7 @@ def start_establishment_upsert(
         )
         store.append_batch(DELIVERY_LOG, batch_id, logged.fillna(False))
         merge_deliveries(store, batch)
-        store.discard_own_superseded(ESTABLISHMENTS.name)
+        store.prune(ESTABLISHMENTS.name, spare=1)
 
     deliveries = clean_deliveries(raw_deliveries)
     return start_stream(deliveries, store, "establishment_upsert", upsert, interval)

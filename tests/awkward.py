@@ -75,6 +75,21 @@ SEARCH_VALUES = {
     "cnae_sec": ["true", "ON", "no"],
 }
 
+# Company files that Spark's own readers skip, decompress or change. Each holds one record.
+BYTE_ORDER_MARK = "\ufeff".encode()
+ODDLY_NAMED = {
+    "_K.EMPRECSV": b"1;A;;;;;\n",
+    "_in/K.EMPRECSV": b"2;B;;;;;",
+    ".old/K.EMPRECSV": b"3;C;;;;;\n",
+    "K.EMPRECSV.gz": b"4;D;;;;;",
+    "marked.EMPRECSV": BYTE_ORDER_MARK + b"5555555;E;;;;;\n",
+    "_marked.EMPRECSV": BYTE_ORDER_MARK + b"6666666;F;;;;;",
+    "mark alone.EMPRECSV": BYTE_ORDER_MARK,
+}
+
+# A file whose checksum file is wrong on purpose.
+UNREADABLE = {"A.CNAECSV": b"2;two", ".A.CNAECSV.crc": b"crc\0\0\0\x02\0\0\0\0\0"}
+
 
 class _Maker:
     def __init__(self):
@@ -198,7 +213,7 @@ def extracts() -> dict[str, list[dict]]:
     code_lists = [maker.row(table) | {"tabela": table.name} for table in CODE_LISTS * 6]
     for code in ACTIVITIES[:4]:
         code_lists.append({"tabela": "cnaes", "codigo": code, "descricao": code})
-    return {
+    tables = {
         "empresas": maker.with_repeats([maker.row(COMPANIES) for _ in range(150)]),
         "estabelecimentos": maker.with_repeats([maker.row(ESTABLISHMENTS) for _ in range(300)]),
         "socios": maker.with_repeats([maker.partner() for _ in range(250)]),
@@ -209,3 +224,6 @@ def extracts() -> dict[str, list[dict]]:
         "requisicoes": maker.with_repeats([maker.request(number) for number in range(300)]),
         "buscas": [maker.search(number) for number in range(150)],
     }
+    for number, row in enumerate(tables["estabelecimentos"][::7]):
+        row["email" if number % 2 else "telefone_2"] = f"own{number}"
+    return tables

@@ -27,13 +27,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_sample(samples) -> str:
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +61,12 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store [1]")
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query on a data folder that has just the given rows."""
+    return lambda query, **rows: query(spark, write_extracts(tmp_path, **rows))
+
+
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
     treat_as_large(monkeypatch)

@@ -4,17 +4,20 @@ from pathlib import Path
 
 import pytest
 
-from firmbook import RawRegistry
+from firmbook import RawRegistry, StoredRegistry
 from firmbook.plans.ingest import staging
 from firmbook.plans.ingest.dump import Dump, counts_per_table
 from firmbook.plans.ingest.loading import LoadCounts, load_table, load_tables
 from firmbook.plans.ingest.normalising import export_delimited, normalise_records, normalised_texts
 from firmbook.plans.ingest.reconciliation import LoadVerificationError, reconcile, verify
-from firmbook.plans.ingest.refresh import full_refresh, reload_tables
+from firmbook.plans.ingest.refresh import FILE_REPORT, LOAD_REPORT, full_refresh, reload_tables
+from firmbook.plans.ingest.rollover import roll_over
 from firmbook.plans.ingest.strict import strict_import
-from firmbook.plans.storage.statistics import COLUMN_STATISTICS
+from firmbook.plans.storage.statistics import COLUMN_STATISTICS, refresh_statistics
+from firmbook.registry import UncleanedTableError
 from firmbook.tables import COMPANIES, ESTABLISHMENTS, MAIN_TABLES, PARTNERS, TABLES, TAX_OPTIONS
 from tests import awkward
+from tests.rows import company
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -79,9 +82,50 @@ def test_a_refresh_stores_the_cleaned_records(spark, dump_folder, awkward_data,
     assert by_key(full_refresh(spark, dump_folder, store.folder)) == report
 
 
+def test_every_import_takes_oddly_named_files(spark, tmp_path, store):
+    folder = write_files(tmp_path / "dump", awkward.ODDLY_NAMED)
+    count = len(awkward.ODDLY_NAMED)
+    assert set(by_key(strict_import(spark, folder, store.folder))) == set(awkward.ODDLY_NAMED)
+    assert by_key(staging.heal_staging(spark, folder, store.folder))["empresas"].rows_after == count
+    assert by_key(full_refresh(spark, folder, store.folder))["empresas"].stored == count
+    assert "\ufeff5555555" in by_key(store.read("empresas"))
+    reloaded = by_key(reload_tables(spark, folder, store.folder, ["empresas"]))["empresas"]
+    assert (reloaded.files_read, reloaded.rows_after) == (count, count)
+
+
+def test_an_unreadable_file_shows_in_the_stored_reports(spark, tmp_path, store):
+    folder = write_files(tmp_path / "dump", awkward.UNREADABLE | {"B.CNAECSV": b"1;one"})
+
+    assert by_key(full_refresh(spark, folder, store.folder))["cnaes"][1:3] == (1, 1)
+
+    decisions = dict(store.read(FILE_REPORT).select("caminho", "decision").collect())
+    assert decisions == {"A.CNAECSV": "failed", "B.CNAECSV": "load"}
+    assert by_key(store.read(LOAD_REPORT))["cnaes"].failed_files == 1
+    healed = by_key(staging.heal_staging(spark, folder, store.folder, max_attempts=1))
+    assert (healed["cnaes"].status_after, healed["paises"].status_after) == ("DIVERGENTE", "OK")
+
+
+def test_a_rollover_counts_changes_and_frees_the_old_tables(spark, tmp_path, store):
+    companies = [company(1, razao_social="A"), company(2, razao_social="b"), company(3)]
+    partners = [company(1, nome_socio="ANA")] * 3 + [company(2)]
+    old = write_extracts(tmp_path, empresas=companies, socios=partners, simples=[company(1)])
+    load_tables(RawRegistry(spark, old).raw, store)
+    new = {"EMPRECSV": b"1;A\n2;B\n4\n5", "SOCIOCSV": b"1;;ANA\n1;;Ana\n2\n2"}
+
+    report = roll_over(spark, write_files(tmp_path / "dump", new), store.folder)
+
+    counts = by_key(report)
+    assert counts["empresas"][1:7] == (3, 4, 2, 1, 1, 22)
+    assert counts["socios"][1:7] == (4, 4, 2, 2, 0, 38)
+    assert counts["simples"][1:7] == (1, 0, 0, 1, 0, 0)
+    assert len(counts) == 10 and counts["empresas"].size_bytes > 0
+    assert all(len(store.versions(table.name)) == 1 for table in TABLES)
+
+
 def test_a_reload_leaves_other_tables_alone(spark, dump_folder, awkward_data, store):
     loaded = by_key(load_tables(RawRegistry(spark, awkward_data).raw, store))
     locations = {table.name: store.location(table.name) for table in TABLES}
+    refresh_statistics(store)
 
     report = by_key(reload_tables(spark, dump_folder, store.folder, ["cnaes", "motivos"]))
 
@@ -90,6 +134,8 @@ def test_a_reload_leaves_other_tables_alone(spark, dump_folder, awkward_data, st
     assert report["cnaes"][1:] == (True, 1, loaded["cnaes"].stored, 2, "0111301", "6201501")
     assert report["motivos"][1:] == (True, 0, loaded["motivos"].stored, 0, None, None)
     assert report["socios"][1:5] == (False, 0, loaded["socios"].stored, loaded["socios"].stored)
+    measured = dict(store.read(COLUMN_STATISTICS).select("tabela", "row_count").collect())
+    assert measured == {name: table.rows_after for name, table in report.items()}
 
 
 def test_healing_reloads_only_what_diverges(spark, dump_folder, store):
@@ -121,6 +167,8 @@ def test_a_strict_import_takes_whole_files_or_nothing(spark, dump_folder, awkwar
     stored = store.read("empresas").selectExpr("cnpj_basico", "string(capital_social)", "caminho")
     assert tuples_of(stored) == [("191", "19.99", "K3.EMPRECSV"), ("191", None, "K3.EMPRECSV")]
     assert store.holds(COLUMN_STATISTICS)
+    with pytest.raises(UncleanedTableError):
+        StoredRegistry(store).companies()
 
 
 def test_reconciliation_goes_on_past_missing_tables(spark, awkward_data, store):

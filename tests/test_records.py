@@ -1,15 +1,19 @@
 """Reading dump files into records, against a parser that goes character by character."""
 
 import random
+import re
 
 import pytest
 
 from firmbook.functions.text import WHITE_SPACE
+from firmbook.operators import joins
 from firmbook.plans.ingest.dump import Dump
 from firmbook.plans.ingest.records import scan_records
 from firmbook.session import sibling_session
+from firmbook.sources import dumps
 from firmbook.sources.extracts import DUMP_LINES, read_extract
 from firmbook.sources.files import FileInfo, walk
+from firmbook.sources.scratch import materialize
 from tests import awkward
 from tests.support import by_key, tuples_of, write_extracts, write_files
 
@@ -59,17 +63,48 @@ def noise() -> dict[str, bytes]:
 
 def test_lines_are_joined_across_blocks(spark, tmp_path, noise):
     folder = write_extracts(tmp_path, arquivos=reversed(awkward.as_lines(noise)))
-    records = scan_records(read_extract(spark, folder, DUMP_LINES), lines_per_block=3)
+    records = scan_records(read_extract(spark, folder, DUMP_LINES), lines_per_block=3).records
     assert tuples_of(records.drop("tabela")) == expected_records(noise)
 
 
 def test_files_are_read_in_splits(spark, tmp_path, noise):
-    tiny_splits = sibling_session(spark, {"spark.sql.files.maxPartitionBytes": "64"})
+    settings = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"}
+    tiny_splits = sibling_session(spark, settings)
     dump = Dump.from_folder(tiny_splits, write_files(tmp_path, noise))
-    tiny_splits.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name in settings:
+        tiny_splits.conf.unset(name)
     assert tuples_of(dump.records.drop("tabela")) == expected_records(noise)
 
 
+def test_files_that_spark_hides_are_read_in_ranges(spark, tmp_path, noise, monkeypatch):
+    monkeypatch.setattr(dumps, "RANGE_BYTES", 50)
+    files = {f"_{name}": content for name, content in noise.items()} | awkward.ODDLY_NAMED
+    dump = Dump.from_folder(spark, write_files(tmp_path / "100% [new]", files))
+    assert tuples_of(dump.records.drop("tabela")) == expected_records(files)
+    assert dump.failed_files().isEmpty()
+
+
+def test_text_is_neither_copied_nor_shuffled_by_file(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 20_000)
+    shuffling = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = write_files(tmp_path, {"A.CNAECSV": b'1;"two\nlines"\n' * 30_000})
+    records = Dump.from_folder(shuffling, folder).records
+    records.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "FileScan text" in plan
+    assert not re.search(r"SortMergeJoin \[(caminho|path)#\d+\]", plan)
+    assert records.count() == 30_000
+
+
+def test_a_quote_that_stays_open_too_long_fails_only_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("firmbook.plans.ingest.records.MAX_RECORD_BYTES", 1000)
+    files = {"A.CNAECSV": b'1;"open\n' + b"2;more\n" * 500, "B.CNAECSV": b'3;"also\nopen'}
+    dump = Dump.from_folder(spark, write_files(tmp_path, files))
+    assert list(by_key(dump.failed_files())) == ["A.CNAECSV"]
+    assert list(by_key(dump.counts_per_file())) == ["B.CNAECSV"]
+    assert tuples_of(dump.records) == [("B.CNAECSV", 1, "cnaes", ["3", "also\nopen"])]
+
+
 def test_a_folder_reads_like_its_lines(spark, tmp_path, awkward_data):
     from_folder = Dump.from_folder(spark, write_files(tmp_path / "dump*", awkward.dump_files()))
     from_lines = Dump.from_extract(spark, awkward_data)
@@ -79,10 +114,20 @@ def test_a_folder_reads_like_its_lines(spark, tmp_path, awkward_data):
 
 
 def test_unreadable_files_are_reported_and_the_others_read(spark, tmp_path, caplog):
-    folder = write_files(tmp_path, {"A.CNAECSV.gz": b"not gzip", "B.CNAECSV": b"1;one"})
-    vanished = FileInfo(f"file:{folder}/C.CNAECSV", 5)
-    dump = Dump.from_files(spark, folder, [*walk(spark, folder), vanished])
-    decisions = {path: file.decision for path, file in by_key(dump.files).items()}
-    assert decisions == {"A.CNAECSV.gz": "failed", "B.CNAECSV": "load", "C.CNAECSV": "failed"}
+    folder = write_files(tmp_path, awkward.UNREADABLE | {"B.CNAECSV": b"1;one"})
+    vanished = [FileInfo(f"file:{folder}/{name}", 5) for name in ("C.CNAECSV", "_D.CNAECSV")]
+    dump = Dump.from_files(spark, folder, [*walk(spark, folder), *vanished])
+    assert set(by_key(dump.failed_files())) == {"A.CNAECSV", "C.CNAECSV", "_D.CNAECSV"}
     assert tuples_of(dump.records) == [("B.CNAECSV", 1, "cnaes", ["1", "one"])]
-    assert "A.CNAECSV.gz could not be read" in caplog.text
+    assert "A.CNAECSV could not be read" in caplog.text
+
+
+def test_a_passing_error_does_not_lose_a_file(spark, tmp_path, monkeypatch):
+    def store_and_repair(frame):
+        stored = materialize(frame)
+        (tmp_path / ".A.CNAECSV.crc").unlink(missing_ok=True)
+        return stored
+
+    monkeypatch.setattr(dumps, "materialize", store_and_repair)
+    dump = Dump.from_folder(spark, write_files(tmp_path, awkward.UNREADABLE))
+    assert tuples_of(dump.records) == [("A.CNAECSV", 1, "cnaes", ["2", "two"])]

@@ -11,7 +11,8 @@ from tests.support import by_key, write_extracts
 
 
 def data_files(store, name: str) -> list[Path]:
-    return list(Path(store.location(name).removeprefix("file:")).rglob("*.parquet"))
+    folder = Path(store.location(name).removeprefix("file:"))
+    return [*folder.glob("*.parquet"), *folder.glob("*=*/*.parquet")]
 
 
 def test_laid_out_files_are_sorted_compressed_and_current(awkward_store, store):
@@ -32,7 +33,7 @@ def test_laid_out_files_are_sorted_compressed_and_current(awkward_store, store):
 
 
 def test_statistics_match_the_stored_values(awkward_store):
-    measured = statistics.column_statistics(StoredRegistry(awkward_store)).collect()
+    measured = statistics.column_statistics(awkward_store).collect()
     assert len(measured) == sum(len(table.columns) for table in TABLES)
     for column in measured:
         stored = pq.read_table(data_files(awkward_store, column.tabela))

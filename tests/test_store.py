@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from firmbook import TableStore
+from firmbook import StoredRegistry, TableStore
 from firmbook.sources.files import escape_glob, exists
 from firmbook.sources.scratch import materialize, scratch_path, scratch_scope
 from firmbook.sources.store import MissingTableError
@@ -72,12 +72,23 @@ def test_a_batch_is_appended_once(spark, store):
     assert store.read_batches("log", "id bigint").count() == 4
 
 
-def test_only_own_versions_are_discarded(spark, store):
-    TableStore(spark, store.folder).replace("numbers", spark.range(1))
+def test_only_versions_of_this_run_are_pruned(spark, store):
+    from_another_run = f"{store.folder}/numbers/00000001-earlier"
+    spark.range(1).write.parquet(from_another_run)
     for size in (2, 3, 4):
         store.replace("numbers", spark.range(size))
-    store.discard_own_superseded("numbers")
+    assert store.prune("numbers", spare=1) == [from_another_run]
     assert list(store.versions("numbers")) == [1, 3, 4]
+    store.prune("numbers")
+    assert list(store.versions("numbers")) == [1, 4]
+
+
+def test_opening_a_store_leaves_the_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    settings = session.conf.getAll
+    StoredRegistry(TableStore(session, tmp_path))
+    assert session.conf.getAll == settings
 
 
 def test_intermediates_go_to_the_configured_shared_folder(spark, tmp_path):
