@@ -18,6 +18,6 @@ def record(*columns: str, **named: Column | str) -> Column:
     return F.struct(*columns, *aliased(named))
 
 
-def described(code: str, description: Column | str) -> Column:
+def described(code: Column | str, description: Column | str) -> Column:
     """The (codigo, descricao) pair in which documents show a code."""
     return record(codigo=code, descricao=description)

@@ -6,12 +6,14 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.functions.structs import described
 from firmbook.operators.frames import small_frame
+from firmbook.operators.joins import HotKeys, find_hot_keys, salted_join
 from firmbook.tables import CODE_LIST_OF, Table
 
 MAX_BROADCAST_ENTRIES = 50_000
 
-_INLINE_BUCKETS = 256
+_ENTRIES_PER_BUCKET = 4
 
 
 class CodeLists:
@@ -29,19 +31,25 @@ class CodeLists:
             schema = "tabela string, codigo string, descricao string"
             self._entries = small_frame(entries.sparkSession, fetched, schema)
 
+    @property
+    def are_short(self) -> bool:
+        return self._fetched is not None
+
     def entries(self, code_list: Table | None = None) -> DataFrame:
         """One list or all of them, ready to be the right side of a join."""
         entries = self._entries
         if code_list:
             entries = entries.where(F.col("tabela") == code_list.name).drop("tabela")
-        return entries if self._fetched is None else F.broadcast(entries)
+        return F.broadcast(entries) if self.are_short else entries
 
     def describe(self, frame: DataFrame, **code_columns: str) -> DataFrame:
         """Add each keyword as a column describing the code in the named column, null if unknown."""
+        result = frame
         for name, column in code_columns.items():
             entries = self.entries(CODE_LIST_OF[column]).toDF(column, name)
-            frame = frame.join(entries, column, "left")
-        return frame
+            common = HotKeys() if self.are_short else find_hot_keys(frame, [column])
+            result = salted_join(result, entries, on=[column], how="left", hot_keys=common)
+        return result
 
     def describe_each(
         self, frame: DataFrame, name: str, codes: Column, code_list: Table, key: str
@@ -50,27 +58,25 @@ class CodeLists:
 
         ``key`` is a column that is unique in the frame.
         """
-        if self._fetched is not None:
-            return frame.withColumn(name, self._described_in_place(codes, code_list))
+        if self.are_short:
+            each = F.transform(codes, lambda one: described(one, self.description(one, code_list)))
+            return frame.withColumn(name, each)
         placed = F.struct("position", F.struct("codigo", "descricao").alias("entry"))
-        described = (
-            frame.select(key, F.posexplode(codes).alias("position", "codigo"))
-            .join(self.entries(code_list), "codigo", "left")
+        listed = frame.select(key, F.posexplode(codes).alias("position", "codigo"))
+        lists = (
+            salted_join(listed, self.entries(code_list), on=["codigo"], how="left")
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(placed))["entry"].alias(name))
         )
-        return frame.join(described, key, "left").withColumn(name, F.coalesce(name, F.array()))
+        return frame.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
-    def _described_in_place(self, codes: Column, code_list: Table) -> Column:
+    def description(self, code: Column, code_list: Table) -> Column:
+        """A code's description as an expression, which works inside arrays. Lists must be short."""
         # Spark searches a map from its start, so the list is dealt into many short maps.
-        buckets = [{} for _ in range(_INLINE_BUCKETS)]
-        for list_name, code, description in self._fetched:
-            if list_name == code_list.name:
-                buckets[zlib.crc32(code.encode()) % _INLINE_BUCKETS][code] = description
+        entries = [entry for entry in self._fetched if entry.tabela == code_list.name]
+        buckets = [{} for _ in range(1 + len(entries) // _ENTRIES_PER_BUCKET)]
+        for _, known, description in entries:
+            buckets[zlib.crc32(known.encode()) % len(buckets)][known] = description
         maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
-
-        def described(code: Column) -> Column:
-            bucket = F.get(maps, (F.crc32(code.cast("binary")) % _INLINE_BUCKETS).cast("int"))
-            return F.struct(code.alias("codigo"), F.try_element_at(bucket, code).alias("descricao"))
-
-        return F.transform(codes, described)
+        bucket = F.get(maps, (F.crc32(code.cast("binary")) % len(buckets)).cast("int"))
+        return F.try_element_at(bucket, code)

@@ -11,14 +11,14 @@ from firmbook.functions.dates import print_date
 from firmbook.functions.labels import size_band_label
 from firmbook.functions.structs import aliased, described, record
 from firmbook.plans.dossiers import parts
-from firmbook.plans.dossiers.partners import dossier_partner_parts, list_per_part, nest_partners
+from firmbook.plans.dossiers.partners import DOSSIER_PARTS, list_per_part, nest_for_dossiers
 from firmbook.registry import Registry
 from firmbook.tables import ROOT
 
 
 def dossier_columns() -> list[str]:
     """The names of the dossier's columns. A name's prefix is its place in the JSON document."""
-    return [*_establishment_side(), *_company_side()]
+    return [*_establishment_side(), *_company_side(), *(f"socios_{part}" for part in DOSSIER_PARTS)]
 
 
 @functools.cache
@@ -51,7 +51,6 @@ def _company_side() -> dict[str, Column]:
         "empresa_porte": described("porte", size_band_label("porte")),
         "empresa_ente_federativo": F.col("ente_federativo"),
         "empresa_simples": parts.tax_document(),
-        **list_per_part(dossier_partner_parts()),
     }
 
 
@@ -70,12 +69,13 @@ def build_dossiers(
     with_activities = parts.with_secondary_activities(
         parts.describe_establishments(establishments, code_lists), code_lists
     )
+    company_side = _company_side() | list_per_part(DOSSIER_PARTS, code_lists)
     return registry.join_by_root(
         with_activities.select(ROOT, "cnpj", *keep, *aliased(_establishment_side())),
         parts.describe_companies(registry.companies(among=roots), code_lists),
         registry.tax_options(among=roots),
-        nest_partners(registry.partners(among=roots), code_lists, dossier_partner_parts()),
-    ).select("cnpj", *keep, *_establishment_side(), *aliased(_company_side()))
+        nest_for_dossiers(registry.partners(among=roots), code_lists),
+    ).select("cnpj", *keep, *_establishment_side(), *aliased(company_side))
 
 
 def all_dossiers(registry: Registry) -> DataFrame:

@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.structs import record
+from firmbook.plans.dossiers import parts
 from firmbook.plans.dossiers.assembly import dossier_columns
 from firmbook.sources.store import TableStore
 
 DOSSIER_EXPORT = "dossies_json"
 
+_ROLE = "qualificacao_representante"
 
-def as_documents(dossiers: DataFrame) -> DataFrame:
-    """Nest the dossier columns into the two top-level objects of a document."""
+
+def as_documents(dossiers: DataFrame, *keep: str) -> DataFrame:
+    """Nest the dossier columns into the two top-level objects of a document, after ``keep``."""
     establishment = record(
         identificacao="estabelecimento_identificacao",
         situacao="estabelecimento_situacao",
@@ -21,7 +24,7 @@ def as_documents(dossiers: DataFrame) -> DataFrame:
     )
     partners = F.transform(F.arrays_zip(*_section("socios_")), _with_role_in_representative)
     company = F.struct(*_section("empresa_"), partners.alias("socios"))
-    return dossiers.select(establishment.alias("estabelecimento"), company.alias("empresa"))
+    return dossiers.select(*keep, establishment.alias("estabelecimento"), company.alias("empresa"))
 
 
 def _section(prefix: str) -> list[Column]:
@@ -30,11 +33,38 @@ def _section(prefix: str) -> list[Column]:
 
 
 def _with_role_in_representative(partner: Column) -> Column:
-    role = "qualificacao_representante"
-    return partner.withField(f"representante_legal.{role}", partner[role]).dropFields(role)
+    return partner.withField(f"representante_legal.{_ROLE}", partner[_ROLE]).dropFields(_ROLE)
+
+
+def as_dossiers(documents: DataFrame) -> DataFrame:
+    """Spread documents out into ``cnpj`` and the dossier columns again."""
+    proxies = F.col("empresa.socios.representante_legal")
+    moved = {
+        "cnpj": F.col("estabelecimento.identificacao.cnpj"),
+        "endereco_rua": F.col("estabelecimento.endereco").dropFields(*parts.PLACE_FIELDS),
+        "endereco_local": F.col("estabelecimento.endereco").dropFields(*parts.STREET_FIELDS),
+        "socios_representante_legal": F.transform(proxies, lambda proxy: proxy.dropFields(_ROLE)),
+        f"socios_{_ROLE}": proxies[_ROLE],
+    }
+    parents = {"cnae": "estabelecimento.cnae", "socios": "empresa.socios"}
+
+    def at_its_place(name: str) -> Column:
+        section, _, field = name.partition("_")
+        return F.col(f"{parents.get(section, section)}.{field}")
+
+    names = ["cnpj", *dossier_columns()]
+    return documents.select(
+        *((moved[name] if name in moved else at_its_place(name)).alias(name) for name in names)
+    )
+
+
+def write_json(documents: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Replace an export by a line of UTF-8 JSON per row, nulls kept; returns it as read back."""
+    return store.replace(name, documents, "json", ignoreNullFields="false", encoding="UTF-8")
 
 
-def export_documents(dossiers: DataFrame, store: TableStore, name: str = DOSSIER_EXPORT) -> str:
-    """Replace an export by one JSON line per dossier, null fields kept; returns its location."""
-    store.replace(name, as_documents(dossiers), "json", ignoreNullFields="false", encoding="UTF-8")
-    return store.location(name)
+def export_documents(
+    dossiers: DataFrame, store: TableStore, name: str = DOSSIER_EXPORT
+) -> DataFrame:
+    """Replace an export by the dossiers' documents, and return the dossiers that it holds."""
+    return as_dossiers(write_json(as_documents(dossiers), store, name))

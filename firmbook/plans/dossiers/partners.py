@@ -1,6 +1,7 @@
 """A company's partners as ordered lists."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,55 +10,93 @@ from firmbook.functions.dates import print_date
 from firmbook.functions.labels import age_band_label
 from firmbook.functions.structs import described, record
 from firmbook.operators.lookups import CodeLists
-from firmbook.tables import ROOT
+from firmbook.tables import CODE_LIST_OF, ROOT
 
 IDENTITY_FIELDS = ("identificador_socio", "nome_socio", "cnpj_cpf_socio")
+REPRESENTATIVE_FIELDS = ("representante_legal", "nome_representante")
 
 _STORED_PARTNERS_TYPE = f"array<struct<{', '.join(f'{name} string' for name in IDENTITY_FIELDS)}>>"
 
+# The order of the partners in a dossier, which compares their entry days as printed.
+DOSSIER_ORDER = (
+    *IDENTITY_FIELDS,
+    *("faixa_etaria", "data_entrada_sociedade", "qualificacao_socio", "pais"),
+    *(*REPRESENTATIVE_FIELDS, "qualificacao_representante"),
+)
 
-def dossier_partner_parts() -> dict[str, Column]:
-    """The parts of a partner's document in a dossier, in the order that sorts the partners."""
-    return {
-        "identificacao": record(*IDENTITY_FIELDS),
-        "faixa_etaria": described("faixa_etaria", age_band_label("faixa_etaria")),
-        "data_entrada_sociedade": print_date("data_entrada_sociedade"),
-        "qualificacao_socio": described("qualificacao_socio", "role_desc"),
-        "pais": described("pais", "pais_desc"),
-        "representante_legal": record("representante_legal", "nome_representante"),
-        "qualificacao_representante": described("qualificacao_representante", "proxy_role_desc"),
-    }
+_CODED_FIELDS = ("qualificacao_socio", "pais", "qualificacao_representante")
 
 
-def nest_partners(
-    partners: DataFrame, code_lists: CodeLists, parts: Mapping[str, Column]
-) -> DataFrame:
-    """One row per root with ``socios``: a struct of ``parts`` for each partner row, sorted.
+@dataclass(frozen=True)
+class Partner:
+    """One entry of a list that ``nest_partners`` made."""
 
-    Partners are nested before they meet the establishments, which therefore aren't multiplied.
+    entry: Column
+    code_lists: CodeLists
+
+    def __getitem__(self, name: str) -> Column:
+        return self.entry[name]
+
+    def fields(self, *names: str) -> Column:
+        return record(**{name: self[name] for name in names})
+
+    def description(self, name: str) -> Column:
+        if self.code_lists.are_short:
+            return self.code_lists.description(self[name], CODE_LIST_OF[name])
+        return self[f"{name}_desc"]
+
+    def described(self, name: str) -> Column:
+        return described(self[name], self.description(name))
+
+
+# How each part of a partner's document is made.
+Parts = Mapping[str, Callable[[Partner], Column]]
+
+DOSSIER_PARTS: Parts = {
+    "identificacao": lambda partner: partner.fields(*IDENTITY_FIELDS),
+    "faixa_etaria": lambda partner: described(
+        partner["faixa_etaria"], age_band_label(partner["faixa_etaria"])
+    ),
+    "data_entrada_sociedade": lambda partner: partner["data_entrada_sociedade"],
+    "qualificacao_socio": lambda partner: partner.described("qualificacao_socio"),
+    "pais": lambda partner: partner.described("pais"),
+    "representante_legal": lambda partner: partner.fields(*REPRESENTATIVE_FIELDS),
+    "qualificacao_representante": lambda partner: partner.described("qualificacao_representante"),
+}
+
+
+def nest_partners(partners: DataFrame, code_lists: CodeLists, order: Sequence[str]) -> DataFrame:
+    """One row per root with ``socios``: the columns in ``order`` of each partner row, sorted.
+
+    Partners are nested before they meet the establishments, which therefore aren't multiplied. The
+    lists hold bare codes, unless the code lists are too long to describe them after all shuffles.
     """
-    with_descriptions = code_lists.describe(
-        partners,
-        role_desc="qualificacao_socio",
-        pais_desc="pais",
-        proxy_role_desc="qualificacao_representante",
-    )
-    nested = F.sort_array(F.collect_list(record(**parts)))
-    return with_descriptions.groupBy(ROOT).agg(nested.alias("socios"))
+    carried = {} if code_lists.are_short else {f"{name}_desc": name for name in _CODED_FIELDS}
+    nested = F.sort_array(F.collect_list(F.struct(*order, *carried)))
+    return code_lists.describe(partners, **carried).groupBy(ROOT).agg(nested.alias("socios"))
+
 
+def nest_for_dossiers(partners: DataFrame, code_lists: CodeLists) -> DataFrame:
+    printed = partners.withColumn("data_entrada_sociedade", print_date("data_entrada_sociedade"))
+    return nest_partners(printed, code_lists, DOSSIER_ORDER)
 
-def list_per_part(parts: Mapping[str, Column]) -> dict[str, Column]:
+
+def list_per_part(parts: Parts, code_lists: CodeLists) -> dict[str, Column]:
     """Spread ``socios`` into one ``socios_<part>`` list per part, empty without partners."""
-    partners = F.coalesce("socios", F.array())
-    return {f"socios_{part}": partners[part] for part in parts}
+    entries = F.coalesce("socios", F.array())
+
+    def each(part: Callable[[Partner], Column]) -> Column:
+        return F.transform(entries, lambda entry: part(Partner(entry, code_lists)))
+
+    return {f"socios_{name}": each(part) for name, part in parts.items()}
 
 
 def partner_lists(partners: DataFrame, code_lists: CodeLists) -> DataFrame:
     """The partner lists of a dossier and their length, for every root with partners."""
-    parts = dossier_partner_parts()
+    lists = list_per_part(DOSSIER_PARTS, code_lists)
     return (
-        nest_partners(partners, code_lists, parts)
-        .withColumns({"qtd_socios": F.size("socios").cast("bigint"), **list_per_part(parts)})
+        nest_for_dossiers(partners, code_lists)
+        .withColumns({"qtd_socios": F.size("socios").cast("bigint"), **lists})
         .drop("socios")
     )
 

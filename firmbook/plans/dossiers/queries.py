@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbook.plans.dossiers import assembly, documents, partners, parts, serving, views
+from firmbook.plans.dossiers import assembly, documents, partners, parts, screening, serving, views
+from firmbook.plans.ingest.loading import stored_registry
 from firmbook.registry import open_registry
 from firmbook.sources.extracts import REQUESTS, read_extract
-from firmbook.sources.scratch import materialize
 from firmbook.sources.store import TableStore
-from firmbook.tables import ROOT
+from firmbook.tables import COMPANIES, ESTABLISHMENTS, ROOT
 
 
 def dossier_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export every establishment's dossier as JSON to scratch space and return the dossiers."""
-    dossiers = materialize(assembly.all_dossiers(open_registry(spark, folder)))
-    documents.export_documents(dossiers, TableStore.temporary(spark))
-    return dossiers
+    dossiers = assembly.all_dossiers(open_registry(spark, folder))
+    return documents.export_documents(dossiers, TableStore.temporary(spark))
 
 
 def dossier_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +22,13 @@ def dossier_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return serving.answer_lookups(open_registry(spark, folder), requests)
 
 
+def strict_id_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell each client which of their typed ids are malformed, unknown or not active."""
+    registry = stored_registry(spark, folder, [COMPANIES, ESTABLISHMENTS])
+    requests = read_extract(spark, folder, REQUESTS)
+    return screening.screen_ids(registry, requests, TableStore.temporary(spark))
+
+
 def dossier_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All dossiers in id order, in numbered pages of 1,000."""
     return serving.listing_pages(open_registry(spark, folder))

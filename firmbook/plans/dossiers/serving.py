@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.operators.joins import salted_join
+from firmbook.operators.joins import broadcast_if_small, salted_join
 from firmbook.operators.ordering import number_rows
 from firmbook.plans.dossiers.assembly import build_dossiers, dossier_columns, dossiers_of
 from firmbook.plans.requests import id_lookup_status, id_lookups
@@ -24,8 +24,8 @@ def answer_lookups(registry: Registry, requests: DataFrame) -> DataFrame:
 
 def listing_pages(registry: Registry, page_size: int = 1000) -> DataFrame:
     """Every dossier with its page and place in id order, and the totals of the listing."""
-    # Range partitioning reads its input twice, so the cleaned rows are stored first.
-    establishments, total = number_rows(materialize(registry.establishments()), ["cnpj"], "number")
+    numbers, total = number_rows(registry.establishments("cnpj"), ["cnpj"], "number")
+    establishments = registry.establishments().join(broadcast_if_small(numbers), "cnpj")
     paging = {
         "page": F.expr(f"(number - 1) DIV {page_size} + 1"),
         "place": ((F.col("number") - 1) % page_size + 1).cast("int"),

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from firmbook.functions.labels import size_band_label
 from firmbook.functions.structs import aliased, described, record
 from firmbook.plans.dossiers import parts
-from firmbook.plans.dossiers.partners import IDENTITY_FIELDS, list_per_part, nest_partners
+from firmbook.plans.dossiers.partners import (
+    IDENTITY_FIELDS,
+    REPRESENTATIVE_FIELDS,
+    Parts,
+    list_per_part,
+    nest_partners,
+)
 from firmbook.registry import Registry
 from firmbook.tables import ESTABLISHMENTS, ROOT, TAX_REGIMES
 
@@ -17,6 +23,22 @@ ENRICHED_COLUMNS = """
     capital_social porte porte_desc ente_federativo opcao_simples opcao_mei qtd_socios
 """.split()
 
+_PARTNER_ORDER = (
+    *(*IDENTITY_FIELDS, "qualificacao_socio", *REPRESENTATIVE_FIELDS),
+    *("qualificacao_representante", "pais", "data_entrada_sociedade", "faixa_etaria"),
+)
+_PARTNER_PARTS: Parts = {
+    "identificacao": lambda partner: partner.fields(*IDENTITY_FIELDS),
+    "qualificacao": lambda partner: partner.described("qualificacao_socio"),
+    "representante": lambda partner: partner.fields(*REPRESENTATIVE_FIELDS),
+    "qualificacao_representante": lambda partner: partner.described("qualificacao_representante"),
+    "localizacao": lambda partner: record(
+        pais=partner["pais"], pais_desc=partner.description("pais")
+    ),
+    "data_entrada_sociedade": lambda partner: partner["data_entrada_sociedade"],
+    "faixa_etaria": lambda partner: partner["faixa_etaria"],
+}
+
 
 def enriched_establishments(registry: Registry) -> DataFrame:
     """One flat row per establishment with its company, tax options, partner count and labels."""
@@ -34,10 +56,10 @@ def enriched_establishments(registry: Registry) -> DataFrame:
 def detail_view(registry: Registry) -> DataFrame:
     """One nested row per establishment. Without a company row, its whole company side is null."""
     code_lists = registry.code_lists
-    own_side, partner_parts = _establishment_columns(), _partner_parts()
+    own_side, partner_lists = _establishment_columns(), list_per_part(_PARTNER_PARTS, code_lists)
     company_side = {
         name: F.when(F.col("has_company"), column)
-        for name, column in (_company_columns() | list_per_part(partner_parts)).items()
+        for name, column in (_company_columns() | partner_lists).items()
     }
     establishments = parts.describe_establishments(registry.establishments(), code_lists)
     companies = parts.describe_companies(registry.companies(), code_lists)
@@ -45,22 +67,10 @@ def detail_view(registry: Registry) -> DataFrame:
         establishments.select(ROOT, "cnpj", *aliased(own_side)),
         companies.withColumn("has_company", F.lit(True)),
         registry.tax_options().withColumn("has_tax_row", F.lit(True)),
-        nest_partners(registry.partners(), code_lists, partner_parts),
+        nest_partners(registry.partners(), code_lists, _PARTNER_ORDER),
     ).select("cnpj", *aliased(company_side), *own_side)
 
 
-def _partner_parts() -> dict[str, Column]:
-    return {
-        "identificacao": record(*IDENTITY_FIELDS),
-        "qualificacao": described("qualificacao_socio", "role_desc"),
-        "representante": record("representante_legal", "nome_representante"),
-        "qualificacao_representante": described("qualificacao_representante", "proxy_role_desc"),
-        "localizacao": record("pais", "pais_desc"),
-        "data_entrada_sociedade": F.col("data_entrada_sociedade"),
-        "faixa_etaria": F.col("faixa_etaria"),
-    }
-
-
 def _company_columns() -> dict[str, Column]:
     regimes = {regime: parts.regime_document(regime, F.col) for regime in TAX_REGIMES}
     return {

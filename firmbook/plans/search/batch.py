@@ -1,13 +1,14 @@
 """Matching and paging many searches in the same passes over a table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import all_of, any_of, small_frame
-from firmbook.operators.joins import broadcast_if_small
+from firmbook.operators.joins import broadcast_if_small, lookup_join
 from firmbook.plans.search.filters import Filter
 from firmbook.sources.extracts import SAVED_SEARCHES, SCHEMAS, SEARCH_PARAMETERS
 from firmbook.sources.scratch import materialize, materialize_observing
@@ -15,16 +16,14 @@ from firmbook.sources.scratch import materialize, materialize_observing
 DEFAULT_PAGE_SIZE = 100
 MAX_PAGE_SIZE = 1000
 
-MAX_SEARCHES_PER_BATCH = 10_000
+# The values of so few searches also become constants with which scans skip rows.
+MAX_PUSHED_DOWN_SEARCHES = 200
 
 # A page is looked for in ever finer blocks until none has more matches than one task should sort.
 MAX_BLOCK_MATCHES = 100_000
 _FIRST_PREFIX_WIDTH, _PREFIX_STEP = 2, 3
 _SEARCH_BLOCK = ["busca_id", "block"]
 
-# The predicates of so few searches are also pushed down into the scans and joins.
-_MAX_PUSHED_DOWN_SEARCHES = 4
-
 
 def single_search(
     spark: SparkSession,
@@ -53,67 +52,83 @@ def places_before_page() -> Column:
     return (F.col("page") - 1).cast("bigint") * F.col("page_size")
 
 
+def page_count() -> Column:
+    """How many of the ``total_count`` matches lie on the page."""
+    return F.least(F.greatest(F.col("total_count") - places_before_page(), F.lit(0)), "page_size")
+
+
 def is_on_page(place: Column) -> Column:
     return (place - places_before_page()).between(1, F.col("page_size"))
 
 
 class Pages(NamedTuple):
     """``totals`` has a row for each search. The stored frame ``hits`` has one for each match on a
-    search's page: ``busca_id``, ``place``, ``total_count``, the key and the wanted columns."""
+    search's page: ``busca_id``, ``place``, ``total_count`` and the key."""
 
     totals: DataFrame
     hits: DataFrame
 
 
 class SearchBatch:
-    """Searches of one kind, each turned into a constant predicate by the given filters.
+    """Any number of searches of one kind, matched with rows by a join.
 
-    ``searches`` has their ``busca_id``, ``page``, ``page_size`` and each filter's wanted value.
+    A search's *anchor* is the first of its filters that can be joined on, so filters should be
+    given with the most selective first. A row is only tested against the searches whose anchor it
+    has, and against those without one. ``searches`` has each search's ``busca_id``, ``page``,
+    ``page_size`` and the wanted value of each filter.
     """
 
     def __init__(self, searches: DataFrame, filters: Sequence[Filter]):
         values = (each.value.alias(each.name) for each in filters)
         parsed = searches.select("busca_id", "page", "page_size", *values)
-        fetched = parsed.take(MAX_SEARCHES_PER_BATCH + 1)
-        if len(fetched) > MAX_SEARCHES_PER_BATCH:
-            raise ValueError(f"Split the searches into batches of {MAX_SEARCHES_PER_BATCH} at most")
-        self.searches = small_frame(searches.sparkSession, fetched, parsed.schema)
-        self.filtered_columns: set[str] = set()
-        self._predicates: dict[int, Column] = {}
-        for search in fetched:
-            applied = [each for each in filters if search[each.name] is not None]
-            self.filtered_columns.update(*(each.columns for each in applied))
-            conditions = (each.holds(search[each.name]) for each in applied)
-            self._predicates[search.busca_id] = all_of(conditions)
-
-    def any_match(self) -> Column:
-        return any_of(self._predicates.values())
+        fetched = parsed.take(MAX_PUSHED_DOWN_SEARCHES + 1)
+        if len(fetched) <= MAX_PUSHED_DOWN_SEARCHES:
+            rows = [search.asDict(recursive=True).values() for search in fetched]
+            self.searches = small_frame(searches.sparkSession, rows, parsed.schema)
+            self._filters = [each for each in filters if _wanted(fetched, each)]
+            self._fetched = fetched
+        else:
+            self.searches, self._filters, self._fetched = materialize(parsed), filters, None
+        self._anchors = [each for each in self._filters if each.keys is not None]
+        self.filtered_columns = {name for each in self._filters for name in each.columns}
+
+    def always_filters_on(self, *names: str) -> bool:
+        """Whether every search is known to apply one of these filters."""
+        return self._fetched is not None and all(
+            any(search.asDict().get(name) is not None for name in names) for search in self._fetched
+        )
 
     def matches(self, candidates: DataFrame) -> DataFrame:
         """Each candidate once for every search that it matches, with that ``busca_id``."""
-        return candidates.withColumn("busca_id", F.explode(self._matching_ids()))
-
-    def _matching_ids(self) -> Column:
-        ids = [F.when(holds, busca_id) for busca_id, holds in self._predicates.items()]
-        return F.array_compact(F.array(ids)).cast("array<bigint>")
+        names = [each.name for each in self._filters]
+        own_keys = (F.when(F.isnotnull(each.name), _key(each, each.name)) for each in self._anchors)
+        wanted = self.searches.select(
+            F.struct("busca_id", *names).alias("wanted"),
+            F.coalesce(*own_keys, F.lit(0).cast("bigint")).alias("anchor"),
+        )
+        row_keys = F.concat(*map(_keys_of_row, self._by_anchor() or [None]))
+        keyed = self._prefiltered(candidates).withColumn("anchor", F.explode_outer(row_keys))
+        values = ((each, F.col(f"wanted.{each.name}")) for each in self._filters)
+        tests = (F.isnull(value) | each.holds(value) for each, value in values)
+        joined = self._join(keyed, wanted, "anchor")
+        return joined.where(all_of(tests)).select(*candidates.columns, "wanted.busca_id")
 
     def totals(self, candidates: DataFrame) -> DataFrame:
         """Each search with its ``total_count`` and ``total_pages``. Only counts are shuffled."""
-        counts = self.matches(self._prefiltered(candidates)).groupBy("busca_id").count()
+        counts = self.matches(candidates).groupBy("busca_id").count()
         return self._with_totals(counts.toDF("busca_id", "total_count"))
 
-    def pages(self, candidates: DataFrame, key: str, *columns: str) -> Pages:
+    def pages(self, candidates: DataFrame, key: str) -> Pages:
         """Each search's totals and page of matches, in ascending order of a unique text key.
 
-        Every candidate is tested once. Its matches are first only counted per block of keys with a
-        common prefix, which shows the blocks that a page lies in, and just those are sorted. A deep
-        page costs no more than the first, and the matches of a broad search are never shuffled.
+        Every candidate is tested once, and only the keys that match are stored. They are first
+        counted per block of keys with a common prefix, which shows the blocks that a page lies in,
+        and just those are sorted. A deep page costs no more than the first, and the matches of a
+        broad search are never shuffled.
         """
-        tested, longest_key = materialize_observing(
-            self._prefiltered(candidates).select(key, *columns, self._matching_ids().alias("ids")),
-            F.max(F.length(key)),
+        all_matches, longest_key = materialize_observing(
+            self.matches(candidates).select(key, "busca_id"), F.max(F.length(key))
         )
-        all_matches = tested.withColumn("busca_id", F.explode("ids"))
         width = _FIRST_PREFIX_WIDTH
         matches = all_matches.withColumn("earlier", F.lit(0))
         blocks, largest = self._count_blocks(matches, key, width)
@@ -126,11 +141,11 @@ class SearchBatch:
 
         in_block = F.row_number().over(Window.partitionBy(_SEARCH_BLOCK).orderBy(key))
         paging = totals.select("busca_id", "page", "page_size", "total_count")
+        placed = matches.withColumn("place", F.col("earlier") + in_block)
         hits = materialize(
-            matches.withColumn("place", F.col("earlier") + in_block)
-            .join(F.broadcast(paging), "busca_id")
+            self._join(placed, paging, "busca_id")
             .where(is_on_page(F.col("place")))
-            .select("busca_id", "place", "total_count", key, *columns)
+            .select("busca_id", "place", "total_count", key)
         )
         return Pages(totals, hits)
 
@@ -144,20 +159,45 @@ class SearchBatch:
         through_block = F.min("earlier").over(search) + F.sum("count").over(search.orderBy("block"))
         into_page = F.col("earlier") - places_before_page()
         touches_page = (into_page < F.col("page_size")) & (into_page + F.col("count") > 0)
-        return materialize_observing(
+        counted = (
             matches.groupBy("busca_id", F.substring(key, 1, width).alias("block"), "earlier")
             .count()
             .withColumn("earlier", through_block - F.col("count"))
             .withColumn("total_count", F.sum("count").over(search))
-            .join(F.broadcast(self.searches.select("busca_id", "page", "page_size")), "busca_id")
+        )
+        return materialize_observing(
+            self._join(counted, self.searches.select("busca_id", "page", "page_size"), "busca_id")
             .withColumn("touches_page", touches_page)
             .where("touches_page OR earlier = 0"),
             F.zeroifnull(F.max(F.when(F.col("touches_page"), F.col("count")))),
         )
 
+    def _join(self, many: DataFrame, per_search: DataFrame, on: str) -> DataFrame:
+        if self._fetched is None:
+            return lookup_join(many, per_search, [on])
+        return many.join(F.broadcast(per_search), on)
+
+    def _by_anchor(self) -> dict[Filter | None, list[Row]]:
+        """The anchors in use, each with the searches that were fetched."""
+        if self._fetched is None:
+            return dict.fromkeys([*self._anchors, None], [])
+        groups = defaultdict(list)
+        for search in self._fetched:
+            applied = (each for each in self._anchors if search[each.name] is not None)
+            groups[next(applied, None)].append(search)
+        return groups
+
     def _prefiltered(self, candidates: DataFrame) -> DataFrame:
-        are_few = len(self._predicates) <= _MAX_PUSHED_DOWN_SEARCHES
-        return candidates.where(self.any_match()) if are_few else candidates
+        """Push into the scans what all searches with the same anchor have in common."""
+
+        def in_common(searches: list[Row]) -> Column:
+            wanted = ((each, _wanted(searches, each)) for each in self._filters)
+            shared = ((each, values) for each, values in wanted if len(values) == len(searches))
+            return all_of(each.may_hold(values) for each, values in shared)
+
+        if self._fetched is None:
+            return candidates
+        return candidates.where(any_of(map(in_common, self._by_anchor().values())))
 
     def _with_totals(self, counts: DataFrame) -> DataFrame:
         return (
@@ -167,6 +207,20 @@ class SearchBatch:
         )
 
 
+def _wanted(searches: Sequence[Row], applied: Filter) -> list:
+    return [search[applied.name] for search in searches if search[applied.name] is not None]
+
+
+def _key(anchor: Filter, value: Column | str) -> Column:
+    return F.xxhash64(F.lit(anchor.name), value)
+
+
+def _keys_of_row(anchor: Filter | None) -> Column:
+    if anchor is None:
+        return F.array(F.lit(0).cast("bigint"))
+    return anchor.keys(lambda value: _key(anchor, value))
+
+
 def _near_pages(matches: DataFrame, key: str, width: int, blocks: DataFrame) -> DataFrame:
     """The matches in those counted blocks that their search's page touches."""
     on_page = blocks.where("touches_page").select(*_SEARCH_BLOCK, "earlier")

@@ -3,17 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.functions.codes import (
-    ACTIVITY_WIDTH,
-    declared_activities,
-    digits_only,
-    exact_digits,
-    typed_cnpj,
-)
+from firmbook.functions.codes import ACTIVITY_WIDTH, digits_only, exact_digits, typed_cnpj
 from firmbook.functions.text import empty_to_null, strip
 from firmbook.plans.search.batch import Pages, SearchBatch, valid_searches
-from firmbook.plans.search.filters import Filter, among, contains_text, equals
-from firmbook.plans.search.results import dossier_rows, flat_rows, with_summary
+from firmbook.plans.search.filters import Filter, contains_text, equals, lists_activity
+from firmbook.plans.search.results import (
+    dossier_rows,
+    flat_rows,
+    searched_establishments,
+    with_summary,
+)
 from firmbook.registry import Registry
 from firmbook.tables import ESTABLISHMENTS, ROOT
 
@@ -45,8 +44,7 @@ def establishment_search(
         _equals_cut("matriz_filial"),
     ]
     batch = SearchBatch(valid_searches(searches, ESTABLISHMENT_ROUTE), filters)
-    candidates = registry.establishments(*sorted(batch.filtered_columns | {"cnpj"}))
-    totals, hits = batch.pages(candidates, "cnpj")
+    totals, hits = batch.pages(searched_establishments(registry, batch), "cnpj")
     return with_summary(flat_rows(registry, hits), totals.select("busca_id", *_TOTALS))
 
 
@@ -84,10 +82,7 @@ def _activity_pages(registry: Registry, searches: DataFrame, typed_code: Column)
     with_secondary = F.coalesce(F.lower("cnae_sec").isin(*TRUE_WORDS), F.lit(False))
     filters = [
         equals("cnae_fiscal", F.when(~with_secondary, code)),
-        among("any_activity", F.when(with_secondary, code), "activities"),
+        lists_activity("any_activity", F.when(with_secondary, code), or_main=True),
     ]
-    candidates = registry.establishments("cnpj", "cnae_fiscal", "cnae_fiscal_secundaria").select(
-        "cnpj", "cnae_fiscal", declared_activities().alias("activities")
-    )
     batch = SearchBatch(valid_searches(searches, ACTIVITY_ROUTE).where(code.isNotNull()), filters)
-    return batch.pages(candidates, "cnpj")
+    return batch.pages(searched_establishments(registry, batch), "cnpj")

@@ -1,45 +1,70 @@
 """The kinds of filter that searches are made of."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmbook.functions.codes import declared_activities, secondary_codes
 from firmbook.functions.text import empty_to_null, search_terms
-from firmbook.operators.frames import all_of, any_of
+from firmbook.operators.frames import any_of
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Filter:
     """An optional condition on some ``columns`` of the rows that are searched.
 
     ``value`` reads the wanted value from a search's parameters and is null if the filter is to be
-    ignored. ``holds`` turns a wanted value into the predicate for it.
+    ignored. ``holds`` compares a row with a wanted value.
+
+    A filter with ``keys`` can be joined on. That applies a function to each distinct value with
+    which the filter holds in a row, and gives the array of results.
+    ``may_hold`` turns some wanted values into a condition that a scan can use, and that every row
+    meets for which the filter holds with one of them.
     """
 
     name: str
     columns: tuple[str, ...]
     value: Column
-    holds: Callable[[Any], Column]
+    holds: Callable[[Column], Column]
+    may_hold: Callable[[Sequence], Column] = lambda values: F.lit(True)
+    keys: Callable[[Callable[[Column], Column]], Column] | None = None
 
 
 def equals(column: str, value: Column) -> Filter:
-    return Filter(column, (column,), value, lambda wanted: F.col(column) == wanted)
+    own = F.col(column)
+    return Filter(column, (column,), value, own.__eq__, own.isin, lambda key: F.array(key(own)))
 
 
 def among(name: str, value: Column, array_column: str) -> Filter:
     return Filter(name, (array_column,), value, lambda code: F.array_contains(array_column, code))
 
 
+def lists_activity(name: str, value: Column, or_main: bool = False) -> Filter:
+    """The code is among the secondary activities or, with ``or_main``, is the main one."""
+    listed, main = F.col("cnae_fiscal_secundaria"), F.col("cnae_fiscal")
+    codes = declared_activities() if or_main else F.array_distinct(secondary_codes())
+
+    def may_hold(wanted: Sequence) -> Column:
+        return any_of([*map(listed.contains, wanted), *[main.isin(wanted)] * or_main])
+
+    def holds(code: Column) -> Column:
+        return may_hold([code]) & F.array_contains(codes, code)
+
+    columns = ("cnae_fiscal_secundaria", "cnae_fiscal")[: 1 + or_main]
+    return Filter(name, columns, value, holds, may_hold, lambda key: F.transform(codes, key))
+
+
 def between(column: str, read_bound: Callable[[str], Column]) -> tuple[Filter, Filter]:
     """Inclusive bounds from the parameters ``<column>_min`` and ``<column>_max``."""
-    lower, upper = f"{column}_min", f"{column}_max"
-    return (
-        Filter(lower, (column,), read_bound(lower), lambda bound: F.col(column) >= bound),
-        Filter(upper, (column,), read_bound(upper), lambda bound: F.col(column) <= bound),
-    )
+
+    def bound(loosest: Callable, holds: Callable[[Column], Column]) -> Filter:
+        name = f"{column}_{loosest.__name__}"
+        return Filter(name, (column,), read_bound(name), holds, lambda each: holds(loosest(each)))
+
+    own = F.col(column)
+    return bound(min, lambda least: own >= least), bound(max, lambda most: own <= most)
 
 
 def contains_text(*columns: str, wildcards: bool = True) -> Filter:
@@ -47,15 +72,20 @@ def contains_text(*columns: str, wildcards: bool = True) -> Filter:
 
     With ``wildcards``, '%' stands for any characters and '_' for one; nothing else is special.
     """
-
-    def holds(text: str) -> Column:
-        pattern = "%" + text.replace("\\", "\\\\") + "%"
+    text = F.col("q")
+    is_pattern = text.rlike("[%_]") & F.lit(wildcards)
+    pattern = F.concat(F.lit("%"), F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    # A pattern is compiled for every row that it is tried on, so its first plain part goes first.
+    plain = F.when(is_pattern, F.regexp_extract(text, "[^%_]+", 0)).otherwise(text)
+    parts = F.struct(plain.alias("plain"), F.when(is_pattern, pattern).alias("pattern"))
+
+    def holds(wanted: Column) -> Column:
         return any_of(
-            column.like(pattern) if wildcards else column.contains(text)
-            for column in map(F.col, columns)
+            F.contains(name, wanted.plain) & F.coalesce(F.like(name, wanted.pattern), F.lit(True))
+            for name in columns
         )
 
-    return Filter("q", columns, empty_to_null("q"), holds)
+    return Filter("q", columns, F.when(F.isnotnull(empty_to_null(text)), parts), holds)
 
 
 def searchable_text(*columns: str) -> Column:
@@ -65,5 +95,8 @@ def searchable_text(*columns: str) -> Column:
 
 def contains_terms(column: str) -> Filter:
     """Every term of the parameter ``q`` occurs in a column made by ``searchable_text``."""
-    contains = F.col(column).contains
-    return Filter("q", (column,), search_terms("q"), lambda terms: all_of(map(contains, terms)))
+
+    def holds(terms: Column) -> Column:
+        return F.forall(terms, lambda term: F.contains(column, term))
+
+    return Filter("q", (column,), search_terms("q"), holds)

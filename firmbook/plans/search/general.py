@@ -3,25 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.functions.codes import ACTIVITY_WIDTH, exact_digits, secondary_codes
+from firmbook.functions.codes import ACTIVITY_WIDTH, exact_digits
 from firmbook.functions.labels import SIZE_BANDS
-from firmbook.functions.money import NUMBER_PATTERN
+from firmbook.functions.money import NUMBER_PATTERN, to_decimal
 from firmbook.functions.text import empty_to_null, if_matching, strip
 from firmbook.operators.ordering import number_rows
 from firmbook.plans.dossiers.assembly import dossiers_of
 from firmbook.plans.dossiers.documents import export_documents
 from firmbook.plans.search.batch import (
+    Pages,
     SearchBatch,
-    places_before_page,
+    page_count,
     single_search,
     valid_searches,
 )
-from firmbook.plans.search.filters import Filter, among, between, equals
-from firmbook.plans.search.results import dossier_rows
+from firmbook.plans.search.filters import Filter, between, equals, lists_activity
+from firmbook.plans.search.results import dossier_rows, searched_establishments
 from firmbook.registry import Registry
 from firmbook.sources.scratch import materialize
 from firmbook.sources.store import TableStore
-from firmbook.tables import BRANCH, COMPANIES, ESTABLISHMENTS, HEAD_OFFICE, ROOT, TAX_OPTIONS
+from firmbook.tables import BRANCH, COMPANIES, HEAD_OFFICE, ROOT, TAX_OPTIONS
 
 ROUTE = "geral"
 SEARCH_EXPORT = "busca_json"
@@ -37,7 +38,6 @@ def general_filters() -> list[Filter]:
     status = _given("situacao_cadastral")
     return [
         equals("cnae_fiscal", _activity("cnae_fiscal")),
-        among("cnae_secundario", _activity("cnae_secundario"), "cnae_fiscal_secundaria"),
         equals("municipio", _given("municipio")),
         equals("uf", F.when(F.length(state) == 2, state)),
         equals("natureza_juridica", _given("natureza_juridica")),
@@ -46,6 +46,7 @@ def general_filters() -> list[Filter]:
         equals("opcao_mei", _one_of("opcao_mei", "S", "N")),
         equals("opcao_simples", _one_of("opcao_simples", "S", "N")),
         equals("matriz_filial", _one_of("matriz_filial", HEAD_OFFICE, BRANCH)),
+        lists_activity("cnae_secundario", _activity("cnae_secundario")),
         *between("qtd_socios", _whole_number),
         *between("capital_social", _amount),
     ]
@@ -70,15 +71,13 @@ def _whole_number(parameter: str) -> Column:
 def _amount(parameter: str) -> Column:
     number = if_matching(strip(parameter), NUMBER_PATTERN)
     beyond = F.signum(number.cast("double")) * _BEYOND_ANY_CAPITAL
-    return F.coalesce(number.try_cast(_BOUND_TYPE), beyond.cast(_BOUND_TYPE))
+    return F.coalesce(to_decimal(number, _BOUND_TYPE), beyond.cast(_BOUND_TYPE))
 
 
 def _candidates(registry: Registry, batch: SearchBatch) -> DataFrame:
     """Establishments with the columns that the searches filter. Other tables aren't joined."""
     asked = batch.filtered_columns
     derived = {}
-    if "cnae_fiscal_secundaria" in asked:
-        derived["cnae_fiscal_secundaria"] = secondary_codes()
     per_root = [
         registry.table(table, ROOT, *columns)
         for table in (COMPANIES, TAX_OPTIONS)
@@ -87,28 +86,31 @@ def _candidates(registry: Registry, batch: SearchBatch) -> DataFrame:
     if "qtd_socios" in asked:
         per_root.append(registry.partner_counts())
         derived["qtd_socios"] = F.zeroifnull("qtd_socios")
-    own_columns = sorted(asked.intersection(ESTABLISHMENTS.columns))
-    establishments = registry.establishments("cnpj", ROOT, *own_columns)
+    establishments = searched_establishments(registry, batch, ROOT)
     return registry.join_by_root(establishments, *per_root).withColumns(derived).drop(ROOT)
 
 
+def general_pages(registry: Registry, searches: DataFrame) -> Pages:
+    """The totals of each valid general search and the ids on its page."""
+    batch = SearchBatch(valid_searches(searches, ROUTE), general_filters())
+    return batch.pages(_candidates(registry, batch), "cnpj")
+
+
 def general_search(registry: Registry, searches: DataFrame) -> DataFrame:
     """The dossiers on each general search's page, with their ``place`` among all its matches."""
-    batch = SearchBatch(valid_searches(searches, ROUTE), general_filters())
-    return dossier_rows(registry, batch.pages(_candidates(registry, batch), "cnpj").hits)
+    return dossier_rows(registry, general_pages(registry, searches).hits)
 
 
 def general_search_totals(registry: Registry, searches: DataFrame) -> DataFrame:
     """Each general search's exact match count, page summary and the filters that were applied."""
     filters = general_filters()
     batch = SearchBatch(valid_searches(searches, ROUTE), filters)
-    from_page_start = F.greatest(F.col("total_count") - places_before_page(), F.lit(0))
     names = sorted(each.name for each in filters)
     applied = F.array(*(F.when(F.isnotnull(name), name) for name in names))
     return batch.totals(_candidates(registry, batch)).select(
         "busca_id",
         "total_count",
-        F.least(from_page_start, "page_size").alias("page_count"),
+        page_count().alias("page_count"),
         "page",
         "page_size",
         "total_pages",
@@ -125,8 +127,6 @@ def export_search(
     Returns the dossiers with their ``place`` in id order.
     """
     batch = SearchBatch(single_search(registry.spark, ROUTE, **filters), general_filters())
-    matches = materialize(_candidates(registry, batch).where(batch.any_match()).select("cnpj"))
+    matches = materialize(batch.matches(_candidates(registry, batch)).select("cnpj"))
     placed = number_rows(matches, ["cnpj"], "place").rows
-    dossiers = materialize(placed.join(dossiers_of(registry, placed), "cnpj"))
-    export_documents(dossiers, store, name)
-    return dossiers
+    return placed.join(export_documents(dossiers_of(registry, matches), store, name), "cnpj")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.functions.codes import ROOT_WIDTH, root_of
 from firmbook.functions.trigrams import jaccard, set_similarity, word_trigrams
 from firmbook.operators.frames import top_per_group
 from firmbook.operators.joins import broadcast_if_small
@@ -27,7 +28,11 @@ def name_term_search(registry: Registry, searches: DataFrame) -> DataFrame:
     """Each name search's page of establishments whose two names hold all its terms, in any case."""
     batch = SearchBatch(valid_searches(searches, ROUTE), [contains_terms("names")])
     candidates = _named_establishments(registry).withColumn("names", searchable_text(*NAMES))
-    return batch.pages(candidates, "cnpj", *NAMES).hits
+    hits = batch.pages(candidates, "cnpj").hits.withColumn(ROOT, root_of("cnpj"))
+    trade_names = registry.establishments("cnpj", "nome_fantasia", among=hits.select("cnpj"))
+    legal_names = registry.companies(ROOT, "razao_social", among=hits.select(ROOT))
+    named = registry.join_by_root(hits.join(trade_names, "cnpj"), legal_names)
+    return named.select("busca_id", "place", "total_count", "cnpj", *NAMES)
 
 
 def partner_name_search(registry: Registry, searches: DataFrame) -> DataFrame:
@@ -42,7 +47,8 @@ def partner_name_search(registry: Registry, searches: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"key": F.concat(ROOT, "nome_socio"), "name": searchable_text("nome_socio")})
     )
-    hits = batch.pages(candidates, "key", ROOT, "nome_socio").hits
+    parts = {ROOT: root_of("key"), "nome_socio": F.substr("key", F.lit(ROOT_WIDTH + 1))}
+    hits = batch.pages(candidates, "key").hits.withColumns(parts)
     companies = registry.companies(ROOT, "razao_social", among=hits.select(ROOT))
     return hits.join(companies, ROOT, "left").select(
         "busca_id", "place", "total_count", ROOT, "razao_social", "nome_socio"

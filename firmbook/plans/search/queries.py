@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmbook.plans.ingest.loading import stored_registry
 from firmbook.plans.search import code_lists, demand, establishments, facets, general, names
+from firmbook.plans.search.responses import export_responses
 from firmbook.registry import Registry, open_registry
 from firmbook.sources.extracts import REQUESTS, SAVED_SEARCHES, read_extract
 from firmbook.sources.store import TableStore
@@ -26,6 +28,12 @@ def search_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
     return general.export_search(registry, store, cnae_fiscal=CUSTOM_SOFTWARE_DEVELOPMENT)
 
 
+def search_response_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the response document of every saved multi-filter search to scratch space."""
+    searches = read_extract(spark, folder, SAVED_SEARCHES)
+    return export_responses(stored_registry(spark, folder), searches, TableStore.temporary(spark))
+
+
 def establishment_search(spark: SparkSession, folder: str) -> DataFrame:
     """The page of flat rows and the totals of every saved search by text and codes."""
     return establishments.establishment_search(*_registry_and_searches(spark, folder))

@@ -1,11 +1,20 @@
-"""Filling a page of ids with flat establishment rows or dossiers."""
+"""The establishments that searches look at, and filling a page of ids with rows or dossiers."""
 
 from pyspark.sql import DataFrame
 
 from firmbook.functions.dates import print_date
 from firmbook.plans.dossiers.assembly import dossiers_of
+from firmbook.plans.search.batch import SearchBatch
 from firmbook.registry import Registry
-from firmbook.tables import ESTABLISHMENTS, Kind
+from firmbook.tables import ESTABLISHMENTS, ROOT, Kind
+
+
+def searched_establishments(registry: Registry, batch: SearchBatch, *columns: str) -> DataFrame:
+    """The id, ``columns`` and what a batch filters on, in the order that lets it skip most."""
+    wanted = sorted({"cnpj", *columns, *batch.filtered_columns} & {*ESTABLISHMENTS.columns})
+    if batch.always_filters_on("cnpj", ROOT):
+        return registry.establishments(*wanted)
+    return registry.establishments_by_place(*wanted)
 
 
 def flat_rows(registry: Registry, hits: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 import json
+from datetime import date
 from pathlib import Path
 
 from firmbook import RawRegistry
 from firmbook.operators.frames import small_frame
 from firmbook.plans.dossiers.assembly import all_dossiers
-from firmbook.plans.dossiers.documents import export_documents
+from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, export_documents
 from firmbook.plans.dossiers.partners import parse_partner_json
 from firmbook.plans.dossiers.parts import CONTACT_FIELDS, PLACE_FIELDS, STREET_FIELDS
+from firmbook.plans.dossiers.screening import QUARANTINE, screen_ids
+from firmbook.sources.extracts import REQUESTS, read_extract
+from tests.rows import assert_rows, closed, cnpj, code, company, establishment, person
 from tests.support import write_extracts
 
 UNKNOWN = {"codigo": None, "descricao": None}
@@ -28,8 +32,9 @@ def test_the_exported_document_is_nested_and_keeps_nulls(spark, tmp_path, store)
         ],
     )
 
-    location = export_documents(all_dossiers(RawRegistry(spark, folder)), store)
+    export_documents(all_dossiers(RawRegistry(spark, folder)), store)
 
+    location = store.location(DOSSIER_EXPORT)
     written = b"".join(map(Path.read_bytes, Path(location.removeprefix("file:")).glob("*.json")))
     assert "AÇÃO".encode() in written
     assert json.loads(written) == {
@@ -90,6 +95,44 @@ def test_the_exported_document_is_nested_and_keeps_nulls(spark, tmp_path, store)
     }
 
 
+def test_no_list_is_cut_for_a_root_with_many_partners_and_branches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("firmbook.operators.joins.SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr("firmbook.operators.joins.ROWS_PER_SLICE", 50)
+    folder = write_extracts(
+        tmp_path,
+        estabelecimentos=[establishment(1, order) for order in range(1, 401)],
+        socios=[person(f"P{number:04d}", 1, pais="1") for number in range(3000)],
+        dominios=[code("paises", "1", "PERU")],
+    )
+    lists = all_dossiers(RawRegistry(spark, folder)).selectExpr(
+        "size(socios_pais)", "socios_pais[2999].descricao", "socios_identificacao[2999].nome_socio"
+    )
+    assert lists.collect() == [(3000, "PERU", "P2999")] * 400
+
+
+def test_ids_are_screened_strictly(spark, tmp_path, store):
+    typed = [" 00.000.001/0002-00\xa0", cnpj(1, 2), cnpj(1), cnpj(1, 9), cnpj(7)]
+    typed += [f"nr {cnpj(1)}", "00000001 000100", None]
+    requests = [{"requisicao_id": at, "rota": "cnpj", "chave": key} for at, key in enumerate(typed)]
+    rows = [establishment(1, **closed("20200101")), establishment(1, 2), establishment(1, 3)]
+    named = [company(1, razao_social="UM")]
+    write_extracts(tmp_path, estabelecimentos=rows, empresas=named, requisicoes=requests * 2)
+
+    found = screen_ids(RawRegistry(spark, tmp_path), read_extract(spark, tmp_path, REQUESTS), store)
+
+    assert_rows(
+        found,
+        [
+            (None, cnpj(1, 2), 2, "active", "02", None, "UM", None),
+            (None, cnpj(1), 1, "not_active", "08", date(2020, 1, 1), "UM", cnpj(1, 2)),
+            (None, cnpj(1, 9), 1, "unknown", None, None, None, cnpj(1, 2)),
+            (None, cnpj(7), 1, "unknown", None, None, None, None),
+            (None, None, 3, "malformed", None, None, None, None),
+        ],
+    )
+    assert_rows(store.read(QUARANTINE).select("chave"), zip(typed[5:]))
+
+
 def test_broken_partner_json_gives_no_partners(spark):
     partner = {"identificador_socio": "2", "nome_socio": 'J"OÃO\\\n', "cnpj_cpf_socio": None}
     whole = json.dumps([partner, partner])

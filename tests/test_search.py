@@ -1,11 +1,17 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from firmbook import StoredRegistry
+from firmbook import RawRegistry, StoredRegistry
 from firmbook.plans.search import batch, establishments, general
 from firmbook.plans.search.batch import SearchBatch, single_search, valid_searches
 from firmbook.plans.search.filters import equals
-from tests.support import sql_rows, tuples_of
+from firmbook.plans.search.responses import RESPONSE_EXPORT, export_responses
+from firmbook.sources.extracts import SAVED_SEARCHES, read_extract
+from firmbook.sources.scratch import materialize_observing
+from tests.rows import cnpj, establishment
+from tests.support import sql_rows, tuples_of, write_extracts
 
 
 def test_pages_are_found_in_keys_with_a_long_common_prefix(spark, monkeypatch):
@@ -38,6 +44,56 @@ def test_a_single_search_reaches_the_stored_files(spark, awkward_store, capsys):
     assert "/socios/" not in plan and "/simples/" not in plan
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**7])
+def test_any_number_of_searches_is_answered(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("firmbook.operators.joins.MAX_BROADCAST_FILE_BYTES", broadcast_bytes)
+    rows = spark.range(30_000).selectExpr("lpad(id, 5, '0') AS key", "id % 10000 AS kind")
+    searches = spark.range(10_001).selectExpr(
+        "id AS busca_id", "2 AS page", "1 AS page_size", "nullif(id, 10000) AS kind"
+    )
+
+    _, hits = SearchBatch(searches, [equals("kind", F.col("kind"))]).pages(rows, "key")
+
+    expected = [(search, 2, 3, str(10_000 + search)) for search in range(10_000)]
+    assert sorted(hits.collect()) == [*expected, (10_000, 2, 30_000, "00001")]
+
+
+def test_saved_activity_searches_filter_at_the_scan_and_store_only_matches(
+    spark, awkward_data, awkward_store, monkeypatch, capsys
+):
+    stored = []
+
+    def note_and_store(frame, metric):
+        stored.append(frame)
+        return materialize_observing(frame, metric)
+
+    monkeypatch.setattr(batch, "materialize_observing", note_and_store)
+    searches = read_extract(spark, awkward_data, SAVED_SEARCHES)
+    found = establishments.activity_search(StoredRegistry(awkward_store), searches)
+
+    totals = dict(found.select("busca_id", "total_count").collect())
+    assert stored[0].count() == sum(totals.values())
+    stored[0].explain("formatted")
+    assert "StringContains(cnae_fiscal_secundaria" in capsys.readouterr().out
+
+
+def test_a_response_echoes_filters_as_typed(spark, tmp_path, store):
+    rows = [establishment(number, uf="SP") for number in (3, 1, 2)]
+    registry = RawRegistry(spark, write_extracts(tmp_path, estabelecimentos=rows))
+    typed = {"uf": " sp", "opcao_mei": "talvez", "porte": "", "q": "ignored"}
+    for _ in range(2):
+        export_responses(registry, single_search(spark, general.ROUTE, 1, 2, **typed), store)
+
+    (line,) = store.read(RESPONSE_EXPORT, file_format="text").collect()
+    document = json.loads(line.value)
+    ids = [each["estabelecimento"]["identificacao"]["cnpj"] for each in document.pop("results")]
+    assert ids == [cnpj(1), cnpj(2)]
+    assert document == {
+        **{"busca_id": 1, "count": 2, "total_count": 3, "page": 1, "page_size": 2},
+        **{"total_pages": 2, "filters": {"mei": "talvez", "uf": " sp"}, "municipio": None},
+    }
+
+
 def test_an_export_holds_every_match(spark, awkward_data, awkward_store, store):
     filters = {"uf": "SP", "capital_social_min": 1000, "qtd_socios_min": 2}
     exported = general.export_search(StoredRegistry(awkward_store), store, "found", **filters)
