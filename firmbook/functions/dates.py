@@ -52,3 +52,9 @@ def print_date(day: Column | str) -> Column:
 
 def print_date_unless_sentinel(day: Column | str) -> Column:
     return print_date(F.nullif(day, F.lit(SENTINEL_DATE)))
+
+
+def minute_number(moment: str) -> Column:
+    """The whole minutes from the start of 1970 to a timestamp without zone."""
+    days = F.unix_date(F.to_date(moment)).cast("bigint")
+    return (days * 24 + F.hour(moment)) * 60 + F.minute(moment)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmbook.functions.dates import minute_number
 from firmbook.operators.frames import union_all
 from firmbook.operators.joins import restrict_to
 from firmbook.operators.running import max_before, max_overall, with_running
@@ -21,7 +22,7 @@ TRACKED = ("situacao_cadastral", "cnae_fiscal", "municipio")
 _ONE_PER_DUMP = ("cnpj", "referencia")
 
 _CHANGES_TYPE = "array<struct<column_name: string, old_value: string, new_value: string>>"
-_BEFORE_ANY_DAY = -(2**31)
+_BEFORE_ANY_MINUTE = -(2**62)
 
 
 def change_feed(registry: Registry, deliveries: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def lookups_as_of(registry: Registry, deliveries: DataFrame, requests: DataFrame
     """The status that each well-formed id lookup would have been told, and the status now.
 
     Lookups and states are put on one timeline per id instead of being paired, and the timeline is
-    cut into days so that a much-watched establishment is shared among tasks.
+    cut into minutes so that a much-watched establishment is shared among tasks.
     """
     lookups = materialize(id_lookups(requests, "momento").dropna().distinct())
     asked = lookups.select("cnpj")
@@ -92,7 +93,7 @@ def lookups_as_of(registry: Registry, deliveries: DataFrame, requests: DataFrame
     timeline = with_running(
         union_all([lookups, restrict_to(arrivals, asked), loaded]),
         keys=["cnpj"],
-        bucket=F.coalesce(F.unix_date(F.to_date("momento")), F.lit(_BEFORE_ANY_DAY)),
+        bucket=F.coalesce(minute_number("momento"), F.lit(_BEFORE_ANY_MINUTE)),
         order=["momento", is_lookup],
         then=max_before(state),
         now=max_overall(state),

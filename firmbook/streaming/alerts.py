@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmbook.operators.frames import union_all
+from firmbook.functions.dates import minute_number
+from firmbook.operators.frames import run_concurrently, union_all
 from firmbook.operators.joins import find_hot_keys, restrict_to, salted_join
 from firmbook.operators.running import max_before, sum_before, with_running
 from firmbook.plans.requests import id_lookups
@@ -41,8 +42,9 @@ def start_watch_alerts(
     """Keep one alert per client and warning that arrives within ``watch_days`` after a lookup.
 
     Either side may be any amount late, which would make the state of a stream-to-stream join grow
-    forever, with a much-watched id in one partition. Events are logged to a table instead, and
-    each batch recomputes the alerts of the ids it touches and writes those that are new or changed.
+    forever, with a much-watched id in one partition. Events and alerts are logged by period of
+    ``watch_days`` instead. A batch reads only its own periods and their neighbours, recomputes the
+    alerts of the ids it touches there, and writes those that are new or changed.
     """
     lookups = id_lookups(requests, "cliente_id", "momento").dropna()
     warnings = (
@@ -50,13 +52,28 @@ def start_watch_alerts(
         .where(F.col("situacao_cadastral").isin(*WARNING_STATUSES))
         .selectExpr("cnpj", "recebido_em AS momento", "entrega_id", "situacao_cadastral")
     )
+    period = _period(watch_days)
+
+    def append(name: str, batch_id: int, rows: DataFrame) -> None:
+        stored = materialize(rows, "period")
+
+        def append_period(number: int) -> None:
+            own = stored.where(F.col("period") == number).drop("period")
+            store.append_batch(f"{name}/{number}", batch_id, own)
+
+        run_concurrently(store.spark, append_period, _values(stored.select("period")))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(WATCH_EVENTS, batch_id, batch)
-        touched = restrict_to(store.read_batches(WATCH_EVENTS, _EVENT_SCHEMA), batch.select("cnpj"))
-        alerts = _match_events(materialize(touched.distinct()), watch_days)
-        written = store.read_batches(ALERTS, _ALERT_SCHEMA)
-        store.append_batch(ALERTS, batch_id, alerts.join(written, alerts.columns, "left_anti"))
+        append(WATCH_EVENTS, batch_id, batch.withColumn("period", period))
+        reach = F.isnotnull("requisicao_id").cast("int")
+        affected = _values(batch.select(F.explode(F.sequence(period, period + reach))))
+        needed = sorted({*affected, *(number - 1 for number in affected)})
+        logged = store.read_batches(WATCH_EVENTS, _EVENT_SCHEMA, needed)
+        events = logged.where(F.isnotnull("requisicao_id") | period.isin(affected))
+        touched = materialize(restrict_to(events, batch.select("cnpj")).distinct())
+        written = store.read_batches(ALERTS, _ALERT_SCHEMA, affected)
+        changed = _match_events(touched, watch_days).join(written, written.columns, "left_anti")
+        append(ALERTS, batch_id, changed)
 
     return start_stream(union_all([lookups, warnings]), store, ALERTS, alert, interval)
 
@@ -64,7 +81,7 @@ def start_watch_alerts(
 def watch_alerts(store: TableStore) -> DataFrame:
     """The current alerts. Late lookups only add to an alert, so its greatest row is the latest."""
     return (
-        store.read_batches(ALERTS, _ALERT_SCHEMA)
+        store.read_batches(ALERTS, _ALERT_SCHEMA, parts=["*"])
         .groupBy(*_ALERT_KEY)
         .agg(F.max(F.struct("lookups", "last_requisicao_id")).alias("latest"))
         .select(*_ALERT_KEY, "latest.*")
@@ -79,26 +96,27 @@ def _match_events(events: DataFrame, watch_days: int) -> DataFrame:
     """
     is_lookup = F.isnotnull("requisicao_id")
     lookups = events.where(is_lookup)
-    period = F.floor(_day_number() / watch_days)
+    period = _period(watch_days)
     watched_periods = F.explode(F.array(period, period + 1)).alias("period")
     watchers = lookups.select("cnpj", "cliente_id", watched_periods).distinct()
     warnings = events.where(~is_lookup).drop("cliente_id").withColumn("period", period)
     busy = find_hot_keys(events.withColumn("period", period), ["cnpj", "period"])
     marks = salted_join(warnings, watchers, on=["cnpj", "period"], hot_keys=busy).selectExpr(
         *_ALERT_KEY,
+        "period",
         f"stack(2, momento - INTERVAL {watch_days} DAYS, -1, momento, 1) AS (momento, sign)",
     )
     timeline = with_running(
         union_all([lookups, marks]),
         keys=["cnpj", "cliente_id"],
-        bucket=_day_number(),
+        bucket=minute_number("momento"),
         order=["momento", is_lookup],
         earlier_lookups=sum_before(is_lookup.cast("int")),
         last_lookup=max_before(F.when(is_lookup, F.struct("momento", "requisicao_id"))),
     )
     return (
         timeline.where(~is_lookup)
-        .groupBy(*_ALERT_KEY)
+        .groupBy(*_ALERT_KEY, "period")
         .agg(
             F.sum(F.col("sign") * F.col("earlier_lookups")).alias("lookups"),
             F.max("last_lookup")["requisicao_id"].alias("last_requisicao_id"),
@@ -107,5 +125,10 @@ def _match_events(events: DataFrame, watch_days: int) -> DataFrame:
     )
 
 
-def _day_number() -> Column:
-    return F.unix_date(F.to_date("momento"))
+def _period(watch_days: int) -> Column:
+    return F.floor(F.unix_date(F.to_date("momento")) / watch_days)
+
+
+def _values(periods: DataFrame) -> list[int]:
+    """The distinct periods in a one-column frame, which the calendar keeps few."""
+    return [number for (number,) in periods.distinct().collect()]

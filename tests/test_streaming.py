@@ -1,15 +1,18 @@
 """Streams fed out of order, with restarts and a replayed batch, end as their batch definitions."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from firmbook import StoredRegistry
+from firmbook.operators.joins import restrict_to
 from firmbook.sources.extracts import DELIVERIES, REQUESTS, stream_extract
 from firmbook.streaming import alerts, dump_ingest, lookups, upserts
 from firmbook.tables import ESTABLISHMENTS
 from tests import awkward
+from tests.rows import closed, cnpj, establishment
 from tests.support import assert_same_rows, rows_of, sql_rows, write_files, write_rows
 
 
@@ -80,6 +83,47 @@ def test_watch_alerts(awkward_data, store, deliver_half, arriving):
     assert_same_rows(rows_of(alerts.watch_alerts(store)), expected)
 
 
+def test_a_late_lookup_reads_only_its_own_periods(store, tmp_path, arriving, monkeypatch):
+    def lookup(number: int, month: int) -> dict:
+        asked = {"cliente_id": 7, "rota": "cnpj", "chave": cnpj(1)}
+        return asked | {"requisicao_id": number, "momento": datetime(2025, month, 1)}
+
+    def deliver_and_run(number: int, name: str, rows: list[dict]) -> None:
+        write_rows(tmp_path / f"{name}.parquet/{number}.parquet", name, rows)
+        both = arriving(REQUESTS), arriving(DELIVERIES)
+        alerts.start_watch_alerts(*both, store).awaitTermination()
+
+    def note_and_restrict(events, ids):
+        periods_read.update(Path(path).parents[1].name for path in events.inputFiles())
+        return restrict_to(events, ids)
+
+    warning = establishment(1, **closed(None), entrega_id=5, recebido_em=datetime(2025, 3, 31))
+    write_rows(tmp_path / f"{DELIVERIES}.parquet/0.parquet", DELIVERIES, [warning])
+    deliver_and_run(0, REQUESTS, [lookup(month, month) for month in range(1, 13)])
+    periods_read = set()
+    monkeypatch.setattr(alerts, "restrict_to", note_and_restrict)
+    deliver_and_run(1, REQUESTS, [lookup(99, 3)])
+
+    assert 0 < len(periods_read) <= 3
+    assert alerts.watch_alerts(store).collect() == [(7, 5, cnpj(1), "08", 2, 99)]
+
+
+def test_dump_files_are_staged_once_whatever_their_names_and_the_stops(store, tmp_path):
+    def run() -> None:
+        dump_ingest.start_dump_ingest(folder, store, files_per_batch=4).awaitTermination()
+
+    folder = write_files(tmp_path / "dump", awkward.ODDLY_NAMED | awkward.UNREADABLE)
+    with pytest.raises(Exception, match="could not be read.*A.CNAECSV"):
+        run()
+    # As if the job had stopped just before it recorded its last lot.
+    Path(store.location(dump_ingest.ARRIVED_FILES).removeprefix("file:"), "_SUCCESS").unlink()
+    Path(folder, ".A.CNAECSV.crc").unlink()
+    run()
+
+    staged = dict(dump_ingest.staged_files(store).select("caminho", "staged").collect())
+    assert staged == dict.fromkeys([*awkward.ODDLY_NAMED, "A.CNAECSV"], 1)
+
+
 def test_dump_ingest(awkward_data, store, tmp_path):
     files = list(awkward.dump_files().items())
     run_with_restarts(
