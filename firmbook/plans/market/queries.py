@@ -4,9 +4,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbook.plans.market import cities, demography, profiles, size
+from firmbook.plans.market import cities, concentration, demography, profiles, prospects, size
 from firmbook.registry import open_registry
 from firmbook.sources.extracts import SNAPSHOT_DAY
+from firmbook.sources.store import TableStore
 
 
 def openings_closures_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +54,16 @@ def largest_companies_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return cities.largest_companies_per_city(open_registry(spark, folder))
 
 
+def group_market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How concentrated each activity is in each city, by company and by economic group."""
+    return concentration.group_market_concentration(open_registry(spark, folder))
+
+
+def prospect_list_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export to scratch space the active companies with a phone or mail address of their own."""
+    return prospects.export_prospects(open_registry(spark, folder), TableStore.temporary(spark))
+
+
 def company_branch_footprint(spark: SparkSession, folder: str) -> DataFrame:
     """The spread and growth of every company with several establishments."""
     return profiles.company_branch_footprint(open_registry(spark, folder))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmbook.functions.codes import root_of
+from firmbook.functions.structs import record
 from firmbook.functions.text import if_matching
 from firmbook.operators.frames import top_per_group, union_all
 from firmbook.operators.joins import salted_join
@@ -13,6 +14,8 @@ from firmbook.registry import Registry
 from firmbook.sources.scratch import materialize
 from firmbook.tables import ACTIVE, CLOSED, ROOT
 
+CONTACT_COLUMNS = ("numero", "cep", "ddd_1", "telefone_1", "ddd_2", "telefone_2", "email")
+
 
 def door_address() -> Column:
     """Postcode and door number joined by '-'; null unless the number is all digits."""
@@ -23,8 +26,8 @@ def _joined(first: Column | str, second: Column | str) -> Column:
     return F.concat(first, F.lit("-"), second)
 
 
-def shared_addresses_and_contacts(registry: Registry, min_companies: int = 3) -> DataFrame:
-    """The addresses, phone numbers and mail addresses that several companies use."""
+def contact_points() -> Column:
+    """An establishment's distinct (kind, contact) pairs in order; a missing contact is null."""
     first_phone = _joined("ddd_1", "telefone_1")
     points = [
         ("address", door_address()),
@@ -32,11 +35,14 @@ def shared_addresses_and_contacts(registry: Registry, min_companies: int = 3) ->
         ("phone", F.nullif(_joined("ddd_2", "telefone_2"), first_phone)),
         ("email", F.lower("email")),
     ]
-    listed = (F.struct(F.lit(kind).alias("kind"), point.alias("contact")) for kind, point in points)
-    contact_columns = ("numero", "cep", "ddd_1", "telefone_1", "ddd_2", "telefone_2", "email")
+    return F.array(*(record(kind=F.lit(kind), contact=point) for kind, point in points))
+
+
+def shared_addresses_and_contacts(registry: Registry, min_companies: int = 3) -> DataFrame:
+    """The addresses, phone numbers and mail addresses that several companies use."""
     return (
-        registry.establishments(ROOT, "situacao_cadastral", *contact_columns)
-        .select(ROOT, "situacao_cadastral", F.inline(F.array(*listed)))
+        registry.establishments(ROOT, "situacao_cadastral", *CONTACT_COLUMNS)
+        .select(ROOT, "situacao_cadastral", F.inline(contact_points()))
         .dropna(subset="contact")
         .groupBy("kind", "contact", ROOT)
         .agg(
