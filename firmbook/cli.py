@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmbook.catalog import find_queries
 from firmbook.functions.codes import typed_cnpj
-from firmbook.operators.frames import small_frame
+from firmbook.operators.frames import small_frame, union_all
 from firmbook.plans.dossiers.assembly import all_dossiers, dossiers_of
-from firmbook.plans.dossiers.documents import as_documents, export_documents
+from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, as_documents, export_documents
+from firmbook.plans.dossiers.screening import screen_ids
 from firmbook.plans.ingest.dump import Dump, counts_per_table
 from firmbook.plans.ingest.loading import load_tables
 from firmbook.plans.ingest.normalising import export_delimited, normalised_texts
 from firmbook.plans.ingest.reconciliation import reconcile
 from firmbook.plans.ingest.refresh import full_refresh, reload_tables
+from firmbook.plans.ingest.rollover import roll_over
 from firmbook.plans.ingest.staging import heal_staging
 from firmbook.plans.ingest.strict import strict_import
+from firmbook.plans.market import prospects
 from firmbook.plans.quality import accents, malformed
-from firmbook.plans.search import code_lists, establishments, general, names
+from firmbook.plans.search import code_lists, establishments, general, names, responses
 from firmbook.plans.search.batch import single_search
 from firmbook.plans.storage import layout, migration, sizes, statistics
 from firmbook.plans.updates.deliveries import clean_deliveries
@@ -44,7 +47,7 @@ DUMP_REPORTS = {
 }
 
 SEARCHES = {
-    general.ROUTE: general.general_search,
+    general.ROUTE: responses.search_responses,
     establishments.ESTABLISHMENT_ROUTE: establishments.establishment_search,
     establishments.ACTIVITY_ROUTE: establishments.activity_search,
     names.ROUTE: names.name_term_search,
@@ -56,6 +59,8 @@ ARGUMENTS = {
     "dump": {"help": "folder tree of raw dump files"},
     "data": {"help": "folder of Parquet extracts, or a store"},
     "store": {"help": "folder of the store to write to or report on"},
+    "searches": {"help": "Parquet table of saved searches"},
+    "requests": {"help": "Parquet table of clients' lookups"},
     "query": {"help": "a name printed by the list command"},
     "tables": {"nargs": "+", "choices": TABLES_BY_NAME},
     "report": {"choices": DUMP_REPORTS},
@@ -75,6 +80,11 @@ def refresh(spark: SparkSession, dump: str, store: str) -> DataFrame:
     return full_refresh(spark, dump, store)
 
 
+def rollover(spark: SparkSession, dump: str, store: str) -> DataFrame:
+    """Refresh a live store from a new month's dump files and report what changed."""
+    return roll_over(spark, dump, store)
+
+
 def reload(spark: SparkSession, dump: str, store: str, tables: list[str]) -> DataFrame:
     """Replace only the named tables from their dump files."""
     return reload_tables(spark, dump, store, tables)
@@ -92,7 +102,10 @@ def stage(spark: SparkSession, dump: str, store: str) -> DataFrame:
 
 def load(spark: SparkSession, data: str, store: str) -> DataFrame:
     """Clean the raw Parquet extracts into the ten typed tables."""
-    return load_tables(RawRegistry(spark, data).raw, TableStore(spark, store))
+    target = TableStore(spark, store)
+    counts = load_tables(RawRegistry(spark, data).raw, target)
+    statistics.refresh_statistics(target)
+    return counts
 
 
 def inspect_dump(spark: SparkSession, dump: str, report: str) -> DataFrame:
@@ -102,7 +115,8 @@ def inspect_dump(spark: SparkSession, dump: str, report: str) -> DataFrame:
 
 def verify(spark: SparkSession, dump: str, store: str) -> DataFrame:
     """Compare the record counts of the dump files with the stored tables."""
-    expected = counts_per_table(Dump.from_folder(spark, dump).counts_per_file())
+    delivery = Dump.from_folder(spark, dump)
+    expected = counts_per_table(union_all([delivery.counts_per_file(), delivery.failed_files()]))
     return reconcile(expected, TableStore(spark, store))
 
 
@@ -117,10 +131,27 @@ def export_dossiers(spark: SparkSession, data: str, store: str, filters: list) -
     registry, target = open_registry(spark, data), TableStore(spark, store)
     if filters:
         general.export_search(registry, target, **dict(filters))
-        location = target.location(general.SEARCH_EXPORT)
     else:
-        location = export_documents(all_dossiers(registry), target)
-    logger.info("Exported to %s", location)
+        export_documents(all_dossiers(registry), target)
+    name = general.SEARCH_EXPORT if filters else DOSSIER_EXPORT
+    logger.info("Exported to %s", target.location(name))
+
+
+def export_responses(spark: SparkSession, data: str, searches: str, store: str) -> DataFrame:
+    """Write as JSON the complete response of each saved general search."""
+    registry, saved = open_registry(spark, data), spark.read.parquet(searches)
+    return responses.export_responses(registry, saved, TableStore(spark, store))
+
+
+def export_prospects(spark: SparkSession, data: str, store: str) -> DataFrame:
+    """Write the contact list of all active companies that can be reached directly."""
+    return prospects.export_prospects(open_registry(spark, data), TableStore(spark, store))
+
+
+def screen(spark: SparkSession, store: str, requests: str) -> DataFrame:
+    """Check clients' typed ids strictly, and put malformed ones into the store's quarantine."""
+    registry = StoredRegistry(TableStore(spark, store))
+    return screen_ids(registry, spark.read.parquet(requests), registry.store)
 
 
 def dossier(spark: SparkSession, data: str, ids: list[str]) -> DataFrame:
@@ -138,9 +169,10 @@ def search(
     page: int | None = None,
     page_size: int | None = None,
 ) -> DataFrame:
-    """Run one search and show a page of its matches."""
+    """Run one search and show a page of its matches; a general one with totals and filters."""
     searches = single_search(spark, route, page, page_size, **dict(filters))
-    return SEARCHES[route](open_registry(spark, data), searches).orderBy("place")
+    found = SEARCHES[route](open_registry(spark, data), searches)
+    return found if route == general.ROUTE else found.orderBy("place")
 
 
 def merge(spark: SparkSession, data: str, store: str) -> None:
@@ -188,6 +220,12 @@ def storage(spark: SparkSession, store: str) -> DataFrame:
     return sizes.storage_report(TableStore(spark, store))
 
 
+def superseded(spark: SparkSession, store: str) -> DataFrame:
+    """List the folders of replaced tables, which nothing reads any more and which can go."""
+    versions = (TableStore(spark, store).versions(name).values() for name in TABLES_BY_NAME)
+    return small_frame(spark, ([old] for each in versions for old in [*each][:-1]), "folder string")
+
+
 def watch(spark: SparkSession, dump: str, store: str, interval: str | None = None) -> None:
     """Stage the dump files that have arrived in a folder since the last run."""
     target = TableStore(spark, store)
@@ -226,10 +264,10 @@ def run(spark: SparkSession, query: str, data: str) -> DataFrame:
 
 
 COMMANDS = (
-    *(refresh, reload, import_strictly, stage, load, inspect_dump, verify, export_csv),
-    *(export_dossiers, dossier, search, run),
+    *(refresh, rollover, reload, import_strictly, stage, load, inspect_dump, verify, export_csv),
+    *(export_dossiers, export_responses, export_prospects, dossier, screen, search, run),
     *(merge, build_dossiers, update_dossiers, watch, stream),
-    *(retype, lay_out, analyze, storage),
+    *(retype, lay_out, analyze, storage, superseded),
 )
 
 
@@ -272,5 +310,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(output)
         return
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-    for (line,) in result.limit(rows).selectExpr(as_json).collect():
+    lines = result.limit(rows + 1).selectExpr(as_json).collect()
+    for (line,) in lines[:rows]:
         print(line)
+    if len(lines) > rows:
+        logger.warning("There are more than these %d rows; see --rows and --output", rows)
