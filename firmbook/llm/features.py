@@ -20,7 +20,8 @@ _CLASSES = [
     bytes(range(0x100)),
 ]
 _CLASS_OF_BYTE = np.array(
-    [next(kind for kind, signs in enumerate(_CLASSES) if byte in signs) for byte in range(256)]
+    [next(kind for kind, signs in enumerate(_CLASSES) if byte in signs) for byte in range(256)],
+    np.uint8,
 )
 _WORD_LENGTHS = 16
 _VOCABULARY_BITS = 6
@@ -66,7 +67,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _shares(kinds: np.ndarray, number: int, sizes: np.ndarray) -> np.ndarray:
     """For consecutive groups of these sizes, the share of each kind."""
     cells = np.repeat(np.arange(len(sizes)) * number, sizes)
-    cells += kinds.astype(np.int64, copy=False)
+    np.add(cells, kinds, out=cells, dtype=np.int64, casting="unsafe")
     counts = np.bincount(cells, minlength=len(sizes) * number).reshape(-1, number)
     return counts / np.maximum(sizes, 1)[:, None]
 

@@ -7,6 +7,7 @@ fingerprint picks its own thresholds, and so avoids the parts in which it resemb
 """
 
 import itertools
+import json
 import math
 from collections.abc import Iterator
 
@@ -45,9 +46,10 @@ def hamming_links(
     plans = materialize(_probe_plans(nodes, layout, max_distance))
 
     entries = plans.selectExpr("node", "part", "signature", "true AS resident")
-    flips = F.lit(_flips(len(layout[0]), plans.agg(F.max("threshold")).first()[0] or 0))
+    masks = _flips(len(layout[0]), plans.agg(F.max("threshold")).first()[0] or 0)
+    flips = F.from_json(F.lit(json.dumps(masks)), "array<bigint>")
     probes = (
-        plans.withColumn("flip", F.explode(F.slice(flips.cast("array<bigint>"), 1, "probes")))
+        plans.withColumn("flip", F.explode(F.slice(flips, 1, "probes")))
         .where(F.expr("shiftright(flip, width) = 0"))
         .selectExpr("node", "part", "signature ^ flip AS signature", "false AS resident")
     )
@@ -189,19 +191,23 @@ def _flips(width: int, most: int) -> list[int]:
 
 
 def _verified(tile: pa.Table, max_distance: int) -> pa.Table:
-    """Check each probe against the entries of its bucket, and span the links that hold."""
+    """Check each probe against the entries of its bucket, and span the links that hold.
+
+    Each edge leads to the least fingerprint of its tree, in whatever order the rows arrived.
+    """
     buckets, nodes = tile["bucket"].to_numpy(), tile["node"].to_numpy()
+    distinct, number = np.unique(nodes, return_inverse=True)
     order = np.argsort(buckets)
     is_entry = tile["resident"].to_numpy()[order]
     entries, probes = order[is_entry], order[~is_entry]
     first = np.searchsorted(buckets[entries], buckets[probes])
     sizes = np.searchsorted(buckets[entries], buckets[probes], "right") - first
 
-    forest, unsigned = Forest(len(tile)), nodes.view(np.uint64)
+    forest, unsigned = Forest(len(distinct)), nodes.view(np.uint64)
     for some in chunks(sizes, _PAIRS_PER_STEP):
         probe, place = members(sizes[some])
         left, right = probes[some][probe], entries[first[some][probe] + place]
         close = np.bitwise_count(unsigned[left] ^ unsigned[right]) <= max_distance
-        forest.join(left[close], right[close])
-    targets = nodes[forest.roots]
-    return pa.table({"node": nodes, "target": targets}).filter(nodes != targets)
+        forest.join(number[left[close]], number[right[close]])
+    targets = distinct[forest.roots]
+    return pa.table({"node": distinct, "target": targets}).filter(distinct != targets)

@@ -71,7 +71,7 @@ def remove_repeats(
     texts = one_row_per_id(texts, "doc_id", "text")
     wanted = _repeatable_stretches(texts, min_length, stretches_per_key)
     matches = (
-        texts.join(wanted, "doc_id")
+        _in_steady_order(texts.join(wanted, "doc_id"))
         .mapInArrow(partial(_send, window=min_length), f"key bigint, {_SPANS}, bytes binary")
         .repartition("key")
         .sortWithinPartitions("key")
@@ -83,10 +83,15 @@ def remove_repeats(
     return texts.join(matches, "doc_id", "left").mapInArrow(_cut_out, schema)
 
 
+def _in_steady_order(texts: DataFrame) -> DataFrame:
+    """What a task merges decides where its rows go, which must not change when it is run again."""
+    return texts.sortWithinPartitions("doc_id")
+
+
 def _repeatable_stretches(texts: DataFrame, window: int, stretches_per_key: int) -> DataFrame:
     """Per document, the ``stretches`` whose anchor occurs again, with the anchor's ``slices``."""
     schema = "anchor bigint, doc_id bigint, start bigint, windows bigint, seen_twice boolean"
-    anchors = texts.mapInArrow(partial(_anchors, window=window), schema)
+    anchors = _in_steady_order(texts).mapInArrow(partial(_anchors, window=window), schema)
     # One row of an anchor that a task saw twice speaks for it; the others needn't meet anywhere.
     meeting = Window.partitionBy(F.expr("if(seen_twice, xxhash64(doc_id, start), anchor)"))
     repeatable = materialize(
@@ -219,7 +224,8 @@ def _long_factors(pieces: pa.RecordBatch, window: int) -> Batches:
         piece, place = members(counts[rows])
 
         # Shares of one stretch may overlap, but a suffix is never smaller than itself.
-        positions = np.unique_inverse(doc_id).inverse_indices[piece] << 32 | start[piece] + place
+        document = np.unique(doc_id, return_inverse=True)[1]
+        positions = ((document << 32) + start)[piece] + place
         suffixes = sliding_window_view(data, window)[bounds[piece] + place]
         found = np.flatnonzero(longest_previous_factors(suffixes, positions) == window)
         if len(found):

@@ -42,6 +42,7 @@ def shuffle_into_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard")
     numbered, total = _with_positions(rows.drop("shard", "slot"))
+    # A shard that might be null would get a filter of its own, and so be drawn twice.
     dealt = numbered.withColumns(
         {
             "shard": F.coalesce(_destination(total, shards, block_rows, seed), F.lit(0)),
