@@ -41,8 +41,8 @@ _FURNITURE_WORDS = frozenset(
     " menubar modal nav navbar navigation newsletter notice pagination popup promo related search"
     " share sidebar social sponsor sponsored subscribe".split()
 )
-# A name such as "has-sidebar" describes the layout around an article.
-_LAYOUT_WORDS = frozenset(("has", "no", "with", "without"))
+# A name such as "has-sidebar" or "tag-cookies" describes an article or the layout around it.
+_LAYOUT_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

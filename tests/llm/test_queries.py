@@ -7,11 +7,13 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from firmbook.definitions import definition_sql
 from firmbook.llm import queries
 from firmbook.llm.corpus import SCHEMAS, read_table
+from firmbook.llm.extraction import extract_main_text
 from firmbook.sources.scratch import materialize
 from tests.llm.support import prose, table
 from tests.support import assert_same_rows, by_key, rows_of
@@ -61,6 +63,16 @@ def test_page_texts_are_the_articles(spark, sample):
         assert found[page.page_id] == (page.page_id, page.url, text, len(text))
 
 
+def test_wrappers_find_the_articles_without_any_help_from_the_markup(spark, sample):
+    unlabelled = F.replace("html", F.lit('class="ad"'), F.lit('class="w"'))
+    for tag, name in {"nav": "x", "article": "y", "footer": "z"}.items():
+        unlabelled = F.replace(unlabelled, F.lit(f"<{tag}>"), F.lit(f'<div class="{name}">'))
+        unlabelled = F.replace(unlabelled, F.lit(f"</{tag}>"), F.lit("</div>"))
+    found = extract_main_text(read_table(spark, sample, "pages").withColumn("html", unlabelled))
+    expected = queries.page_texts(spark, sample).drop("n_chars")
+    assert found.intersect(expected).count() >= 0.98 * expected.count()
+
+
 def test_shards_hold_every_text_unchanged(spark, sample, texts):
     found = {row.doc_id: row[1:3] for row in queries.shard_assignment(spark, sample).collect()}
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
