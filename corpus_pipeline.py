@@ -5,6 +5,8 @@ which also holds the labels and the benchmark. Its result is stored as Parquet b
 starts. Columns pass through unchanged, extra ones too; the operators say how they treat odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from firmbook.llm.quality import keep_good_documents
 from firmbook.llm.queries import RECIPE, SHARDS, quality_model
 from firmbook.llm.sharding import shuffle_into_shards
 from firmbook.llm.simhash import drop_near_duplicates
+from firmbook.session import build_session
 from firmbook.sources.scratch import discard, materialize
 
 
@@ -54,10 +57,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. At most two stages' results are kept at once."""
-    docs, stored = read_table(spark, sf_dir, "documents"), []
+    docs = source = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        for earlier in stored:
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if earlier is not source:
             discard(earlier)
-        stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into shuffled training shards.")
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the shards, one subfolder each")
+    arguments = parser.parse_args()
+    shards = run(build_session(), arguments.corpus).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
