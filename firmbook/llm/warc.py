@@ -14,7 +14,6 @@ import itertools
 import uuid
 from collections.abc import Iterator
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -33,7 +32,7 @@ from firmbook.sources.scratch import materialize
 _INDEX_SCHEMA = "record_id string, frame bigint, offset bigint, length bigint, bundle string"
 
 # So many neighbouring frames of a bundle are read by one task.
-_FRAMES_PER_READ = 32
+_FRAMES_PER_READ = 8
 
 
 def write_archive(
@@ -104,9 +103,11 @@ def read_archive(
                     found = [decode_record(frame[at : at + size]) for _, _, at, size in places]
                     yield pa.record_batch(list(zip(*found)), schema=schema)
 
+    # An index is tiny beside what it points to, so its partitions must not be merged by size.
+    readers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         index.select("bundle", "frame", "offset", "length")
-        .repartition("bundle", F.expr(f"frame DIV {_FRAMES_PER_READ}"))
+        .repartition(readers, "bundle", F.expr(f"frame DIV {_FRAMES_PER_READ}"))
         .sortWithinPartitions("bundle", "frame", "offset")
         .mapInArrow(read, CAPTURE_SCHEMA)
     )
@@ -132,8 +133,7 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    """The URI under which pyarrow finds the bundles."""
-    return quote(files.qualified(spark, f"{folder}/bundles"), safe="/:@").replace("s3a://", "s3://")
+    return files.arrow_uri(files.qualified(spark, f"{folder}/bundles"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
