@@ -22,9 +22,6 @@ _BLANK = r"\x20\x09-\x0D"
 _WORD = f"[^{_BLANK}]+"
 _AFTER_WORD = f"(?<=[^{_BLANK}])(?=[{_BLANK}])"
 
-# Keys are uniform, so their leading bits cut a source into even ranges without any sampling.
-_RANGE_BITS = 14
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -115,10 +112,13 @@ def _cuts(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     places = sizes.groupBy("origin", _place(recipe).alias("cut")).agg(
         F.sum("size").alias("size"), F.count("*").alias("rows")
     )
+    # Keys are uniform, so their leading bits cut a source into even ranges without any sampling.
+    # With as many ranges as a range has rows, both levels of the prefix sum stay small.
+    range_bits = 1 + sizes.count().bit_length() // 2
     summed = with_running(
         places,
         keys=["origin"],
-        bucket=F.shiftright("cut.key", 64 - _RANGE_BITS),
+        bucket=F.shiftright("cut.key", 64 - range_bits),
         order=["cut"],
         before=sum_before(F.col("size")),
     )
