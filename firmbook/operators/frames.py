@@ -4,6 +4,7 @@ import functools
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -62,5 +63,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit independent Spark actions together, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -135,7 +135,7 @@ class TableStore:
 
     def append_batch(self, name: str, batch_id: int, frame: DataFrame) -> None:
         """Add a stream's micro-batch to an append-only table, unless it is already there."""
-        if batch_id not in self.versions(name):
+        if not self._completed(files.escape_glob(f"{self.folder}/{name}"), f"{batch_id:08d}"):
             self._write(frame, self._new_path(name, batch_id), "parquet", (), {})
 
     def read_batches(
@@ -171,8 +171,8 @@ class TableStore:
                     left.append(version)
         return left
 
-    def _completed(self, table_pattern: str) -> list[str]:
-        markers = files.glob(self.spark, f"{table_pattern}/[0-9]*-*/{_MARKER}")
+    def _completed(self, table_pattern: str, number: str = "[0-9]*") -> list[str]:
+        markers = files.glob(self.spark, f"{table_pattern}/{number}-*/{_MARKER}")
         return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
     def _new_path(self, name: str, number: int) -> str:
