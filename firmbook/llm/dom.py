@@ -36,13 +36,15 @@ _CLOSES = {
 
 # ARIA roles, and words in class names and ids, that mark page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog footer header masthead menu"
-    " menubar modal nav navbar navigation newsletter notice pagination popup promo related search"
-    " share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " dialog foot footer gdpr header masthead menu menubar modal nav navbar navigation newsletter"
+    " notice pagination popup promo related replies reply search share sidebar signup social"
+    " sponsor sponsored subscribe toolbar topbar".split()
 )
 # A name such as "has-sidebar" or "tag-cookies" describes an article or the layout around it.
 _LAYOUT_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -137,7 +139,7 @@ class _OutlineBuilder(HTMLParser):
         label = " ".join("-".join(name) for name in words[:1])
         node = Node(tag, label, [], []) if is_block and not is_hidden else parent.node
         is_link = parent.is_link or (tag == "a" and "href" in given)
-        in_article = parent.in_article or tag == "article"
+        in_article = parent.in_article or tag in ("article", "main")
         self.stack.append(_Open(tag, node, is_hidden, is_link, is_furniture, in_article))
 
     def handle_endtag(self, tag: str) -> None:
@@ -199,4 +201,12 @@ def _worth_keeping(closed: _Open) -> list[Node]:
     node = closed.node
     if not closed.is_furniture or node.holds("main") or all(map(node.holds, ("article", "h1"))):
         return [node]
-    return [child for child in node.children if closed.in_article and child.tag == "h1"]
+    words = {node.tag, *node.names.split("-")}
+    is_own_header = "header" in words and (closed.in_article or words & _ARTICLE_WORDS)
+    return _headings(node) if is_own_header else []
+
+
+def _headings(node: Node) -> list[Node]:
+    if node.tag in HEADINGS:
+        return [node]
+    return [heading for child in node.children for heading in _headings(child)]

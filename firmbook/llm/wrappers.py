@@ -8,8 +8,9 @@ the part of it that the wrapper shows to be the main slot is the content.
 import math
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 
-from firmbook.llm.dom import PROSE, Node
+from firmbook.llm.dom import HEADINGS, PROSE, Node
 
 # The share of a slot's pages that must agree on a text to make it template, and the least number.
 _AGREEMENT = 0.8
@@ -19,9 +20,9 @@ _MIN_PAGES_FOR_PROSE = 4
 # A page with a smaller share of new phrases is a copy, whose agreement proves nothing.
 _MIN_NOVELTY = 0.2
 
-# The share of the varying text that a branch needs to be the main one, without and with the title.
-_MAIN_SHARE = 0.7
-_TITLED_SHARE = 0.25
+# The share of the varying text that makes a branch the main one if it has none, one or both of a
+# title and an element that declares the article.
+_NEEDED_SHARES = (0.7, 0.25, 0)
 
 # Templates frame content. The middle of a longer list of children is content without a match.
 _ALIGNED_AT_EACH_END = 64
@@ -43,7 +44,7 @@ class Slot:
         return self.texts[text] >= max(least, math.ceil(_AGREEMENT * self.pages))
 
 
-@dataclass
+@dataclass(eq=False)
 class _Filled:
     """A page's node in its slot."""
 
@@ -69,7 +70,7 @@ def main_texts(outlines: list[Node]) -> list[str]:
         pages.append(_align(wrapper, outline, is_distinct, {}))
     for page in pages:
         _remove_template(page)
-    return ["\n".join(_lines(_main_branch(page))) for page in pages]
+    return ["\n".join(chain.from_iterable(map(_lines, _main_nodes(page)))) for page in pages]
 
 
 def match_trees(slot: Slot, node: Node, known: dict) -> tuple[int, list[tuple[int, int]]]:
@@ -100,10 +101,10 @@ def _match_children(slots: list[Slot], nodes: list[Node], known: dict) -> tuple[
             if (score := diagonal[0] + match_trees(slot, node, known)[0]) > best[0]:
                 best = score, ((i, j), diagonal[1])
             row.append(best)
-    score, chain = row[-1]
+    score, linked = row[-1]
     pairs = []
-    while chain:
-        pair, chain = chain
+    while linked:
+        pair, linked = linked
         pairs.append(pair)
     return score + 1, pairs[::-1]
 
@@ -135,20 +136,28 @@ def _remove_template(node: _Filled) -> int:
     return size
 
 
-def _main_branch(node: _Filled) -> _Filled:
-    """Descend while a child is a declared article, or has the title or the bulk of the content."""
-    while node.children and node.slot.tag != "article":
-        declared = [child for child in node.children if child.holds("article", "main")]
-        titled = [child for child in declared or node.children if child.holds("h1")]
-        best = max(titled or declared or node.children, key=lambda child: child.slot.content)
-        needed = 0 if declared and titled else _TITLED_SHARE if titled else _MAIN_SHARE
-        has_own_prose = any(child.slot.tag in ("p", "h1") for child in node.children)
-        if best.slot.tag in PROSE or best.slot.content < needed * node.slot.content:
-            break
-        if has_own_prose and not titled and not declared:
-            break
-        node = best
-    return node
+def _main_nodes(node: _Filled) -> list[_Filled]:
+    """The deepest branch with the main content, after the title that stands just before it."""
+    best = None if node.slot.tag == "article" else _main_child(node)
+    if best is None:
+        return [node]
+    at = node.children.index(best)
+    before = [] if best.holds("h1") else node.children[max(at - 1, 0) : at]
+    titles = [child for child in before if child.slot.tag in HEADINGS or child.holds("h1")]
+    return titles + _main_nodes(best)
+
+
+def _main_child(node: _Filled) -> _Filled | None:
+    """The container with enough of the content, which is less the more else speaks for it."""
+    has_own_prose = any(child.slot.tag in ("p", "h1") for child in node.children)
+    ranked = [
+        (signs, child.slot.content, child)
+        for child in node.children
+        if child.slot.tag not in PROSE
+        and ((signs := child.holds("article", "main") + child.holds("h1")) or not has_own_prose)
+        and child.slot.content >= _NEEDED_SHARES[signs] * node.slot.content
+    ]
+    return max(ranked, key=lambda entry: entry[:2])[2] if ranked else None
 
 
 def _lines(node: _Filled) -> list[str]:

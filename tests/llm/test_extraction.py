@@ -56,6 +56,23 @@ def test_declared_furniture_goes_even_if_it_varies():
     assert alone(html) == "Title\nOne bold & linked word!\nTwo\nThree\nFour\nFive <p>"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{noise}</div><h2>{title}</h2><div class='x'>{body}</div>",
+        "<div class='t'><h1>{title}</h1></div><div class='x'>{body}</div><div>{noise}</div>",
+        "<div class='entry-header'><div><h1>{title}</h1>{noise}</div></div><div>{body}</div>",
+        "<main><h1>{title}</h1><article>{body}</article><div>{noise}</div></main>",
+        "<article><h2>{title}</h2>{body}</article><article><h2>Next</h2>{noise}</article>",
+        "<table><tr><td><a href='/'>{noise}</a><td><h1>{title}</h1>{body}<td>{noise}</table>",
+    ],
+)
+def test_layouts_of_a_page_that_is_alone_on_its_host(layout):
+    title, *paragraphs = article(3)
+    body = "".join(f"<p>{each}</p>" for each in paragraphs)
+    assert alone(layout.format(title=title, body=body, noise=prose(9, 0))) == "\n".join(article(3))
+
+
 def test_copies_and_common_lines_are_not_template():
     def page(lines: list[str]) -> str:
         return f"<article>{''.join(f'<p>{line}' for line in lines)}</article>"
