@@ -95,7 +95,7 @@ def find_leaks(
     blocks = math.ceil((size or 1) / block_bytes)
     block_of = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
     found = union_all(
-        materialize(_search(corpus, items.where(block_of == block).toArrow(), criteria))
+        _search(corpus, items.where(block_of == block).toArrow(), criteria)
         for block in range(blocks)
     )
     best = F.max(F.struct("lcs_share", "answer_found", "cosine")).alias("best")
@@ -126,7 +126,9 @@ def _search(corpus: DataFrame, items: pa.Table, criteria: Criteria) -> DataFrame
         for batch in small_batches(batches, TEXT_BYTES_PER_STEP):
             yield from _leaks(batch, index, criteria)
 
-    return corpus.mapInArrow(search, _LEAKS)
+    leaks = materialize(corpus.mapInArrow(search, _LEAKS))
+    shared.destroy()
+    return leaks
 
 
 def _index(corpus: DataFrame, items: pa.Table, words: Words, criteria: Criteria) -> _Index:

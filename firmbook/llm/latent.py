@@ -5,6 +5,7 @@ hashed to a fixed number of terms. A term's frequency is the number of halves th
 that repeats one word doesn't drown its neighbours.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -111,23 +112,31 @@ def fit_space(corpus: DataFrame, queries: Passages, rank: int, seed: int = 0) ->
     its transpose, from which the Nyström method recovers the vectors (Tropp et al., 2017).
     """
     idf, usual_norm = _inverse_frequencies(corpus)
-    probes = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-    shared = corpus.sparkSession.sparkContext.broadcast(probes * idf[:, None])
+    shape = (TERMS, rank + _OVERSAMPLING)
 
-    def add_passages(sketch: np.ndarray, passages: Passages) -> None:
-        images = passages.times(shared.value) / np.square(passages.norms(idf))[:, None]
-        passages.add_transposed_times(images, sketch)
-        sketch[0, 0] += len(images)
+    def weighted_probes() -> np.ndarray:
+        probes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        return np.multiply(probes, idf[:, None], out=probes)
+
+    def add_passages(sketch: np.ndarray, lots: Iterable[Passages]) -> None:
+        probes = weighted_probes()
+        for passages in lots:
+            images = passages.times(probes) / np.square(passages.norms(idf))[:, None]
+            passages.add_transposed_times(images, sketch)
+            # The row of term 0 is free to count the passages.
+            sketch[0, 0] += len(images)
 
     def add(sketch: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part in small_batches([batch], 4 * TEXT_BYTES_PER_STEP):
-            add_passages(sketch, split_passages(split_words(part["text"])))
+        parts = small_batches([batch], 4 * TEXT_BYTES_PER_STEP)
+        add_passages(sketch, (split_passages(split_words(part["text"])) for part in parts))
 
-    sides = [sum_over_tasks(corpus, add, probes.shape, np.float32), np.zeros(probes.shape)]
-    add_passages(sides[1], queries)
-    sketch = idf[:, None] * sum(side / max(side[0, 0], 1) for side in sides)
-    basis = _leading_vectors(sketch, probes)[:, :rank]
-    return LatentSpace(idf, (basis * idf[:, None]).astype(np.float32, order="C"), usual_norm)
+    sketch = sum_over_tasks(corpus, add, shape, np.float32)
+    sketch *= len(queries.half) / max(sketch[0, 0], 1)
+    add_passages(sketch, [queries])
+    core = weighted_probes().T @ sketch
+    sketch *= idf[:, None]
+    basis = _leading_vectors(sketch, core, rank)
+    return LatentSpace(idf, np.multiply(basis, idf[:, None], out=basis), usual_norm)
 
 
 def _inverse_frequencies(corpus: DataFrame) -> tuple[np.ndarray, float]:
@@ -143,9 +152,14 @@ def _inverse_frequencies(corpus: DataFrame) -> tuple[np.ndarray, float]:
     return idf.astype(np.float32), float(np.sqrt(2 * counts @ np.square(idf) / max(halves, 1)))
 
 
-def _leading_vectors(sketch: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """Orthonormal eigenvectors of a Gram matrix, strongest first, from its product with probes."""
-    strengths, turn = np.linalg.eigh(probes.T @ sketch)
-    real = strengths > 1e-5 * strengths[-1]
-    root = sketch @ (turn[:, real] / np.sqrt(strengths[real]))
-    return np.linalg.svd(root, full_matrices=False).U
+def _leading_vectors(sketch: np.ndarray, core: np.ndarray, rank: int) -> np.ndarray:
+    """The strongest eigenvectors of a Gram matrix G, given G P and P' G P for the probes P."""
+    root = sketch @ _inverse_root(core)
+    return root @ _inverse_root(root.T @ root)[:, :rank]
+
+
+def _inverse_root(gram: np.ndarray) -> np.ndarray:
+    """Eigenvectors over the roots of their values, strongest first, without those lost in noise."""
+    strengths, vectors = np.linalg.eigh(gram.astype(np.float64))
+    real = np.flatnonzero(strengths > 1e-5 * strengths[-1])[::-1]
+    return (vectors[:, real] / np.sqrt(strengths[real])).astype(gram.dtype)

@@ -59,7 +59,7 @@ def train_quality_model(
         .sort_by("draw")
     )
     data, bounds = flat_bytes(encoded["features"].combine_chunks())
-    rows = data.view(np.float32).reshape(-1, FEATURES)
+    rows = data.view(np.float16).reshape(-1, FEATURES)
     sizes = np.diff(bounds) // (FEATURES * rows.itemsize)
     return fit(rows, sizes, chosen["label"].to_numpy(), steps, seed)
 
@@ -91,5 +91,6 @@ def _valid(text: Column | str) -> Column:
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _TEXT_BYTES_PER_STEP):
         rows, sizes = passage_features(batch["text"])
-        features = binary_array(rows.ravel().view(np.uint8), bounds_of(sizes) * rows[0].nbytes)
+        packed = rows.astype(np.float16).view(np.uint8)
+        features = binary_array(packed.ravel(), bounds_of(sizes) * packed.shape[1])
         yield pa.record_batch({"draw": batch["draw"], "features": features})

@@ -41,11 +41,11 @@ def sum_over_tasks(
                 part = np.frombuffer(values.as_buffer(), dtype)
                 totals[stripe] = totals.get(stripe, 0) + part.astype(np.float64)
         for stripe, total in totals.items():
-            yield pa.record_batch({"stripe": [stripe], "values": [total.tobytes()]})
+            yield pa.record_batch({"stripe": [stripe], "values": [total.astype(dtype).tobytes()]})
 
     stripes = frame.mapInArrow(task_total, schema).repartition(F.col("stripe"))
-    result = np.zeros(shape)
+    result = np.zeros(shape, dtype)
     for stripe, values in stripes.mapInArrow(stripe_totals, schema).collect():
-        part = np.frombuffer(values)
+        part = np.frombuffer(values, dtype)
         result.ravel()[stripe : stripe + len(part)] = part
     return result
