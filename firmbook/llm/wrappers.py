@@ -27,6 +27,8 @@ _NEEDED_SHARES = (0.7, 0.25, 0)
 # Templates frame content. The middle of a longer list of children is content without a match.
 _ALIGNED_AT_EACH_END = 64
 
+Match = tuple[int, list[tuple[int, int]]]
+
 
 @dataclass(eq=False)
 class Slot:
@@ -67,21 +69,53 @@ def main_texts(outlines: list[Node]) -> list[str]:
         phrases = set(map(hash, zip(words, words[1:], words[2:])))
         is_distinct = len(phrases - seen) > _MIN_NOVELTY * len(phrases)
         seen |= phrases
-        pages.append(_align(wrapper, outline, is_distinct, {}))
+        pages.append(_align(wrapper, outline, is_distinct, TreeMatcher()))
     for page in pages:
         _remove_template(page)
     return ["\n".join(chain.from_iterable(map(_lines, _main_nodes(page)))) for page in pages]
 
 
-def match_trees(slot: Slot, node: Node, known: dict) -> tuple[int, list[tuple[int, int]]]:
-    """The most nodes that match top-down and in order, and the pairs of children that do."""
-    if (slot.tag, slot.names) != (node.tag, node.names):
-        return 0, []
-    if not slot.children or not node.children:
-        return 1, []
-    if (slot, id(node)) not in known:
-        known[slot, id(node)] = _match_children(slot.children, node.children, known)
-    return known[slot, id(node)]
+class TreeMatcher:
+    """Matches one page with a wrapper. A slot is compared with each shape of subtree only once."""
+
+    def __init__(self) -> None:
+        self._shapes: dict[int, int] = {}
+        self._numbers: dict[tuple, int] = {}
+        self._matches: dict[tuple[Slot, int], Match] = {}
+
+    def match(self, slot: Slot, node: Node) -> Match:
+        """The most nodes that match top-down and in order, and the pairs of children that do."""
+        if (slot.tag, slot.names) != (node.tag, node.names):
+            return 0, []
+        if not slot.children or not node.children:
+            return 1, []
+        if (key := (slot, self._shape(node))) not in self._matches:
+            self._matches[key] = self._match_children(slot.children, node.children)
+        return self._matches[key]
+
+    def _shape(self, node: Node) -> int:
+        if id(node) not in self._shapes:
+            shape = (node.tag, node.names, *map(self._shape, node.children))
+            self._shapes[id(node)] = self._numbers.setdefault(shape, len(self._numbers))
+        return self._shapes[id(node)]
+
+    def _match_children(self, slots: list[Slot], nodes: list[Node]) -> Match:
+        columns = _ends(nodes)
+        # A cell holds the best score so far and its pairs as a linked list.
+        row = [(0, None)] * (len(columns) + 1)
+        for i, slot in _ends(slots):
+            above, row = row, [row[0]]
+            for (j, node), diagonal, upper in zip(columns, above, above[1:]):
+                best = upper if upper[0] >= row[-1][0] else row[-1]
+                if (score := diagonal[0] + self.match(slot, node)[0]) > best[0]:
+                    best = score, ((i, j), diagonal[1])
+                row.append(best)
+        score, linked = row[-1]
+        pairs = []
+        while linked:
+            pair, linked = linked
+            pairs.append(pair)
+        return score + 1, pairs[::-1]
 
 
 def _ends(children: list) -> list[tuple]:
@@ -90,31 +124,12 @@ def _ends(children: list) -> list[tuple]:
     return [(number, child) for number, child in enumerate(children) if number not in middle]
 
 
-def _match_children(slots: list[Slot], nodes: list[Node], known: dict) -> tuple[int, list]:
-    columns = _ends(nodes)
-    # A cell holds the best score so far and its pairs as a linked list.
-    row = [(0, None)] * (len(columns) + 1)
-    for i, slot in _ends(slots):
-        above, row = row, [row[0]]
-        for (j, node), diagonal, upper in zip(columns, above, above[1:]):
-            best = upper if upper[0] >= row[-1][0] else row[-1]
-            if (score := diagonal[0] + match_trees(slot, node, known)[0]) > best[0]:
-                best = score, ((i, j), diagonal[1])
-            row.append(best)
-    score, linked = row[-1]
-    pairs = []
-    while linked:
-        pair, linked = linked
-        pairs.append(pair)
-    return score + 1, pairs[::-1]
-
-
-def _align(slot: Slot, node: Node, is_distinct: bool, known: dict) -> _Filled:
+def _align(slot: Slot, node: Node, is_distinct: bool, matcher: TreeMatcher) -> _Filled:
     """Put a node into its slot, and its children into theirs, new ones if need be."""
     if is_distinct:
         slot.pages += 1
         slot.texts.update({text for text, _ in node.blocks})
-    partners = {j: i for i, j in match_trees(slot, node, known)[1]}
+    partners = {j: i for i, j in matcher.match(slot, node)[1]}
     earlier, slot.children, passed, filled = slot.children, [], 0, []
     for j, child in enumerate(node.children):
         if j in partners:
@@ -122,7 +137,7 @@ def _align(slot: Slot, node: Node, is_distinct: bool, known: dict) -> _Filled:
             passed = partners[j] + 1
         else:
             slot.children.append(Slot(child.tag, child.names))
-        filled.append(_align(slot.children[-1], child, is_distinct, known))
+        filled.append(_align(slot.children[-1], child, is_distinct, matcher))
     slot.children += earlier[passed:]
     return _Filled(slot, node.blocks, filled)
 

@@ -53,6 +53,12 @@ def test_recall_of_paraphrases_against_checking_all_passages(spark):
     assert found <= everything and len(found) >= 0.97 * len(everything)
 
 
+def test_an_item_that_a_third_of_the_corpus_holds(spark):
+    texts = [planted(ITEMS[2] if seed % 3 == 0 else "", seed) for seed in range(900)]
+    found = find_leaks(documents(spark, texts), benchmark(spark, ITEMS))
+    assert pairs(found) == {(doc_id, 2) for doc_id in range(0, 900, 3)}
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question = prose(30, 1)
     items = table(spark, [(7, question, "Forty-two")], "item_id bigint, text string, answer string")

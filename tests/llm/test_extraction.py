@@ -6,7 +6,7 @@ import pytest
 
 from firmbook.llm.dom import parse_outline
 from firmbook.llm.extraction import extract_main_text
-from firmbook.llm.wrappers import Slot, main_texts, match_trees
+from firmbook.llm.wrappers import Slot, TreeMatcher, main_texts
 from tests.llm.support import prose, table
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -87,7 +87,7 @@ def test_copies_and_common_lines_are_not_template():
 def test_trees_match_in_order_and_by_weight():
     wrapper = Slot("body", "", [Slot("div", ""), Slot("div", "", [Slot("h2", ""), Slot("p", "")])])
     page = parse_outline("<div><h2>a</h2><ul><li>b</ul><p>c</div><div>d</div>")
-    assert match_trees(wrapper, page, {}) == (4, [(1, 0)])
+    assert TreeMatcher().match(wrapper, page) == (4, [(1, 0)])
 
 
 def test_odd_rows(spark):

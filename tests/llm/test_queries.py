@@ -117,6 +117,22 @@ ODD_DOCUMENTS = [
 ]
 
 
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.deduplicate, {1: 1, 2: 1, 4: 1}),
+        (corpus_pipeline.decontaminate, {None: 1, 1: 1, 2: 2, 3: 1, 4: 1}),
+        (corpus_pipeline.mix_sources, {2: 4, 3: 2, 4: 2}),
+        (corpus_pipeline.shard, {None: 1, 1: 1, 2: 2, 3: 1, 4: 1}),
+    ],
+)
+def test_a_later_stage_on_odd_rows_of_its_own(spark, sample, stage, expected):
+    given = table(spark, ODD_DOCUMENTS, SCHEMAS["documents"])
+    result = stage(spark, given, sample)
+    assert result.drop("shard", "slot").dtypes == given.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == expected
+
+
 @pytest.mark.parametrize("rows, expected", [([], {}), (ODD_DOCUMENTS, {2: 2, 4: 2})])
 def test_the_pipeline_on_odd_rows_without_labels_or_benchmark(spark, tmp_path, rows, expected):
     for name, schema in SCHEMAS.items():
