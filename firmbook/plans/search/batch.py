@@ -100,18 +100,20 @@ class SearchBatch:
 
     def matches(self, candidates: DataFrame) -> DataFrame:
         """Each candidate once for every search that it matches, with that ``busca_id``."""
-        names = [each.name for each in self._filters]
         own_keys = (F.when(F.isnotnull(each.name), _key(each, each.name)) for each in self._anchors)
         wanted = self.searches.select(
-            F.struct("busca_id", *names).alias("wanted"),
+            "busca_id",
+            *(F.col(each.name).alias(f"wanted_{each.name}") for each in self._filters),
             F.coalesce(*own_keys, F.lit(0).cast("bigint")).alias("anchor"),
         )
         row_keys = F.concat(*map(_keys_of_row, self._by_anchor() or [None]))
-        keyed = self._prefiltered(candidates).withColumn("anchor", F.explode_outer(row_keys))
-        values = ((each, F.col(f"wanted.{each.name}")) for each in self._filters)
+        prepared = {each.name: each.prepared for each in self._filters if each.prepared is not None}
+        rows = self._prefiltered(candidates).withColumns(prepared)
+        keyed = rows.withColumn("anchor", F.explode_outer(row_keys))
+        values = ((each, F.col(f"wanted_{each.name}")) for each in self._filters)
         tests = (F.isnull(value) | each.holds(value) for each, value in values)
         joined = self._join(keyed, wanted, "anchor")
-        return joined.where(all_of(tests)).select(*candidates.columns, "wanted.busca_id")
+        return joined.where(all_of(tests)).select(*candidates.columns, "busca_id")
 
     def totals(self, candidates: DataFrame) -> DataFrame:
         """Each search with its ``total_count`` and ``total_pages``. Only counts are shuffled."""

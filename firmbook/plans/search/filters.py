@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ class Filter:
     """An optional condition on some ``columns`` of the rows that are searched.
 
     ``value`` reads the wanted value from a search's parameters and is null if the filter is to be
-    ignored. ``holds`` compares a row with a wanted value.
+    ignored. ``holds`` compares a row with a wanted value. For that, ``prepared`` is computed once
+    per row, as a column with the filter's name.
 
     A filter with ``keys`` can be joined on. That applies a function to each distinct value with
     which the filter holds in a row, and gives the array of results.
@@ -30,6 +32,7 @@ class Filter:
     holds: Callable[[Column], Column]
     may_hold: Callable[[Sequence], Column] = lambda values: F.lit(True)
     keys: Callable[[Callable[[Column], Column]], Column] | None = None
+    prepared: Column | None = None
 
 
 def equals(column: str, value: Column) -> Filter:
@@ -44,16 +47,20 @@ def among(name: str, value: Column, array_column: str) -> Filter:
 def lists_activity(name: str, value: Column, or_main: bool = False) -> Filter:
     """The code is among the secondary activities or, with ``or_main``, is the main one."""
     listed, main = F.col("cnae_fiscal_secundaria"), F.col("cnae_fiscal")
-    codes = declared_activities() if or_main else F.array_distinct(secondary_codes())
 
     def may_hold(wanted: Sequence) -> Column:
-        return any_of([*map(listed.contains, wanted), *[main.isin(wanted)] * or_main])
-
-    def holds(code: Column) -> Column:
-        return may_hold([code]) & F.array_contains(codes, code)
-
-    columns = ("cnae_fiscal_secundaria", "cnae_fiscal")[: 1 + or_main]
-    return Filter(name, columns, value, holds, may_hold, lambda key: F.transform(codes, key))
+        is_listed = any_of(map(listed.contains, wanted))
+        return is_listed | main.isin(wanted) if or_main else is_listed
+
+    return Filter(
+        name,
+        ("cnae_fiscal_secundaria", "cnae_fiscal") if or_main else ("cnae_fiscal_secundaria",),
+        value,
+        holds=partial(F.array_contains, name),
+        may_hold=may_hold,
+        keys=partial(F.transform, name),
+        prepared=declared_activities() if or_main else F.array_distinct(secondary_codes()),
+    )
 
 
 def between(column: str, read_bound: Callable[[str], Column]) -> tuple[Filter, Filter]:

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cleaning is much work per byte, so small shuffles are still worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every change to a running plan is described for listeners, which is slow for wide rows.
+    "spark.sql.ui.explainMode": "simple",
     # Otherwise a task is started for every single month folder of a partitioned table.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The lookup streams remember every request id, which must not live on the heap.
