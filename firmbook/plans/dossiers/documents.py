@@ -60,7 +60,7 @@ def as_dossiers(documents: DataFrame) -> DataFrame:
 
 def write_json(documents: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Replace an export by a line of UTF-8 JSON per row, nulls kept; returns it as read back."""
-    return store.replace(name, documents, "json", ignoreNullFields="false", encoding="UTF-8")
+    return store.export(name, documents, "json", ignoreNullFields="false", encoding="UTF-8")
 
 
 def export_documents(

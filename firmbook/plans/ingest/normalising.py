@@ -45,5 +45,5 @@ def normalised_texts(records: DataFrame) -> DataFrame:
 
 def export_delimited(texts: DataFrame, store: TableStore, name: str = NORMALISED_EXPORT) -> str:
     """Replace the export by headerless UTF-8 files, one folder per table; returns its location."""
-    store.replace(name, texts.select("record_text", "tabela"), "text", ["tabela"], lineSep="\n")
+    store.export(name, texts.select("record_text", "tabela"), "text", ["tabela"], lineSep="\n")
     return store.location(name)

@@ -40,8 +40,9 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Re
     ``linha`` is a record's first line, and ``fields`` are neither trimmed, padded nor cut.
 
     Only a line with an odd number of quotes can start or end a record of several lines. A first
-    pass notes those few lines, so all others are parsed where they lie, without a shuffle. It also
-    shows where a quote stays open for more lines of the file's mean length than a row could hold.
+    pass notes those lines. While they are few enough to broadcast, all others are parsed where they
+    lie; beyond that, lines are shuffled once by their number. The first pass also shows where a
+    quote stays open for more lines of the file's mean length than a row could hold.
     """
     content = F.coalesce("conteudo", F.lit(b""))
     odd_line = F.when(count_quotes(content.cast("string")) % 2 == 1, F.col("linha"))

@@ -1,7 +1,5 @@
 """Moving a live store on to a new month's dump, and telling what that changed."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,7 @@ from firmbook.plans.ingest.reconciliation import verify
 from firmbook.plans.ingest.refresh import LOAD_REPORT, full_refresh
 from firmbook.plans.storage.statistics import COLUMN_STATISTICS
 from firmbook.sources.store import TableStore
-from firmbook.tables import TABLES, Table
-
-logger = logging.getLogger(__name__)
+from firmbook.tables import TABLES, TABLES_BY_NAME, Table
 
 ROLLOVER_REPORT = "rollover_report"
 
@@ -43,9 +39,8 @@ def roll_over(spark: SparkSession, dump_folder: str, store_folder: str) -> DataF
         .join(store.read(LOAD_REPORT).select("tabela", "size_bytes"), "tabela"),
     )
     verify(report, "rows_after = rows_before + added - removed")
-    for table in TABLES:
-        for folder in store.prune(table.name):
-            logger.warning("%s is superseded and can be deleted", folder)
+    for name in (*TABLES_BY_NAME, COLUMN_STATISTICS):
+        store.prune(name)
     return report
 
 

@@ -59,7 +59,7 @@ def export_prospects(registry: Registry, store: TableStore, shared_from: int = 3
     described = registry.code_lists.describe(
         prospects, municipio_desc="municipio", cnae_desc="cnae_fiscal"
     )
-    return store.replace(PROSPECT_EXPORT, described.select(*_COLUMNS))
+    return store.export(PROSPECT_EXPORT, described.select(*_COLUMNS))
 
 
 def _first_partners(registry: Registry) -> DataFrame:

@@ -66,7 +66,7 @@ def write_by_opening_month(establishments: DataFrame, store: TableStore) -> Data
         .repartitionByRange(writers, *order)
         .sortWithinPartitions(*order)
     )
-    return store.replace(
+    return store.export(
         BY_OPENING_MONTH, laid_out, partition_by=[PARTITION_COLUMN], compression="zstd"
     )
 

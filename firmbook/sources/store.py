@@ -8,6 +8,7 @@ A version can have companions, tables inside its folder that are superseded alon
 the patch, which holds upserted rows until they are worth a rewrite.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -19,6 +20,8 @@ from firmbook.operators.joins import replace_rows
 from firmbook.sources import files
 from firmbook.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 MAX_PATCH_SHARE = 0.2
 
 Rewrite = Callable[[DataFrame], object]
@@ -109,6 +112,19 @@ class TableStore:
         _written_in_this_run.add(path)
         return self.read_version(path, frame.schema, file_format)
 
+    def export(
+        self,
+        name: str,
+        frame: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **options: str,
+    ) -> DataFrame:
+        """Replace a table that other tools read, and prune it so that they find nothing stale."""
+        written = self.replace(name, frame, file_format, partition_by, **options)
+        self.prune(name)
+        return written
+
     def upsert(self, name: str, rows: DataFrame, rewrite: Rewrite | None = None) -> None:
         """Insert or replace stored ``rows`` by their first column, the table's key, in one step.
 
@@ -157,8 +173,8 @@ class TableStore:
     def prune(self, name: str, spare: int = 0) -> list[str]:
         """Remove the superseded versions and patches of a table that this run wrote.
 
-        The latest ``spare`` of each stay for readers that are still at work on them. Returns the
-        folders that other runs wrote and that could go as well; those are never touched.
+        The latest ``spare`` of each stay for readers that are still at work on them. Logs and
+        returns the folders that other runs wrote and that could go too; those are never touched.
         """
         left = []
         for table in (name, self.companion(name, _PATCH)):
@@ -169,6 +185,8 @@ class TableStore:
                     _written_in_this_run.remove(version)
                 else:
                     left.append(version)
+        if left:
+            logger.info("These folders are superseded and can be deleted: %s", " ".join(left))
         return left
 
     def _completed(self, table_pattern: str, number: str = "[0-9]*") -> list[str]:

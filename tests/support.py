@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from firmbook import registry
 from firmbook.definitions import standalone_sql
 from firmbook.operators import joins, lookups, similarity
 from firmbook.plans.search import batch
@@ -100,3 +101,5 @@ def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ENTRIES", 0)
     monkeypatch.setattr(similarity, "MAX_BROADCAST_BUCKET_ROWS", 0)
     monkeypatch.setattr(batch, "MAX_BLOCK_MATCHES", 100)
+    monkeypatch.setattr(batch, "MAX_PUSHED_DOWN_SEARCHES", 0)
+    monkeypatch.setattr(registry, "MAX_PUSHED_DOWN_KEYS", 0)

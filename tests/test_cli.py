@@ -4,7 +4,8 @@ import pytest
 
 from firmbook.catalog import find_queries
 from firmbook.cli import main
-from tests.support import write_files
+from firmbook.sources.extracts import REQUESTS
+from tests.support import write_files, write_rows
 
 ESTABLISHMENT = ";".join(["191", "1", "91", "1", "PÃO", "02", *[""] * 13, "SP", "3550", *[""] * 9])
 
@@ -25,6 +26,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_rows_that_are_not_printed_are_mentioned(firmbook, awkward_data, caplog):
+    assert len(firmbook("run", "dump_file_routing", awkward_data, "--rows", 2)) == 2
+    assert "more than these 2 rows" in caplog.text
+
+
 def test_from_dump_files_to_answers(spark, firmbook, tmp_path):
     files = {"K.ESTABELE": ESTABLISHMENT.encode("latin-1"), "K.EMPRECSV": b"191;ACME;;;10,5;01;\n"}
     dump, store = write_files(tmp_path / "dump", files), tmp_path / "store"
@@ -37,5 +43,14 @@ def test_from_dump_files_to_answers(spark, firmbook, tmp_path):
     (hit,) = firmbook("search", store, "estabelecimentos", "uf=sp", "q=P_O", "--page-size", 5)
     assert (hit["nome_fantasia"], hit["total_count"]) == ("PÃO", 1)
 
+    (response,) = firmbook("search", store, "geral", "uf= sp", "opcao_mei=?")
+    assert (response["total_count"], response["filters"]) == (1, {"mei": "?", "uf": " sp"})
+
+    asked = [{"requisicao_id": 1, "rota": "cnpj", "chave": "00.000.191/0001-91"}]
+    write_rows(tmp_path / "requests.parquet", REQUESTS, asked)
+    assert firmbook("screen", store, tmp_path / "requests.parquet")[0]["verdict"] == "active"
+    assert sum(table["changed"] for table in firmbook("rollover", dump, store)) == 0
+    assert firmbook("superseded", store) == firmbook("export-prospects", store, store) == []
+
     firmbook("run", "market_size_rollup", store, "--output", tmp_path / "rollup")
     assert spark.read.parquet(str(tmp_path / "rollup")).count() == 4

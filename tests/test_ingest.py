@@ -80,6 +80,7 @@ def test_a_refresh_stores_the_cleaned_records(spark, dump_folder, awkward_data,
     assert report["motivos"] == ("motivos", 0, 0, 0, 0, 0, 0)
     assert tuples_of(store.read("cnaes")) == [("0111301", "Edição"), ("6201501", "Programas")]
     assert by_key(full_refresh(spark, dump_folder, store.folder)) == report
+    assert store.prune("empresas") == [] and len(store.versions("empresas")) == 1
 
 
 def test_every_import_takes_oddly_named_files(spark, tmp_path, store):
@@ -189,6 +190,7 @@ def test_exported_files_read_back_as_the_normalised_fields(spark, awkward_data,
     for _ in range(2):
         export_delimited(normalised_texts(records), store, "export")
 
+    assert len(store.versions("export")) == 1
     read_back = [
         (file.parent.name.removeprefix("tabela="), fields)
         for file in files_of(store, "export")
