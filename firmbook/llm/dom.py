@@ -4,7 +4,7 @@ Whatever the markup itself declares to be something other than the article is le
 """
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -93,14 +93,13 @@ class _Open:
     in_article: bool = False
 
 
-@dataclass(eq=False)
 class _OutlineBuilder(HTMLParser):
-    stack: list[_Open] = field(default_factory=lambda: [_Open("", Node("body", "", [], []))])
-    pending: list[str] = field(default_factory=list)
-    linked: int = 0
-
-    def __post_init__(self) -> None:
-        HTMLParser.__init__(self)
+    def __init__(self) -> None:
+        super().__init__()
+        self.stack = [_Open("", Node("body", "", [], []))]
+        # The text of the current block, and how many of its characters lie in links.
+        self.pending: list[str] = []
+        self.linked = 0
 
     def finish(self) -> Node:
         self.close()
@@ -109,6 +108,7 @@ class _OutlineBuilder(HTMLParser):
         return self.stack[0].node
 
     def parse_marked_section(self, at: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as browsers do. The base class fails on sections it doesn't know."""
         return self.parse_bogus_comment(at, report)
 
     def handle_data(self, data: str) -> None:

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.operators.frames import small_frame
 from firmbook.operators.joins import lookup_join
 from firmbook.operators.ordering import number_rows
 from firmbook.operators.running import sum_before, with_running
@@ -150,9 +149,9 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _weighted(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     """The sources, stored with their ``weight``."""
     if isinstance(weights, Mapping):
-        named = small_frame(sources.sparkSession, weights.items(), "source string, weight double")
-        weighted = sources.join(named.select(_origin(), "weight"), "origin", "left")
-        return materialize(weighted.fillna(0))
+        source = F.col("origin.source")
+        named = (F.when(source.eqNullSafe(name), float(each)) for name, each in weights.items())
+        return materialize(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))
     numbered, _ = number_rows(sources, [F.col("origin.source").asc_nulls_last()], "number")
     turn = ((F.col("number") - 1) % len(weights)).cast("int")
     return numbered.withColumn("weight", F.get(F.lit([float(each) for each in weights]), turn))

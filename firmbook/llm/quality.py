@@ -65,7 +65,11 @@ def train_quality_model(
 
 
 def quality_score(model: GatedAttention, text: Column | str) -> Column:
-    """How likely a whole text is to be labelled 1. A null text scores like an empty one."""
+    """How likely a text is to be labelled 1, from 0 to 1.
+
+    Texts of any length count whole, and equal texts score alike. An empty text is one passage with
+    nothing in it, and a null text scores like an empty one.
+    """
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
@@ -80,7 +84,10 @@ def quality_score(model: GatedAttention, text: Column | str) -> Column:
 def keep_good_documents(
     documents: DataFrame, model: GatedAttention, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows whose text scores at least ``threshold``, each judged alone, with all columns."""
+    """The rows whose text scores at least ``threshold``, with all their columns.
+
+    Each row is judged by its text alone, repeated ones too. No rows give no rows.
+    """
     return documents.where(quality_score(model, "text") >= threshold)
 
 

@@ -139,8 +139,8 @@ def _send(batches: Batches, window: int) -> Batches:
         firsts, copies = _merge_equal(pa.concat_batches(parts))
         yield firsts
         # A later copy of a whole piece is a match as it stands, so its bytes stay behind.
-        settled = {"key": copies["doc_id"], **{name: copies[name] for name in copies.column_names}}
-        yield pa.record_batch(settled | {"bytes": pa.nulls(len(copies), pa.binary())})
+        settled = copies.add_column(0, "key", copies["doc_id"])
+        yield settled.append_column("bytes", pa.nulls(len(copies), pa.binary()))
 
 
 def _fields(lists: pa.ListArray) -> list[np.ndarray]:
