@@ -7,7 +7,8 @@ Cells are then joined independently.
 A cell has two zones. Its *core* reaches half the radius from the pivot, so all vectors in it are
 linked and are counted without being compared: a huge group of near copies costs linear time. The
 rest is its *rim*. How much else is pruned depends on the data; vectors without any cluster
-structure visit about half of their label's cells.
+structure visit about half of their label's cells. So that this doesn't flood the shuffle, cells are
+grouped into *districts* of about one task's size, and a vector travels to a district only once.
 """
 
 import math
@@ -29,7 +30,11 @@ _SLACK = 1e-6
 
 _SAMPLES_PER_PIVOT = 8
 _ROWS_PER_PRODUCT = 512
-_VISITORS_PER_RESIDENT = 8
+_PAIRS_PER_PRODUCT = 1 << 20
+_VISITORS_PER_RESIDENT = 4
+
+# A district's zones are the bits of a bigint.
+_MAX_DISTRICT_CELLS = 31
 
 # The ids and unit vectors of the pivots, by the hash of a label and dimension.
 Pivots = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -40,12 +45,14 @@ def near_duplicate_vectors(
     min_cosine: float = 0.93,
     cell_rows: int = 1024,
     max_pivot_bytes: int = 32 * 1024 * 1024,
+    tile_bytes: int = 8 * 1024 * 1024,
 ) -> DataFrame:
     """Link the (vec_id, embedding, label) rows of equal label with a cosine of at least the given.
 
     Returns one row per id: ``n_links``, the other vectors linked directly; ``component_id``, the
     smallest id that links lead to; and ``kept``, whether that is the row's own. Pivots are drawn
-    from a sample of ``max_pivot_bytes`` at most, one per ``cell_rows``; they never affect results.
+    from a sample of ``max_pivot_bytes`` at most, one per ``cell_rows``, and a task holds about
+    ``tile_bytes`` of resident vectors at a time. None of the three affects the result.
 
     A row links with nothing if its label is null, or if its vector is null, empty or zero or holds
     a null or non-finite number. Vectors of different lengths don't link. Equal vectors do. Rows
@@ -65,11 +72,13 @@ def near_duplicate_vectors(
     )
 
     radius = math.sqrt(2 - 2 * min_cosine)
-    affordable = max_pivot_bytes // (8 * (longest or 1) + 64)
-    sample_rows = min(math.ceil(count * _SAMPLES_PER_PIVOT / cell_rows), affordable)
-    placed = materialize(_place(distinct, _choose_pivots(distinct, sample_rows, radius), radius))
-    compared = _compared_links(placed, min_cosine, 2 * cell_rows)
-    links = materialize(compared.union(_core_links(placed)))
+    row_bytes = 8 * (longest or 1)
+    tile_rows = math.ceil(tile_bytes / row_bytes)
+    cell_rows = max(cell_rows, count * _SAMPLES_PER_PIVOT * (row_bytes + 64) // max_pivot_bytes)
+    pivots = _choose_pivots(distinct, math.ceil(count * _SAMPLES_PER_PIVOT / cell_rows), radius)
+    district_cells = min(math.ceil(tile_rows / cell_rows / 2), _MAX_DISTRICT_CELLS)
+    placed = materialize(_place(distinct, pivots, radius, district_cells))
+    links = materialize(_compared_links(placed, min_cosine, tile_rows).union(_core_links(placed)))
 
     nodes = distinct.selectExpr("content", "node", "node AS first_id", "copies")
     linked = materialize(
@@ -137,10 +146,11 @@ def _choose_pivots(distinct: DataFrame, sample_rows: int, radius: float) -> Pivo
     return pivots
 
 
-def _place(distinct: DataFrame, pivots: Pivots, radius: float) -> DataFrame:
-    """Add each vector's ``pivot``, its ``home`` zone and the zones that it ``visits``.
+def _place(distinct: DataFrame, pivots: Pivots, radius: float, district_cells: int) -> DataFrame:
+    """Add each vector's ``pivot``, ``home`` zone and ``stays``: first at home, then its visits.
 
-    Zone 2c is the rim of cell c and zone 2c + 1 its core. A label without pivots is one rim.
+    Zone 2c is the rim of cell c and zone 2c + 1 its core. A label without pivots is one rim. A stay
+    names a district and has a bit for each of the zones there.
     """
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
@@ -149,10 +159,9 @@ def _place(distinct: DataFrame, pivots: Pivots, radius: float) -> DataFrame:
         visits = np.ones((len(table), 1), bool)
         if space in shared.value:
             ids, centres = shared.value[space]
-            home, visits = zones(_unit_vectors(table["embedding"]), centres, radius)
+            home, visits = zones(_unit_vectors(table["embedding"]), centres, radius, district_cells)
             pivot = ids[home // 2]
-        lists = pa.ListArray.from_arrays(bounds_of(visits.sum(axis=1)), visits.nonzero()[1])
-        added = {"pivot": pivot, "home": home, "visits": lists}
+        added = {"pivot": pivot, "home": home, "stays": _stays(home, visits, 2 * district_cells)}
         return pa.table(dict(zip(table.column_names, table.columns)) | added)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +171,23 @@ def _place(distinct: DataFrame, pivots: Pivots, radius: float) -> DataFrame:
                     yield from placed(table.slice(start, _ROWS_PER_PRODUCT), space).to_batches()
 
     rows = distinct.drop("content")
-    added = "pivot bigint, home bigint, visits array<bigint>"
+    added = "pivot bigint, home bigint, stays array<struct<district: bigint, zones: bigint>>"
     return rows.mapInArrow(place, f"{rows.schema.toDDL()}, {added}")
 
 
-def zones(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+def _stays(home: np.ndarray, visits: np.ndarray, width: int) -> pa.ListArray:
+    by_district = np.pad(visits, ((0, 0), (0, -visits.shape[1] % width)))
+    visited = by_district.reshape(len(home), -1, width) @ (1 << np.arange(width))
+    masks = np.column_stack([1 << (home % width), visited])
+    row, column = masks.nonzero()
+    district = np.where(column == 0, home[row] // width, column - 1)
+    stays = pa.StructArray.from_arrays([district, masks[row, column]], ["district", "zones"])
+    return pa.ListArray.from_arrays(bounds_of(np.count_nonzero(masks, axis=1)), stays)
+
+
+def zones(
+    units: np.ndarray, pivots: np.ndarray, radius: float, district_cells: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own zone, and a flag for every zone in which it has to look for neighbours."""
     to_pivot = _distances(units, pivots)
     home = to_pivot.argmin(axis=1, keepdims=True)
@@ -178,9 +199,9 @@ def zones(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndar
     flatness = (_distances(pivots[home[:, 0]], pivots) + _SLACK) / (to_pivot + to_home + _SLACK)
     near_boundary = to_pivot - to_home <= 2 * radius * flatness + _SLACK
 
-    # Of two cells only one visits the other; the parity spreads the visitors evenly.
+    # Of two cells only one visits the other; their districts' parity spreads the visitors evenly.
     cell = np.arange(len(pivots))
-    its_turn = (cell < home) ^ ((cell + home) % 2 == 0)
+    its_turn = (cell < home) ^ ((cell // district_cells + home // district_cells) % 2 == 0)
     rims = np.where(cell == home, ~in_core, near_boundary & its_turn)
     cores = rims & (to_pivot <= 1.5 * radius + _SLACK)
     return (2 * home + in_core)[:, 0], np.stack([rims, cores], axis=2).reshape(len(units), -1)
@@ -199,35 +220,41 @@ def _compared_links(placed: DataFrame, min_cosine: float, tile_rows: int) -> Dat
 
     def compare(tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        is_resident, at_home = tile["resident"].to_numpy(), tile["at_home"].to_numpy()
-        residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
         links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
-        if len(residents):
-            embeddings = tile["embedding"].combine_chunks()
-            hosts = _unit_vectors(embeddings.take(residents))
-            for start in range(0, len(visitors), _ROWS_PER_PRODUCT):
-                guests = visitors[start : start + _ROWS_PER_PRODUCT]
-                close = _unit_vectors(embeddings.take(guests)) @ hosts.T >= min_cosine
-                close &= ~at_home[guests, None] | (nodes[guests, None] < nodes[residents])
-                left, right = np.nonzero(close)
-                left, right = guests[left], residents[right]
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                forest.join(left, right)
+        for left, right in _close_pairs(tile, min_cosine):
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            forest.join(left, right)
         found = pa.table({"node": nodes, "target": nodes[forest.roots], "links": links})
         return found.filter(links > 0)
 
-    stays = F.posexplode(F.array_prepend("visits", F.col("home"))).alias("stay", "zone")
-    rows = placed.select("*", stays).selectExpr(
+    rows = placed.select("*", F.posexplode("stays").alias("number", "stay")).selectExpr(
         "label",
         "size(embedding) AS dimension",
-        "zone",
-        "stay = 0 AS resident",
-        "zone = home AS at_home",
+        "stay.*",
+        "number = 0 AS resident",
+        "home",
         "node",
         "copies",
         "embedding",
     )
-    cell = ["label", "dimension", "zone"]
+    cell = ["label", "dimension", "district"]
     tiles = in_tiles(rows, cell, tile_rows, tile_rows * _VISITORS_PER_RESIDENT)
     return tiles.applyInArrow(compare, "node bigint, target bigint, links bigint")
+
+
+def _close_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lots of a tile's linked rows. Each zone's residents meet only that zone's visitors."""
+    names = ("node", "home", "zones", "resident")
+    nodes, home, masks, is_resident = (tile[name].to_numpy() for name in names)
+    units = _unit_vectors(tile["embedding"])
+    for zone in np.unique(home[is_resident]):
+        residents = np.flatnonzero(is_resident & (home == zone))
+        visitors = np.flatnonzero(~is_resident & (masks & masks[residents[0]] != 0))
+        hosts, step = units[residents], math.ceil(_PAIRS_PER_PRODUCT / len(residents))
+        for start in range(0, len(visitors), step):
+            guests = visitors[start : start + step]
+            close = np.flatnonzero(units[guests] @ hosts.T >= min_cosine)
+            left, right = guests[close // len(residents)], residents[close % len(residents)]
+            once = (home[left] != zone) | (nodes[left] < nodes[right])
+            yield left[once], right[once]

@@ -19,8 +19,11 @@ def results(frame) -> dict:
     return {row.vec_id: tuple(row[1:]) for row in frame.collect()}
 
 
-@pytest.mark.parametrize("dimension, cell_rows", [(3, 16), (6, 32), (32, 24), (6, 1024)])
-def test_links_equal_brute_force(spark, dimension, cell_rows):
+@pytest.mark.parametrize(
+    "dimension, cell_rows, tile_rows",
+    [(3, 16, 32), (6, 32, 64), (32, 24, 48), (6, 16, 100), (6, 8, 9999), (6, 1024, 2048)],
+)
+def test_links_equal_brute_force(spark, dimension, cell_rows, tile_rows):
     random = np.random.default_rng(dimension)
     scattered = random.normal(size=(500, dimension))
     near_copies = scattered[0] + random.normal(size=(250, dimension)) * random.random((250, 1)) / 2
@@ -28,7 +31,8 @@ def test_links_equal_brute_force(spark, dimension, cell_rows):
     labels = np.where(np.arange(len(vectors)) % 7 == 1, 1, 0)
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
 
-    found = near_duplicate_vectors(table(spark, rows, SCHEMA), cell_rows=cell_rows)
+    sizes = {"cell_rows": cell_rows, "tile_bytes": tile_rows * dimension * 8}
+    found = near_duplicate_vectors(table(spark, rows, SCHEMA), **sizes)
 
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
     smallest = smallest_linked(range(len(vectors)), zip(*linked.nonzero()))
