@@ -63,18 +63,18 @@ def near_duplicate_vectors(
         raise ValueError("min_cosine must lie between -1 and 1")
     rows = embeddings.select("vec_id", "label", "embedding")
     vectors = _with_content_key(one_row_per_id(rows, "vec_id", "label", "embedding"))
-    distinct, (count, longest) = materialize_observing(
+    distinct, (count, longest, usual) = materialize_observing(
         vectors.where("content IS NOT NULL")
         .groupBy("content", "label", "embedding")
         .agg(F.min("vec_id").cast("bigint").alias("node"), F.count("*").alias("copies"))
         .withColumn("space", F.xxhash64("label", F.size("embedding"))),
-        F.struct(F.count("*"), F.max(F.size("embedding"))),
+        F.struct(F.count("*"), F.max(F.size("embedding")), F.avg(F.size("embedding"))),
     )
 
     radius = math.sqrt(2 - 2 * min_cosine)
-    row_bytes = 8 * (longest or 1)
-    tile_rows = math.ceil(tile_bytes / row_bytes)
-    cell_rows = max(cell_rows, count * _SAMPLES_PER_PIVOT * (row_bytes + 64) // max_pivot_bytes)
+    tile_rows = math.ceil(tile_bytes / 8 / (usual or 1))
+    bytes_per_pivot = _SAMPLES_PER_PIVOT * (8 * (longest or 1) + 64)
+    cell_rows = max(cell_rows, math.ceil(count * bytes_per_pivot / max_pivot_bytes))
     pivots = _choose_pivots(distinct, math.ceil(count * _SAMPLES_PER_PIVOT / cell_rows), radius)
     district_cells = min(math.ceil(tile_rows / cell_rows / 2), _MAX_DISTRICT_CELLS)
     placed = materialize(_place(distinct, pivots, radius, district_cells))
