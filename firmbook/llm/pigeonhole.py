@@ -26,28 +26,31 @@ BITS = 64
 # Shuffling one probe takes about as long as verifying this many candidates.
 _PROBE_COST = 50
 
+# With more than so many, a third of the bits meets more chance candidates than half takes probes.
+_FINGERPRINTS_FOR_TWO_PARTS = 2 * 10**9
+
 _PAIRS_PER_STEP = 1 << 20
-_PROBES_PER_ENTRY = 32
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, parts: int = 3, cell_rows: int = 2048
+    fingerprints: DataFrame, max_distance: int, parts: int | None = None, cell_rows: int = 2048
 ) -> DataFrame:
     """(node, target) edges that connect just what all pairs within ``max_distance`` connect.
 
-    ``fingerprints`` is stored and has distinct values in ``node``. Three ``parts`` suit up to a few
-    billion of them; beyond that two are cheaper. Neither they nor ``cell_rows`` affect the result.
+    ``fingerprints`` is stored and has distinct values in ``node``. Neither the number of ``parts``
+    nor the entries per cell, ``cell_rows``, affect the result.
     """
-    if not 2 <= parts <= BITS // 2:
-        raise ValueError(f"parts must be 2 to {BITS // 2}")
     nodes = fingerprints.select("node")
     count, correlation = _bit_correlation(nodes)
+    parts = parts or (3 if count < _FINGERPRINTS_FOR_TWO_PARTS else 2)
+    if not 2 <= parts <= BITS // 2:
+        raise ValueError(f"parts must be 2 to {BITS // 2}")
     layout = group_bits(correlation, parts)
     plans = materialize(_probe_plans(nodes, layout, max_distance))
 
     entries = plans.selectExpr("node", "part", "signature", "true AS resident")
-    masks = _flips(len(layout[0]), plans.agg(F.max("threshold")).first()[0] or 0)
-    flips = F.from_json(F.lit(json.dumps(masks)), "array<bigint>")
+    widest, probes_per_entry = plans.agg(F.max("threshold"), F.ceil(F.avg("probes"))).first()
+    flips = F.from_json(F.lit(json.dumps(_flips(len(layout[0]), widest or 0))), "array<bigint>")
     probes = (
         plans.withColumn("flip", F.explode(F.slice(flips, 1, "probes")))
         .where(F.expr("shiftright(flip, width) = 0"))
@@ -64,7 +67,7 @@ def hamming_links(
     def verify(tile: pa.Table) -> pa.Table:
         return _verified(tile, max_distance)
 
-    tiles = in_tiles(rows, ["cell"], 2 * cell_rows, 2 * cell_rows * _PROBES_PER_ENTRY)
+    tiles = in_tiles(rows, ["cell"], 2 * cell_rows, 4 * cell_rows * (probes_per_entry or 1))
     return tiles.applyInArrow(verify, "node bigint, target bigint")
 
 
