@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.operators.joins import lookup_join
-from firmbook.sources.scratch import materialize_observing
+from firmbook.sources.scratch import materialize
 
-_SMOOTHING = 0.05
+# Every word counts as seen so many more times, spread over the labels like all words together.
+# A rare word therefore says a little, and a frequent one much.
+_SMOOTHING = 20
 
 
 def with_likeliest_label(examples: DataFrame, training: DataFrame, key: str) -> DataFrame:
@@ -18,18 +20,19 @@ def with_likeliest_label(examples: DataFrame, training: DataFrame, key: str) ->
     sizes = training.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).collect()
     if not sizes:
         return examples.withColumn("predicted", F.lit(None).cast(training.schema["label"].dataType))
-    labels, rows, words = map(F.lit, map(list, zip(*sorted(sizes))))
+    labels, rows, words = map(list, zip(*sorted(sizes)))
+    assumed = F.lit([_SMOOTHING * count / max(sum(words), 1) for count in words])
 
-    # A word's evidence for a label is how much likelier it is there than a word never seen there.
-    evidence = F.struct("label", F.log1p(F.col("count") / _SMOOTHING))
-    model, vocabulary = materialize_observing(
+    def evidence(label: Column, assumed_count: Column) -> Column:
+        return F.log1p(F.zeroifnull(F.try_divide(F.col("seen")[label], assumed_count)))
+
+    model = materialize(
         training.select("label", F.explode("words").alias("word"))
         .groupBy("word", "label")
         .count()
         .groupBy("word")
-        .agg(F.map_from_entries(F.collect_list(evidence)).alias("seen"))
-        .select("word", F.transform(labels, lambda at: F.col("seen")[at]).alias("evidence")),
-        F.count("*"),
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("seen"))
+        .select("word", F.zip_with(F.lit(labels), assumed, evidence).alias("evidence"))
     )
     known = (
         lookup_join(examples.select(key, F.explode("words").alias("word")), model, on=["word"])
@@ -38,13 +41,9 @@ def with_likeliest_label(examples: DataFrame, training: DataFrame, key: str) ->
     )
 
     def score(count: Column, at: Column) -> Column:
-        unseen = -F.log(F.get(words, at) / _SMOOTHING + vocabulary)
-        return F.aggregate(
-            F.coalesce("known", F.array()),
-            F.log(count),
-            lambda total, word: total + unseen + F.coalesce(F.get(word, at), F.lit(0.0)),
-        )
+        own_words = F.coalesce("known", F.array())
+        return F.aggregate(own_words, F.log(count), lambda total, word: total + F.get(word, at))
 
     best = F.array_position("scores", F.array_max("scores")).cast("int")
-    scored = examples.join(known, key, "left").withColumn("scores", F.transform(rows, score))
-    return scored.select(*examples.columns, F.element_at(labels, best).alias("predicted"))
+    scored = examples.join(known, key, "left").withColumn("scores", F.transform(F.lit(rows), score))
+    return scored.select(*examples.columns, F.element_at(F.lit(labels), best).alias("predicted"))

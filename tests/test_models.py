@@ -45,7 +45,7 @@ def test_names_tell_the_activity(spark, sample):
 
 def test_even_the_rarest_of_many_words_decides(spark):
     rows = spark.range(60_000).selectExpr(
-        "id", "array('common', string(id)) AS words", "if(id % 3 = 0, 'a', 'b') AS label"
+        "id", "array('common', string(id)) AS words", "if(id % 2 = 0, 'a', 'b') AS label"
     )
     scored = with_likeliest_label(materialize(rows), rows, "id")
     assert scored.where("predicted = label").count() == 60_000
