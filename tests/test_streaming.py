@@ -124,6 +124,20 @@ def test_dump_files_are_staged_once_whatever_their_names_and_the_stops(store, tm
     assert staged == dict.fromkeys([*awkward.ODDLY_NAMED, "A.CNAECSV"], 1)
 
 
+def test_a_running_stream_picks_up_later_files(store, tmp_path):
+    folder = write_files(tmp_path / "dump", {".K.EMPRECSV": b"1;A"})
+    stream = dump_ingest.start_dump_ingest(folder, store, interval="200 milliseconds")
+    try:
+        stream.awaitTermination(1)
+        Path(folder, ".K.EMPRECSV").rename(Path(folder, "K.EMPRECSV"))
+        for _ in range(120):
+            if store.holds(dump_ingest.ARRIVED_FILES) or stream.awaitTermination(1):
+                break
+    finally:
+        stream.stop()
+    assert dump_ingest.staged_files(store).collect() == [("K.EMPRECSV", "empresas", 1, 1, 0, 2)]
+
+
 def test_dump_ingest(awkward_data, store, tmp_path):
     files = list(awkward.dump_files().items())
     run_with_restarts(
