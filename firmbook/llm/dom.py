@@ -47,6 +47,7 @@ _LAYOUT_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # As in browsers, elements nested deeper than this become siblings. No text is lost.
@@ -102,7 +103,9 @@ class _OutlineBuilder(HTMLParser):
         self.linked = 0
 
     def finish(self) -> Node:
-        self.close()
+        # Browsers drop markup that never ends. The base class would retry it in quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._close_from(1)
         self._end_block()
         return self.stack[0].node

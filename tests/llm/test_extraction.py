@@ -104,6 +104,11 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("ending", ["<a ", "<!--", "</", "<?"])
+def test_markup_that_never_ends_is_dropped_at_once(ending):
+    assert alone("<p>Cut off &amp" + ending * 100_000) == "Cut off &"
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_tag_soup_never_fails(seed):
     generator = random.Random(seed)
