@@ -48,6 +48,8 @@ _COMBINED_BYTES = 8 * 1024 * 1024
 _CACHED_BYTES = 64 * 1024
 _CACHED_SUFFIXES = 8192
 
+_STRETCHES_PER_SPLIT = 4096
+
 _SPANS = "doc_id bigint, start bigint, end bigint"
 
 
@@ -135,12 +137,20 @@ def _anchors(batches: Batches, window: int) -> Batches:
 def _send(batches: Batches, window: int) -> Batches:
     """The bytes of the wanted stretches as *pieces*, keyed so that equal windows will meet."""
     for batch in small_batches(batches, _COMBINED_BYTES):
-        parts = [_pieces(part, window) for part in small_batches([batch], _CACHED_BYTES)]
-        firsts, copies = _merge_equal(pa.concat_batches(parts))
-        yield firsts
-        # A later copy of a whole piece is a match as it stands, so its bytes stay behind.
-        settled = copies.add_column(0, "key", copies["doc_id"])
-        yield settled.append_column("bytes", pa.nulls(len(copies), pa.binary()))
+        whole, copies = _merge_equal(_whole_stretches(batch, window))
+        is_crowded = whole["slices"].to_numpy() > 1
+        yield from (whole.filter(~is_crowded).drop_columns("slices"), _settled(copies))
+        crowded = whole.filter(is_crowded)
+        for first in range(0, len(crowded), _STRETCHES_PER_SPLIT):
+            lot = crowded.slice(first, _STRETCHES_PER_SPLIT)
+            shares, copies = _merge_equal(_shares(lot, window))
+            yield from (shares, _settled(copies))
+
+
+def _settled(copies: pa.RecordBatch) -> pa.RecordBatch:
+    """A later copy of a whole piece is a match as it stands, so its bytes stay behind."""
+    keyed = copies.add_column(0, "key", copies["doc_id"])
+    return keyed.append_column("bytes", pa.nulls(len(copies), pa.binary()))
 
 
 def _fields(lists: pa.ListArray) -> list[np.ndarray]:
@@ -148,43 +158,41 @@ def _fields(lists: pa.ListArray) -> list[np.ndarray]:
     return [field.to_numpy() for field in lists.flatten().flatten()]
 
 
-def _pieces(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _excerpts(data: np.ndarray, at: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> dict:
+    """The span and bytes of pieces that lie ``at`` places in the data and ``start`` in a text."""
+    longest = lengths.max()
+    rows = sliding_window_view(np.pad(data, (0, longest)), longest)[at]
+    content = binary_array(rows[np.arange(longest) < lengths[:, None]], bounds_of(lengths))
+    return {"start": start, "end": start + lengths, "bytes": content}
+
+
+def _whole_stretches(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, bounds = flat_bytes(batch["text"])
     text = pc.list_parent_indices(batch["stretches"]).to_numpy()
-    key, start, windows, slices = _fields(batch["stretches"])
-    if (slices > 1).any():
-        hashes = string_hashes(data, window)
-        stretch, share, skipped, windows = _shares(hashes, bounds[text] + start, windows, slices)
-        text, key, start = text[stretch], key[stretch] + share, start[stretch] + skipped
-    lengths = windows + window - 1
-    longest = lengths.max()
-    rows = sliding_window_view(np.pad(data, (0, longest)), longest)[bounds[text] + start]
-    content = rows[np.arange(rows.shape[1]) < lengths[:, None]]
-    return pa.record_batch(
-        {
-            "key": key,
-            "doc_id": batch["doc_id"].take(text),
-            "start": start,
-            "end": start + lengths,
-            "bytes": binary_array(content, bounds_of(lengths)),
-        }
-    )
+    anchor, start, windows, slices = _fields(batch["stretches"])
+    excerpts = _excerpts(data, bounds[text] + start, start, windows + window - 1)
+    doc_id = batch["doc_id"].take(text)
+    return pa.record_batch({"key": anchor, "doc_id": doc_id, **excerpts, "slices": slices})
 
 
-def _shares(
-    hashes: np.ndarray, starts: np.ndarray, windows: np.ndarray, slices: np.ndarray
-) -> tuple[np.ndarray, ...]:
+def _shares(stretches: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Deal the windows of each stretch into its anchor's slices by their own hashes.
 
-    Returns the stretch, the slice, and the first and number of the windows that span its share.
+    Each slice gets the piece from its first to its last window in the stretch.
     """
-    stretch, place = members(windows)
-    own = scrambled(hashes[starts[stretch] + place].view(np.uint64))
-    share = (own >> np.uint64(24)).view(np.int64) % slices[stretch]
+    key, start, slices = (stretches[name].to_numpy() for name in ("key", "start", "slices"))
+    data, bounds = flat_bytes(stretches["bytes"])
+    stretch, place = members(np.diff(bounds) - window + 1)
+    hashes = scrambled(string_hashes(data, window)[bounds[stretch] + place].view(np.uint64))
+    share = (hashes >> np.uint64(24)).view(np.int64) % slices[stretch]
     order = np.lexsort((share, stretch))
     cuts = run_starts((stretch * slices.max() + share)[order])
     first, last = order[cuts], order[np.append(cuts[1:], len(order)) - 1]
-    return stretch[first], share[first], place[first], place[last] - place[first] + 1
+
+    own, skipped = stretch[first], place[first]
+    excerpts = _excerpts(data, bounds[own] + skipped, start[own] + skipped, last - first + window)
+    doc_id = stretches["doc_id"].take(own)
+    return pa.record_batch({"key": key[own] + share[first], "doc_id": doc_id, **excerpts})
 
 
 def _merge_equal(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -195,7 +203,7 @@ def _merge_equal(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     key_number = np.searchsorted(key[order], key[order])
     is_first = np.zeros(len(order), bool)
     is_first[np.unique(key_number * len(order) + content[order], return_index=True)[1]] = True
-    spans = pieces.drop_columns(["key", "bytes"])
+    spans = pieces.select(["doc_id", "start", "end"])
     return pieces.take(order[is_first]), spans.take(order[~is_first])
 
 
