@@ -1,5 +1,6 @@
 """Joins that check sizes before broadcasting and split hot keys among tasks."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ _SINGLE_TASK_BYTES = 32 * 1024 * 1024
 # So many slices already load all tasks evenly; more would only repeat the other side more often.
 _SLICES_PER_PARTITION = 16
 
+_UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -120,7 +123,7 @@ def salted_join(
             return counted.withColumn("_slice", choice).drop("_key", "_slices")
 
         slices = F.coalesce("_slices", F.lit(1))
-        many = sliced(many, F.pmod(F.hash(*many.columns), slices))
+        many = sliced(many, F.pmod(_content_hash(many), slices))
         others = [sliced(other, F.explode(F.sequence(F.lit(0), slices - 1))) for other in others]
         keys.append("_slice")
     for other in others:
@@ -128,6 +131,11 @@ def salted_join(
     return many.drop("_slice")
 
 
+def _content_hash(frame: DataFrame) -> Column:
+    """A hash of all columns but those that hold maps or variants, which Spark can't hash."""
+    return F.hash(*(name for name, kind in frame.dtypes if not _UNHASHABLE_TYPE.search(kind)))
+
+
 def lookup_join(
     many: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -28,6 +28,13 @@ def test_a_salted_join_equals_a_plain_one(shuffling, as_if_large, how):
     assert tuples_of(salted) == tuples_of(many.join(other, "key", how))
 
 
+def test_rows_with_maps_and_variants_can_be_salted(shuffling, as_if_large):
+    unhashable = "struct(map(id, 1)) AS tags", "parse_json('1') AS extra"
+    many = shuffling.range(100).selectExpr("0L AS key", "id", *unhashable)
+    joined = joins.salted_join(many, shuffling.range(2).toDF("key"), on=["key"])
+    assert sorted(row.id for row in joined.collect()) == list(range(100))
+
+
 def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(shuffling):
     rows = 1_500_000
     many = shuffling.range(rows).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
