@@ -12,6 +12,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,10 +24,13 @@ from firmbook.sources.scratch import scratch_path
 logger = logging.getLogger(__name__)
 
 MAX_PATCH_SHARE = 0.2
+MAX_LOOSE_BATCHES = 16
 
 Rewrite = Callable[[DataFrame], object]
 
 _PATCH = "patch"
+# A batch folder whose name ends like this also holds the rows of all earlier batches.
+_MERGED = "-merged"
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -53,7 +57,7 @@ class TableStore:
     def versions(self, name: str) -> dict[int, str]:
         """The folders of a table's completed writes by their number, oldest first."""
         folders = self._completed(files.escape_glob(f"{self.folder}/{name}"))
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+        return {_number(folder): folder for folder in folders}
 
     def holds(self, name: str) -> bool:
         return bool(self.versions(name))
@@ -108,8 +112,7 @@ class TableStore:
         The new version's location ends in ``tag``.
         """
         path = self._new_path(name, max(self.versions(name), default=0) + 1) + tag
-        self._write(frame, path, file_format, partition_by, options)
-        _written_in_this_run.add(path)
+        self._write(frame, path, file_format, partition_by, **options)
         return self.read_version(path, frame.schema, file_format)
 
     def export(
@@ -152,7 +155,7 @@ class TableStore:
     def append_batch(self, name: str, batch_id: int, frame: DataFrame) -> None:
         """Add a stream's micro-batch to an append-only table, unless it is already there."""
         if not self._completed(files.escape_glob(f"{self.folder}/{name}"), f"{batch_id:08d}"):
-            self._write(frame, self._new_path(name, batch_id), "parquet", (), {})
+            self._write(frame, self._new_path(name, batch_id))
 
     def read_batches(
         self, name: str, schema: StructType | str, parts: Sequence[object] | None = None
@@ -163,9 +166,25 @@ class TableStore:
         """
         table = files.escape_glob(f"{self.folder}/{name}")
         patterns = [table] if parts is None else [f"{table}/{part}" for part in parts]
-        batches = (batch for pattern in patterns for batch in self._completed(pattern))
+        batches = _live([batch for pattern in patterns for batch in self._completed(pattern)])
         return self.spark.read.schema(schema).parquet(*map(files.escape_glob, batches))
 
+    def merge_batches(
+        self, name: str, schema: StructType | str, condense: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Once an append-only table has many batches, replace them by one with ``condense``'s rows.
+
+        They stay until the next merge, for readers that are still at work on them. Then those that
+        this run wrote are removed.
+        """
+        batches = self._completed(files.escape_glob(f"{self.folder}/{name}"))
+        live = _live(batches)
+        if len(live) > MAX_LOOSE_BATCHES:
+            merged = condense(self.read_batches(name, schema))
+            self._write(merged, self._new_path(name, _number(live[-1])) + _MERGED)
+            for batch in _written_in_this_run.intersection(batches).difference(live):
+                self._remove(batch)
+
     def checkpoint_location(self, stream_name: str) -> str:
         """Where a stream that writes to this store keeps its progress."""
         return f"{self.folder}/_checkpoints/{stream_name}"
@@ -180,15 +199,18 @@ class TableStore:
         for table in (name, self.companion(name, _PATCH)):
             for version in list(self.versions(table).values())[: -1 - spare]:
                 if version in _written_in_this_run:
-                    file_system, hadoop_path = files.locate(self.spark, version)
-                    file_system.delete(hadoop_path, True)
-                    _written_in_this_run.remove(version)
+                    self._remove(version)
                 else:
                     left.append(version)
         if left:
             logger.info("These folders are superseded and can be deleted: %s", " ".join(left))
         return left
 
+    def _remove(self, own_folder: str) -> None:
+        _written_in_this_run.remove(own_folder)
+        file_system, hadoop_path = files.locate(self.spark, own_folder)
+        file_system.delete(hadoop_path, True)
+
     def _completed(self, table_pattern: str, number: str = "[0-9]*") -> list[str]:
         markers = files.glob(self.spark, f"{table_pattern}/{number}-*/{_MARKER}")
         return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
@@ -198,8 +220,28 @@ class TableStore:
 
     @staticmethod
     def _write(
-        frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str], options: dict
+        frame: DataFrame,
+        path: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **options: str,
     ) -> None:
         compression = {"compression": "zstd"} if file_format == "parquet" else {}
         writer = frame.write.options(**(compression | options | _WRITE_MARKER))
         writer.partitionBy(*partition_by).save(path, file_format)
+        _written_in_this_run.add(path)
+
+
+def _number(folder: str) -> int:
+    return int(basename(folder).partition("-")[0])
+
+
+def _live(batches: Sequence[str]) -> list[str]:
+    """Of some tables' batch folders, oldest first, those that no merged one has replaced."""
+    merged = {dirname(batch): batch for batch in batches if batch.endswith(_MERGED)}
+
+    def is_live(batch: str) -> bool:
+        latest = merged.get(dirname(batch), batch)
+        return batch == latest or _number(batch) > _number(latest)
+
+    return list(filter(is_live, batches))

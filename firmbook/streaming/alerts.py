@@ -1,5 +1,7 @@
 """Alerting clients when an establishment they looked up turns out to be in trouble."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +46,8 @@ def start_watch_alerts(
     Either side may be any amount late, which would make the state of a stream-to-stream join grow
     forever, with a much-watched id in one partition. Events and alerts are logged by period of
     ``watch_days`` instead. A batch reads only its own periods and their neighbours, recomputes the
-    alerts of the ids it touches there, and writes those that are new or changed.
+    alerts of the ids it touches there, and writes those that are new or changed. A period's small
+    batches are merged as they pile up, so the number of files that a batch opens stays bounded.
     """
     lookups = id_lookups(requests, "cliente_id", "momento").dropna()
     warnings = (
@@ -54,17 +57,19 @@ def start_watch_alerts(
     )
     period = _period(watch_days)
 
-    def append(name: str, batch_id: int, rows: DataFrame) -> None:
+    def append(name: str, batch_id: int, rows: DataFrame, condense: Callable) -> None:
         stored = materialize(rows, "period")
 
         def append_period(number: int) -> None:
             own = stored.where(F.col("period") == number).drop("period")
             store.append_batch(f"{name}/{number}", batch_id, own)
+            store.merge_batches(f"{name}/{number}", own.schema, condense)
 
         run_concurrently(store.spark, append_period, _values(stored.select("period")))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        append(WATCH_EVENTS, batch_id, batch.withColumn("period", period))
+        dated = batch.withColumn("period", period)
+        append(WATCH_EVENTS, batch_id, dated, lambda log: log.distinct())
         reach = F.isnotnull("requisicao_id").cast("int")
         affected = _values(batch.select(F.explode(F.sequence(period, period + reach))))
         needed = sorted({*affected, *(number - 1 for number in affected)})
@@ -73,16 +78,20 @@ def start_watch_alerts(
         touched = materialize(restrict_to(events, batch.select("cnpj")).distinct())
         written = store.read_batches(ALERTS, _ALERT_SCHEMA, affected)
         changed = _match_events(touched, watch_days).join(written, written.columns, "left_anti")
-        append(ALERTS, batch_id, changed)
+        append(ALERTS, batch_id, changed, _latest_alerts)
 
     return start_stream(union_all([lookups, warnings]), store, ALERTS, alert, interval)
 
 
 def watch_alerts(store: TableStore) -> DataFrame:
-    """The current alerts. Late lookups only add to an alert, so its greatest row is the latest."""
+    """The current alerts."""
+    return _latest_alerts(store.read_batches(ALERTS, _ALERT_SCHEMA, parts=["*"]))
+
+
+def _latest_alerts(log: DataFrame) -> DataFrame:
+    """Late lookups only add to an alert, so its greatest row is the latest."""
     return (
-        store.read_batches(ALERTS, _ALERT_SCHEMA, parts=["*"])
-        .groupBy(*_ALERT_KEY)
+        log.groupBy(*_ALERT_KEY)
         .agg(F.max(F.struct("lookups", "last_requisicao_id")).alias("latest"))
         .select(*_ALERT_KEY, "latest.*")
     )

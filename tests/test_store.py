@@ -72,6 +72,23 @@ def test_a_batch_is_appended_once(spark, store):
     assert store.read_batches("log", "id bigint").count() == 4
 
 
+def test_merged_batches_keep_each_row_once_and_free_only_this_run(spark, store, monkeypatch):
+    monkeypatch.setattr("firmbook.sources.store.MAX_LOOSE_BATCHES", 2)
+    from_another_run = f"{store.folder}/log/a/00000000-earlier"
+    spark.range(1).write.parquet(from_another_run)
+    store.append_batch("log/b", 1, spark.range(9, 10))
+
+    # Batches 2 and 4 are replayed just after they were merged.
+    for batch_id in (1, 2, 2, 3, 4, 4, 5, 6, 7, 8):
+        store.append_batch("log/a", batch_id, spark.range(batch_id, batch_id + 1))
+        before = store.read_batches("log/a", "id bigint")
+        store.merge_batches("log/a", "id bigint", lambda log: log)
+        assert before.count() == batch_id + 1
+
+    assert tuples_of(store.read_batches("log", "id bigint", ["*"])) == [(at,) for at in range(10)]
+    assert list(store.versions("log/a")) == [0, 6, 7, 8]
+
+
 def test_only_versions_of_this_run_are_pruned(spark, store):
     from_another_run = f"{store.folder}/numbers/00000001-earlier"
     spark.range(1).write.parquet(from_another_run)

@@ -9,6 +9,7 @@ import pytest
 from firmbook import StoredRegistry
 from firmbook.operators.joins import restrict_to
 from firmbook.sources.extracts import DELIVERIES, REQUESTS, stream_extract
+from firmbook.sources.store import MAX_LOOSE_BATCHES
 from firmbook.streaming import alerts, dump_ingest, lookups, upserts
 from firmbook.tables import ESTABLISHMENTS
 from tests import awkward
@@ -74,7 +75,10 @@ def test_daily_usage(awkward_data, store, deliver_half, arriving):
     assert_same_rows(rows_of(lookups.daily_usage(store)), expected)
 
 
-def test_watch_alerts(awkward_data, store, deliver_half, arriving):
+@pytest.mark.parametrize("loose_batches", [0, MAX_LOOSE_BATCHES])
+def test_watch_alerts(awkward_data, store, deliver_half, arriving, monkeypatch, loose_batches):
+    monkeypatch.setattr("firmbook.sources.store.MAX_LOOSE_BATCHES", loose_batches)
+
     def start():
         return alerts.start_watch_alerts(arriving(REQUESTS), arriving(DELIVERIES), store)
 
