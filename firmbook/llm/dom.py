@@ -46,6 +46,17 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
+# Some sites put a whole page into a form, or into a column named like "content-sidebar-wrap".
+_FRAME_WORDS = frozenset(("form", "sidebar"))
+_MIN_FRAMED_CHARS = 200
+
+# What the heading above readers' comments says, in English, Spanish, Portuguese, French and German.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(leave a (comment|reply)|(readers?'? |user )?(comments?|replies|responses)"
+    r"|coment[aá]rios?|commentaires?|kommentare?)[\W\d]*",
+    re.IGNORECASE,
+)
+
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -75,6 +86,9 @@ class Node(NamedTuple):
     def all_blocks(self) -> list[tuple[str, int]]:
         return self.blocks or [block for child in self.children for block in child.all_blocks()]
 
+    def plain_chars(self) -> int:
+        return sum(plain for _, plain in self.all_blocks())
+
 
 def parse_outline(html: str) -> Node:
     """The outline of any text at all, with references decoded and white space normalised."""
@@ -101,6 +115,8 @@ class _OutlineBuilder(HTMLParser):
         # The text of the current block, and how many of its characters lie in links.
         self.pending: list[str] = []
         self.linked = 0
+        # Furniture that was left out although it looks like an article.
+        self.frames: list[Node] = []
 
     def finish(self) -> Node:
         # Browsers drop markup that never ends. The base class would retry it in quadratic time.
@@ -108,7 +124,12 @@ class _OutlineBuilder(HTMLParser):
             self.close()
         self._close_from(1)
         self._end_block()
-        return self.stack[0].node
+        body = self.stack[0].node
+        if self.frames and not any(map(body.holds, ("article", "main"))):
+            largest = max(self.frames, key=Node.plain_chars)
+            if largest.plain_chars() > body.plain_chars():
+                body.children.append(largest)
+        return body
 
     def parse_marked_section(self, at: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do. The base class fails on sections it doesn't know."""
@@ -165,8 +186,10 @@ class _OutlineBuilder(HTMLParser):
                 continue
             self._end_block()
             closed = self.stack.pop()
-            for node in _worth_keeping(closed):
+            for node in (kept := _worth_keeping(closed)):
                 self._attach(node)
+            if not kept and _may_frame_article(closed.node):
+                self.frames.append(closed.node)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.pending).split()):
@@ -202,6 +225,8 @@ def _is_furniture(tag: str, names: list[list[str]]) -> bool:
 def _worth_keeping(closed: _Open) -> list[Node]:
     """Furniture goes, unless it wraps the whole article. An article's header leaves its title."""
     node = closed.node
+    if _is_comment_thread(node):
+        return []
     if not closed.is_furniture or node.holds("main") or all(map(node.holds, ("article", "h1"))):
         return [node]
     words = {node.tag, *node.names.split("-")}
@@ -209,6 +234,26 @@ def _worth_keeping(closed: _Open) -> list[Node]:
     return _headings(node) if is_own_header else []
 
 
+def _is_comment_thread(node: Node) -> bool:
+    """A heading that announces comments, over boxes or a list instead of prose of its own."""
+    if not node.children or node.children[0].tag not in HEADINGS:
+        return False
+    heading, *entries = node.children
+    return (
+        bool(_COMMENTS_HEADING.fullmatch(heading.all_blocks()[0][0]))
+        and not any(entry.tag in (TEXT, "p", "pre") for entry in entries)
+        and not node.holds("h1")
+    )
+
+
+def _may_frame_article(node: Node) -> bool:
+    return (
+        not _FRAME_WORDS.isdisjoint({node.tag, *node.names.split("-")})
+        and node.holds("h1")
+        and node.plain_chars() >= _MIN_FRAMED_CHARS
+    )
+
+
 def _headings(node: Node) -> list[Node]:
     if node.tag in HEADINGS:
         return [node]

@@ -8,7 +8,7 @@ the part of it that the wrapper shows to be the main slot is the content.
 import math
 from collections import Counter
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, pairwise
 
 from firmbook.llm.dom import HEADINGS, PROSE, Node
 
@@ -24,6 +24,11 @@ _MIN_NOVELTY = 0.2
 # title and an element that declares the article.
 _NEEDED_SHARES = (0.7, 0.25, 0)
 
+# A container after the main one continues the article if it has the same name and this share of
+# its content, or as much content while the main one is only a title with a lead and a byline.
+_SEQUEL_SHARE = 0.25
+_MAX_INTRODUCTION_BLOCKS = 3
+
 # Templates frame content. The middle of a longer list of children is content without a match.
 _ALIGNED_AT_EACH_END = 64
 
@@ -152,25 +157,49 @@ def _remove_template(node: _Filled) -> int:
 
 
 def _main_nodes(node: _Filled) -> list[_Filled]:
-    """The deepest branch with the main content, after the title that stands just before it."""
+    """The deepest branch with the main content, between its title and what continues it."""
     best = None if node.slot.tag == "article" else _main_child(node)
     if best is None:
         return [node]
     at = node.children.index(best)
     before = [] if best.holds("h1") else node.children[max(at - 1, 0) : at]
     titles = [child for child in before if child.slot.tag in HEADINGS or child.holds("h1")]
-    return titles + _main_nodes(best)
+    parts = [best]
+    for child in node.children[at + 1 :]:
+        if not _continues(parts, child):
+            break
+        parts.append(child)
+    return titles + _main_nodes(best) + parts[1:]
+
+
+def _continues(parts: list[_Filled], other: _Filled) -> bool:
+    """Whether a container goes on with an article whose end the markup doesn't declare."""
+    main, last = parts[0], parts[-1].slot
+    if main.holds("article", "main") or not other.children or other.children[0].slot.tag != "p":
+        return False
+    if last.names and (last.tag, last.names) == (other.slot.tag, other.slot.names):
+        return other.slot.content >= _SEQUEL_SHARE * main.slot.content
+    is_introduction = len(parts) == 1 and len(main.all_blocks()) <= _MAX_INTRODUCTION_BLOCKS
+    return is_introduction and other.slot.content >= main.slot.content
 
 
 def _main_child(node: _Filled) -> _Filled | None:
     """The container with enough of the content, which is less the more else speaks for it."""
     has_own_prose = any(child.slot.tag in ("p", "h1") for child in node.children)
+
+    def has_enough(child: _Filled, following: _Filled | None, signs: int) -> bool:
+        if child.slot.content >= _NEEDED_SHARES[signs] * node.slot.content:
+            return True
+        if not (signs and following and _continues([child], following)):
+            return False
+        return child.slot.content + following.slot.content >= _NEEDED_SHARES[0] * node.slot.content
+
     ranked = [
         (signs, child.slot.content, child)
-        for child in node.children
+        for child, following in pairwise([*node.children, None])
         if child.slot.tag not in PROSE
         and ((signs := child.holds("article", "main") + child.holds("h1")) or not has_own_prose)
-        and child.slot.content >= _NEEDED_SHARES[signs] * node.slot.content
+        and has_enough(child, following, signs)
     ]
     return max(ranked, key=lambda entry: entry[:2])[2] if ranked else None
 

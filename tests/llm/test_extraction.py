@@ -73,6 +73,41 @@ def test_layouts_of_a_page_that_is_alone_on_its_host(layout):
     assert alone(layout.format(title=title, body=body, noise=prose(9, 0))) == "\n".join(article(3))
 
 
+@pytest.mark.parametrize("pages", [1, 8])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form><nav>{noise}</nav><div>{title}{lead}{body}</div><input name='q'></form>",
+        "<div class='content-sidebar-wrap'><div>{title}{lead}{body}</div><aside>{noise}</div>",
+        "<div>{title}{lead}{body}</div><form><h1>Write to us</h1>{noise}</form>",
+        "<div class='x'>{title}{lead}</div><div id='ad'>{noise}</div><div class='x'>{body}</div>",
+        "<div class='x'>{title}{lead}</div><div class='y'>{body}</div><div>{noise}</div>",
+        "<div class='x'>{title}{lead}{body}</div><div class='x'><h3>More</h3>{noise}</div>",
+        "<div>{title}{lead}{body}</div><div><h3>Comments</h3>{comments}</div>",
+        "<div>{title}{lead}{body}<section><h2>9 Kommentare:</h2>{comments}</section></div>",
+    ],
+)
+def test_articles_that_are_framed_split_or_commented_on(layout, pages):
+    articles = [article(4 * at + 3) for at in range(pages)]
+    outlines = []
+    for seed, (title, lead, *paragraphs) in enumerate(articles, 1000):
+        html = layout.format(
+            title=f"<h1>{title}</h1>",
+            lead=f"<p>{lead}</p>",
+            body="".join(f"<p>{each}</p>" for each in paragraphs),
+            noise=f"<p>{prose(36, seed)}</p>",
+            comments="".join(f"<div><p>{prose(60, seed * at)}</p></div>" for at in range(2, 9)),
+        )
+        outlines.append(parse_outline(html))
+    assert main_texts(outlines) == ["\n".join(lines) for lines in articles]
+
+
+def test_a_section_about_comments_stays_and_a_lone_form_goes():
+    section = "<section><h2>Comments</h2><p>They start with #.</p></section>"
+    assert alone(f"<article>{section}</article>") == "Comments\nThey start with #."
+    assert alone("<form><h1>Sign in</h1><p>Type your name.</p><input></form>") == ""
+
+
 def test_copies_and_common_lines_are_not_template():
     def page(lines: list[str]) -> str:
         return f"<article>{''.join(f'<p>{line}' for line in lines)}</article>"
