@@ -7,7 +7,6 @@ what it received. All draws follow from the seed and from where a row is stored,
 run again, or that gets other splits, sends every row the same way.
 """
 
-import itertools
 import math
 
 import numpy as np
@@ -16,9 +15,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.operators.frames import small_frame
+from firmbook.operators.joins import lookup_join
+from firmbook.operators.ordering import number_rows
 from firmbook.operators.running import sum_before, with_running
-from firmbook.sources.scratch import materialize
+from firmbook.sources.scratch import materialize, materialize_observing
 
 # numpy draws only from smaller urns than this.
 _LARGEST_NUMPY_URN = 10**9
@@ -26,6 +26,8 @@ _LARGEST_NUMPY_URN = 10**9
 # The rows of a shard that are sorted together in the second permutation.
 _ROWS_PER_RANGE = 65_536
 
+_FILES_PER_SUM = 4096
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, block_rows: int = 32_768
@@ -62,29 +64,38 @@ def shuffle_into_shards(
 
 
 def _with_positions(rows: DataFrame) -> tuple[DataFrame, int]:
-    """(position, row), numbered from 0 in stored order without a shuffle, and the row count."""
-    located, sizes = _located(rows) or _located(materialize(rows))
-    firsts = itertools.accumulate(sizes.values(), initial=0)
-    # One short row per input file: less than the listing that Spark holds for the scan.
-    files = small_frame(rows.sparkSession, zip(sizes, firsts), "file string, first bigint")
-    position = (F.col("first") + F.col("index")).alias("position")
-    numbered = located.join(F.broadcast(files), "file").select(position, "row")
-    return numbered, sum(sizes.values())
-
-
-def _located(rows: DataFrame) -> tuple[DataFrame, dict[str, int]] | None:
-    """(file, index, row) and the rows per file, or None unless the indices count a file's rows."""
+    """(position, row), numbered from 0 in stored order, and the row count.
+
+    Only the sizes of the files are summed up, so the rows stay where they are while the list of
+    files is small enough to broadcast.
+    """
+    located, files, total = _located(rows) or _located(materialize(rows))
+    firsts = with_running(
+        number_rows(files, ["file"], "number").rows,
+        keys=[],
+        bucket=F.expr(f"number DIV {_FILES_PER_SUM}"),
+        order=["number"],
+        first=sum_before(F.col("size")),
+    )
+    numbered = lookup_join(located, materialize(firsts.select("file", "first")), on=["file"])
+    return numbered.selectExpr("first + index AS position", "row"), total
+
+
+def _located(rows: DataFrame) -> tuple[DataFrame, DataFrame, int] | None:
+    """(file, index, row), (file, size) and the row count, unless the indices don't count rows."""
     try:
         metadata = rows.metadataColumn("_metadata")
         where = [metadata["file_path"].alias("file"), metadata["row_index"].alias("index")]
         located = rows.select(*where, F.struct("*").alias("row"))
     except AnalysisException:
         return None
-    files = located.groupBy("file").agg(F.count("*"), F.count_distinct("index"), F.max("index") + 1)
-    counts = sorted(files.collect())
-    if not all(count == distinct == extent for _, count, distinct, extent in counts):
-        return None
-    return located, {file: count for file, count, _, _ in counts}
+    size = F.count("*")
+    is_whole = (size == F.count_distinct("index")) & (size == F.max("index") + 1)
+    files, (total, altered) = materialize_observing(
+        located.groupBy("file").agg(size.alias("size"), is_whole.alias("is_whole")),
+        F.struct(F.zeroifnull(F.sum("size")), F.count_if(~F.col("is_whole"))),
+    )
+    return None if altered else (located, files.drop("is_whole"), total)
 
 
 def _destination(total: int, shards: int, block_rows: int, seed: int) -> Column:

@@ -62,6 +62,12 @@ def test_odd_rows(spark):
     assert words_by("doc_id", mix_documents(given, RECIPE)) == words_by("doc_id", plan)
 
 
+def test_map_columns_pass_through_when_hot_sources_are_split(spark, as_if_large):
+    given = table(spark, ROWS, SCHEMA).selectExpr("*", "map('id', doc_id) AS tags")
+    mixed = mix_documents(given, RECIPE).collect()
+    assert len(mixed) == 675 and all(row.tags == {"id": row.doc_id} for row in mixed)
+
+
 def test_repeated_rows_share_the_cut(spark):
     given = table(spark, [(1, "a b c d", "s")] * 2, SCHEMA)
     assert [row.text for row in mix_documents(given, Recipe([1], 0.5)).collect()] == ["a b"] * 2

@@ -11,7 +11,7 @@ from firmbook.llm.sharding import draw_without_replacement, matrix_row, shuffle_
 from firmbook.session import sibling_session
 from firmbook.sources.scratch import materialize, reopen
 from tests.llm.support import table
-from tests.support import tuples_of
+from tests.support import treat_as_large, tuples_of
 
 
 def assert_evenly_filled(rows: list, shards: int) -> None:
@@ -35,6 +35,14 @@ def test_other_splits_give_the_same_result_and_another_seed_does_not(spark):
     assert tuples_of(shuffle_into_shards(stored, 4, seed=1, block_rows=64)) != first
 
 
+def test_too_many_files_to_broadcast_give_the_same_result(spark, monkeypatch):
+    stored = materialize(spark.range(500, numPartitions=20).selectExpr("id", "map(id, 1) AS tags"))
+    expected = tuples_of(shuffle_into_shards(stored, 4, block_rows=64))
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(sharding, "_FILES_PER_SUM", 3)
+    assert tuples_of(shuffle_into_shards(stored, 4, block_rows=64)) == expected
+
+
 def test_a_scan_that_drops_and_repeats_rows(spark):
     stored = materialize(spark.range(4, numPartitions=1))
     changed = stored.where("id IN (0, 3)").selectExpr("id", "explode(array(1, 2))")
