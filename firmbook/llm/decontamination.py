@@ -2,8 +2,8 @@
 
 Every passage of the corpus is compared with the benchmark's passages by cosine in a latent space
 (see ``latent``). A candidate counts as a leak if the document has most of the item's passage in
-order, or about half of it and the item's answer close by. The corpus is read three times and never
-shuffled.
+order, or about half of it and most of the item's answer close by. The corpus is never shuffled. It
+is read twice for the space, and once for each block of the benchmark.
 """
 
 import math
@@ -25,8 +25,11 @@ from firmbook.llm.latent import (
     TEXT_BYTES_PER_STEP,
     LatentSpace,
     Passages,
+    Sketch,
     fit_space,
+    sketch_corpus,
     split_passages,
+    terms_of,
 )
 from firmbook.llm.words import Words, split_words, word_rows
 from firmbook.operators.frames import union_all
@@ -51,19 +54,24 @@ class Criteria:
     # The longest common subsequence as a share of the item's passage, without and with the answer.
     lcs_share: float = 0.75
     lcs_share_with_answer: float = 0.5
+    # The share of an answer's words that must stand in order, within twice their length.
+    answer_share: float = 0.75
     # Fewer words in common are everyday phrases and prove nothing.
     min_words: int = 8
+    # Nor do frequent words: those in common must have this share of the passage's squared IDF.
+    weight_share: float = 0.25
 
 
 class _Index(NamedTuple):
     space: LatentSpace
     item_ids: pa.Array
     # Per item: its answer's word hashes, and how many words from a match it may lie.
-    answers: list[bytes]
+    answers: list[np.ndarray]
     reach: np.ndarray
     # Per passage of an item.
     item: np.ndarray
     words: np.ndarray
+    weight_shares: np.ndarray
     directions: np.ndarray
     min_cosines: np.ndarray
 
@@ -92,10 +100,13 @@ def find_leaks(
         F.make_valid_utf8(answer.cast("string")).alias("answer"),
     ).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 64)).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
+    if not size:
+        return documents.sparkSession.createDataFrame([], _LEAKS)
+    sketch = sketch_corpus(corpus.select("text"), criteria.rank)
+    blocks = math.ceil(size / block_bytes)
     block_of = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
     found = union_all(
-        _search(corpus, items.where(block_of == block).toArrow(), criteria)
+        _search(corpus, sketch, items.where(block_of == block).toArrow(), criteria)
         for block in range(blocks)
     )
     best = F.max(F.struct("lcs_share", "answer_found", "cosine")).alias("best")
@@ -114,12 +125,12 @@ def drop_contaminated(
     return without_ids(documents, materialize(leaking))
 
 
-def _search(corpus: DataFrame, items: pa.Table, criteria: Criteria) -> DataFrame:
+def _search(corpus: DataFrame, sketch: Sketch, items: pa.Table, criteria: Criteria) -> DataFrame:
     spark = corpus.sparkSession
     words = split_words(items["text"].combine_chunks())
     if not len(words.hashes):
         return spark.createDataFrame([], _LEAKS)
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(_index(corpus, items, words, criteria)))
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(_index(sketch, items, words, criteria)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = cloudpickle.loads(shared.value)
@@ -131,9 +142,9 @@ def _search(corpus: DataFrame, items: pa.Table, criteria: Criteria) -> DataFrame
     return leaks
 
 
-def _index(corpus: DataFrame, items: pa.Table, words: Words, criteria: Criteria) -> _Index:
+def _index(sketch: Sketch, items: pa.Table, words: Words, criteria: Criteria) -> _Index:
     passages = split_passages(words)
-    space = fit_space(corpus.select("text"), passages, criteria.rank)
+    space = fit_space(sketch, passages)
     latent = space.embed(passages)
     own_cosines = np.maximum(np.linalg.norm(latent, axis=1), np.finfo(np.float32).tiny)
     norms = passages.norms(space.idf)
@@ -141,13 +152,14 @@ def _index(corpus: DataFrame, items: pa.Table, words: Words, criteria: Criteria)
 
     given = split_words(items["answer"].combine_chunks())
     answers = [
-        (answer if len(answer) else text[-_CLOZE_WORDS:]).tobytes()
+        answer if len(answer) else text[-_CLOZE_WORDS:]
         for text, answer in zip(
             np.split(words.hashes, words.bounds[1:-1]), np.split(given.hashes, given.bounds[1:-1])
         )
     ]
     rows = word_rows(words, passages.text, passages.first_word, PASSAGE_WORDS)
     telling = np.count_nonzero(rows, axis=1) >= criteria.min_words
+    weights = np.square(space.idf)[terms_of(rows)] * (rows != 0)
     return _Index(
         space,
         items["item_id"].combine_chunks(),
@@ -155,6 +167,7 @@ def _index(corpus: DataFrame, items: pa.Table, words: Words, criteria: Criteria)
         reach=np.diff(words.bounds) + np.diff(given.bounds) + 2 * PASSAGE_WORDS,
         item=passages.text[telling],
         words=rows[telling],
+        weight_shares=(weights / weights.sum(axis=1, keepdims=True))[telling],
         directions=(latent / own_cosines[:, None])[telling],
         min_cosines=criteria.cosine_share * copy_cosines[telling],
     )
@@ -180,14 +193,12 @@ def _leaks(batch: pa.RecordBatch, index: _Index, criteria: Criteria) -> Iterator
     def has_answer(text: int, word: int, item: int) -> bool:
         own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
         nearby = own[max(word - index.reach[item], 0) : word + index.reach[item]]
-        return index.answers[item] in nearby.tobytes()
+        return holds_answer(nearby, index.answers[item], criteria.answer_share)
 
     for passage, query, cosine in _candidates(passages, index):
         text, word, item = passages.text[passage], passages.first_word[passage], index.item[query]
         around = word_rows(words, text, word - HALF_WORDS, 2 * PASSAGE_WORDS)
-        common = common_subsequence_lengths(index.words[query], around)
-        common[common < criteria.min_words] = 0
-        share = common / np.count_nonzero(index.words[query], axis=1)
+        share = _lcs_shares(index.words[query], index.weight_shares[query], around, criteria)
         answered = share >= min(criteria.lcs_share_with_answer, criteria.lcs_share)
         answered[answered] = list(map(has_answer, text[answered], word[answered], item[answered]))
         if (leaked := answered | (share >= criteria.lcs_share)).any():
@@ -202,6 +213,31 @@ def _leaks(batch: pa.RecordBatch, index: _Index, criteria: Criteria) -> Iterator
             ).filter(leaked)
 
 
+def _lcs_shares(
+    patterns: np.ndarray, weight_shares: np.ndarray, texts: np.ndarray, criteria: Criteria
+) -> np.ndarray:
+    """The share of each pattern that its text has in order; 0 if the common words prove nothing."""
+    common = common_subsequence_lengths(patterns, texts)
+    telling = common >= criteria.min_words
+    is_shared = (patterns[telling, :, None] == texts[telling, None, :]).any(axis=2)
+    telling[telling] = (weight_shares[telling] * is_shared).sum(axis=1) >= criteria.weight_share
+    return common * telling / np.count_nonzero(patterns, axis=1)
+
+
+def holds_answer(text: np.ndarray, answer: np.ndarray, share: float) -> bool:
+    """Whether hashed words hold that share of an answer. A long one is sought piece by piece."""
+    if answer.tobytes() in text.tobytes():
+        return True
+    found = 0
+    for piece in np.array_split(answer, math.ceil(len(answer) / PASSAGE_WORDS)):
+        starts = np.flatnonzero((text[:, None] == piece).any(axis=1))
+        width = 2 * len(piece)
+        windows = np.pad(text, (0, width))[starts[:, None] + np.arange(width)]
+        patterns = np.tile(np.pad(piece, (0, PASSAGE_WORDS - len(piece))), (len(starts), 1))
+        found += int(common_subsequence_lengths(patterns, windows).max(initial=0))
+    return found >= share * len(answer)
+
+
 def common_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Row by row, the longest common subsequence, bit-parallel (Hyyrö, 2004). Zeros are padding.
 

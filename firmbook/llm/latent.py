@@ -78,6 +78,10 @@ def _sums_of_rows(dense: np.ndarray, choices: np.ndarray) -> np.ndarray:
     return sums
 
 
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _TERM_BITS)) + 1
+
+
 def split_passages(words: Words) -> Passages:
     """Every word is in a passage, and any 17 words in a row are together in one."""
     counts = np.diff(words.bounds)
@@ -85,7 +89,7 @@ def split_passages(words: Words) -> Passages:
     first_halves = bounds_of(halves)
     terms = np.zeros((first_halves[-1], HALF_WORDS), np.int32)
     padding = np.repeat(first_halves[:-1] * HALF_WORDS - words.bounds[:-1], counts)
-    terms.ravel()[np.arange(len(padding)) + padding] = (words.hashes >> (64 - _TERM_BITS)) + 1
+    terms.ravel()[np.arange(len(padding)) + padding] = terms_of(words.hashes)
     terms.sort()
     terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
     text, place = members(np.maximum(halves - 1, 0))
@@ -104,41 +108,60 @@ class LatentSpace(NamedTuple):
         return passages.times(self.projection) / passages.norms(self.idf)[:, None]
 
 
-def fit_space(corpus: DataFrame, queries: Passages, rank: int, seed: int = 0) -> LatentSpace:
-    """The leading right singular vectors of all passages of the corpus' ``text`` and the queries.
+class Sketch(NamedTuple):
+    """Random vectors times the transposed TF-IDF matrix times the matrix, averaged over rows."""
 
-    The queries together weigh as much as the corpus, or the space would say next to nothing about
-    them. It takes two passes: one counts terms, and one multiplies random vectors by the matrix and
-    its transpose, from which the Nyström method recovers the vectors (Tropp et al., 2017).
-    """
-    idf, usual_norm = _inverse_frequencies(corpus)
-    shape = (TERMS, rank + _OVERSAMPLING)
+    idf: np.ndarray
+    usual_norm: float
+    products: np.ndarray
+    seed: int
 
-    def weighted_probes() -> np.ndarray:
-        probes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        return np.multiply(probes, idf[:, None], out=probes)
 
-    def add_passages(sketch: np.ndarray, lots: Iterable[Passages]) -> None:
-        probes = weighted_probes()
-        for passages in lots:
-            images = passages.times(probes) / np.square(passages.norms(idf))[:, None]
-            passages.add_transposed_times(images, sketch)
-            # The row of term 0 is free to count the passages.
-            sketch[0, 0] += len(images)
+def sketch_corpus(corpus: DataFrame, rank: int, seed: int = 0) -> Sketch:
+    """Sketch all passages of the corpus' ``text``: one pass counts terms, and one multiplies."""
+    idf, usual_norm = _inverse_frequencies(corpus)
 
-    def add(sketch: np.ndarray, batch: pa.RecordBatch) -> None:
+    def add(products: np.ndarray, batch: pa.RecordBatch) -> None:
         parts = small_batches([batch], 4 * TEXT_BYTES_PER_STEP)
-        add_passages(sketch, (split_passages(split_words(part["text"])) for part in parts))
-
-    sketch = sum_over_tasks(corpus, add, shape, np.float32)
-    sketch *= len(queries.half) / max(sketch[0, 0], 1)
-    add_passages(sketch, [queries])
-    core = weighted_probes().T @ sketch
-    sketch *= idf[:, None]
-    basis = _leading_vectors(sketch, core, rank)
+        lots = (split_passages(split_words(part["text"])) for part in parts)
+        _add_products(products, lots, idf, seed)
+
+    products = sum_over_tasks(corpus, add, (TERMS, rank + _OVERSAMPLING), np.float32)
+    products /= max(products[0, 0], 1)
+    return Sketch(idf, usual_norm, products, seed)
+
+
+def fit_space(corpus: Sketch, queries: Passages) -> LatentSpace:
+    """The leading right singular vectors of the corpus' passages and the queries.
+
+    The queries together weigh as much as the corpus, or the space would say next to nothing about
+    them. The Nyström method recovers the vectors from the sketch (Tropp et al., 2017), so other
+    queries get their space without another pass over the corpus.
+    """
+    idf, usual_norm, products, seed = corpus
+    width = products.shape[1]
+    products = products * len(queries.half)
+    _add_products(products, [queries], idf, seed)
+    core = _weighted_probes(idf, width, seed).T @ products
+    products *= idf[:, None]
+    basis = _leading_vectors(products, core, width - _OVERSAMPLING)
     return LatentSpace(idf, np.multiply(basis, idf[:, None], out=basis), usual_norm)
 
 
+def _weighted_probes(idf: np.ndarray, width: int, seed: int) -> np.ndarray:
+    probes = np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
+    return np.multiply(probes, idf[:, None], out=probes)
+
+
+def _add_products(total: np.ndarray, lots: Iterable[Passages], idf: np.ndarray, seed: int) -> None:
+    probes = _weighted_probes(idf, total.shape[1], seed)
+    for passages in lots:
+        images = passages.times(probes) / np.square(passages.norms(idf))[:, None]
+        passages.add_transposed_times(images, total)
+        # The row of term 0 is free to count the passages.
+        total[0, 0] += len(images)
+
+
 def _inverse_frequencies(corpus: DataFrame) -> tuple[np.ndarray, float]:
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in small_batches([batch], TEXT_BYTES_PER_STEP):

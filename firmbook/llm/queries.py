@@ -15,7 +15,8 @@ from firmbook.llm.repeats import remove_repeats
 from firmbook.llm.sharding import shuffle_into_shards
 from firmbook.llm.simhash import near_duplicate_documents
 from firmbook.llm.warc import read_archive, write_archive
-from firmbook.sources.scratch import scratch_path
+from firmbook.operators.joins import lookup_join
+from firmbook.sources.scratch import materialize, scratch_path
 
 RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 SHARDS = 16
@@ -31,11 +32,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     leaks = find_leaks(documents, read_table(spark, folder, "benchmark"))
     clearest = F.max(F.struct("lcs_share", "cosine", "item_id")).alias("leak")
-    return (
-        documents.select("doc_id")
-        .join(leaks.groupBy("doc_id").agg(clearest), "doc_id", "left")
-        .selectExpr("doc_id", "leak IS NOT NULL AS contaminated", "leak.*")
-    )
+    # Inside a struct, a null id equals another.
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
+    evidence = materialize(leaks.groupBy(key).agg(clearest))
+    flagged = lookup_join(documents.select(key), evidence, on=["key"], how="left")
+    return flagged.selectExpr("key.doc_id", "leak IS NOT NULL AS contaminated", "leak.*")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

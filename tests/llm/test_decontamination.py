@@ -1,18 +1,21 @@
 """Finding benchmark items in documents. All items and answers are made up."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from firmbook.llm import decontamination
 from firmbook.llm.decontamination import (
     Criteria,
     common_subsequence_lengths,
     drop_contaminated,
     find_leaks,
+    holds_answer,
 )
-from firmbook.llm.latent import TERMS, fit_space, split_passages
+from firmbook.llm.latent import TERMS, fit_space, sketch_corpus, split_passages
 from firmbook.llm.words import split_words
 from tests.llm.support import documents, prose, table
 
@@ -44,6 +47,14 @@ def test_every_copy_is_found_and_nothing_else(spark):
     assert pairs(found) == {(at, at) for at in range(len(ITEMS))}
 
 
+def test_all_blocks_of_a_benchmark_share_one_sketch_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "sketch_corpus", sketching := Mock(wraps=sketch_corpus))
+    corpus = documents(spark, [planted(item, seed) for seed, item in enumerate(ITEMS[:30])])
+    found = find_leaks(corpus, benchmark(spark, ITEMS[:30]), block_bytes=2000)
+    assert pairs(found) == {(at, at) for at in range(30)}
+    assert sketching.call_count == 1
+
+
 def test_recall_of_paraphrases_against_checking_all_passages(spark):
     items = ITEMS[:120]
     corpus = documents(spark, [planted(reworded(item, 6), seed) for seed, item in enumerate(items)])
@@ -69,6 +80,33 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert leak.lcs_share == pytest.approx(2 / 3)
 
 
+@pytest.mark.parametrize(
+    "text, answer, expected",
+    [
+        ("so forty two it is", "forty two", True),
+        ("so forty it is", "forty two", False),
+        ("by the old stone bridge", "the old iron bridge", True),
+        ("bridge iron old the", "the old iron bridge", False),
+        ("the a b c d old e f g h iron i j k l bridge", "the old iron bridge", False),
+        ("nothing alike", "the old iron bridge", False),
+        (planted(reworded(prose(400, 1), 6), 20), prose(400, 1), True),
+        (planted(reworded(prose(400, 1), 3), 20), prose(400, 1), False),
+    ],
+    ids=range(8),
+)
+def test_an_answer_may_be_reworded_a_little(text, answer, expected):
+    hashed = (split_words(pa.array([each])).hashes for each in (text, answer))
+    assert holds_answer(*hashed, share=0.75) == expected
+
+
+def test_frequent_words_in_the_same_order_are_no_leak(spark):
+    frame = "{} of the {} and to the {} in the {} and of to the"
+    item, other = (frame.format(*names.split()) for names in ("ab cd ef gh", "ij kl mn op"))
+    texts = [planted(item, 20), planted(other, 20), *(prose(300, seed) for seed in range(50))]
+    found = find_leaks(documents(spark, texts), benchmark(spark, [item]), Criteria(cosine_share=-9))
+    assert pairs(found) == {(0, 0)}
+
+
 def test_odd_rows(spark):
     item = ITEMS[3]
     shouted = "!!\n".join(item.upper().split())
@@ -94,7 +132,7 @@ def test_the_space_is_that_of_an_exact_svd(spark):
     texts = [" ".join(generator.choices(topics[at % 5], k=50)) for at in range(100)]
     passages = split_passages(split_words(pa.array(texts)))
 
-    space = fit_space(documents(spark, texts).select("text"), passages, rank=5)
+    space = fit_space(sketch_corpus(documents(spark, texts).select("text"), rank=5), passages)
 
     matrix = np.zeros((len(passages.half), TERMS))
     for row, half in zip(matrix, passages.half):

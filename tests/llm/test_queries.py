@@ -46,6 +46,16 @@ def test_contamination_equals_a_substring_search(spark, sample, leaking):
     assert leaking and set(by_key(found)) == leaking
 
 
+def test_a_leak_without_an_id_is_flagged(spark, tmp_path):
+    item = prose(30, 1)
+    rows = [(None, item), (1, item), (2, prose(30, 2)), (2, None)]
+    table(spark, rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(9, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = queries.benchmark_contamination(spark, str(tmp_path)).collect()
+    expected = {(None, True, 9): 1, (1, True, 9): 1, (2, False, None): 2}
+    assert Counter(row[:2] + (row.item_id,) for row in found) == expected
+
+
 def test_quality_on_held_out_labels(spark, sample):
     scores = queries.quality_scores(spark, sample).where("held_out")
     rows = scores.join(read_table(spark, sample, "labels"), "doc_id").collect()
