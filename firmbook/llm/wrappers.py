@@ -7,9 +7,12 @@ the part of it that the wrapper shows to be the main slot is the content.
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
 
+import numpy as np
+
 from firmbook.llm.dom import HEADINGS, PROSE, Node
 
 # The share of a slot's pages that must agree on a text to make it template, and the least number.
@@ -29,10 +32,11 @@ _NEEDED_SHARES = (0.7, 0.25, 0)
 _SEQUEL_SHARE = 0.25
 _MAX_INTRODUCTION_BLOCKS = 3
 
-# Templates frame content. The middle of a longer list of children is content without a match.
-_ALIGNED_AT_EACH_END = 64
+# Lists of children with more pairs than this are matched in halves, to the same best score.
+_TABLE_CELLS = 1024
 
-Match = tuple[int, list[tuple[int, int]]]
+Pair = tuple[int, int]
+Match = tuple[int, list[Pair]]
 
 
 @dataclass(eq=False)
@@ -81,12 +85,12 @@ def main_texts(outlines: list[Node]) -> list[str]:
 
 
 class TreeMatcher:
-    """Matches one page with a wrapper. A slot is compared with each shape of subtree only once."""
+    """Matches one page with a wrapper. Any two shapes of subtree are compared only once."""
 
     def __init__(self) -> None:
         self._shapes: dict[int, int] = {}
         self._numbers: dict[tuple, int] = {}
-        self._matches: dict[tuple[Slot, int], Match] = {}
+        self._matches: dict[Pair, Match] = {}
 
     def match(self, slot: Slot, node: Node) -> Match:
         """The most nodes that match top-down and in order, and the pairs of children that do."""
@@ -94,39 +98,69 @@ class TreeMatcher:
             return 0, []
         if not slot.children or not node.children:
             return 1, []
-        if (key := (slot, self._shape(node))) not in self._matches:
-            self._matches[key] = self._match_children(slot.children, node.children)
+        if (key := (self._shape(slot), self._shape(node))) not in self._matches:
+            slots, nodes = slot.children, node.children
+            pair = self._by_table if len(slots) * len(nodes) <= _TABLE_CELLS else self._by_halves
+            pairs = sorted(pair(list(enumerate(slots)), list(enumerate(nodes))))
+            self._matches[key] = 1 + sum(self.match(slots[i], nodes[j])[0] for i, j in pairs), pairs
         return self._matches[key]
 
-    def _shape(self, node: Node) -> int:
+    def _shape(self, node: Node | Slot) -> int:
         if id(node) not in self._shapes:
             shape = (node.tag, node.names, *map(self._shape, node.children))
             self._shapes[id(node)] = self._numbers.setdefault(shape, len(self._numbers))
         return self._shapes[id(node)]
 
-    def _match_children(self, slots: list[Slot], nodes: list[Node]) -> Match:
-        columns = _ends(nodes)
+    def _by_table(self, slots: list[tuple], nodes: list[tuple]) -> Iterator[Pair]:
+        """The pairs of a best match between numbered children."""
         # A cell holds the best score so far and its pairs as a linked list.
-        row = [(0, None)] * (len(columns) + 1)
-        for i, slot in _ends(slots):
+        row = [(0, None)] * (len(nodes) + 1)
+        for i, slot in slots:
             above, row = row, [row[0]]
-            for (j, node), diagonal, upper in zip(columns, above, above[1:]):
+            for (j, node), diagonal, upper in zip(nodes, above, above[1:]):
                 best = upper if upper[0] >= row[-1][0] else row[-1]
                 if (score := diagonal[0] + self.match(slot, node)[0]) > best[0]:
                     best = score, ((i, j), diagonal[1])
                 row.append(best)
-        score, linked = row[-1]
-        pairs = []
+        linked = row[-1][1]
         while linked:
             pair, linked = linked
-            pairs.append(pair)
-        return score + 1, pairs[::-1]
-
-
-def _ends(children: list) -> list[tuple]:
-    """The numbered children near either end of a list."""
-    middle = range(_ALIGNED_AT_EACH_END, len(children) - _ALIGNED_AT_EACH_END)
-    return [(number, child) for number, child in enumerate(children) if number not in middle]
+            yield pair
+
+    def _by_halves(self, slots: list[tuple], nodes: list[tuple]) -> Iterator[Pair]:
+        """The same for long lists (Hirschberg, 1975). Ends of equal shape can't do better."""
+        parts = [(slots, nodes)]
+        while parts:
+            slots, nodes = parts.pop()
+            slots, nodes = _named_in(slots, nodes), _named_in(nodes, slots)
+            for _ in range(2):
+                slots, nodes = slots[::-1], nodes[::-1]
+                while slots and nodes and self._shape(slots[-1][1]) == self._shape(nodes[-1][1]):
+                    yield slots.pop()[0], nodes.pop()[0]
+            if len(slots) == 1 or len(slots) * len(nodes) <= _TABLE_CELLS:
+                yield from self._by_table(slots, nodes)
+                continue
+            first, second = slots[: len(slots) // 2], slots[len(slots) // 2 :]
+            scores = self._scores(first, nodes) + self._scores(second[::-1], nodes[::-1])[::-1]
+            cut = len(nodes) - int(scores[::-1].argmax())
+            parts += [(first, nodes[:cut]), (second, nodes[cut:])]
+
+    def _scores(self, slots: list[tuple], nodes: list[tuple]) -> np.ndarray:
+        """The best score of the slots with each prefix of the nodes."""
+        shapes = [self._shape(node) for _, node in nodes]
+        _, examples, kinds = np.unique(shapes, return_index=True, return_inverse=True)
+        row, weights = np.zeros(len(nodes) + 1, np.int32), {}
+        for _, slot in slots:
+            if (shape := self._shape(slot)) not in weights:
+                weights[shape] = np.int32([self.match(slot, nodes[at][1])[0] for at in examples])
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + weights[shape][kinds]))
+        return row
+
+
+def _named_in(children: list[tuple], others: list[tuple]) -> list[tuple]:
+    """The numbered children that can match at all, since one of the others has their name."""
+    names = {(other.tag, other.names) for _, other in others}
+    return [(number, child) for number, child in children if (child.tag, child.names) in names]
 
 
 def _align(slot: Slot, node: Node, is_distinct: bool, matcher: TreeMatcher) -> _Filled:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from firmbook.llm import wrappers
 from firmbook.llm.dom import parse_outline
 from firmbook.llm.extraction import extract_main_text
 from firmbook.llm.wrappers import Slot, TreeMatcher, main_texts
@@ -125,6 +126,38 @@ def test_trees_match_in_order_and_by_weight():
     assert TreeMatcher().match(wrapper, page) == (4, [(1, 0)])
 
 
+@pytest.mark.parametrize("noticed", [range(150), [75]])
+def test_a_notice_in_the_middle_of_long_pages_is_template(noticed):
+    articles = [[prose(12, 1000 * page + at) for at in range(300)] for page in range(6)]
+    outlines = []
+    for page, lines in enumerate(articles):
+        tags = ["h2", "p"] * 150
+        tags[0] = tags[-1] = ("h3", "pre", "h4")[page % 3]
+        blocks = [f"<{tag}>{line}</{tag}>" for tag, line in zip(tags, lines)]
+        for at in noticed:
+            blocks[2 * at] += '<div class="d">Print this page</div>'
+        outlines.append(parse_outline("".join(blocks)))
+    assert main_texts(outlines) == ["\n".join(lines) for lines in articles]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_long_lists_match_as_well_as_by_a_whole_table(seed, monkeypatch):
+    def as_slot(node) -> Slot:
+        return Slot(node.tag, node.names, list(map(as_slot, node.children)))
+
+    generator = random.Random(seed)
+    bits = ["<p>a</p>", "<h2>a</h2>", "<div><h2>a</h2><p>b</div>", "<div><p>a<pre>b</pre></div>"]
+    first, page = (
+        parse_outline("".join(generator.choices([*bits, own], k=300)))
+        for own in ("<h3>a</h3>", "<h4>a</h4>")
+    )
+    wrapper = as_slot(first)
+    score, pairs = TreeMatcher().match(wrapper, page)
+    assert all(list(side) == sorted(set(side)) for side in zip(*pairs))
+    monkeypatch.setattr(wrappers, "_TABLE_CELLS", 300 * 300)
+    assert score == TreeMatcher().match(wrapper, page)[0]
+
+
 def test_odd_rows(spark):
     lines = [f"line {at}" for at in range(6000)]
     tags = random.Random(0).choices(("p", "h2", "pre"), k=len(lines))
