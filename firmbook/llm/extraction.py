@@ -1,27 +1,49 @@
 """The main text of web pages, by wrappers induced from the pages of the same host.
 
 Pages are parsed where they are read, and only their compressed outlines are shuffled. A host's
-pages are dealt into cohorts of bounded size, and each cohort induces its own wrapper (see
-``wrappers``). So every page takes part in an induction, and no host is tied to one task.
+pages are dealt into cohorts of bounded size for the alignment, so no host is tied to one task. The
+cohorts' wrappers are then merged into one per host. Copies, template and the main slot are all
+decided from sums over the whole host (see ``wrappers`` for the rules).
 """
 
 import itertools
-import json
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from firmbook.llm.dom import Node, parse_outline
-from firmbook.llm.wrappers import main_texts
-from firmbook.operators.joins import lookup_join
-from firmbook.sources.scratch import materialize
+from firmbook.llm import cohorts as tasks
+from firmbook.llm.dom import parse_outline
+from firmbook.llm.wrappers import AGREEMENT, MIN_PAGES
+from firmbook.operators.frames import union_all
+from firmbook.operators.joins import broadcast_if_small, lookup_join
+from firmbook.sources.scratch import materialize, release_shuffles
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
 
+_WRAPPERS_PER_MERGE = 32
+
+# Phrases take more room than the text. They are shuffled in parts, each freed before the next.
+_PHRASE_PARTS = 2
+
+_BATCH_ROWS = 4096
+_BATCH_BYTES = 1024 * 1024
+
+_COHORTS = (
+    "host bigint, peers bigint, cohort bigint, slots int, wrapper binary, layouts binary,"
+    " texts binary, page_ids array<bigint>, urls array<string>"
+)
+_MERGED = (
+    "host bigint, peers bigint, group bigint, member bigint, places array<int>, wrapper binary"
+)
+_PHRASES = "host bigint, bucket int, cohort bigint, phrases array<bigint>, hashes binary"
+_NEW_PHRASES = "cohort bigint, phrases array<bigint>, new_phrases array<bigint>"
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """(page_id, url, text) for every (page_id, url, html) row.
@@ -38,37 +60,144 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     outline = _outline("html").alias("outline")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", host, outline)
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    cohort = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url"), F.col("cohorts")))
-    return (
-        lookup_join(rows, materialize(sizes.where("cohorts > 1")), on=["host"], how="left")
-        .select(F.xxhash64("host", cohort).alias("cohort"), "page_id", "url", "outline")
-        .repartition("cohort")
-        .sortWithinPartitions("cohort", "page_id", "url", "outline")
-        .mapInArrow(
-            partial(_extract, max_pages=4 * cohort_pages), "page_id bigint, url string, text string"
-        )
-    )
+    cohorts = _aligned_cohorts(rows, cohort_pages)
+    slots = _host_slots(cohorts)
+    agreed = _agreed_texts(cohorts, slots)
+    contents = _contents(cohorts, slots, agreed)
+    judged = _beside(cohorts, agreed, contents)
+    return _map_rows(judged, tasks.extract, "page_id bigint, url string, text string")
 
 
 def _outline(html: str) -> Column:
     @F.arrow_udf("binary")
     def outlines(pages: pa.Array) -> pa.Array:
-        compress = zstandard.ZstdCompressor().compress
-        trees = (parse_outline(page.as_py() or "") for page in pages)
-        packed = [compress(json.dumps(tree, ensure_ascii=False).encode()) for tree in trees]
+        packed = [tasks.pack(parse_outline(page.as_py() or "")) for page in pages]
         return pa.array(packed, pa.binary())
 
     return outlines(F.make_valid_utf8(html))
 
 
-def _extract(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
-    """Repeated rows can overfill a cohort, which is then worked off ``max_pages`` at a time."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    for _, cohort in itertools.groupby(rows, key=lambda row: row[0].as_py()):
-        while pages := list(itertools.islice(cohort, max_pages)):
-            _, ids, urls, packed = zip(*pages)
-            outlines = [Node.from_lists(json.loads(decompress(each.as_py()))) for each in packed]
-            yield pa.record_batch([ids, urls, main_texts(outlines)], schema=schema)
+def _aligned_cohorts(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """The stored cohorts. ``peers`` tells into how many their host was dealt."""
+    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("peers"))
+    cohort = F.pmod(F.xxhash64("page_id", "url"), F.col("peers"))
+    dealt = (
+        lookup_join(rows, materialize(sizes.where("peers > 1")), on=["host"], how="left")
+        .fillna(1, "peers")
+        .withColumns({"host": F.xxhash64("host"), "cohort": cohort})
+    )
+    align = partial(tasks.align, max_pages=4 * cohort_pages)
+    grouped = _grouped(dealt, ["host", "cohort"], "page_id", "url", "outline")
+    return materialize(_map_rows(grouped, align, _COHORTS))
+
+
+def _host_slots(cohorts: DataFrame) -> DataFrame:
+    """(cohort, slot, host_slot), by merging wrappers in groups until each host has only one."""
+    level = cohorts.select("host", "peers", F.col("cohort").alias("member"), "wrapper")
+    places = cohorts.selectExpr("cohort", "explode(sequence(0, slots - 1)) AS slot")
+    places = places.withColumns({"member": F.col("cohort"), "place": F.col("slot")})
+    most = cohorts.agg(F.zeroifnull(F.max("peers"))).first()[0]
+    while most > 1:
+        most = math.ceil(most / _WRAPPERS_PER_MERGE)
+        dealt = (
+            level.where("peers > 1")
+            .withColumn("peers", F.ceil(F.col("peers") / _WRAPPERS_PER_MERGE))
+            .withColumn("group", F.xxhash64("host", "peers", F.pmod("member", "peers")))
+        )
+        merged = materialize(_map_rows(_grouped(dealt, ["group"], "member"), tasks.merge, _MERGED))
+        moves = merged.select("member", "group", F.posexplode("places").alias("place", "target"))
+        places = places.join(moves.hint("merge"), ["member", "place"], "left").select(
+            "cohort",
+            "slot",
+            F.coalesce("group", "member").alias("member"),
+            F.coalesce("target", "place").alias("place"),
+        )
+        level = merged.dropna(subset="wrapper").select(
+            "host", "peers", F.col("group").alias("member"), "wrapper"
+        )
+    return materialize(places.selectExpr("cohort", "slot", "xxhash64(member, place) AS host_slot"))
+
+
+def _novelty(cohorts: DataFrame) -> DataFrame:
+    """Per cohort, each page's number of ``phrases``, and of those that are new to its host."""
+
+    def summed(counts: DataFrame) -> DataFrame:
+        sums = (
+            F.reduce(
+                F.collect_list(name),
+                F.array().cast("array<bigint>"),
+                lambda total, more: F.zip_with(total, more, lambda a, b: F.zeroifnull(a) + b),
+            ).alias(name)
+            for name in ("phrases", "new_phrases")
+        )
+        return materialize(counts.groupBy("cohort").agg(*sums))
+
+    def counted(part: int) -> DataFrame:
+        release_shuffles(cohorts.sparkSession)
+        deal = partial(tasks.deal_phrases, part=part, parts=_PHRASE_PARTS)
+        lots = _map_rows(cohorts.select("host", "peers", "cohort", "texts"), deal, _PHRASES)
+        buckets = _grouped(lots, ["host", "bucket"], "cohort")
+        return summed(_map_rows(buckets, tasks.count_new_phrases, _NEW_PHRASES))
+
+    novelty = summed(union_all(map(counted, range(_PHRASE_PARTS))))
+    release_shuffles(cohorts.sparkSession)
+    return novelty
+
+
+def _agreed_texts(cohorts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per cohort, its texts that most pages of the host have in that slot, with their counts."""
+    layouts = _beside(cohorts.select("cohort", "wrapper", "layouts"), _novelty(cohorts))
+    own = _map_rows(layouts, tasks.count_texts, "cohort bigint, slot int, text bigint, pages int")
+    counts = materialize(own.join(slots, ["cohort", "slot"]))
+    summed = counts.groupBy("host_slot", "text").agg(F.sum("pages").alias("pages"))
+    totals = materialize(summed.where(F.col("pages") >= MIN_PAGES))
+    filled = totals.where("text IS NULL").selectExpr("host_slot", "pages AS slot_pages")
+    shared = lookup_join(totals.dropna(subset="text"), filled, on=["host_slot"])
+    agreed = materialize(shared.where(F.col("pages") >= AGREEMENT * F.col("slot_pages")))
+    held = lookup_join(counts.dropna(subset="text").drop("pages"), agreed, on=["host_slot", "text"])
+    return _per_cohort(held, "agreed", "slot", "text", "pages", "slot_pages")
+
+
+def _contents(cohorts: DataFrame, slots: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Per cohort, how much content all pages of the host have in each of its slots."""
+    layouts = _beside(cohorts.select("cohort", "wrapper", "layouts"), agreed)
+    own = _map_rows(layouts, tasks.measure_content, "cohort bigint, slot int, content bigint")
+    sizes = materialize(own.join(slots, ["cohort", "slot"]))
+    totals = materialize(sizes.groupBy("host_slot").agg(F.sum("content").alias("content")))
+    summed = lookup_join(sizes.drop("content"), totals, on=["host_slot"])
+    return _per_cohort(summed, "contents", "slot", "content")
+
+
+def _per_cohort(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    return materialize(rows.groupBy("cohort").agg(F.collect_list(F.struct(*columns)).alias(name)))
+
+
+def _beside(cohorts: DataFrame, *stored: DataFrame) -> DataFrame:
+    for other in stored:
+        cohorts = cohorts.join(broadcast_if_small(other), "cohort", "left")
+    return cohorts
+
+
+def _grouped(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _map_rows(
+    frame: DataFrame, task: Callable[[tasks.Rows], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Run a generator over each partition's rows. What it yields leaves in small batches."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    sized = [at for at, kind in enumerate(schema.types) if not pa.types.is_primitive(kind)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in task(itertools.chain.from_iterable(batch.to_pylist() for batch in batches)):
+            rows.append(row)
+            size += sum(len(row[at]) for at in sized if row[at] is not None)
+            if len(rows) == _BATCH_ROWS or size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    return frame.mapInArrow(run, columns)

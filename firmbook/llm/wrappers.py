@@ -6,18 +6,20 @@ the part of it that the wrapper shows to be the main slot is the content.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
 
 import numpy as np
+import xxhash
 
+from firmbook.llm.arrays import run_starts, scrambled
 from firmbook.llm.dom import HEADINGS, PROSE, Node
 
 # The share of a slot's pages that must agree on a text to make it template, and the least number.
-_AGREEMENT = 0.8
-_MIN_PAGES = 2
+AGREEMENT = 0.8
+MIN_PAGES = 2
 _MIN_PAGES_FOR_PROSE = 4
 
 # A page with a smaller share of new phrases is a copy, whose agreement proves nothing.
@@ -51,17 +53,22 @@ class Slot:
     content: int = 0
 
     def is_template(self, text: str) -> bool:
-        least = _MIN_PAGES_FOR_PROSE if self.tag in PROSE and not self.names else _MIN_PAGES
-        return self.texts[text] >= max(least, math.ceil(_AGREEMENT * self.pages))
+        least = _MIN_PAGES_FOR_PROSE if self.tag in PROSE and not self.names else MIN_PAGES
+        return self.texts[text] >= max(least, math.ceil(AGREEMENT * self.pages))
+
+    def walk(self) -> Iterator["Slot"]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
 
 
 @dataclass(eq=False)
-class _Filled:
+class Filled:
     """A page's node in its slot."""
 
     slot: Slot
     blocks: list[tuple[str, int]]
-    children: list["_Filled"]
+    children: list["Filled"]
 
     def holds(self, *tags: str) -> bool:
         return self.slot.tag in tags or any(child.holds(*tags) for child in self.children)
@@ -69,30 +76,69 @@ class _Filled:
     def all_blocks(self) -> list[tuple[str, int]]:
         return self.blocks or [block for child in self.children for block in child.all_blocks()]
 
+    def walk(self) -> Iterator["Filled"]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
 
 def main_texts(outlines: list[Node]) -> list[str]:
     """The main text of each of some pages of one site, a block to a line."""
-    wrapper, seen, pages = Slot("body", ""), set(), []
-    for outline in outlines:
-        words = " ".join(text for text, _ in outline.all_blocks()).split()
-        phrases = set(map(hash, zip(words, words[1:], words[2:])))
-        is_distinct = len(phrases - seen) > _MIN_NOVELTY * len(phrases)
+    (_, pages), seen = induce_wrapper(outlines), set()
+    for page in pages:
+        phrases = set(phrases_of(text for text, _ in page.all_blocks()).tolist())
+        if is_distinct(len(phrases - seen), len(phrases)):
+            count_page(page)
         seen |= phrases
-        pages.append(_align(wrapper, outline, is_distinct, TreeMatcher()))
     for page in pages:
-        _remove_template(page)
-    return ["\n".join(chain.from_iterable(map(_lines, _main_nodes(page)))) for page in pages]
+        remove_template(page)
+    return list(map(main_text, pages))
+
+
+def induce_wrapper(outlines: list[Node]) -> tuple[Slot, list[Filled]]:
+    """A wrapper without counts that has a slot for every node, and the pages in its slots."""
+    wrapper = Slot("body", "")
+    return wrapper, [_align(wrapper, outline, TreeMatcher()) for outline in outlines]
+
+
+def merge_wrappers(wrappers: Iterable[Slot]) -> tuple[Slot, list[list[Slot]]]:
+    """One wrapper for several, and for each of them where its slots went, in ``walk`` order."""
+    merged = Slot("body", "")
+    return merged, [list(_absorb(merged, wrapper, TreeMatcher())) for wrapper in wrappers]
+
+
+def phrases_of(texts: Iterable[str]) -> np.ndarray:
+    """The distinct hashes of any three words in a row."""
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, " ".join(texts).encode().split()), np.uint64)
+    phrases = np.sort(scrambled(scrambled(words[:-2]) + words[1:-1]) + words[2:])
+    return phrases[run_starts(phrases)]
+
+
+def is_distinct(new_phrases: int, phrases: int) -> bool:
+    return new_phrases > _MIN_NOVELTY * phrases
+
+
+def count_page(page: Filled) -> None:
+    """Credit a page and its texts to the slots that it fills."""
+    for node in page.walk():
+        node.slot.pages += 1
+        node.slot.texts.update({text for text, _ in node.blocks})
+
+
+def main_text(page: Filled) -> str:
+    """A page's text, once the template is removed from all pages of its site."""
+    return "\n".join(chain.from_iterable(map(_lines, _main_nodes(page))))
 
 
 class TreeMatcher:
-    """Matches one page with a wrapper. Any two shapes of subtree are compared only once."""
+    """Matches one tree with a wrapper. Any two shapes of subtree are compared only once."""
 
     def __init__(self) -> None:
         self._shapes: dict[int, int] = {}
         self._numbers: dict[tuple, int] = {}
         self._matches: dict[Pair, Match] = {}
 
-    def match(self, slot: Slot, node: Node) -> Match:
+    def match(self, slot: Slot, node: Node | Slot) -> Match:
         """The most nodes that match top-down and in order, and the pairs of children that do."""
         if (slot.tag, slot.names) != (node.tag, node.names):
             return 0, []
@@ -163,11 +209,8 @@ def _named_in(children: list[tuple], others: list[tuple]) -> list[tuple]:
     return [(number, child) for number, child in children if (child.tag, child.names) in names]
 
 
-def _align(slot: Slot, node: Node, is_distinct: bool, matcher: TreeMatcher) -> _Filled:
+def _align(slot: Slot, node: Node, matcher: TreeMatcher) -> Filled:
     """Put a node into its slot, and its children into theirs, new ones if need be."""
-    if is_distinct:
-        slot.pages += 1
-        slot.texts.update({text for text, _ in node.blocks})
     partners = {j: i for i, j in matcher.match(slot, node)[1]}
     earlier, slot.children, passed, filled = slot.children, [], 0, []
     for j, child in enumerate(node.children):
@@ -176,21 +219,47 @@ def _align(slot: Slot, node: Node, is_distinct: bool, matcher: TreeMatcher) -> _
             passed = partners[j] + 1
         else:
             slot.children.append(Slot(child.tag, child.names))
-        filled.append(_align(slot.children[-1], child, is_distinct, matcher))
+        filled.append(_align(slot.children[-1], child, matcher))
+    slot.children += earlier[passed:]
+    return Filled(slot, node.blocks, filled)
+
+
+def _absorb(slot: Slot, other: Slot, matcher: TreeMatcher) -> Iterator[Slot]:
+    """The slots that take those of another wrapper, new ones if need be.
+
+    Where a wrapper has its optional slots depends on which of its pages came first. So children
+    without a partner in order take a spare slot of their name.
+    """
+    yield slot
+    partners = {j: i for i, j in matcher.match(slot, other)[1]}
+    earlier, slot.children, passed = slot.children, [], 0
+    taken, spare = set(partners.values()), defaultdict(list)
+    for i, child in enumerate(earlier):
+        if i not in taken:
+            spare[child.tag, child.names].append(child)
+    for j, child in enumerate(other.children):
+        if j in partners:
+            slot.children += earlier[passed : partners[j] + 1]
+            target, passed = slot.children[-1], partners[j] + 1
+        elif namesakes := spare[child.tag, child.names]:
+            target = max(namesakes, key=lambda namesake: matcher.match(namesake, child)[0])
+            namesakes.remove(target)
+        else:
+            slot.children.append(target := Slot(child.tag, child.names))
+        yield from _absorb(target, child, matcher)
     slot.children += earlier[passed:]
-    return _Filled(slot, node.blocks, filled)
 
 
-def _remove_template(node: _Filled) -> int:
+def remove_template(node: Filled) -> int:
     """Keep what varies, and credit its size to the slots."""
     node.blocks = [block for block in node.blocks if not node.slot.is_template(block[0])]
-    size = sum(plain for _, plain in node.blocks) + sum(map(_remove_template, node.children))
+    size = sum(plain for _, plain in node.blocks) + sum(map(remove_template, node.children))
     node.children = [child for child in node.children if child.blocks or child.children]
     node.slot.content += size
     return size
 
 
-def _main_nodes(node: _Filled) -> list[_Filled]:
+def _main_nodes(node: Filled) -> list[Filled]:
     """The deepest branch with the main content, between its title and what continues it."""
     best = None if node.slot.tag == "article" else _main_child(node)
     if best is None:
@@ -206,7 +275,7 @@ def _main_nodes(node: _Filled) -> list[_Filled]:
     return titles + _main_nodes(best) + parts[1:]
 
 
-def _continues(parts: list[_Filled], other: _Filled) -> bool:
+def _continues(parts: list[Filled], other: Filled) -> bool:
     """Whether a container goes on with an article whose end the markup doesn't declare."""
     main, last = parts[0], parts[-1].slot
     if main.holds("article", "main") or not other.children or other.children[0].slot.tag != "p":
@@ -217,11 +286,11 @@ def _continues(parts: list[_Filled], other: _Filled) -> bool:
     return is_introduction and other.slot.content >= main.slot.content
 
 
-def _main_child(node: _Filled) -> _Filled | None:
+def _main_child(node: Filled) -> Filled | None:
     """The container with enough of the content, which is less the more else speaks for it."""
     has_own_prose = any(child.slot.tag in ("p", "h1") for child in node.children)
 
-    def has_enough(child: _Filled, following: _Filled | None, signs: int) -> bool:
+    def has_enough(child: Filled, following: Filled | None, signs: int) -> bool:
         if child.slot.content >= _NEEDED_SHARES[signs] * node.slot.content:
             return True
         if not (signs and following and _continues([child], following)):
@@ -238,7 +307,7 @@ def _main_child(node: _Filled) -> _Filled | None:
     return max(ranked, key=lambda entry: entry[:2])[2] if ranked else None
 
 
-def _lines(node: _Filled) -> list[str]:
+def _lines(node: Filled) -> list[str]:
     """A branch's blocks, without menus: lists and boxes that are nearly all links."""
     blocks = node.all_blocks()
     is_linked = 5 * sum(plain for _, plain in blocks) < sum(len(text) for text, _ in blocks)

@@ -44,6 +44,57 @@ def test_each_host_learns_its_own_template(spark, as_if_large):
     assert alone(unlabelled_page(3)) != expected[3]
 
 
+def host_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(at, f"https://example.org/{at}", html) for at, html in enumerate(pages)]
+    return [row.text for row in sorted(extract_main_text(table(spark, rows, SCHEMA)).collect())]
+
+
+def boxed(name: str, lines: list[str], extra: str = "") -> str:
+    body = "".join(f"<p>{each}</p>" for each in lines[1:])
+    return f'<div class="{name}"><h1>{lines[0]}</h1>{body}{extra}</div>'
+
+
+def test_a_large_host_is_judged_on_all_of_its_pages(spark):
+    pages, expected = [], []
+    for at in range(2000):
+        lines = [prose(words, 10_000 + 3 * at + place) for place, words in enumerate((5, 40, 40))]
+        if at % 50 == 0:
+            html = boxed("rare", lines, '<div class="d">Print this page</div><p>Thank you.</p>')
+        elif at % 25 == 1:
+            byline = f"By author {at % 3}"
+            html = boxed("signed", lines, f'<p class="by">{byline}</p>')
+            lines.append(byline)
+        else:
+            html = boxed("usual", lines, "<p>On most pages.</p>" * (at % 6 > 0))
+        pages.append(html)
+        expected.append("\n".join(lines))
+
+    found = host_texts(spark, pages)
+
+    assert main_texts(list(map(parse_outline, pages))) == expected
+    assert sum(text != wanted for text, wanted in zip(found, expected, strict=True)) == 0
+
+
+def test_the_main_slot_is_chosen_on_all_pages_of_a_host(spark):
+    bodies = [prose(60, at) for at in range(300)]
+    pages = [
+        f'<div class="x"><p>{body}</div><div class="y"><p>{prose(3 if at else 3000, 1000 + at)}'
+        for at, body in enumerate(bodies)
+    ]
+    assert host_texts(spark, pages) == bodies
+
+
+def test_near_copies_all_over_a_large_host_are_not_template(spark):
+    title, first, *rest = article(3)
+    words = first.split()
+    copies = [
+        [title, " ".join([*words[: at % 40], f"edit{at}", *words[at % 40 + 1 :]]), *rest]
+        for at in range(400)
+    ]
+    found = host_texts(spark, [boxed("x", lines) for lines in copies])
+    assert found == ["\n".join(lines) for lines in copies]
+
+
 def test_declared_furniture_goes_even_if_it_varies():
     html = """<html><head><title>T</title><script>var t="</p>";</script></head>
         <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
