@@ -40,9 +40,9 @@ logger = logging.getLogger(__name__)
 
 DUMP_REPORTS = {
     "files": lambda dump: dump.files,
-    "counts": lambda dump: malformed.line_count_report(dump.counts_per_file()),
-    "rates": lambda dump: malformed.malformed_row_rates(dump.counts_per_file()),
-    "examples": lambda dump: malformed.malformed_row_examples(dump.records),
+    "counts": lambda dump: malformed.line_count_report(dump.salvaged().counts_per_file()),
+    "rates": lambda dump: malformed.malformed_row_rates(dump.salvaged().counts_per_file()),
+    "examples": lambda dump: malformed.malformed_row_examples(dump.salvaged().records),
     "encodings": accents.file_encoding_audit,
 }
 
@@ -122,7 +122,7 @@ def verify(spark: SparkSession, dump: str, store: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, dump: str, store: str) -> None:
     """Rewrite dump files as normalised UTF-8 delimited files."""
-    texts = normalised_texts(Dump.from_folder(spark, dump).records)
+    texts = normalised_texts(Dump.from_folder(spark, dump).salvaged(mark_gaps=False).records)
     logger.info("Exported to %s", export_delimited(texts, TableStore(spark, store)))
 
 

@@ -99,14 +99,31 @@ class Dump:
         stored = materialize(prepare(self.records), "tabela")
         return Dump(self.files, self.lines, self.scan._replace(records=stored))
 
+    def salvaged(self, mark_gaps: bool = True) -> "Dump":
+        """The same dump, where a record too large for a row doesn't fail the rest of its file.
+
+        Each such record is logged. With ``mark_gaps`` it also counts as a record without fields.
+        """
+        records, oversized, salvage = self.scan
+        gaps = oversized.select("caminho", "tabela", F.inline("gaps"))
+        if not (found := gaps.drop("tabela").collect()):
+            return self
+        for gap in sorted(found):
+            logger.error("%s: lines %d to %d lie in an open quote and are too large to read", *gap)
+        records = records.unionByName(salvage())
+        if mark_gaps:
+            marks = gaps.selectExpr("caminho", "first_line AS linha", "tabela", "array() AS fields")
+            records = records.unionByName(marks)
+        return Dump(self.files, self.lines, RecordScan(records, oversized.limit(0), salvage))
+
     def loaded_files(self) -> DataFrame:
         """The files whose lines were read."""
         return self.files.where(F.col("decision") == LOAD)
 
     def outcomes(self) -> DataFrame:
         """``files`` after parsing, when those with a record too large for a row have failed too."""
-        oversized = broadcast_if_small(self.scan.oversized.withColumn("outcome", F.lit(FAILED)))
-        judged = self.files.join(oversized, "caminho", "left")
+        oversized = broadcast_if_small(self.scan.oversized.select("caminho"))
+        judged = self.files.join(oversized.withColumn("outcome", F.lit(FAILED)), "caminho", "left")
         return judged.withColumn("decision", F.coalesce("outcome", "decision")).drop("outcome")
 
     def failed_files(self) -> DataFrame:

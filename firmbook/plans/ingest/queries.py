@@ -20,8 +20,11 @@ def dump_file_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_record_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The logical records of the dump files, decoded and split into fields."""
-    return Dump.from_extract(spark, folder).records
+    """The logical records of the dump files, decoded and split into fields.
+
+    A record too large for a row is logged and has no fields.
+    """
+    return Dump.from_extract(spark, folder).salvaged().records
 
 
 def load_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +61,12 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalised_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the dump as UTF-8 delimited files for bulk loading; returns the records written."""
-    texts = materialize(normalised_texts(Dump.from_extract(spark, folder).records))
+    """Export the dump as UTF-8 delimited files for bulk loading; returns the records written.
+
+    A record too large for a row isn't written; its file and lines are logged as an error.
+    """
+    dump = Dump.from_extract(spark, folder).salvaged(mark_gaps=False)
+    texts = materialize(normalised_texts(dump.records))
     export_delimited(texts, TableStore.temporary(spark))
     return texts
 

@@ -1,5 +1,6 @@
 """From the physical lines of dump files to logical records."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,11 @@ _BLANK_RECORD = r'\A(?:\p{IsWhite_Space}|"\p{IsWhite_Space}*+(?:"(?!")|\z))*+\z'
 
 class RecordScan(NamedTuple):
     records: DataFrame
-    # The ``caminho`` of each file that was left out because one of its records is too large.
+    # The ``caminho`` of each file that was left out because one of its records is too large,
+    # with its ``tabela`` and, as ``gaps``, the ``first_line`` and ``end`` of each such record.
     oversized: DataFrame
+    # Gives the records that those files have outside their gaps.
+    salvage: Callable[[], DataFrame]
 
 
 def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> RecordScan:
@@ -44,7 +48,7 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Re
     lie; beyond that, lines are shuffled once by their number. The first pass also shows where a
     quote stays open for more lines of the file's mean length than a row could hold.
     """
-    content = F.coalesce("conteudo", F.lit(b""))
+    content = _content()
     odd_line = F.when(count_quotes(content.cast("string")) % 2 == 1, F.col("linha"))
     outline = materialize(
         lines.groupBy("caminho", odd_line.alias("odd_line"))
@@ -57,7 +61,8 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Re
     )
     spans = _spans_of_long_records(outline.dropna(subset="tabela"), lines_per_block)
     per_file = spans.groupBy("caminho", "tabela", "is_latin1", "file_end").agg(
-        (F.count_if("is_oversized") > 0).alias("fails")
+        (F.count_if("is_oversized") > 0).alias("fails"),
+        F.collect_list(F.when(F.col("is_oversized"), F.struct("first_line", "end"))).alias("gaps"),
     )
     per_line = spans.where("NOT is_oversized").select(
         "caminho", "first_line", F.explode(F.sequence("first_line", "end")).alias("linha")
@@ -65,9 +70,26 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Re
     files, continued = run_concurrently(lines.sparkSession, materialize, [per_file, per_line])
     continued = broadcast_if_small(continued)
 
-    decoded = F.when(F.col("is_latin1"), decode_latin1(content)).otherwise(content.cast("string"))
     # With the filter that the inner join implies, both joins share a shuffle if they need one.
-    texts = lookup_join(lines.dropna(subset="linha"), files.where("NOT fails"), ["caminho"]).select(
+    numbered, failed = lines.dropna(subset="linha"), files.where("fails")
+
+    def salvage() -> DataFrame:
+        in_gap = F.exists("gaps", lambda gap: F.col("linha").between(gap.first_line, gap.end))
+        return _records(lookup_join(numbered, failed, ["caminho"]).where(~in_gap), continued)
+
+    records = _records(lookup_join(numbered, files.where("NOT fails"), ["caminho"]), continued)
+    return RecordScan(records, failed.select("caminho", "tabela", "gaps"), salvage)
+
+
+def _content() -> Column:
+    return F.coalesce("conteudo", F.lit(b""))
+
+
+def _records(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """The records in lines that know their file's table, encoding and end."""
+    content = _content()
+    decoded = F.when(F.col("is_latin1"), decode_latin1(content)).otherwise(content.cast("string"))
+    texts = lines.select(
         "caminho", "linha", "tabela", "file_end", without_nul(decoded).alias("text")
     )
     in_line_order = F.sort_array(F.collect_list(F.struct("linha", "text")))["text"]
@@ -79,7 +101,7 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Re
     )
     short_records = texts.join(continued, ["caminho", "linha"], "left_anti")
     records = short_records.withColumn("last_line", F.col("linha")).unionByName(long_records)
-    return RecordScan(_split(records), files.where("fails").select("caminho"))
+    return _split(records)
 
 
 def _spans_of_long_records(outline: DataFrame, lines_per_block: int) -> DataFrame:

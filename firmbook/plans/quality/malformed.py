@@ -10,6 +10,8 @@ from firmbook.plans.ingest.dump import counts_per_table
 from firmbook.plans.ingest.records import LINES_PER_BLOCK, expected_field_count
 from firmbook.sources.scratch import materialize
 
+_OVERSIZED_PREVIEW = "(too large to read: a quote stays open)"
+
 
 def line_count_report(file_counts: DataFrame) -> DataFrame:
     """Valid and problem records of each of the ten tables, with a list of the same per file."""
@@ -53,10 +55,12 @@ def malformed_row_rates(file_counts: DataFrame) -> DataFrame:
 def malformed_row_examples(records: DataFrame, per_file: int = 5) -> DataFrame:
     """The first malformed records of every file, with their number in it and a preview."""
     is_malformed = F.col("fields_found") != F.col("fields_expected")
+    is_oversized = F.col("fields_found") == 0
+    preview = F.when(is_oversized, _OVERSIZED_PREVIEW).when(is_malformed, record_preview("fields"))
     measured = materialize(
         records.withColumn("fields_expected", expected_field_count())
         .withColumn("fields_found", F.size("fields"))
-        .withColumn("preview", F.when(is_malformed, record_preview("fields")))
+        .withColumn("preview", preview)
         .drop("fields")
     )
     numbered = with_running(

@@ -9,17 +9,19 @@ from firmbook.registry import RawRegistry, open_registry
 
 def line_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and problem records of the dump, per table and file."""
-    return malformed.line_count_report(Dump.from_extract(spark, folder).counts_per_file())
+    dump = Dump.from_extract(spark, folder).salvaged()
+    return malformed.line_count_report(dump.counts_per_file())
 
 
 def malformed_row_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The share of records with too few or too many fields, per file, per table and overall."""
-    return malformed.malformed_row_rates(Dump.from_extract(spark, folder).counts_per_file())
+    dump = Dump.from_extract(spark, folder).salvaged()
+    return malformed.malformed_row_rates(dump.counts_per_file())
 
 
 def malformed_row_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The first five malformed records of every dump file."""
-    return malformed.malformed_row_examples(Dump.from_extract(spark, folder).records)
+    return malformed.malformed_row_examples(Dump.from_extract(spark, folder).salvaged().records)
 
 
 def file_encoding_audit(spark: SparkSession, folder: str) -> DataFrame:

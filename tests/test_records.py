@@ -7,8 +7,10 @@ import pytest
 
 from firmbook.functions.text import WHITE_SPACE
 from firmbook.operators import joins
+from firmbook.plans.ingest import queries as ingest
 from firmbook.plans.ingest.dump import Dump
 from firmbook.plans.ingest.records import scan_records
+from firmbook.plans.quality import queries as quality
 from firmbook.session import sibling_session
 from firmbook.sources import dumps
 from firmbook.sources.extracts import DUMP_LINES, read_extract
@@ -105,6 +107,35 @@ def test_a_quote_that_stays_open_too_long_fails_only_its_file(spark, tmp_path, m
     assert tuples_of(dump.records) == [("B.CNAECSV", 1, "cnaes", ["3", "also\nopen"])]
 
 
+@pytest.fixture
+def stray_quotes(tmp_path, monkeypatch) -> str:
+    """A made-up file, corrupted on purpose: quotes stay open in lines 4 to 505 and from 507 on."""
+    monkeypatch.setattr("firmbook.plans.ingest.records.MAX_RECORD_BYTES", 1000)
+    open_quote = b'3;"open\n' + b"4;more\n" * 500
+    content = b'1;one\n2;"two\nlines"\n' + open_quote + b'shut"\n5;five\n' + open_quote
+    return write_extracts(tmp_path, arquivos=awkward.as_lines({"A.CNAECSV": content}))
+
+
+def test_scan_and_export_keep_the_records_around_oversized_ones(spark, stray_quotes, caplog):
+    scanned = ingest.dump_record_scan(spark, stray_quotes).select("linha", "fields").collect()
+    sound = {1: ["1", "one"], 2: ["2", "two\nlines"], 506: ["5", "five"]}
+    assert dict(scanned) == sound | {4: [], 507: []}
+    caplog.clear()
+    exported = ingest.normalised_csv_export(spark, stray_quotes).select("linha", "record_text")
+    assert sorted(exported.collect()) == [(1, "1;one"), (2, '2;"two\nlines"'), (506, "5;five")]
+    assert "A.CNAECSV: lines 4 to 505" in caplog.text
+
+
+def test_reports_count_an_oversized_record_as_malformed(spark, stray_quotes):
+    counts = quality.line_count_report(spark, stray_quotes).where("tabela = 'cnaes'").first()
+    assert (counts.valid_records, counts.problem_records) == (3, 2)
+    rates = quality.malformed_row_rates(spark, stray_quotes).where("scope = 'file'").first()
+    assert (rates.name, rates.records, rates.malformed_pct) == ("A.CNAECSV", 5, 40)
+    examples = quality.malformed_row_examples(spark, stray_quotes).collect()
+    assert sorted((row.linha, row.record_number) for row in examples) == [(4, 3), (507, 5)]
+    assert all("quote" in row.preview for row in examples)
+
+
 def test_a_folder_reads_like_its_lines(spark, tmp_path, awkward_data):
     from_folder = Dump.from_folder(spark, write_files(tmp_path / "dump*", awkward.dump_files()))
     from_lines = Dump.from_extract(spark, awkward_data)
