@@ -6,6 +6,7 @@ order, or about half of it and most of the item's answer close by. The corpus is
 is read twice for the space, and once for each block of the benchmark.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ from firmbook.llm.words import Words, split_words, word_rows
 from firmbook.operators.frames import union_all
 from firmbook.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _LEAKS = "doc_id bigint, item_id bigint, cosine double, lcs_share double, answer_found boolean"
 
 _QUERIES_PER_PRODUCT = 1024
@@ -88,9 +92,13 @@ def find_leaks(
     Case, punctuation and spacing don't matter. A benchmark is sent to the tasks in blocks of about
     ``block_bytes``, and the corpus is searched once for each.
 
-    Null texts and items with fewer than ``min_words`` words match nothing. Texts of any length
-    count whole. Rows that share an id, null included, are reported together. Other columns are
-    ignored, and an empty table on either side gives no rows.
+    An item with fewer than ``min_words`` words is sought as its text followed by its answer, so a
+    passage of that answer is a leak too. Those that are still too short match nothing, and a
+    warning tells how many they are.
+
+    Null documents match nothing. Texts of any length count whole. Rows that share an id, null
+    included, are reported together. Other columns are ignored, and an empty table on either side
+    gives no rows.
     """
     corpus = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -105,13 +113,17 @@ def find_leaks(
     sketch = sketch_corpus(corpus.select("text"), criteria.rank)
     blocks = math.ceil(size / block_bytes)
     block_of = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
-    found = union_all(
-        _search(corpus, sketch, items.where(block_of == block).toArrow(), criteria)
-        for block in range(blocks)
-    )
+    found, too_short = [], 0
+    for block in range(blocks):
+        sought = _lengthened(items.where(block_of == block).toArrow(), criteria)
+        too_short += np.count_nonzero(_is_short(sought, criteria))
+        found.append(_search(corpus, sketch, sought, criteria))
+    if too_short:
+        logger.warning("%d benchmark items have too few words to be searched for", too_short)
     best = F.max(F.struct("lcs_share", "answer_found", "cosine")).alias("best")
     return (
-        found.groupBy("doc_id", "item_id")
+        union_all(found)
+        .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", "best.cosine", "best.lcs_share", "best.answer_found")
     )
@@ -125,6 +137,18 @@ def drop_contaminated(
     return without_ids(documents, materialize(leaking))
 
 
+def _is_short(items: pa.Table, criteria: Criteria) -> np.ndarray:
+    return np.diff(split_words(items["text"].combine_chunks()).bounds) < criteria.min_words
+
+
+def _lengthened(items: pa.Table, criteria: Criteria) -> pa.Table:
+    """The items, where a text that is too short to prove anything goes on with its answer."""
+    text, answer = (items[name].cast(pa.string()).fill_null("") for name in ("text", "answer"))
+    both = pc.binary_join_element_wise(text, answer, " ")
+    sought = pc.if_else(pa.array(_is_short(items, criteria)), both, text)
+    return items.drop_columns("text").append_column("text", sought)
+
+
 def _search(corpus: DataFrame, sketch: Sketch, items: pa.Table, criteria: Criteria) -> DataFrame:
     spark = corpus.sparkSession
     words = split_words(items["text"].combine_chunks())

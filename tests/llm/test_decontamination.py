@@ -99,6 +99,16 @@ def test_an_answer_may_be_reworded_a_little(text, answer, expected):
     assert holds_answer(*hashed, share=0.75) == expected
 
 
+def test_a_short_question_is_sought_together_with_its_answer(spark, caplog):
+    rows = [(0, prose(6, 1), prose(60, 2)), (1, prose(6, 3), prose(3, 4))]
+    texts = [planted(f"{question} {answer}", 20) for _, question, answer in rows]
+    texts += [planted(rows[0][1], 21), *(prose(300, 900 + seed) for seed in range(50))]
+    rows += [(2, "Too short?", "Yes"), (3, None, None)]
+    items = table(spark, rows, "item_id bigint, text string, answer string")
+    assert pairs(find_leaks(documents(spark, texts), items)) == {(0, 0), (1, 1)}
+    assert "2 benchmark items" in caplog.text
+
+
 def test_frequent_words_in_the_same_order_are_no_leak(spark):
     frame = "{} of the {} and to the {} in the {} and of to the"
     item, other = (frame.format(*names.split()) for names in ("ab cd ef gh", "ij kl mn op"))
