@@ -2,120 +2,151 @@
 
 Inputs are stored frames with a unique ``id`` and ``tokens``, a non-empty array of distinct hashes.
 Equal sets should be merged beforehand, or they would all meet in every band.
+
+Frequent words make the candidates grow with the square of the sets, so these are never shuffled or
+stored. Sets are dealt into blocks of bounded size instead, and two blocks meet in a *tile*, whose
+task both proposes and checks their pairs. A set is shuffled once for each block that it meets. If
+that would be more often than there are bands, the sets are first divided by their band keys.
 """
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from firmbook.functions.trigrams import set_similarity
-from firmbook.operators.joins import find_crowded_buckets, find_hot_keys, salted_join
-from firmbook.sources.scratch import materialize
+from firmbook.operators.frames import union_all
+from firmbook.operators.joins import lookup_join
+from firmbook.operators.minhash import Banding, Sets
+from firmbook.sources.scratch import materialize, materialize_observing
 
-# The chance of missing a pair that is exactly at the threshold. It falls steeply above it.
-MISS_RATE = 0.02
+# The tokens and band keys of a block. A task holds two blocks.
+BLOCK_VALUES = 12_000_000
 
-# Each further hash per band makes chance meetings of unrelated names about 17 times rarer and
-# takes more bands. Five suit a few million names, six some tens of millions, eight billions.
-HASHES_PER_BAND = 5
 
-MAX_BROADCAST_BUCKET_ROWS = 2_000_000
+def similar_within(sets: DataFrame, banding: Banding, same: Sequence[str] = ()) -> DataFrame:
+    """(id_a, id_b, similarity), the lesser id first, for sets equal in the ``same`` columns."""
 
+    def pairs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band, left_block, right_block = (value.as_py() for value in key[:3])
+        tile = pa.Table.from_batches(batches).sort_by("id")
+        ids, (held, left, right) = tile["id"].combine_chunks(), _opened(tile, banding, band)
+        alone = left_block == right_block
+        least = np.full(len(ids), banding.threshold, float)
+        for a, b, similarity in held.similar(left, left if alone else right, least):
+            ends = ids.take(np.minimum(a, b)), ids.take(np.maximum(a, b))
+            found = pa.record_batch([*ends, similarity], ["id_a", "id_b", "similarity"])
+            yield found.filter(a < b) if alone else found
+
+    rows = sets.select(*same, "id", "tokens", F.lit(True).alias("is_left")).dropna()
+    own, other = F.col("block"), F.col("other")
+    blocks = _in_blocks(rows, banding, same).withColumn("other", _each_of(F.col("left_blocks")))
+    tiles = _tiles(blocks.withColumn("is_left", own <= other), same)
+    return tiles.applyInArrow(pairs, _pair_schema(sets, sets))
+
+
+def most_similar(left: DataFrame, right: DataFrame, banding: Banding) -> DataFrame:
+    """(id_a, id_b, similarity): each left set's most similar right one; of tied ones the least."""
+
+    def best(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        tile = tile.take(pc.sort_indices(pc.struct_field(tile["id"], "b")))
+        held, asking, offered = _opened(tile, banding, key[0].as_py())
+        nobody = len(tile)
+        greatest, choice = np.full(nobody, banding.threshold, float), np.full(nobody, nobody)
+        for a, b, similarity in held.similar(asking, offered, greatest):
+            choice[a[similarity > greatest[a]]] = nobody
+            np.maximum.at(greatest, a, similarity)
+            leads = similarity == greatest[a]
+            np.minimum.at(choice, a[leads], b[leads])
+        a, ids = np.flatnonzero(choice != nobody), tile["id"].combine_chunks()
+        found = [ids.field("a").take(a), ids.field("b").take(choice[a]), greatest[a]]
+        yield pa.record_batch(found, ["id_a", "id_b", "similarity"])
+
+    # Nothing beats an equal set, so those that have one are spared the search.
+    twins = lookup_join(right, left.selectExpr("id AS id_a", "tokens"), on=["tokens"])
+    equal = materialize(twins.selectExpr("id_a", "id AS id_b", "1D AS similarity"))
+    others = materialize(left.join(equal.selectExpr("id_a AS id"), "id", "left_anti"))
+    sides = [
+        others.selectExpr("id AS a", "tokens", "true AS is_left"),
+        right.selectExpr("id AS b", "tokens", "false AS is_left"),
+    ]
+    rows = union_all(sides).selectExpr("struct(a, b) AS id", "tokens", "is_left")
+    opposite = F.expr("if(is_left, right_blocks, left_blocks)")
+    tiles = _tiles(_in_blocks(rows, banding).withColumn("other", _each_of(opposite)))
+    return (
+        equal.union(tiles.applyInArrow(best, _pair_schema(left, right)))
+        .groupBy("id_a")
+        .agg(
+            F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias("id_b"),
+            F.max("similarity").alias("similarity"),
+        )
+    )
 
-@dataclass(frozen=True)
-class Banding:
-    """Two sets become candidates if all minimum hashes of any one band agree."""
 
-    threshold: float
-    hashes_per_band: int = HASHES_PER_BAND
+def _in_blocks(rows: DataFrame, banding: Banding, same: Sequence[str] = ()) -> DataFrame:
+    """Add each set's ``block`` in its cell, and how many blocks the cell has on either side.
 
-    @property
-    def bands(self) -> int:
-        """As many as keep the miss rate."""
-        return math.ceil(-math.log(MISS_RATE) / self.threshold**self.hashes_per_band)
+    A cell is all sets with the ``same`` values or, of very many, those whose key in one ``band``
+    falls into one ``part``.
+    """
+    cell, sides = [*same, "band", "part"], ("left_blocks", "right_blocks")
+    values = (F.size("tokens") + banding.bands).cast("bigint")
+    counts = [
+        F.greatest(F.ceil(F.sum(F.when(side, values)) / BLOCK_VALUES), F.lit(1)).alias(name)
+        for name, side in zip(sides, (F.col("is_left"), ~F.col("is_left")))
+    ]
 
-    def keys(self, tokens: str) -> Column:
-        """One key per band."""
-        shape = (self.bands, self.hashes_per_band)
-        multipliers = np.random.default_rng(0).integers(2**32, size=shape, dtype=np.uint32) | 1
+    def crowded(sets: DataFrame) -> DataFrame:
+        return sets.groupBy(*cell).agg(*counts).where(F.greatest(*sides) > 1)
 
-        @F.arrow_udf("array<bigint>")
-        def band_keys(sets: pa.Array) -> pa.Array:
-            values = sets.flatten().to_numpy().astype(np.uint32)
-            sizes = sets.value_lengths().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            keys = np.empty((len(sets), len(multipliers)), dtype=np.uint64)
-            for band, band_multipliers in enumerate(multipliers):
-                key = np.full(len(sets), band + 1, dtype=np.uint64)
-                for multiplier in band_multipliers:
-                    key *= np.uint64(0x9E3779B97F4A7C15)
-                    key += np.minimum.reduceat(values * multiplier, starts)
-                keys[:, band] = key
-            offsets = np.arange(len(sets) + 1, dtype=np.int32) * len(multipliers)
-            return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
+    rows = rows.withColumns({"band": F.lit(-1), "part": F.lit(0).cast("bigint")})
+    is_vast = F.zeroifnull("left_blocks") > banding.bands
+    grids, vast = materialize_observing(crowded(rows), F.count_if(is_vast))
+    sized = lookup_join(rows, grids, on=cell, how="left")
+    if vast:
+        keys = F.posexplode_outer(_band_keys(banding)).alias("band", "key")
+        keyed = sized.where(is_vast).drop("band").select("*", keys)
+        parted = keyed.withColumn("part", F.pmod(F.xxhash64("key"), 2 * F.greatest(*sides)))
+        rows = sized.where(~is_vast).select(rows.columns).union(parted.select(rows.columns))
+        sized = lookup_join(rows, materialize(crowded(rows)), on=cell, how="left")
+    own = F.expr("if(is_left, left_blocks, right_blocks)")
+    return sized.fillna(1, list(sides)).withColumn("block", F.pmod(F.xxhash64("id"), own))
 
-        return band_keys(tokens)
 
+def _band_keys(banding: Banding) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def band_keys(sets: pa.Array) -> pa.Array:
+        sizes = sets.value_lengths().to_numpy()
+        keys = banding.keys(sets.flatten().to_numpy(), np.cumsum(sizes) - sizes)
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * banding.bands
+        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
-def similar_within(sets: DataFrame, banding: Banding, same: Sequence[str] = ()) -> DataFrame:
-    """(id_a, id_b, similarity), the lesser id first, for sets equal in the ``same`` columns."""
-    to_buckets = partial(_buckets, banding=banding, same=same)
-    # The optimizer doesn't see that exploding multiplies the rows and might broadcast them.
-    buckets = to_buckets(sets).hint("merge")
-    candidates = salted_join(
-        _as_side(buckets, "a"),
-        _as_side(buckets, "b"),
-        on=["bucket"],
-        hot_keys=find_crowded_buckets(sets, to_buckets, ["bucket"]),
-    )
-    return _verified(candidates.where("id_a < id_b"), sets, sets, banding.threshold)
+    return band_keys("tokens")
 
 
-def similar_between(left: DataFrame, right: DataFrame, banding: Banding) -> DataFrame:
-    """(id_a, id_b, similarity) for sets from the left, which should be fewer, and the right."""
-    to_buckets = partial(_buckets, banding=banding)
-    few, many = _as_side(to_buckets(left), "a"), _as_side(to_buckets(right), "b")
-    if left.count() * banding.bands <= MAX_BROADCAST_BUCKET_ROWS:
-        candidates = many.join(F.broadcast(few), "bucket")
-    else:
-        crowded = find_crowded_buckets(right, to_buckets, ["bucket"])
-        candidates = salted_join(many, few.hint("merge"), on=["bucket"], hot_keys=crowded)
-    return _verified(candidates, left, right, banding.threshold)
+def _each_of(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
-def _buckets(sets: DataFrame, banding: Banding, same: Sequence[str] = ()) -> DataFrame:
-    """A row per set and band, with the set's size and 64 bits of which each token flips one."""
-    bits = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ (1L << int(token >>> 58)))")
-    return (
-        sets.select("*", F.size("tokens").alias("size"), bits.alias("bits"))
-        .withColumn("key", F.explode_outer(banding.keys("tokens")))
-        .select(F.xxhash64("key", *same).alias("bucket"), "id", "size", "bits")
-    )
+def _tiles(copies: DataFrame, same: Sequence[str] = ()) -> GroupedData:
+    """Group copies of sets by the tile in which their ``block`` meets the ``other``."""
+    corners = {
+        "left_block": F.expr("if(is_left, block, other)"),
+        "right_block": F.expr("if(is_left, other, block)"),
+    }
+    tile = ["band", *corners, "part", *same]
+    return copies.withColumns(corners).select(*tile, "is_left", "id", "tokens").groupBy(*tile)
 
 
-def _as_side(buckets: DataFrame, side: str) -> DataFrame:
-    return buckets.toDF("bucket", f"id_{side}", f"size_{side}", f"bits_{side}")
+def _opened(tile: pa.Table, banding: Banding, band: int) -> tuple[Sets, np.ndarray, np.ndarray]:
+    """A tile's sets, and the places of the left and of the right ones. Band -1 stands for all."""
+    is_left = tile["is_left"].to_numpy()
+    held = Sets(tile["tokens"], banding, range(banding.bands) if band < 0 else [band])
+    return held, np.flatnonzero(is_left), np.flatnonzero(~is_left)
 
 
-def _verified(
-    candidates: DataFrame, left: DataFrame, right: DataFrame, threshold: float
-) -> DataFrame:
-    # Sets differ in at least as many tokens as bits, which rules out most chance meetings at once.
-    allowed_difference = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b"))
-    plausible = candidates.where(F.expr("bit_count(bits_a ^ bits_b)") <= F.ceil(allowed_difference))
-    pairs = materialize(plausible.select("id_a", "id_b").distinct())
-    with_left = salted_join(pairs, left.selectExpr("id AS id_a", "tokens AS a"), on=["id_a"])
-    with_both = salted_join(
-        with_left,
-        right.selectExpr("id AS id_b", "tokens AS b"),
-        on=["id_b"],
-        hot_keys=find_hot_keys(pairs, ["id_b"]),
-    )
-    scored = with_both.select("id_a", "id_b", set_similarity("a", "b").alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+def _pair_schema(left: DataFrame, right: DataFrame) -> str:
+    return f"id_a {dict(left.dtypes)['id']}, id_b {dict(right.dtypes)['id']}, similarity double"

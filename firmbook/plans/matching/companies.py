@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmbook.functions.trigrams import word_trigrams
 from firmbook.operators.joins import find_hot_keys, salted_join
-from firmbook.operators.similarity import Banding, similar_between, similar_within
+from firmbook.operators.similarity import Banding, most_similar, similar_within
 from firmbook.plans.requests import NAME_ROUTE
 from firmbook.registry import Registry
 from firmbook.sources.scratch import materialize
@@ -77,13 +77,6 @@ def match_names_to_companies(
     spellings = materialize(
         asked.where("size(tokens) > 0").groupBy("tokens").agg(F.min("requisicao_id").alias("id"))
     )
-    best = (
-        similar_between(spellings, companies, banding)
-        .groupBy(F.col("id_a").alias("id"))
-        .agg(
-            F.min_by("id_b", F.struct(-F.col("similarity"), "id_b")).alias(ROOT),
-            F.max("similarity").alias("similarity"),
-        )
-    )
+    best = most_similar(spellings, companies, banding).toDF("id", ROOT, "similarity")
     answers = salted_join(asked, spellings.join(best, "id"), on=["tokens"], how="left")
     return answers.select("requisicao_id", ROOT, "similarity")

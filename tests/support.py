@@ -1,14 +1,16 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firmbook import registry
 from firmbook.definitions import standalone_sql
@@ -91,6 +93,23 @@ def by_key(frame: DataFrame) -> dict:
     return keyed
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds how many rows each stage of the block shuffled or wrote."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+
+
 def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the paths meant for large ones: salting, and no broadcast hints."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
@@ -99,7 +118,7 @@ def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
     monkeypatch.setattr(joins, "ROWS_PER_BUCKET_SLICE", 1)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ENTRIES", 0)
-    monkeypatch.setattr(similarity, "MAX_BROADCAST_BUCKET_ROWS", 0)
+    monkeypatch.setattr(similarity, "BLOCK_VALUES", 20_000)
     monkeypatch.setattr(batch, "MAX_BLOCK_MATCHES", 100)
     monkeypatch.setattr(batch, "MAX_PUSHED_DOWN_SEARCHES", 0)
     monkeypatch.setattr(registry, "MAX_PUSHED_DOWN_KEYS", 0)
