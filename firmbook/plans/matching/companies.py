@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.trigrams import word_trigrams
-from firmbook.operators.joins import find_hot_keys, salted_join
+from firmbook.operators.joins import find_hot_keys, lookup_join, salted_join
 from firmbook.operators.similarity import Banding, most_similar, similar_within
 from firmbook.plans.requests import NAME_ROUTE
 from firmbook.registry import Registry
@@ -38,10 +38,11 @@ def near_duplicate_company_names(registry: Registry, banding: Banding = Banding(
         names.groupBy(*spelling).agg(F.min(ROOT).alias("id"), F.count("*").alias("companies"))
     )
     similar = similar_within(spellings, banding, ["municipio"])
-    equal = spellings.where("companies > 1").select("id", "id", F.lit(1.0))
+    repeated = materialize(spellings.where("companies > 1"))
+    equal = repeated.select("id", "id", F.lit(1.0))
 
-    spelt = salted_join(names, spellings, on=spelling)
-    bearers = materialize(spelt.select("id", ROOT, "municipio"))
+    spelt = lookup_join(names, repeated, on=spelling, how="left")
+    bearers = materialize(spelt.select(F.coalesce("id", ROOT).alias("id"), ROOT, "municipio"))
     popular = find_hot_keys(bearers, ["id"])
     first = bearers.toDF("id_a", "root_a", "municipio")
     second = bearers.drop("municipio").toDF("id_b", "root_b")

@@ -3,7 +3,7 @@
 import pytest
 
 from firmbook.operators import similarity
-from firmbook.operators.similarity import Banding, most_similar
+from firmbook.operators.similarity import Banding, most_similar, similar_within
 from firmbook.plans.matching.queries import name_to_company_matching
 from firmbook.sources.scratch import materialize
 from tests.support import by_key, rows_moved, tuples_of
@@ -37,3 +37,22 @@ def test_the_best_match_is_the_same_in_blocks_of_any_size(spark, monkeypatch, bl
     found = most_similar(materialize(left), materialize(right), Banding(0.6, 2))
     expected = [(4, 4, 1.0), *((odd, odd - 1, 19 / 21) for odd in range(1, 300, 2))]
     assert tuples_of(found) == sorted(expected, key=repr)
+
+
+def test_a_set_is_shuffled_once_and_not_for_every_band(spark):
+    sets = materialize(crowd(spark, 2000))
+    with rows_moved(spark) as moved:
+        found = {row[:2] for row in similar_within(sets, Banding(0.7)).collect()}
+    assert found >= {(at, at + 1) for at in range(1999)}
+    assert 0 < sum(moved) < 2 * 2000
+
+
+@pytest.mark.parametrize("block_values", [1500, 150])
+def test_pairs_are_the_same_in_blocks_of_any_size(spark, monkeypatch, block_values):
+    city = "CASE WHEN id < 250 THEN 'large' WHEN id < 290 THEN 'small' END AS city"
+    sets = materialize(crowd(spark, 300).selectExpr("*", city))
+    whole = tuples_of(similar_within(sets, Banding(0.7, 2), ["city"]))
+    assert whole and all(score == (20 - b + a) / (20 + b - a) for a, b, score in whole)
+    assert all(a < b < 290 and (a < 250) == (b < 250) for a, b, _ in whole)
+    monkeypatch.setattr(similarity, "BLOCK_VALUES", block_values)
+    assert tuples_of(similar_within(sets, Banding(0.7, 2), ["city"])) == whole
