@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firmbook.catalog import find_queries
 from firmbook.functions.codes import typed_cnpj
 from firmbook.operators.frames import small_frame, union_all
-from firmbook.plans.dossiers.assembly import all_dossiers, dossiers_of
-from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, as_documents, export_documents
+from firmbook.plans.dossiers.assembly import dossiers_of
+from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, as_documents, export_all_dossiers
 from firmbook.plans.dossiers.screening import screen_ids
 from firmbook.plans.ingest.dump import Dump, counts_per_table
 from firmbook.plans.ingest.loading import load_tables
@@ -132,7 +132,7 @@ def export_dossiers(spark: SparkSession, data: str, store: str, filters: list) -
     if filters:
         general.export_search(registry, target, **dict(filters))
     else:
-        export_documents(all_dossiers(registry), target)
+        export_all_dossiers(registry, target)
     name = general.SEARCH_EXPORT if filters else DOSSIER_EXPORT
     logger.info("Exported to %s", target.location(name))
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from firmbook.functions.structs import record
 from firmbook.plans.dossiers import parts
-from firmbook.plans.dossiers.assembly import dossier_columns
+from firmbook.plans.dossiers.assembly import all_dossiers, dossier_columns
+from firmbook.registry import Registry
 from firmbook.sources.store import TableStore
 
 DOSSIER_EXPORT = "dossies_json"
@@ -58,13 +59,24 @@ def as_dossiers(documents: DataFrame) -> DataFrame:
     )
 
 
-def write_json(documents: DataFrame, store: TableStore, name: str) -> DataFrame:
+def write_json(
+    documents: DataFrame, store: TableStore, name: str, compression: str = "none"
+) -> DataFrame:
     """Replace an export by a line of UTF-8 JSON per row, nulls kept; returns it as read back."""
-    return store.export(name, documents, "json", ignoreNullFields="false", encoding="UTF-8")
+    options = {"ignoreNullFields": "false", "encoding": "UTF-8", "compression": compression}
+    return store.export(name, documents, "json", **options)
 
 
 def export_documents(
-    dossiers: DataFrame, store: TableStore, name: str = DOSSIER_EXPORT
+    dossiers: DataFrame, store: TableStore, name: str = DOSSIER_EXPORT, compression: str = "none"
 ) -> DataFrame:
     """Replace an export by the dossiers' documents, and return the dossiers that it holds."""
-    return as_dossiers(write_json(as_documents(dossiers), store, name))
+    return as_dossiers(write_json(as_documents(dossiers), store, name, compression))
+
+
+def export_all_dossiers(registry: Registry, store: TableStore) -> DataFrame:
+    """Replace the export of the whole registry, and return the dossiers that it holds.
+
+    Its files are gzipped, since repeated field names make plain JSON ten times the tables' size.
+    """
+    return export_documents(all_dossiers(registry), store, compression="gzip")

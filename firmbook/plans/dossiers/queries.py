@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmbook.plans.dossiers import assembly, documents, partners, parts, screening, serving, views
+from firmbook.plans.dossiers import documents, partners, parts, screening, serving, views
 from firmbook.plans.ingest.loading import stored_registry
 from firmbook.registry import open_registry
 from firmbook.sources.extracts import REQUESTS, read_extract
@@ -12,8 +12,7 @@ from firmbook.tables import COMPANIES, ESTABLISHMENTS, ROOT
 
 def dossier_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export every establishment's dossier as JSON to scratch space and return the dossiers."""
-    dossiers = assembly.all_dossiers(open_registry(spark, folder))
-    return documents.export_documents(dossiers, TableStore.temporary(spark))
+    return documents.export_all_dossiers(open_registry(spark, folder), TableStore.temporary(spark))
 
 
 def dossier_lookup(spark: SparkSession, folder: str) -> DataFrame:

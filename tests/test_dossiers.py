@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -5,13 +6,13 @@ from pathlib import Path
 from firmbook import RawRegistry
 from firmbook.operators.frames import small_frame
 from firmbook.plans.dossiers.assembly import all_dossiers
-from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, export_documents
+from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, export_all_dossiers, export_documents
 from firmbook.plans.dossiers.partners import parse_partner_json
 from firmbook.plans.dossiers.parts import CONTACT_FIELDS, PLACE_FIELDS, STREET_FIELDS
 from firmbook.plans.dossiers.screening import QUARANTINE, screen_ids
 from firmbook.sources.extracts import REQUESTS, read_extract
 from tests.rows import assert_rows, closed, cnpj, code, company, establishment, person
-from tests.support import write_extracts
+from tests.support import assert_same_rows, rows_of, write_extracts
 
 UNKNOWN = {"codigo": None, "descricao": None}
 
@@ -145,3 +146,15 @@ def test_broken_partner_json_gives_no_partners(spark):
     assert [row.readable for row in parsed] == [True, True, False, False, False, False]
     assert [entry.asDict() for entry in parsed[0].socios] == [partner, partner]
     assert [row.socios for row in parsed[1:]] == [[]] * 5
+
+
+def test_the_whole_registry_is_exported_as_gzipped_documents(spark, awkward_data, store):
+    def written(name):
+        return [*map(Path.read_bytes, Path(store.location(name)[len("file:") :]).glob("part-*"))]
+
+    registry = RawRegistry(spark, awkward_data)
+    expected = rows_of(export_documents(all_dossiers(registry), store, "plain"))
+    assert_same_rows(rows_of(export_all_dossiers(registry, store)), expected)
+    packed, plain = b"".join(written(DOSSIER_EXPORT)), b"".join(written("plain"))
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert len(packed) < len(plain) / 4
