@@ -1,14 +1,16 @@
 """Dossiers as answers to lookups and as pages of the whole registry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmbook.functions.codes import root_of
 from firmbook.operators.joins import broadcast_if_small, salted_join
 from firmbook.operators.ordering import number_rows
 from firmbook.plans.dossiers.assembly import build_dossiers, dossier_columns, dossiers_of
 from firmbook.plans.requests import id_lookup_status, id_lookups
 from firmbook.registry import Registry
 from firmbook.sources.scratch import materialize
+from firmbook.tables import ESTABLISHMENTS, ROOT
 
 
 def answer_lookups(registry: Registry, requests: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def answer_lookups(registry: Registry, requests: DataFrame) -> DataFrame:
 def listing_pages(registry: Registry, page_size: int = 1000) -> DataFrame:
     """Every dossier with its page and place in id order, and the totals of the listing."""
     numbers, total = number_rows(registry.establishments("cnpj"), ["cnpj"], "number")
-    establishments = registry.establishments().join(broadcast_if_small(numbers), "cnpj")
+    establishments = _numbered_establishments(registry, numbers)
     paging = {
         "page": F.expr(f"(number - 1) DIV {page_size} + 1"),
         "place": ((F.col("number") - 1) % page_size + 1).cast("int"),
@@ -33,3 +35,18 @@ def listing_pages(registry: Registry, page_size: int = 1000) -> DataFrame:
         "total_pages": F.lit((total + page_size - 1) // page_size).cast("bigint"),
     }
     return build_dossiers(registry, establishments.withColumns(paging), keep=list(paging))
+
+
+def _numbered_establishments(registry: Registry, numbers: DataFrame) -> DataFrame:
+    """Give each establishment its ``number`` without moving it away from its company's rows.
+
+    An id begins with its root, so a company's numbers count up from its first one. Only the rows of
+    a hot root have to be spread by id.
+    """
+    establishments = registry.establishments()
+    if registry.hot_roots(ESTABLISHMENTS):
+        return establishments.join(broadcast_if_small(numbers), "cnpj")
+    firsts = numbers.groupBy(root_of("cnpj").alias(ROOT)).agg(F.min("number").alias("first"))
+    earlier = F.row_number().over(Window.partitionBy(ROOT).orderBy("cnpj")) - 1
+    counted = registry.join_by_root(establishments.withColumn("earlier", earlier), firsts)
+    return counted.withColumn("number", F.col("first") + F.col("earlier"))

@@ -4,12 +4,15 @@ from datetime import date
 from pathlib import Path
 
 from firmbook import RawRegistry
+from firmbook.operators import joins
 from firmbook.operators.frames import small_frame
 from firmbook.plans.dossiers.assembly import all_dossiers
 from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, export_all_dossiers, export_documents
 from firmbook.plans.dossiers.partners import parse_partner_json
 from firmbook.plans.dossiers.parts import CONTACT_FIELDS, PLACE_FIELDS, STREET_FIELDS
 from firmbook.plans.dossiers.screening import QUARANTINE, screen_ids
+from firmbook.plans.dossiers.serving import listing_pages
+from firmbook.session import sibling_session
 from firmbook.sources.extracts import REQUESTS, read_extract
 from tests.rows import assert_rows, closed, cnpj, code, company, establishment, person
 from tests.support import assert_same_rows, rows_of, write_extracts
@@ -158,3 +161,20 @@ def test_the_whole_registry_is_exported_as_gzipped_documents(spark, awkward_data
     packed, plain = b"".join(written(DOSSIER_EXPORT)), b"".join(written("plain"))
     assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
     assert len(packed) < len(plain) / 4
+
+
+def test_the_listing_shuffles_whole_establishments_once(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
+    session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = [(root, order) for root in (30, 4, 200) for order in (11, 2, 1)]
+    rows = [{"cnpj_basico": str(a), "cnpj_ordem": str(b), "cnpj_dv": "7"} for a, b in ids * 2]
+    registry = RawRegistry(session, write_extracts(tmp_path, estabelecimentos=rows))
+    listing = listing_pages(registry, page_size=4)
+
+    listing.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in step and ("bairro" in step or "_rua" in step) for step in steps) == 1
+    assert sorted(row[:5] for row in listing.collect()) == [
+        (f"{root:08d}{order:04d}07", at // 4 + 1, at % 4 + 1, 9, 3)
+        for at, (root, order) in enumerate(sorted(ids))
+    ]
