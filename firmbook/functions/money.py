@@ -21,8 +21,10 @@ def to_decimal(number: Column, data_type: str) -> Column:
 def parse_money(text: Column | str) -> Column:
     """Read an amount with a decimal comma or point; negative or unreadable is null."""
     number = F.replace(tidy(text), F.lit(","), F.lit("."))
-    amount = to_decimal(if_matching(number, NUMBER_PATTERN), MONEY_TYPE)
-    return F.when(amount >= 0, amount)
+    # As an array's element the value is computed once, not again in every branch that uses it.
+    numbers = F.array(if_matching(number, NUMBER_PATTERN))
+    amounts = F.transform(numbers, lambda each: to_decimal(each, MONEY_TYPE))
+    return F.get(F.filter(amounts, lambda amount: amount >= 0), 0)
 
 
 def to_cents(amount: Column) -> Column:

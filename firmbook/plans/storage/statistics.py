@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmbook.operators.frames import small_frame, union_all
+from firmbook.operators.frames import union_all
 from firmbook.plans.storage.layout import write_laid_out
 from firmbook.sources.store import TableStore
 from firmbook.tables import TABLES, Table
@@ -16,41 +16,20 @@ COLUMN_STATISTICS = "column_statistics"
 
 def column_statistics(store: TableStore, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Exact rows, nulls and greatest text length of every column, and a sketch of its values."""
-    columns = [
-        (table.name, position, name, data_type == "string")
-        for table in tables
-        for position, (name, data_type) in enumerate(table.column_types.items())
-    ]
-    measured = (
-        union_all(_values_by_position(store, table) for table in tables)
-        .groupBy("tabela", "position")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("value")).alias("null_count"),
-            F.max(F.length("value")).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value")).alias("distinct_estimate"),
-        )
-    )
-    schema = "tabela string, position int, column_name string, is_text boolean"
-    return (
-        small_frame(store.spark, columns, schema)
-        .join(measured, ["tabela", "position"], "left")
-        .select(
-            "tabela",
-            "column_name",
-            F.zeroifnull("row_count").alias("row_count"),
-            F.zeroifnull("null_count").alias("null_count"),
-            F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
-            F.zeroifnull("distinct_estimate").alias("distinct_estimate"),
-        )
-    )
+    return union_all(_measured(store, table) for table in tables)
 
 
-def _values_by_position(store: TableStore, table: Table) -> DataFrame:
-    values = ", ".join(f"string({name})" for name in table.columns)
-    return store.read(table.name, table.schema).selectExpr(
-        f"'{table.name}' AS tabela", f"posexplode(array({values})) AS (position, value)"
+def _measured(store: TableStore, table: Table) -> DataFrame:
+    """All of a table's columns are measured side by side, and only the figures become rows."""
+    figures = ", ".join(
+        f"struct('{name}' AS column_name, count(*) AS row_count,"
+        f" count(*) - count({name}) AS null_count,"
+        f" {f'max(length({name}))' if data_type == 'string' else 'int(NULL)'} AS max_length,"
+        f" zeroifnull(hll_sketch_estimate(hll_sketch_agg(string({name})))) AS distinct_estimate)"
+        for name, data_type in table.column_types.items()
     )
+    measured = store.read(table.name, table.schema).selectExpr(f"array({figures}) AS figures")
+    return measured.selectExpr(f"'{table.name}' AS tabela", "inline(figures)")
 
 
 def refresh_statistics(store: TableStore, tables: Sequence[Table] = TABLES) -> DataFrame:
