@@ -63,11 +63,14 @@ def clean_rows(
     return typed.selectExpr(*keep, joined_key, *table.field_names)
 
 
-def greatest_per_key(rows: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+def greatest_per_key(
+    rows: DataFrame, table: Table, columns: Sequence[str], dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """``columns`` of each key's greatest row, and in ``copies`` how many rows had the key.
 
     Rows compare column by column, so columns after the last wanted one can't change the answer
-    and are neither read nor shuffled.
+    and are neither read nor shuffled. Rows that are already ``dealt_by`` columns which follow from
+    the key stay where they are.
     """
     grouping = [*table.key_parts[:1], table.key]
     last_wanted = max(table.columns.index(name) for name in columns)
@@ -76,7 +79,7 @@ def greatest_per_key(rows: DataFrame, table: Table, columns: Sequence[str]) -> D
     if compared:
         aggregates.append(F.expr(f"max(struct({', '.join(compared)})) AS winner"))
     wanted = [name if name in grouping else f"winner.{name}" for name in columns]
-    return rows.groupBy(*grouping).agg(*aggregates).selectExpr(*wanted, "copies")
+    return rows.groupBy(*grouping, *dealt_by).agg(*aggregates).selectExpr(*wanted, "copies")
 
 
 def load_rows(

@@ -1,6 +1,7 @@
 """Global order and row numbers without gathering rows in one task."""
 
 import itertools
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ from firmbook.sources.scratch import materialize
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_INDEX_MASK = (1 << 33) - 1
 
+ROWS_PER_RANGE = 250_000
+_SAMPLES_PER_RANGE = 200
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -35,3 +39,25 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> N
     first_numbers = F.lit(list(itertools.accumulate(in_order, initial=1)))
     numbered = ranges.withColumn(name, F.get(first_numbers, "_range") + F.col("_index"))
     return Numbered(numbered.drop("_range", "_index"), sum(sizes.values()))
+
+
+def in_ranges(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """Partition wide rows, which should be cheap to count, into ascending ranges of a text key.
+
+    To find the bounds, ``repartitionByRange`` reads all columns once more, and this only the key.
+    Grouping by the key and the new column ``name`` needs no further shuffle.
+    """
+    total = frame.count()
+    placed = frame.withColumn(name, F.lit(0))
+    if total <= ROWS_PER_RANGE:
+        return placed.repartitionByRange(key)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    ranges = cores * math.ceil(total / ROWS_PER_RANGE / cores)
+    sample = frame.select(key).sample(min(1.0, _SAMPLES_PER_RANGE * ranges / total), seed=0)
+    keys = sorted(value or "" for (value,) in sample.collect())
+    bounds = sorted({keys[len(keys) * at // ranges] for at in range(1, ranges)})
+    for power in reversed(range(len(bounds).bit_length())):
+        further = F.col(name) + 2**power
+        is_reached = F.get(F.lit(bounds), further - 1) <= F.col(key)
+        placed = placed.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
+    return placed.repartitionById(len(bounds) + 1, name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmbook.operators.cleansing import clean_rows, greatest_per_key, hot_raw_roots
 from firmbook.operators.frames import run_concurrently, small_frame
+from firmbook.operators.ordering import in_ranges
 from firmbook.plans.storage.layout import key_order, write_by_place, write_key_ranges
 from firmbook.registry import RawRegistry, StoredRegistry, open_registry
 from firmbook.sources.store import TableStore
@@ -32,12 +33,14 @@ def _in_key_ranges(raw: DataFrame, table: Table) -> DataFrame:
     Without hot roots, one shuffle into ranges of roots also brings repeated keys together.
     """
     is_even = table in MAIN_TABLES and not hot_raw_roots(raw, table)
-    by_root = (lambda rows: rows.repartitionByRange(ROOT)) if is_even else None
-    rows = clean_rows(raw, table, by_root=by_root)
+    by_root = (lambda rows: in_ranges(rows, ROOT, "_range")) if is_even else None
+    dealt_by = ["_range"] if is_even else []
+    rows = clean_rows(raw, table, keep=dealt_by, by_root=by_root)
     if table.unique:
-        rows, order = greatest_per_key(rows, table, table.columns), key_order(table)
+        rows, order = greatest_per_key(rows, table, table.columns, dealt_by), key_order(table)
     else:
-        rows, order = rows.withColumn("copies", F.lit(1)), [ROOT, F.xxhash64(*table.columns)]
+        rows = rows.drop(*dealt_by).withColumn("copies", F.lit(1))
+        order = [ROOT, F.xxhash64(*table.columns)]
     return rows if is_even or table in CODE_LISTS else rows.repartitionByRange(*order)
 
 

@@ -128,15 +128,13 @@ class SearchBatch:
         and just those are sorted. A deep page costs no more than the first, and the matches of a
         broad search are never shuffled.
         """
-        all_matches, longest_key = materialize_observing(
-            self.matches(candidates).select(key, "busca_id"), F.max(F.length(key))
-        )
+        all_matches = materialize(self.matches(candidates).select(key, "busca_id"))
         width = _FIRST_PREFIX_WIDTH
         matches = all_matches.withColumn("earlier", F.lit(0))
         blocks, largest = self._count_blocks(matches, key, width)
         totals = self._with_totals(blocks.where("earlier = 0").select("busca_id", "total_count"))
         matches = _near_pages(all_matches, key, width, blocks)
-        while largest > MAX_BLOCK_MATCHES and width < longest_key:
+        while largest > MAX_BLOCK_MATCHES:
             width += _PREFIX_STEP
             blocks, largest = self._count_blocks(matches, key, width)
             matches = _near_pages(all_matches, key, width, blocks)
@@ -155,7 +153,7 @@ class SearchBatch:
         """Store each search's first block and those on its page, with the matches ``earlier``.
 
         The given matches carry ``earlier`` from the coarser block that they lie in. Also returns
-        the greatest number of matches in a block on a page.
+        the greatest number of matches in a block on a page that a longer prefix could split.
         """
         search = Window.partitionBy("busca_id")
         through_block = F.min("earlier").over(search) + F.sum("count").over(search.orderBy("block"))
@@ -167,11 +165,12 @@ class SearchBatch:
             .withColumn("earlier", through_block - F.col("count"))
             .withColumn("total_count", F.sum("count").over(search))
         )
+        can_split = F.col("touches_page") & (F.length("block") == width)
         return materialize_observing(
             self._join(counted, self.searches.select("busca_id", "page", "page_size"), "busca_id")
             .withColumn("touches_page", touches_page)
             .where("touches_page OR earlier = 0"),
-            F.zeroifnull(F.max(F.when(F.col("touches_page"), F.col("count")))),
+            F.zeroifnull(F.max(F.when(can_split, F.col("count")))),
         )
 
     def _join(self, many: DataFrame, per_search: DataFrame, on: str) -> DataFrame:

@@ -1,10 +1,33 @@
 """Loading and measuring tables does no work twice."""
 
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
+
+from firmbook import RawRegistry
 from firmbook.functions.money import parse_money
+from firmbook.operators import ordering
 from firmbook.operators.frames import small_frame
+from firmbook.plans.ingest.loading import load_table
 from firmbook.sources.scratch import materialize
+from firmbook.tables import COMPANIES
+from tests.support import rows_moved, write_extracts
+
+
+def test_ranges_from_the_keys_alone_are_in_order_after_one_shuffle(
+    spark, tmp_path, store, monkeypatch
+):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
+    rows = [{"cnpj_basico": str(at * 7 % 500), "razao_social": str(at)} for at in range(1000)]
+    raw = RawRegistry(spark, write_extracts(tmp_path, empresas=[*rows, {}])).raw(COMPANIES)
+    with rows_moved(spark) as moved:
+        assert load_table(raw, COMPANIES, store) == (1001, 1, 500, 500)
+    assert sorted(count for count in moved if count > 100) == [500, 1001]
+
+    files = sorted(Path(store.location(COMPANIES.name).removeprefix("file:")).glob("part-*"))
+    roots = [root for file in files for root in pq.read_table(file)["cnpj_basico"].to_pylist()]
+    assert len(files) > 10 and roots == [f"{root:08d}" for root in range(500)]
 
 
 def test_an_amount_is_matched_against_its_pattern_once(spark, capsys):
