@@ -22,7 +22,7 @@ from firmbook.llm.dom import parse_outline
 from firmbook.llm.wrappers import AGREEMENT, MIN_PAGES
 from firmbook.operators.frames import union_all
 from firmbook.operators.joins import broadcast_if_small, lookup_join
-from firmbook.sources.scratch import materialize, release_shuffles
+from firmbook.sources.scratch import materialize, materialize_freeing_shuffles
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
 
@@ -88,7 +88,7 @@ def _aligned_cohorts(rows: DataFrame, cohort_pages: int) -> DataFrame:
     )
     align = partial(tasks.align, max_pages=4 * cohort_pages)
     grouped = _grouped(dealt, ["host", "cohort"], "page_id", "url", "outline")
-    return materialize(_map_rows(grouped, align, _COHORTS))
+    return materialize_freeing_shuffles(_map_rows(grouped, align, _COHORTS))
 
 
 def _host_slots(cohorts: DataFrame) -> DataFrame:
@@ -130,18 +130,15 @@ def _novelty(cohorts: DataFrame) -> DataFrame:
             ).alias(name)
             for name in ("phrases", "new_phrases")
         )
-        return materialize(counts.groupBy("cohort").agg(*sums))
+        return materialize_freeing_shuffles(counts.groupBy("cohort").agg(*sums))
 
     def counted(part: int) -> DataFrame:
-        release_shuffles(cohorts.sparkSession)
         deal = partial(tasks.deal_phrases, part=part, parts=_PHRASE_PARTS)
         lots = _map_rows(cohorts.select("host", "peers", "cohort", "texts"), deal, _PHRASES)
         buckets = _grouped(lots, ["host", "bucket"], "cohort")
         return summed(_map_rows(buckets, tasks.count_new_phrases, _NEW_PHRASES))
 
-    novelty = summed(union_all(map(counted, range(_PHRASE_PARTS))))
-    release_shuffles(cohorts.sparkSession)
-    return novelty
+    return summed(union_all(map(counted, range(_PHRASE_PARTS))))
 
 
 def _agreed_texts(cohorts: DataFrame, slots: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit the registry jobs."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These keep large jobs fast and never change a result.
 SETTINGS = {
@@ -44,3 +45,14 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     for key, value in (spark.conf.getAll | dict(settings)).items() - sibling.conf.getAll.items():
         sibling.conf.set(key, value)
     return sibling
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same frame in a session with these settings, under which it will then be computed."""
+    spark = frame.sparkSession
+    database, view = spark.conf.get("spark.sql.globalTempDatabase"), f"firmbook_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return sibling_session(spark, settings).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

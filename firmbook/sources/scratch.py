@@ -15,8 +15,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from firmbook.session import with_settings
 from firmbook.sources.files import escape_glob, locate
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -72,6 +75,12 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return _open(spark, path, frame.schema)
 
 
+def materialize_freeing_shuffles(frame: DataFrame) -> DataFrame:
+    """Materialize a frame, and have Spark drop its shuffle files as soon as it is written."""
+    freeing = with_settings(frame, {_SHUFFLE_CLEANUP: "true"})
+    return reopen(materialize(freeing), frame.sparkSession)
+
+
 def materialize_observing(frame: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
     """Materialize a frame and compute one aggregate over its rows during the same write."""
     observation = Observation()
