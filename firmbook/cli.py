@@ -297,7 +297,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     if command is None:
         for name, query in find_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")
