@@ -11,7 +11,7 @@ from firmbook.functions.dates import parse_date
 from firmbook.functions.labels import mapped
 from firmbook.functions.money import parse_money
 from firmbook.functions.text import clean_text
-from firmbook.operators.joins import HotKeys, find_hot_keys
+from firmbook.operators.joins import HotKeys, KeySample, find_hot_keys
 from firmbook.tables import CODE_LISTS, ROOT, Field, Kind, Table
 
 
@@ -37,8 +37,8 @@ def cleaned_column(table: Table, name: str) -> Column:
     return cleaned(table.field(name))
 
 
-def hot_raw_roots(raw: DataFrame, table: Table) -> HotKeys:
-    return find_hot_keys(raw.select(cleaned_column(table, ROOT)), [ROOT])
+def hot_raw_roots(raw: DataFrame, table: Table, sample: KeySample | None = None) -> HotKeys:
+    return find_hot_keys(raw.select(cleaned_column(table, ROOT)), [ROOT], sample)
 
 
 def clean_rows(

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmbook.sources.files import input_bytes, row_group_sizes
@@ -37,6 +37,18 @@ class HotKeys:
         return self.slices is not None
 
 
+@dataclass(frozen=True)
+class KeySample:
+    """The keys of some of ``total`` rows, each with the random ``_draw`` that picked it."""
+
+    drawn: DataFrame
+    total: int
+
+    def share(self, fraction: float) -> DataFrame:
+        """The keys of about this fraction of all rows, as far as the sample holds them."""
+        return self.drawn.where(F.col("_draw") < fraction).drop("_draw")
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether the files that a frame is read from are small enough to send to every task.
 
@@ -50,15 +62,28 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+def sample_keys(keys: DataFrame) -> KeySample:
+    """Count a frame of keys and store a sample of it in one scan. A small one is its own sample."""
+    drawn = keys.withColumn("_draw", F.rand(seed=0))
+    if _fits_one_task(keys):
+        return KeySample(drawn, keys.count())
+    observation = Observation()
+    counted = drawn.observe(observation, F.count("*").alias("total"))
+    stored = materialize(counted.where(F.col("_draw") < SAMPLE_FRACTION))
+    return KeySample(stored, observation.get["total"])
+
+
+def find_hot_keys(
+    frame: DataFrame, keys: Sequence[str], sample: KeySample | None = None
+) -> HotKeys:
     """Estimate which keys have too many rows for one task. This only steers where rows go.
 
-    It runs a job over ``frame``, which should be stored or cheap to compute.
+    Without a ``sample`` it runs a job over ``frame``, which should be stored or cheap to compute.
     """
     if _fits_one_task(frame):
         return HotKeys()
-    sample = frame.sample(SAMPLE_FRACTION, seed=0)
-    return _outsized_keys(sample, keys, ROWS_PER_SLICE, least_share=0.5 / _partitions(frame))
+    sampled = sample.share(SAMPLE_FRACTION) if sample else frame.sample(SAMPLE_FRACTION, seed=0)
+    return _outsized_keys(sampled, keys, ROWS_PER_SLICE, least_share=0.5 / _partitions(frame))
 
 
 def find_crowded_buckets(

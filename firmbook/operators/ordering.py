@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmbook.operators.joins import KeySample
 from firmbook.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -41,21 +42,21 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> N
     return Numbered(numbered.drop("_range", "_index"), sum(sizes.values()))
 
 
-def in_ranges(frame: DataFrame, key: str, name: str) -> DataFrame:
-    """Partition wide rows, which should be cheap to count, into ascending ranges of a text key.
+def in_ranges(frame: DataFrame, key: str, name: str, sample: KeySample) -> DataFrame:
+    """Partition wide rows into ascending ranges of a text key, given a ``sample`` of that key.
 
-    To find the bounds, ``repartitionByRange`` reads all columns once more, and this only the key.
+    To find the bounds, ``repartitionByRange`` reads all rows once more, and this only the sample.
     Grouping by the key and the new column ``name`` needs no further shuffle.
     """
-    total = frame.count()
+    total = sample.total
     placed = frame.withColumn(name, F.lit(0))
     if total <= ROWS_PER_RANGE:
         return placed.repartitionByRange(key)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     ranges = cores * math.ceil(total / ROWS_PER_RANGE / cores)
-    sample = frame.select(key).sample(min(1.0, _SAMPLES_PER_RANGE * ranges / total), seed=0)
-    keys = sorted(value or "" for (value,) in sample.collect())
-    bounds = sorted({keys[len(keys) * at // ranges] for at in range(1, ranges)})
+    sampled = sample.share(_SAMPLES_PER_RANGE * ranges / total)
+    keys = sorted(value or "" for (value,) in sampled.collect())
+    bounds = sorted({keys[len(keys) * at // ranges] for at in range(1, ranges) if keys})
     for power in reversed(range(len(bounds).bit_length())):
         further = F.col(name) + 2**power
         is_reached = F.get(F.lit(bounds), further - 1) <= F.col(key)

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from firmbook.operators.cleansing import clean_rows, greatest_per_key, hot_raw_roots
+from firmbook.operators.cleansing import clean_rows, cleaned_column, greatest_per_key, hot_raw_roots
 from firmbook.operators.frames import run_concurrently, small_frame
+from firmbook.operators.joins import sample_keys
 from firmbook.operators.ordering import in_ranges
 from firmbook.plans.storage.layout import key_order, write_by_place, write_key_ranges
 from firmbook.registry import RawRegistry, StoredRegistry, open_registry
@@ -31,9 +32,11 @@ def _in_key_ranges(raw: DataFrame, table: Table) -> DataFrame:
     """The cleaned rows to store, each standing for so many ``copies``, in ranges of their key.
 
     Without hot roots, one shuffle into ranges of roots also brings repeated keys together.
+    One scan of the roots tells which are hot, how many ranges are needed and where they end.
     """
-    is_even = table in MAIN_TABLES and not hot_raw_roots(raw, table)
-    by_root = (lambda rows: in_ranges(rows, ROOT, "_range")) if is_even else None
+    roots = sample_keys(raw.select(cleaned_column(table, ROOT))) if table in MAIN_TABLES else None
+    is_even = roots is not None and not hot_raw_roots(raw, table, roots)
+    by_root = (lambda rows: in_ranges(rows, ROOT, "_range", roots)) if is_even else None
     dealt_by = ["_range"] if is_even else []
     rows = clean_rows(raw, table, keep=dealt_by, by_root=by_root)
     if table.unique:

@@ -2,8 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -93,13 +93,22 @@ def by_key(frame: DataFrame) -> dict:
     return keyed
 
 
-@contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+def rows_moved(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that afterwards holds how many rows each stage of the block shuffled or wrote."""
-    context, group, moved = spark.sparkContext, uuid.uuid4().hex, []
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that afterwards holds how many rows each stage of the block read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, measure: Callable[..., int]) -> Iterator[list[int]]:
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield moved
+        yield counts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
@@ -107,7 +116,7 @@ def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for number in {number for job in jobs for number in job.stageIds}:
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-        moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+        counts.append(measure(stage))
 
 
 def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:

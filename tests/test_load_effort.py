@@ -4,15 +4,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from firmbook import RawRegistry
 from firmbook.functions.money import parse_money
-from firmbook.operators import ordering
+from firmbook.operators import joins, ordering
 from firmbook.operators.frames import small_frame
 from firmbook.plans.ingest.loading import load_table
+from firmbook.plans.ingest.refresh import full_refresh
 from firmbook.sources.scratch import materialize
-from firmbook.tables import COMPANIES
-from tests.support import rows_moved, write_extracts
+from firmbook.tables import COMPANIES, MAIN_TABLES
+from tests.support import by_key, rows_moved, rows_read, tuples_of, write_extracts, write_files
 
 
 def test_ranges_from_the_keys_alone_are_in_order_after_one_shuffle(
@@ -30,6 +32,47 @@ def test_ranges_from_the_keys_alone_are_in_order_after_one_shuffle(
     assert len(files) > 10 and roots == [f"{root:08d}" for root in range(500)]
 
 
+@pytest.fixture
+def sampling(monkeypatch) -> None:
+    """Make small tables get their hot roots and their ranges from a stored sample."""
+    monkeypatch.setattr(joins, "SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.2)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 20)
+
+
+def test_a_table_is_scanned_once_to_plan_its_load_and_once_to_load(
+    spark, tmp_path, store, sampling
+):
+    rows = [{"cnpj_basico": str(at % 200), "razao_social": str(at)} for at in range(400)]
+    raw = RawRegistry(spark, write_extracts(tmp_path, empresas=[*rows, {}])).raw(COMPANIES)
+    with rows_read(spark) as read:
+        assert load_table(raw, COMPANIES, store) == (401, 1, 200, 200)
+    assert [count for count in read if count > 200] == [401, 401]
+
+
+@pytest.mark.parametrize("table", MAIN_TABLES, ids=lambda table: table.name)
+def test_the_sample_changes_nothing_for_null_repeated_and_odd_rows(
+    spark, awkward_data, awkward_store, store, sampling, table
+):
+    load_table(RawRegistry(spark, awkward_data).raw(table), table, store)
+    assert tuples_of(store.read(table.name)) == tuples_of(awkward_store.read(table.name))
+
+
+def test_tables_without_files_or_without_keys_can_be_sampled(spark, tmp_path, store, sampling):
+    dump = write_files(tmp_path / "dump", {"EMPRECSV": b"1;A\n1;B", "SOCIOCSV": b";;ANA\n" * 30})
+    report = by_key(full_refresh(spark, dump, store.folder))
+    assert report["empresas"][2:6] == (2, 0, 1, 1)
+    assert report["socios"][2:6] == (30, 30, 0, 0)
+    assert report["simples"][2:6] == (0, 0, 0, 0)
+
+
+def test_an_empty_sample_gives_one_range(spark, tmp_path, store, sampling, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1e-9)
+    rows = [{"cnpj_basico": str(at)} for at in range(50)]
+    raw = RawRegistry(spark, write_extracts(tmp_path, empresas=rows)).raw(COMPANIES)
+    assert load_table(raw, COMPANIES, store) == (50, 0, 0, 50)
+
+
 def test_an_amount_is_matched_against_its_pattern_once(spark, capsys):
     texts = materialize(small_frame(spark, [(" 1,50",), ("-2",), ("x",), (None,)], "text string"))
     amounts = texts.select("text", parse_money("text").alias("amount"))
