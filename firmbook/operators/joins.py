Drop unwanted rows before the shuffle in dossier_lookup

Symptom: Once a batch of ids was too large to broadcast, dossier_lookup shuffled all four raw tables whole, so its cost jumped as the data grew.
Evidence: Shuffle is in proportion from the small input to the large input (10 and 101 MB). On a tenfold copy of the large input the semi joins become shuffle joins that move every raw row with a key.
Fix: Spark's Bloom filter of the wanted keys, never over 8 MB, drops most other rows at the scan. The exact join still follows, so results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1093 -> 1179 s, shuffle 3.80 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.31 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 343 -> 343 MB; at 6 GB of input CPU 4836 -> 3325 s, shuffle 22.91 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 8.17 GB, longest task 53 -> 39 s, peak JVM execution memory of a task 417 -> 417 MB; with hot keys, at 1 GB of input CPU 1190 -> 1091 s, shuffle 3.80 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.30 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 343 -> 343 MB.

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from firmbook.operators.bloom import possible_matches
 from firmbook.sources.files import input_bytes, row_group_sizes
 from firmbook.sources.scratch import materialize
 
@@ -173,7 +174,8 @@ def lookup_join(
 def restrict_to(frame: DataFrame, keys: DataFrame, value: Column | None = None) -> DataFrame:
     """The rows whose ``value`` occurs in the stored, one-column frame ``keys``.
 
-    By default the value is the column of the same name.
+    By default the value is the column of the same name. If the keys are too many to broadcast,
+    only the rows that pass a Bloom filter of them are shuffled for the exact join.
     """
     (name,) = keys.columns
     value = F.col(name) if value is None else value
@@ -182,7 +184,13 @@ def restrict_to(frame: DataFrame, keys: DataFrame, value: Column | None = None)
         return frame.join(F.broadcast(wanted), value == F.col("_wanted"), "left_semi")
     # The partition that a row comes from tells exact copies apart when a hot key is split.
     marked = frame.withColumns({"_wanted": value, "_origin": F.spark_partition_id()})
-    return salted_join(marked, wanted, on=["_wanted"], how="left_semi").drop("_wanted", "_origin")
+    return salted_join(
+        possible_matches(marked, keys.toDF("_wanted")),
+        wanted,
+        on=["_wanted"],
+        how="left_semi",
+        hot_keys=find_hot_keys(marked, ["_wanted"]),
+    ).drop("_wanted", "_origin")
 
 
 def replace_rows(stored: DataFrame, replacements: DataFrame, key: str) -> DataFrame:

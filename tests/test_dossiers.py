@@ -11,11 +11,11 @@ from firmbook.plans.dossiers.documents import DOSSIER_EXPORT, export_all_dossier
 from firmbook.plans.dossiers.partners import parse_partner_json
 from firmbook.plans.dossiers.parts import CONTACT_FIELDS, PLACE_FIELDS, STREET_FIELDS
 from firmbook.plans.dossiers.screening import QUARANTINE, screen_ids
-from firmbook.plans.dossiers.serving import listing_pages
+from firmbook.plans.dossiers.serving import answer_lookups, listing_pages
 from firmbook.session import sibling_session
 from firmbook.sources.extracts import REQUESTS, read_extract
 from tests.rows import assert_rows, closed, cnpj, code, company, establishment, person
-from tests.support import assert_same_rows, rows_of, write_extracts
+from tests.support import assert_same_rows, rows_moved, rows_of, sql_rows, write_extracts
 
 UNKNOWN = {"codigo": None, "descricao": None}
 
@@ -178,3 +178,28 @@ def test_the_listing_shuffles_whole_establishments_once(spark, tmp_path, monkeyp
         (f"{root:08d}{order:04d}07", at // 4 + 1, at % 4 + 1, 9, 3)
         for at, (root, order) in enumerate(sorted(ids))
     ]
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_only_what_it_asks_for(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
+    shuffling = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    numbers = [*range(1000), 7]
+    typed = [*map(cnpj, range(20)), cnpj(7), cnpj(7, order=2), cnpj(5000), "12", "", None]
+    asked = [{"requisicao_id": at, "rota": "cnpj", "chave": key} for at, key in enumerate(typed)]
+    folder = write_extracts(
+        tmp_path,
+        estabelecimentos=[*map(establishment, numbers), {}],
+        empresas=[company(number, razao_social=str(at)) for at, number in enumerate(numbers)],
+        simples=[company(number, opcao_mei="S") for number in numbers],
+        socios=[person("ANA", number) for number in numbers],
+        requisicoes=asked * 2,
+    )
+
+    requests = read_extract(shuffling, folder, REQUESTS)
+    with rows_moved(shuffling) as moved:
+        answers = rows_of(answer_lookups(RawRegistry(shuffling, folder), requests))
+
+    assert_same_rows(answers, sql_rows(folder, "FROM dossier_lookup"))
+    assert max(moved) < 100

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from firmbook.operators import joins
+from firmbook.operators import bloom, joins
+from firmbook.operators.frames import small_frame
 from firmbook.operators.ordering import number_rows
 from firmbook.operators.running import max_before, max_overall, sum_before, with_running
 from firmbook.session import sibling_session
@@ -63,6 +64,25 @@ def test_only_a_frame_of_known_small_size_is_broadcast(shuffling, monkeypatch, c
     assert not is_broadcast(stored)
 
 
+@pytest.mark.parametrize("values", [[], [None], ["", "7", "7", None, "absent"]])
+def test_restricting_to_many_keys_equals_a_semi_join(shuffling, as_if_large, values):
+    texts = [None, "", " 7", *["7"] * 20, *map(str, range(100))]
+    rows = materialize(small_frame(shuffling, zip(texts), "key string"))
+    keys = materialize(small_frame(shuffling, zip(values), "key string"))
+    assert tuples_of(joins.restrict_to(rows, keys)) == tuples_of(rows.join(keys, "key", "semi"))
+
+
+@pytest.mark.parametrize("bits, key_type", [(512, "bigint"), (64, "bigint"), (512, "int")])
+def test_restricting_is_exact_with_a_crowded_filter_or_without_one(
+    shuffling, as_if_large, monkeypatch, bits, key_type
+):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BITS", bits)
+    rows = shuffling.range(2000)
+    keys = materialize(shuffling.range(100).select(F.col("id").cast(key_type)))
+    assert bloom.possible_matches(rows, keys).count() > 100
+    assert sorted(row.id for row in joins.restrict_to(rows, keys).collect()) == list(range(100))
+
+
 def test_running_aggregates_equal_plain_windows(spark):
     rows = spark.range(200).selectExpr("id % 3 AS key", "id", "nullif(id * 7 % 11, 0) AS value")
     value = F.col("value")
