Fetch and clean rows only once in establishment_layout_write

Symptom: establishment_layout_write read 515 MB of shuffle for 47 MB of input, half as much again as it wrote.
Evidence: To find range bounds, Spark fetched the whole 170 MB shuffle and cleaned every row, and then did both again for the write.
Fix: The bounds come from one id in a hundred, picked at the scan before any shuffle. All rows are still written into sorted files that don't overlap.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1534 -> 1145 s, shuffle 3.36 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.15 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6750 -> 4727 s, shuffle 19.99 -> 19.62 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 6.35 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1297 -> 1138 s, shuffle 3.32 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.13 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -1,12 +1,14 @@
 """Global order and row numbers without gathering rows in one task."""
 
 import itertools
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from firmbook.operators.joins import KeySample
 from firmbook.sources.scratch import materialize
@@ -17,6 +19,10 @@ _ROW_INDEX_MASK = (1 << 33) - 1
 ROWS_PER_RANGE = 250_000
 _SAMPLES_PER_RANGE = 200
 
+# One key in so many may become a bound, and each range rests on as many as Spark would sample.
+_KEYS_PER_CANDIDATE = 100
+_CANDIDATES_PER_RANGE = 300
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -49,16 +55,37 @@ def in_ranges(frame: DataFrame, key: str, name: str, sample: KeySample) -> DataF
     Grouping by the key and the new column ``name`` needs no further shuffle.
     """
     total = sample.total
-    placed = frame.withColumn(name, F.lit(0))
     if total <= ROWS_PER_RANGE:
-        return placed.repartitionByRange(key)
+        return frame.withColumn(name, F.lit(0)).repartitionByRange(key)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     ranges = cores * math.ceil(total / ROWS_PER_RANGE / cores)
     sampled = sample.share(_SAMPLES_PER_RANGE * ranges / total)
     keys = sorted(value or "" for (value,) in sampled.collect())
     bounds = sorted({keys[len(keys) * at // ranges] for at in range(1, ranges) if keys})
-    for power in reversed(range(len(bounds).bit_length())):
+    return _split_at(frame, F.col(key), F.lit(bounds), len(bounds), name)
+
+
+def ranges_in_one_pass(frame: DataFrame, ranges: int, order: Sequence[str], key: str) -> DataFrame:
+    """Partition rows with a unique ``key`` into at most so many ascending ranges of ``order``.
+
+    To find the bounds, ``repartitionByRange`` computes all rows once more. This picks a few by a
+    hash of the key, a filter that Spark applies before it shuffles or groups rows by that key.
+    """
+    hashed = F.xxhash64(key)
+    picked = frame.where(hashed % _KEYS_PER_CANDIDATE == 0)
+    sample = picked.orderBy(hashed).limit(_CANDIDATES_PER_RANGE * ranges).select(*order)
+    found = sorted(sample.collect(), key=lambda row: [(value is not None, value) for value in row])
+    bounds = dict.fromkeys(found[len(found) * at // ranges] for at in range(1, ranges) if found)
+    as_json = json.dumps([bound.asDict() for bound in bounds], default=str)
+    typed_bounds = F.from_json(F.lit(as_json), ArrayType(sample.schema))
+    return _split_at(frame, F.struct(*order), typed_bounds, len(bounds), "_range").drop("_range")
+
+
+def _split_at(frame: DataFrame, value: Column, bounds: Column, count: int, name: str) -> DataFrame:
+    """Partition rows by ``name``: how many of the ``count`` sorted bounds their value reaches."""
+    placed = frame.withColumn(name, F.lit(0))
+    for power in reversed(range(count.bit_length())):
         further = F.col(name) + 2**power
-        is_reached = F.get(F.lit(bounds), further - 1) <= F.col(key)
+        is_reached = F.get(bounds, further - 1) <= value
         placed = placed.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
-    return placed.repartitionById(len(bounds) + 1, name)
+    return placed.repartitionById(count + 1, name)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmbook.functions.dates import SENTINEL_DATE
+from firmbook.operators.ordering import ranges_in_one_pass
 from firmbook.registry import BY_PLACE, PLACE_ORDER, SEARCHED_COLUMNS
 from firmbook.sources.store import TableStore
 from firmbook.tables import ESTABLISHMENTS, Table
@@ -61,11 +62,9 @@ def write_by_opening_month(establishments: DataFrame, store: TableStore) -> Data
     order = (PARTITION_COLUMN, *SORT_COLUMNS)
     # Even few rows make hundreds of files, so small ranges must not be merged into one task.
     writers = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
-        establishments.withColumn(PARTITION_COLUMN, F.year(opened) * 100 + F.month(opened))
-        .repartitionByRange(writers, *order)
-        .sortWithinPartitions(*order)
-    )
+    rows = establishments.withColumn(PARTITION_COLUMN, F.year(opened) * 100 + F.month(opened))
+    ranges = ranges_in_one_pass(rows, writers, order, ESTABLISHMENTS.key)
+    laid_out = ranges.sortWithinPartitions(*order)
     return store.export(
         BY_OPENING_MONTH, laid_out, partition_by=[PARTITION_COLUMN], compression="zstd"
     )

@@ -103,6 +103,11 @@ def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _per_stage(spark, lambda stage: stage.inputRecords())
 
 
+def rows_fetched(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that afterwards holds how many rows each stage of the block read from shuffles."""
+    return _per_stage(spark, lambda stage: stage.shuffleReadRecords())
+
+
 @contextmanager
 def _per_stage(spark: SparkSession, measure: Callable[..., int]) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []

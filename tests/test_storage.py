@@ -3,11 +3,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from firmbook import RawRegistry, StoredRegistry
 from firmbook.plans.storage import layout, migration, null_free, sizes, statistics
 from firmbook.tables import COMPANIES, ESTABLISHMENTS, TABLES
-from tests.support import by_key, write_extracts
+from tests.rows import establishment
+from tests.support import by_key, rows_fetched, tuples_of, write_extracts
 
 
 def data_files(store, name: str) -> list[Path]:
@@ -32,6 +34,37 @@ def test_laid_out_files_are_sorted_compressed_and_current(awkward_store, store):
     assert sorted(ids) == sorted(by_key(recent))
 
 
+def test_a_crowded_month_is_shared_in_order_without_fetching_rows_again(spark, tmp_path, store):
+    states = [None, "SP", "É", 'a"', "\N{GRINNING FACE}"]
+    rows = [
+        establishment(at, uf=states[at % 5], municipio=str(at % 7 or ""), data_inicio="20200115")
+        for at in range(6000)
+    ]
+    registry = RawRegistry(spark, write_extracts(tmp_path, estabelecimentos=rows))
+    with rows_fetched(spark) as fetched:
+        layout.write_by_opening_month(registry.establishments(), store)
+    assert [count for count in fetched if count > 200] == [6000, 6000]
+
+    paths = sorted(data_files(store, layout.BY_OPENING_MONTH))
+    files = [pq.ParquetFile(path).read().to_pylist() for path in paths]
+    keys = [[row[name] or "" for name in layout.SORT_COLUMNS] for file in files for row in file]
+    assert len(keys) == 6000 and keys == sorted(keys)
+    assert len(files) == 8 and max(map(len, files)) < 2000
+    assert list(files[0][0]) == ESTABLISHMENTS.columns
+
+
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_the_layout_keeps_each_loaded_row_once(spark, tmp_path, store, count):
+    days = [None, "00000000", "20191231", "20200101"]
+    rows = [establishment(at // 2, data_inicio=days[at % 4]) for at in range(2 * count)]
+    folder = write_extracts(tmp_path, estabelecimentos=[*rows, {}])
+    loaded = RawRegistry(spark, folder).establishments()
+    stored = layout.write_by_opening_month(loaded, store)
+    assert stored.count() == count
+    assert tuples_of(stored.select(loaded.columns)) == tuples_of(loaded)
+    assert set(by_key(layout.describe_partitions(stored))) <= {197001, 202001}
+
+
 def test_statistics_match_the_stored_values(awkward_store):
     measured = statistics.column_statistics(awkward_store).collect()
     assert len(measured) == sum(len(table.columns) for table in TABLES)
