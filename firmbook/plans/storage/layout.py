@@ -64,7 +64,9 @@ def write_by_opening_month(establishments: DataFrame, store: TableStore) -> Data
     writers = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     rows = establishments.withColumn(PARTITION_COLUMN, F.year(opened) * 100 + F.month(opened))
     ranges = ranges_in_one_pass(rows, writers, order, ESTABLISHMENTS.key)
-    laid_out = ranges.sortWithinPartitions(*order)
+    # The id only repeats its parts, so it is joined anew rather than shuffled along with them.
+    joined_id = F.concat(*ESTABLISHMENTS.key_parts)
+    laid_out = ranges.withColumn(ESTABLISHMENTS.key, joined_id).sortWithinPartitions(*order)
     return store.export(
         BY_OPENING_MONTH, laid_out, partition_by=[PARTITION_COLUMN], compression="zstd"
     )

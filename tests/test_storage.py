@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -65,6 +66,16 @@ def test_the_layout_keeps_each_loaded_row_once(spark, tmp_path, store, count):
     assert set(by_key(layout.describe_partitions(stored))) <= {197001, 202001}
 
 
+def test_ids_are_not_shuffled_beside_their_parts(awkward_store, store, monkeypatch, capsys):
+    monkeypatch.setattr(store, "export", lambda name, rows, **options: rows)
+    loaded = StoredRegistry(awkward_store).establishments()
+    laid_out = layout.write_by_opening_month(loaded, store)
+    laid_out.explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert "cnpj_basico#" in shuffled and "cnpj#" not in shuffled
+    assert tuples_of(laid_out.drop(layout.PARTITION_COLUMN)) == tuples_of(loaded)
+
+
 def test_statistics_match_the_stored_values(awkward_store):
     measured = statistics.column_statistics(awkward_store).collect()
     assert len(measured) == sum(len(table.columns) for table in TABLES)
