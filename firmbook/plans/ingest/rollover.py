@@ -1,6 +1,8 @@
 """Moving a live store on to a new month's dump, and telling what that changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmbook.operators.frames import union_all
@@ -8,12 +10,17 @@ from firmbook.plans.ingest.reconciliation import verify
 from firmbook.plans.ingest.refresh import LOAD_REPORT, full_refresh
 from firmbook.plans.storage.statistics import COLUMN_STATISTICS
 from firmbook.sources.store import TableStore
-from firmbook.tables import TABLES, TABLES_BY_NAME, Table
+from firmbook.tables import CODE_LISTS, MAIN_TABLES, TABLES, TABLES_BY_NAME, Table
 
 ROLLOVER_REPORT = "rollover_report"
 
 _CHANGES = ("rows_before", "rows_after", "added", "removed", "changed")
 
+# Each large table has shuffles of its own, and the short code lists share theirs.
+_COMPARED_TOGETHER = (*((table,) for table in MAIN_TABLES), CODE_LISTS)
+
+Release = Mapping[Table, DataFrame]
+
 
 def roll_over(spark: SparkSession, dump_folder: str, store_folder: str) -> DataFrame:
     """Refresh all ten tables, compare them with those they replace, and free the old ones.
@@ -26,43 +33,54 @@ def roll_over(spark: SparkSession, dump_folder: str, store_folder: str) -> DataF
     held = [table for table in TABLES if store.holds(table.name)]
     earlier = {table: store.read(table.name, table.schema) for table in held}
     full_refresh(spark, dump_folder, store_folder)
+    current = {table: store.read(table.name, table.schema) for table in TABLES}
 
-    def compared(table: Table) -> DataFrame:
-        current = store.read(table.name, table.schema)
-        return count_changes(earlier.get(table, current.limit(0)), current, table)
-
-    nulls = F.sum("null_count").alias("null_values")
-    report = store.replace(
-        ROLLOVER_REPORT,
-        union_all(map(compared, TABLES))
-        .join(store.read(COLUMN_STATISTICS).groupBy("tabela").agg(nulls), "tabela")
-        .join(store.read(LOAD_REPORT).select("tabela", "size_bytes"), "tabela"),
-    )
+    changes = (count_changes(earlier, current, tables) for tables in _COMPARED_TOGETHER)
+    nulls = store.read(COLUMN_STATISTICS).selectExpr("tabela", "null_count AS null_values")
+    sizes = store.read(LOAD_REPORT).select("tabela", "size_bytes")
+    figures = union_all([*changes, nulls, sizes]).where(F.col("tabela").isin(*TABLES_BY_NAME))
+    totals = figures.groupBy("tabela").agg(*_sums(*_CHANGES, "null_values", "size_bytes"))
+    report = store.replace(ROLLOVER_REPORT, totals)
     verify(report, "rows_after = rows_before + added - removed")
     for name in (*TABLES_BY_NAME, COLUMN_STATISTICS):
         store.prune(name)
     return report
 
 
-def count_changes(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
-    """One row of counts. Rows pair by key, or one to one with their equals if there is none.
+def count_changes(old: Release, new: Release, tables: Sequence[Table]) -> DataFrame:
+    """The counts per ``tabela`` of one table, or of those among several keyed ones that have rows.
 
-    Only keys and digests are shuffled, and copies of a row are counted before that.
+    Rows pair by key, or one to one with their equals if there is none. Only keys and digests are
+    shuffled, and copies of a row are counted before that.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*table.columns)), 256)).alias("digest")
     rows = union_all(
-        side.select(F.col(table.key).alias("key"), digest, F.lit(is_new).alias("is_new"))
-        for is_new, side in enumerate((old, new))
+        _digests(release[table], table).withColumn("is_new", F.lit(is_new))
+        for is_new, release in enumerate((old, new))
+        for table in tables
+        if table in release
     )
+    by_table = ["tabela"] if len(tables) > 1 else []
     counts = (
-        rows.groupBy("key", "digest")
+        rows.groupBy(*by_table, "key", "digest")
         .agg(F.sum(1 - F.col("is_new")).alias("old"), F.sum("is_new").alias("new"))
         .withColumn("same", F.least("old", "new"))
     )
-    if table.unique:
-        sums = (F.sum(name).alias(name) for name in ("old", "new", "same"))
-        counts = counts.groupBy("key").agg(*sums)
+    if tables[0].unique:
+        counts = counts.groupBy(*by_table, "key").agg(*_sums("old", "new", "same"))
     before, after, paired = F.col("old"), F.col("new"), F.least("old", "new")
     figures = (before, after, after - paired, before - paired, paired - F.col("same"))
-    totals = (F.zeroifnull(F.sum(value)).alias(name) for name, value in zip(_CHANGES, figures))
-    return counts.agg(F.lit(table.name).alias("tabela"), *totals)
+    changes = counts.withColumns(dict(zip(_CHANGES, figures)))
+    totals = changes.groupBy(*by_table).agg(*_sums(*_CHANGES))
+    return totals if by_table else totals.select(F.lit(tables[0].name).alias("tabela"), "*")
+
+
+def _digests(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(
+        F.lit(table.name).alias("tabela"),
+        F.col(table.key).alias("key"),
+        F.unhex(F.sha2(F.to_json(F.struct(*table.columns)), 256)).alias("digest"),
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
