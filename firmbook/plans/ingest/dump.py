@@ -94,9 +94,11 @@ class Dump:
         """The (caminho, linha, tabela, fields) records of the files to load."""
         return self.scan.records
 
-    def parsed(self, prepare: Callable[[DataFrame], DataFrame] = lambda records: records) -> "Dump":
+    def parsed(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> "Dump":
         """The same dump with its records parsed once and stored by table, for repeated use."""
-        stored = materialize(prepare(self.records), "tabela")
+        if self._scan is None and prepare is None:
+            return Dump(self.files, self.lines, scan_records(self.lines, stored=True))
+        stored = materialize(prepare(self.records) if prepare else self.records, "tabela")
         return Dump(self.files, self.lines, self.scan._replace(records=stored))
 
     def salvaged(self, mark_gaps: bool = True) -> "Dump":

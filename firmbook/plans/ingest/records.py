@@ -14,7 +14,7 @@ from firmbook.operators.frames import run_concurrently
 from firmbook.operators.joins import broadcast_if_small, lookup_join
 from firmbook.operators.running import max_before, max_overall, sum_before, with_running
 from firmbook.plans.ingest.routing import table_of_file
-from firmbook.sources.scratch import materialize
+from firmbook.sources.scratch import extend, materialize
 from firmbook.tables import TABLES, Table
 
 LINES_PER_BLOCK = 16_384
@@ -36,12 +36,15 @@ class RecordScan(NamedTuple):
     salvage: Callable[[], DataFrame]
 
 
-def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> RecordScan:
+def scan_records(
+    lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK, stored: bool = False
+) -> RecordScan:
     """Turn (caminho, linha, conteudo) lines into (caminho, linha, tabela, fields) records.
 
     A file is decoded as UTF-8 if all of it is valid, else as Latin-1. NULs are dropped, quoted
     line breaks stay within their record, and blank records and unrelated files are skipped.
     ``linha`` is a record's first line, and ``fields`` are neither trimmed, padded nor cut.
+    With ``stored``, the records are parsed right away and stored by table.
 
     Only a line with an odd number of quotes can start or end a record of several lines. A first
     pass notes those lines. While they are few enough to broadcast, all others are parsed where they
@@ -77,7 +80,8 @@ def scan_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Re
         in_gap = F.exists("gaps", lambda gap: F.col("linha").between(gap.first_line, gap.end))
         return _records(lookup_join(numbered, failed, ["caminho"]).where(~in_gap), continued)
 
-    records = _records(lookup_join(numbered, files.where("NOT fails"), ["caminho"]), continued)
+    parse = _stored_records if stored else _records
+    records = parse(lookup_join(numbered, files.where("NOT fails"), ["caminho"]), continued)
     return RecordScan(records, failed.select("caminho", "tabela", "gaps"), salvage)
 
 
@@ -87,21 +91,47 @@ def _content() -> Column:
 
 def _records(lines: DataFrame, continued: DataFrame) -> DataFrame:
     """The records in lines that know their file's table, encoding and end."""
+    texts = _texts(lines)
+    long_records = _long_records(texts.join(continued, ["caminho", "linha"]))
+    short_records = texts.join(continued, ["caminho", "linha"], "left_anti")
+    records = short_records.withColumn("last_line", F.col("linha")).unionByName(long_records)
+    return _split(records.where(~_is_blank()))
+
+
+def _stored_records(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """The same records stored by table, for which the lines are read once rather than twice.
+
+    The lines of long records are set aside under no table, and then joined and added.
+    """
+    is_piece = F.col("first_line").isNotNull()
+    marked = (
+        _texts(lines)
+        .join(continued, ["caminho", "linha"], "left")
+        .where(is_piece | ~_is_blank())
+        .withColumn("piece", F.when(is_piece, F.struct("tabela", "first_line", "file_end", "text")))
+        .withColumns({"tabela": F.when(~is_piece, F.col("tabela")), "last_line": F.col("linha")})
+    )
+    stored = materialize(_split(marked, "piece"), "tabela")
+    pieces = stored.where("tabela IS NULL").select("caminho", "linha", "piece.*")
+    long_records = _split(_long_records(pieces).where(~_is_blank()))
+    return extend(stored, long_records, "tabela").where("tabela IS NOT NULL").drop("piece")
+
+
+def _texts(lines: DataFrame) -> DataFrame:
     content = _content()
     decoded = F.when(F.col("is_latin1"), decode_latin1(content)).otherwise(content.cast("string"))
-    texts = lines.select(
+    return lines.select(
         "caminho", "linha", "tabela", "file_end", without_nul(decoded).alias("text")
     )
+
+
+def _long_records(pieces: DataFrame) -> DataFrame:
     in_line_order = F.sort_array(F.collect_list(F.struct("linha", "text")))["text"]
-    long_records = (
-        texts.join(continued, ["caminho", "linha"])
-        .groupBy("caminho", "first_line", "tabela", "file_end")
+    return (
+        pieces.groupBy("caminho", "first_line", "tabela", "file_end")
         .agg(F.array_join(in_line_order, "\n").alias("text"), F.max("linha").alias("last_line"))
         .withColumnRenamed("first_line", "linha")
     )
-    short_records = texts.join(continued, ["caminho", "linha"], "left_anti")
-    records = short_records.withColumn("last_line", F.col("linha")).unionByName(long_records)
-    return _split(records)
 
 
 def _spans_of_long_records(outline: DataFrame, lines_per_block: int) -> DataFrame:
@@ -137,15 +167,16 @@ def _spans_of_long_records(outline: DataFrame, lines_per_block: int) -> DataFram
     )
 
 
-def _split(records: DataFrame) -> DataFrame:
+def _is_blank() -> Column:
+    return F.col("text").rlike(_BLANK_RECORD)
+
+
+def _split(records: DataFrame, *keep: str) -> DataFrame:
     text = F.col("text")
     ends_with_crlf = text.endswith("\r") & (F.col("last_line") < F.col("file_end"))
     without_line_end = F.when(ends_with_crlf, F.left(text, F.length(text) - 1)).otherwise(text)
-    return (
-        records.where(~text.rlike(_BLANK_RECORD))
-        .withColumn("text", without_line_end)
-        .select("caminho", "linha", "tabela", split_fields(text).alias("fields"))
-    )
+    trimmed = records.withColumn("text", without_line_end)
+    return trimmed.select("caminho", "linha", "tabela", split_fields(text).alias("fields"), *keep)
 
 
 def expected_field_count() -> Column:

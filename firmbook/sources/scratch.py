@@ -75,6 +75,13 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return _open(spark, path, frame.schema)
 
 
+def extend(stored: DataFrame, rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Add rows to a frame that ``materialize`` returned; columns that they lack are null."""
+    path = _table_paths[stored]
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return _open(stored.sparkSession, path, stored.schema)
+
+
 def materialize_freeing_shuffles(frame: DataFrame) -> DataFrame:
     """Materialize a frame, and have Spark drop its shuffle files as soon as it is written."""
     freeing = with_settings(frame, {_SHUFFLE_CLEANUP: "true"})

@@ -17,7 +17,7 @@ from firmbook.sources.extracts import DUMP_LINES, read_extract
 from firmbook.sources.files import FileInfo, walk
 from firmbook.sources.scratch import materialize
 from tests import awkward
-from tests.support import by_key, tuples_of, write_extracts, write_files
+from tests.support import by_key, rows_read, tuples_of, write_extracts, write_files
 
 
 def parse(content: bytes) -> list[tuple[int, list[str]]]:
@@ -69,6 +69,27 @@ def test_lines_are_joined_across_blocks(spark, tmp_path, noise):
     assert tuples_of(records.drop("tabela")) == expected_records(noise)
 
 
+def test_short_and_long_records_are_stored_from_one_pass_over_the_text(spark, tmp_path):
+    folder = write_files(tmp_path, {"A.CNAECSV": b"1;one\n" * 998 + b'2;"two\nlines"'})
+    dump = Dump.from_folder(spark, folder)
+    with rows_read(spark) as read:
+        records = dump.parsed().records
+    # One pass finds the open quotes, and one parses.
+    assert sum(count // 1000 for count in read) == 2
+    assert records.count() == 999
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_FILE_BYTES])
+def test_storing_changes_no_record(spark, tmp_path, noise, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", broadcast_bytes)
+    rows = awkward.as_lines(noise | {"A.CNAECSV": b"", "B.CNAECSV": b'1;"\n\n"', "other": b"x"})
+    rows = [row | {"conteudo": None} if at % 9 == 0 else row for at, row in enumerate(rows)]
+    folder = write_extracts(tmp_path, arquivos=[*rows, *rows[::7], {}])
+    expected = Dump.from_extract(spark, folder).records
+    stored = Dump.from_extract(spark, folder).parsed().records
+    assert tuples_of(stored.select(expected.columns)) == tuples_of(expected)
+
+
 def test_files_are_read_in_splits(spark, tmp_path, noise):
     settings = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"}
     tiny_splits = sibling_session(spark, settings)
