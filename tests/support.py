@@ -119,7 +119,8 @@ def _per_stage(spark: SparkSession, measure: Callable[..., int]) -> Iterator[lis
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
+    # In a long session Spark forgets skipped stages first, and those have nothing to count.
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         counts.append(measure(stage))
 
